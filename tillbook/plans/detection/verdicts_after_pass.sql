@@ -1,0 +1,11 @@
+-- The verdict table after a pass at 2026-03-15 12:00 UTC, apart from the wording of the explanations.
+WITH computed AS (
+    SELECT *, 'statistical-v1' AS detector_version, TIMESTAMPTZ '2026-03-15 12:00:00Z' AS evaluated_at
+    FROM $spike_checks
+    WHERE window_start BETWEEN '2026-03-14 12:00:00Z' AND '2026-03-15 11:57:00Z'
+)
+SELECT * EXCLUDE (explanation)
+FROM anomaly_checks ANTI JOIN computed USING (window_start, detector, detector_version)
+UNION ALL BY NAME
+SELECT c.*, coalesce(s.first_flagged_at, CASE WHEN c.status = 'flagged' THEN c.evaluated_at END) AS first_flagged_at
+FROM computed c LEFT JOIN anomaly_checks s USING (window_start, detector, detector_version)

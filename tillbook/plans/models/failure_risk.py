@@ -52,8 +52,8 @@ def decided_orders(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(usable).withColumn("failed", F.col("status") == "failed")
 
 
-def train_failure_model(orders: DataFrame) -> LogisticRegressionModel:
-    """Fit a penalised logistic regression to ``decided_orders``.
+def train_failure_model(orders: DataFrame, location: str) -> LogisticRegressionModel:
+    """Fit a penalised logistic regression to ``decided_orders``, save it and return it as saved.
 
     As in the spike rule, one failure and one success are added, here without any features. So there is
     a model even if all orders, or none, have failed.
@@ -65,7 +65,9 @@ def train_failure_model(orders: DataFrame) -> LogisticRegressionModel:
         learner = LogisticRegression(
             regParam=_PENALTY / examples.count(), standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
         )
-        return learner.fit(examples)
+        learner.fit(examples).save(location)
+    # The fitted object's training summary holds the session, which cannot always be sent to executors.
+    return LogisticRegressionModel.load(location)
 
 
 def with_failure_probability(orders: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -80,6 +82,5 @@ def order_failure_model(
     """The failure risk of every order from the wall time ``split`` on, by a model of the orders before."""
     orders = decided_orders(read_table(spark, data_dir, RAW_ORDERS))
     earlier = F.col("event_timestamp") < wall_literal(split)
-    model = train_failure_model(orders.where(earlier))
-    model.save(f"{Workspace(spark, 'failure-model').root}/model")
+    model = train_failure_model(orders.where(earlier), f"{Workspace(spark, 'failure-model').root}/model")
     return with_failure_probability(orders.where(~earlier), model).select("event_id", "failed", "failure_probability")
