@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 RELATIVE_TOLERANCE = 1e-11
 
@@ -19,10 +18,6 @@ def duckdb_rows(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def spark_rows(rows: DataFrame) -> pa.Table:
-    return rows.toArrow()
-
-
 def _in_order(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is None, str(value)) for value in row if not isinstance(value, float)])

@@ -1,0 +1,299 @@
+"""Order-event analytics on Spark.
+
+The exit status is 0 on success, 1 if a check failed or a job had to stop, and 2 for a bad request.
+"""
+
+import argparse
+import json
+import logging
+import sys
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.plans import defaults
+from tillbook.plans.audit.latency import read_sent_events, report_latency
+from tillbook.plans.detection.evaluation import evaluate_rules, read_scenarios
+from tillbook.plans.detection.passes import run_detector_pass
+from tillbook.plans.ledger.backlog import append_backlog
+from tillbook.plans.ledger.raw_backfill import backfill_from_raw
+from tillbook.plans.ledger.retention import archive_old_events
+from tillbook.plans.minutes.export import export_daily_metrics
+from tillbook.plans.minutes.rebuild import merge_deltas
+from tillbook.plans.minutes.reconciliation import reconcile, repair_minutes
+from tillbook.plans.reads.anomalies import NEWEST_CHECKS, UNAVAILABLE, anomaly_page, detector_health
+from tillbook.plans.reads.dashboard import dashboard_snapshot, revenue_chart_bins
+from tillbook.plans.reads.metrics import FIRST_PAGE, breakdown_page, minute_windows_page, period_summary
+from tillbook.plans.reads.parameters import BadRequest, Page, Period
+from tillbook.session import session_builder
+from tillbook.sources.broker import BrokerTopic
+from tillbook.sources.datasets import open_tables, read_table
+from tillbook.sources.reports import Report, as_json
+from tillbook.sources.store import ConcurrentWrite, Store
+from tillbook.sources.tables import ARCHIVE, CHECKS, HEARTBEAT, LEDGER, MESSAGES, MINUTE_DELTAS, RAW_ORDERS
+from tillbook.sources.topic import BATCH_INTERVAL, FileTopic
+from tillbook.streaming.end_to_end import run_system
+from tillbook.streaming.ingest import PayloadConflict, start_ingest
+from tillbook.streaming.landing import start_landing
+from tillbook.streaming.quarantine import start_quarantining_ingest
+
+Command = Callable[[SparkSession, Namespace], int | None]
+
+
+def zoned_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.utcoffset() is None:
+        raise argparse.ArgumentTypeError(f"{text} has no time zone")
+    return moment
+
+
+_OPTIONS = {
+    "store": dict(required=True, help="location of the store"),
+    "tables": dict(required=True, help="a store, or a folder of NAME.parquet tables"),
+    "topic": dict(required=True, help="folder of a file topic or, with --broker, name of a Kafka topic"),
+    "broker": dict(help="Kafka bootstrap servers"),
+    "follow": dict(action="store_true", help="trigger every ten seconds without end instead of draining"),
+    "checkpoint": dict(required=True, help="location of the stream's checkpoint"),
+    "reports": dict(required=True, help="location under which the report is written"),
+    "batch-rows": dict(type=int, help="messages per micro-batch of a Kafka topic, or per published segment"),
+    "now": dict(type=zoned_time, help="ISO time to use instead of the clock"),
+    "cutoff": dict(type=zoned_time, required=True, help="ISO time before which events count as old"),
+    "output": dict(required=True, help="location of the export"),
+    "date": dict(type=date.fromisoformat, action="append", default=[], help="business date; may be repeated"),
+    "start": dict(type=zoned_time, help="first minute of the period; by default 24 hours before its end"),
+    "end": dict(type=zoned_time, help="minute after the period; by default the next one"),
+    "dimension": dict(help="all, category or product"),
+    "value": dict(help="a single category or product"),
+    "status": dict(default="flagged", help="flagged, normal, insufficient_data or all"),
+    "limit": dict(type=int, help="rows per page"),
+    "offset": dict(type=int, default=0, help="rows to skip"),
+}
+_SOURCE = ("topic", "broker", "batch-rows")
+_STREAM = (*_SOURCE, "store", "checkpoint", "follow")
+_PERIOD = ("tables", "start", "end", "now")
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, options
+        return run
+
+    return register
+
+
+def _now(args: Namespace) -> datetime:
+    return args.now or datetime.now(timezone.utc)
+
+
+def _period(args: Namespace) -> Period:
+    return Period.resolve(args.start, args.end, now=_now(args))
+
+
+def _page(args: Namespace, default: Page) -> Page:
+    return Page(default.limit if args.limit is None else args.limit, args.offset)
+
+
+def _source(spark: SparkSession, args: Namespace) -> BrokerTopic | FileTopic:
+    if args.broker:
+        return BrokerTopic(spark, args.broker, args.topic, args.batch_rows)
+    return FileTopic(spark, args.topic)
+
+
+def _stream(start: Callable, spark: SparkSession, args: Namespace) -> None:
+    every = BATCH_INTERVAL if args.follow else None
+    start(_source(spark, args).read_stream(), Store(spark, args.store), args.checkpoint, every).wait()
+
+
+def _print_rows(page: DataFrame) -> None:
+    """Print a page or a summary as JSON lines. Amounts become strings, so that they stay exact."""
+    amounts = {name: F.col(name).cast("string") for name, kind in page.dtypes if kind.startswith("decimal")}
+    for row in page.withColumns(amounts).select(as_json()).collect():
+        print(row[0])
+
+
+def _print_report(report: Report) -> int:
+    print(report.to_json())
+    return 0 if report.passed else 1
+
+
+@_command("adopt", "tables", "store")
+def _adopt(spark, args):
+    """start a store with existing tables, without copying them"""
+    tables = (LEDGER, ARCHIVE, MINUTE_DELTAS, RAW_ORDERS, CHECKS, HEARTBEAT)
+    store = Store(spark, args.store).adopt(open_tables(spark, args.tables, optional=tables), *tables)
+    print(json.dumps(sorted(store.snapshot().tables)))
+
+
+@_command("publish", "tables", "topic", "batch-rows")
+def _publish(spark, args):
+    """queue a table of order messages on a file topic"""
+    FileTopic(spark, args.topic).publish(read_table(spark, args.tables, MESSAGES), args.batch_rows)
+
+
+@_command("ingest", *_STREAM)
+def _ingest(spark, args):
+    """stream messages into ledger and minute table, stopping at a conflict"""
+    _stream(start_ingest, spark, args)
+
+
+@_command("quarantine", *_STREAM)
+def _quarantine(spark, args):
+    """ingest without stopping, keeping invalid and conflicting messages aside"""
+    _stream(start_quarantining_ingest, spark, args)
+
+
+@_command("land", *_STREAM)
+def _land(spark, args):
+    """stream messages into the raw order table"""
+    _stream(start_landing, spark, args)
+
+
+@_command("detect", "store", "now")
+def _detect(spark, args):
+    """run one detector pass"""
+    print(json.dumps(run_detector_pass(Store(spark, args.store), _now(args))))
+
+
+@_command("run", *_SOURCE, "store", "checkpoint", "reports", "now")
+def _run(spark, args):
+    """land, ingest, detect and check the outcome"""
+    store = Store(spark, args.store)
+    return _print_report(run_system(_source(spark, args), store, args.checkpoint, args.reports, _now(args)))
+
+
+@_command("summary", *_PERIOD)
+def _summary(spark, args):
+    """show the metrics of a period"""
+    _print_rows(period_summary(spark, args.tables, period=_period(args)))
+
+
+@_command("windows", *_PERIOD, "dimension", "value", "limit", "offset")
+def _windows(spark, args):
+    """show a page of minute rows, by default of the whole shop"""
+    series = {"dimension": "all" if args.dimension is None else args.dimension, "value": args.value}
+    _print_rows(minute_windows_page(spark, args.tables, period=_period(args), page=_page(args, FIRST_PAGE), **series))
+
+
+@_command("breakdown", *_PERIOD, "dimension", "limit", "offset")
+def _breakdown(spark, args):
+    """show a page of categories, or of products, ranked by revenue"""
+    period, dimension = _period(args), "category" if args.dimension is None else args.dimension
+    deltas = read_table(spark, args.tables, MINUTE_DELTAS, period.days)
+    _print_rows(breakdown_page(deltas, period, dimension, _page(args, FIRST_PAGE)))
+
+
+@_command("anomalies", *_PERIOD, "status", "limit", "offset")
+def _anomalies(spark, args):
+    """show the detector's state and a page of its checks; fails if it has never run"""
+    period = _period(args)
+    checks = anomaly_page(spark, args.tables, period=period, status=args.status, page=_page(args, NEWEST_CHECKS))
+    health = detector_health(spark, args.tables, period=period, now=_now(args))
+    _print_rows(health)
+    _print_rows(checks)
+    return 1 if health.first().detector_state == UNAVAILABLE else 0
+
+
+@_command("dashboard", "tables", "now")
+def _dashboard(spark, args):
+    """show the figures of the 1, 6 and 24 hour views"""
+    _print_rows(dashboard_snapshot(spark, args.tables, now=_now(args)).orderBy("hours"))
+
+
+@_command("chart", "tables", "now")
+def _chart(spark, args):
+    """show the revenue bins of the 1, 6 and 24 hour views"""
+    _print_rows(revenue_chart_bins(spark, args.tables, now=_now(args)).orderBy("hours", "bin_index"))
+
+
+@_command("reconcile", "tables", "reports")
+def _reconcile(spark, args):
+    """recompute the minute table from the ledger; fails on any mismatch"""
+    stored = open_tables(spark, args.tables, LEDGER, MINUTE_DELTAS, optional=[ARCHIVE])
+    return _print_report(reconcile(stored, args.reports))
+
+
+@_command("evaluate", "tables", "reports")
+def _evaluate(spark, args):
+    """score the spike rules on labelled scenarios"""
+    return _print_report(evaluate_rules(*read_scenarios(spark, args.tables), args.reports))
+
+
+@_command("latency", "tables", "reports")
+def _latency(spark, args):
+    """report the latency of benchmark runs; fails if any is incomplete"""
+    return _print_report(report_latency(read_sent_events(spark, args.tables), args.reports))
+
+
+@_command("catch-up", *_SOURCE, "store", "reports")
+def _catch_up(spark, args):
+    """take in everything that a topic retains as one batch"""
+    return _print_report(append_backlog(Store(spark, args.store), _source(spark, args).read(), args.reports))
+
+
+@_command("backfill", "store", "reports")
+def _backfill(spark, args):
+    """record valid raw orders that the ledger never saw"""
+    store = Store(spark, args.store)
+    return _print_report(backfill_from_raw(store, args.reports, defaults.LOCAL_STAMPS_UNTIL, defaults.SHOP_UTC_OFFSET))
+
+
+@_command("merge", "store")
+def _merge(spark, args):
+    """fold appended minute deltas into one row per key, filed by day"""
+    merge_deltas(Store(spark, args.store))
+
+
+@_command("repair", "store")
+def _repair(spark, args):
+    """make the minute table agree with the ledger"""
+    _print_rows(repair_minutes(Store(spark, args.store)).orderBy("event_date", "dimension"))
+
+
+@_command("archive", *_SOURCE, "store", "cutoff")
+def _archive(spark, args):
+    """move old events that the topic cannot replay out of the ledger"""
+    moved = archive_old_events(Store(spark, args.store), _source(spark, args).read(), args.cutoff)
+    _print_rows(moved.orderBy("event_date"))
+
+
+@_command("export", "tables", "output", "date")
+def _export(spark, args):
+    """export daily metrics, a folder per business date"""
+    deltas = read_table(spark, args.tables, MINUTE_DELTAS)
+    export_daily_metrics(deltas, Store(spark, args.output), defaults.SHOP_UTC_OFFSET, args.date)
+
+
+@_command("folders", "store")
+def _folders(spark, args):
+    """list the folders of each table, and those that are no longer used"""
+    store = Store(spark, args.store)
+    print(json.dumps({"tables": store.snapshot().tables, "unused": store.unused_folders()}, indent=2))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for option in options:
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    try:
+        return args.run(spark or session_builder().getOrCreate(), args) or 0
+    except (BadRequest, FileNotFoundError) as refusal:
+        print(f"tillbook: {refusal}", file=sys.stderr)
+        return 2
+    except (PayloadConflict, ConcurrentWrite) as stop:
+        print(f"tillbook: {stop}", file=sys.stderr)
+        return 1

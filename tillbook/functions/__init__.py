@@ -1 +1,5 @@
-"""Column expressions: time arithmetic, the order rules, the four totals and the spike rules."""
+"""Column expressions: time arithmetic, the order rules, the four totals and the spike rules.
+
+The larger expressions are cached. Columns are immutable, each takes hundreds of calls into the JVM to
+build, and a stream needs the same ones for every batch.
+"""

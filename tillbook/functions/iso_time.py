@@ -4,6 +4,8 @@ Spark's own cast also takes a bare year or a bare time of day and reads zone-les
 zone. The patterns here let only real ISO forms reach the cast, always with an explicit zone.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,16 +29,18 @@ def _completed(text: Column) -> Column:
     return F.when(text.rlike(_COMPLETE), text).when(text.rlike(_PARTS), F.concat(*parts))
 
 
-def instant(text: Column) -> Column:
-    """The instant written in ``text``, or null. No zone means UTC and no time means midnight."""
-    return _completed(text).try_cast("timestamp")
+@cache
+def instant(column: str) -> Column:
+    """The instant written in ``column``, or null. No zone means UTC and no time means midnight."""
+    return _completed(F.col(column)).try_cast("timestamp")
 
 
-def wall_time(text: Column) -> Column:
-    """The clock reading written in ``text`` with its zone dropped, or null."""
-    return _completed(text).try_cast("timestamp_ntz")
+@cache
+def wall_time(column: str) -> Column:
+    """The clock reading written in ``column`` with its zone dropped, or null."""
+    return _completed(F.col(column)).try_cast("timestamp_ntz")
 
 
-def zoned_minute(text: Column) -> Column:
-    """The instant written in ``text`` if it names its zone and lies on a whole minute, else null."""
-    return F.when(text.rlike(_ZONED_MINUTE), instant(text))
+def zoned_minute(column: str) -> Column:
+    """The instant written in ``column`` if it names its zone and lies on a whole minute, else null."""
+    return F.when(F.col(column).rlike(_ZONED_MINUTE), instant(column))

@@ -1,5 +1,7 @@
 """What makes a decoded order valid for analytics, and what makes it fit the raw order table."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,3 +59,9 @@ def failed_rules(rules: dict[str, Column]) -> Column:
 def first_failed_rule(rules: dict[str, Column]) -> Column:
     """The name of the first rule that a row fails, or null if it passes them all."""
     return F.coalesce(*_failures(rules))
+
+
+@cache
+def rejection() -> Column:
+    """Why analytics rejects an order: the first of the order rules that it fails, or null."""
+    return first_failed_rule(order_rules())

@@ -5,10 +5,10 @@ only once, at the end: doubles hold whole numbers exactly, so revenue that lies
 compares as equal instead of tipping either way.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.totals import or_zero
@@ -43,18 +43,20 @@ SAMPLE_COLUMNS = ("baseline_windows", "baseline_orders", "current_orders")
 CHECK_COLUMNS = (*VERDICT_COLUMNS, *SAMPLE_COLUMNS)
 
 
+@cache
 def revenue_paise() -> Column:
     return (F.col("completed_revenue") * PAISE_PER_RUPEE).cast("double")
 
 
-def baseline_summary(
-    counted: Column | None = None, over: Callable[[Column], Column] = lambda aggregate: aggregate
-) -> list[Column]:
+def baseline_summary(frame: WindowSpec | None = None, counted: Column | None = None) -> list[Column]:
     """Aggregates that reduce baseline rows to all that the rules need to know about them.
 
-    Rows for which ``counted`` does not hold are ignored. ``over`` may apply each aggregate to a window.
+    The rows are those of the window ``frame`` or else of the group, as far as ``counted`` holds for them.
     """
 
+    def over(aggregate: Column) -> Column:
+        return aggregate if frame is None else aggregate.over(frame)
+
     def of(value: Column) -> Column:
         return value if counted is None else F.when(counted, value)
 
@@ -101,6 +103,7 @@ def failure_rate_error() -> Column:
     return F.sqrt(usual * (1 - usual) / F.greatest("order_count", F.lit(1)))
 
 
+@cache
 def enough_data() -> Column:
     return (
         (F.col("baseline_windows") >= MIN_BASELINE_WINDOWS)
@@ -109,9 +112,12 @@ def enough_data() -> Column:
     )
 
 
-def _verdict(
-    detector: str, unit: str, eligible: Column, observed: Column, usual: Column, threshold: Column
-) -> Column:
+def _sensitivity(sigmas: float | str) -> Column:
+    """How many deviations a rule allows: a number, or the name of a column that holds one per row."""
+    return F.col(sigmas) if isinstance(sigmas, str) else F.lit(sigmas)
+
+
+def _verdict(detector: str, unit: str, eligible: Column, observed: Column, usual: Column, threshold: Column) -> Column:
     status = F.when(~eligible, INSUFFICIENT).when(observed > threshold, FLAGGED).otherwise(NORMAL)
     return F.struct(
         F.lit(detector).alias("detector"),
@@ -123,18 +129,20 @@ def _verdict(
     )
 
 
-def failure_verdict(sigmas: Column | int = SIGMAS) -> Column:
+@cache
+def failure_verdict(sigmas: float | str = SIGMAS) -> Column:
     """A struct of the detector's name and ``VERDICT_COLUMNS`` for the failure-rate rule."""
     usual = usual_failure_rate()
-    margin = F.greatest(F.lit(FAILURE_MARGIN), failure_rate_error() * sigmas)
+    margin = F.greatest(F.lit(FAILURE_MARGIN), failure_rate_error() * _sensitivity(sigmas))
     threshold = F.least(F.lit(1.0), usual + margin)
     return _verdict(FAILURE_DETECTOR, "fraction", enough_data(), failure_rate(), usual, threshold)
 
 
-def revenue_verdict(sigmas: Column | int = SIGMAS) -> Column:
+@cache
+def revenue_verdict(sigmas: float | str = SIGMAS) -> Column:
     """A struct of the detector's name and ``VERDICT_COLUMNS`` for the revenue rule."""
     total = F.col("baseline_paise")
-    threshold = _per_window(F.greatest(total * REVENUE_FACTOR, total + _summed_deviation() * sigmas))
+    threshold = _per_window(F.greatest(total * REVENUE_FACTOR, total + _summed_deviation() * _sensitivity(sigmas)))
     observed = revenue_paise() / PAISE_PER_RUPEE
     eligible = enough_data() & (total > 0)
     return _verdict(REVENUE_DETECTOR, CURRENCY, eligible, observed, mean_revenue(), threshold)

@@ -4,6 +4,8 @@ Only totals are stored and added up. Averages and rates are derived last, from t
 always weighted correctly. Money stays decimal until a ratio is taken.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,28 +38,31 @@ def completed_amount() -> Column:
     return F.when(F.col("status") == "completed", F.col("total_amount"))
 
 
-def event_totals() -> list[Column]:
+@cache
+def event_totals() -> tuple[Column, ...]:
     """The four totals of a group of events. Pending events count as orders and nothing else."""
-    return [
+    return (
         F.count("*").alias("order_count"),
         F.count_if(F.col("status") == "completed").alias("completed_order_count"),
         money_sum(completed_amount()).alias("completed_revenue"),
         F.count_if(F.col("status") == "failed").alias("failed_order_count"),
-    ]
+    )
 
 
-def summed_totals() -> list[Column]:
+@cache
+def summed_totals() -> tuple[Column, ...]:
     """The four totals of a group of rows that hold totals themselves; zeros for no rows."""
-    return [or_zero(F.sum(name), data_type).alias(name) for name, data_type in TOTAL_TYPES.items()]
+    return tuple(or_zero(F.sum(name), data_type).alias(name) for name, data_type in TOTAL_TYPES.items())
 
 
-def metrics() -> list[Column]:
+@cache
+def metrics() -> tuple[Column, ...]:
     """The four totals followed by average order value and failure rate."""
-    return [
+    return (
         *map(F.col, TOTALS),
         ratio(F.col("completed_revenue"), F.col("completed_order_count")).alias("average_order_value"),
         ratio(F.col("failed_order_count"), F.col("order_count")).alias("failed_order_rate"),
-    ]
+    )
 
 
 def pending_orders() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import iso_time
-from tillbook.functions.order_rules import first_failed_rule, order_rules
+from tillbook.functions.order_rules import rejection
 from tillbook.sources.tables import ORDER_FIELDS, Table
 
 _PAYLOAD = Table("payload", {**ORDER_FIELDS, "timestamp": "string"})
@@ -22,9 +22,7 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def decode_orders(
-    messages: DataFrame, read_time: Callable[[Column], Column] = iso_time.instant
-) -> DataFrame:
+def decode_orders(messages: DataFrame, read_time: Callable[[str], Column] = iso_time.instant) -> DataFrame:
     """Add the typed order fields and ``event_timestamp`` to every message.
 
     A field that is missing or unreadable is null. Unless the payload is exactly one JSON object, all
@@ -39,14 +37,12 @@ def decode_orders(
         .withColumn("order", order)
         .select(*messages.columns, "order.*")
     )
-    return computed_once(fields, "event_timestamp", read_time(F.col("timestamp"))).drop("timestamp")
+    return computed_once(fields, "event_timestamp", read_time("timestamp")).drop("timestamp")
 
 
 def checked_orders(messages: DataFrame) -> DataFrame:
     """Decoded messages with a lower-case ``event_id`` and ``rejection``, the first rule they fail."""
-    return decode_orders(messages).withColumns(
-        {"rejection": first_failed_rule(order_rules()), "event_id": F.lower("event_id")}
-    )
+    return decode_orders(messages).withColumns({"rejection": rejection(), "event_id": F.lower("event_id")})
 
 
 def is_valid() -> Column:

@@ -47,12 +47,10 @@ def over_trailing_hour(
 
 def with_baseline(minutes: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     """Add the summary of each minute's trailing hour. Minutes without a row are not zeros."""
-    return over_trailing_hour(
-        minutes, series, lambda frame: baseline_summary(over=lambda aggregate: aggregate.over(frame))
-    )
+    return over_trailing_hour(minutes, series, baseline_summary)
 
 
-def judged(summarised: DataFrame, *keep: Column | str, sigmas: Column | int = SIGMAS) -> DataFrame:
+def judged(summarised: DataFrame, *keep: Column | str, sigmas: float | str = SIGMAS) -> DataFrame:
     """Two checks, one per detector, for each row that has a minute's totals and its baseline summary."""
     return summarised.select(
         *keep,

@@ -71,7 +71,7 @@ def seasonal_revenue_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         hourly_series(read_table(spark, data_dir, MINUTE_DELTAS))
-        .select("*", *baseline_summary(over=lambda aggregate: aggregate.over(same_hour_before)))
+        .select("*", *baseline_summary(same_hour_before))
         .withColumn("verdict", revenue_verdict())
         .select(
             "hour_start",

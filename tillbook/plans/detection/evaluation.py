@@ -74,7 +74,7 @@ def score_rules(cases: DataFrame, history: DataFrame, multipliers: Sequence[int]
     """
     each_multiplier = F.explode(F.lit(list(multipliers)))
     summarised = with_scenario_baseline(cases, history).withColumn("multiplier", each_multiplier)
-    checks = judged(summarised, "multiplier", "failure_label", "revenue_label", sigmas=F.col("multiplier"))
+    checks = judged(summarised, "multiplier", "failure_label", "revenue_label", sigmas="multiplier")
     unlabelled = (
         cases.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(list(DETECTORS))).alias("detector"))

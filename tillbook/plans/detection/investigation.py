@@ -117,7 +117,7 @@ def first_checks(deltas: DataFrame) -> DataFrame:
         states.where(F.col("seen_from") <= F.col("seen_until"))
         .withColumn("target", F.explode(F.sequence("seen_from", "seen_until")))
         .groupBy("target")
-        .agg(*baseline_summary(~itself), *(F.max(F.when(itself, F.col(name))).alias(name) for name in TOTALS))
+        .agg(*baseline_summary(counted=~itself), *(F.max(F.when(itself, F.col(name))).alias(name) for name in TOTALS))
         .where(F.col("order_count").isNotNull())
     )
     return judged(as_first_seen, from_ticks(F.col("target"), MINUTE).alias("window_start"))

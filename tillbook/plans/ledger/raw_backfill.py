@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import wall_literal, wall_to_instant
-from tillbook.functions.order_rules import first_failed_rule, order_rules
+from tillbook.functions.order_rules import rejection
 from tillbook.operators.decode import is_valid
 from tillbook.plans import defaults
 from tillbook.plans.ledger.recording import record_events
@@ -30,7 +30,7 @@ def backfill_from_raw(store: Store, reports: str, local_until: datetime, utc_off
         candidates = (
             change.base.read(RAW_ORDERS)
             .join(recorded_events(change.base), "event_id", "left_anti")
-            .withColumn("rejection", first_failed_rule(order_rules()))
+            .withColumn("rejection", rejection())
             .observe(
                 counts,
                 F.count_if(is_valid()).alias("accepted_events"),

@@ -1,8 +1,9 @@
-"""Stretches without orders. Empty minutes have no row, so no other read shows them."""
+"""Stretches without orders or without commits. Empty minutes have no row, so no other read shows them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.clock import MINUTE, floor_to
 from tillbook.operators.minutes import CATEGORY, MINUTE_KEY, OVERALL, SERIES, of_dimension
 from tillbook.operators.periods import totals_over_periods
 from tillbook.operators.runs import gaps_between
@@ -20,3 +21,23 @@ def traffic_gaps(spark: SparkSession, data_dir: str, *, min_minutes: int = 5) ->
     gaps = gaps_between(active, SERIES, min_minutes)
     meanwhile = totals_over_periods(gaps, of_dimension(deltas, OVERALL), "gap_start", "gap_end")
     return meanwhile.select(*gaps.columns, F.col("order_count").alias("shop_orders"))
+
+
+def ingest_stalls(spark: SparkSession, data_dir: str, *, min_minutes: int = 2) -> DataFrame:
+    """Stretches in which nothing was committed although orders were being placed.
+
+    Stale metrics look the same whether the shop is idle or the ingest lags. In hindsight they differ:
+    after a stall, orders turn up that belong to the silent minutes. Those of the last one do not count,
+    because a healthy ingest, too, commits the end of a minute in the next.
+    """
+    deltas = of_dimension(read_table(spark, data_dir, MINUTE_DELTAS), OVERALL)
+    commits = deltas.select(floor_to("updated_at", MINUTE).alias("window_start")).distinct()
+    silences = gaps_between(commits, [], min_minutes).withColumn("overdue_until", shifted("gap_end", -MINUTE))
+    overdue = totals_over_periods(silences, deltas, "gap_start", "overdue_until")
+    return overdue.where(F.col("order_count") > 0).select(
+        F.col("gap_start").alias("stall_start"),
+        F.col("gap_end").alias("stall_end"),
+        F.col("gap_minutes").alias("stall_minutes"),
+        F.col("order_count").alias("delayed_orders"),
+        F.col("completed_revenue").alias("delayed_revenue"),
+    )

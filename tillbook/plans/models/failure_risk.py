@@ -13,8 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import wall_literal
+from tillbook.functions.clock import MINUTE, floor_to, wall_literal, wall_to_instant
 from tillbook.functions.order_rules import STATUSES
+from tillbook.functions.spike_rules import FAILURE_MARGIN, FLAGGED, INSUFFICIENT, MIN_CURRENT_ORDERS, NORMAL, SIGMAS
 from tillbook.plans import defaults
 from tillbook.sources.datasets import Workspace, read_table
 from tillbook.sources.scratch import cached
@@ -76,11 +77,41 @@ def with_failure_probability(orders: DataFrame, model: LogisticRegressionModel)
     return model.transform(_with_features(orders)).select(*orders.columns, probability.alias("failure_probability"))
 
 
+def check_against_risk(scored_orders: DataFrame) -> DataFrame:
+    """Each minute's failures against the number that the risks of its own orders lead one to expect.
+
+    The limit is that of the failure rule, with the minute's mean risk in place of the trailing rate.
+    """
+    risk, orders = F.col("failure_probability"), F.col("order_count")
+    minute = floor_to(wall_to_instant("event_timestamp"), MINUTE).alias("window_start")
+    margin = F.greatest(F.count("*") * FAILURE_MARGIN, F.sqrt(F.sum(risk * (1 - risk))) * SIGMAS)
+    minutes = scored_orders.groupBy(minute).agg(
+        F.count("*").alias("order_count"),
+        F.count_if("failed").alias("failed_order_count"),
+        F.sum(risk).alias("expected_failures"),
+        (F.sum(risk) + margin).alias("failure_limit"),
+    )
+    exceeded = F.col("failed_order_count") > F.col("failure_limit")
+    status = F.when(orders < MIN_CURRENT_ORDERS, INSUFFICIENT).when(exceeded, FLAGGED).otherwise(NORMAL)
+    return minutes.withColumn("status", status)
+
+
+def _held_out_risks(spark: SparkSession, data_dir: str, split: datetime) -> DataFrame:
+    orders = decided_orders(read_table(spark, data_dir, RAW_ORDERS))
+    earlier = F.col("event_timestamp") < wall_literal(split)
+    model = train_failure_model(orders.where(earlier), f"{Workspace(spark, 'failure-model').root}/model")
+    return with_failure_probability(orders.where(~earlier), model)
+
+
 def order_failure_model(
     spark: SparkSession, data_dir: str, *, split: datetime = defaults.FAILURE_MODEL_SPLIT
 ) -> DataFrame:
     """The failure risk of every order from the wall time ``split`` on, by a model of the orders before."""
-    orders = decided_orders(read_table(spark, data_dir, RAW_ORDERS))
-    earlier = F.col("event_timestamp") < wall_literal(split)
-    model = train_failure_model(orders.where(earlier), f"{Workspace(spark, 'failure-model').root}/model")
-    return with_failure_probability(orders.where(~earlier), model).select("event_id", "failed", "failure_probability")
+    return _held_out_risks(spark, data_dir, split).select("event_id", "failed", "failure_probability")
+
+
+def risk_adjusted_failure_checks(
+    spark: SparkSession, data_dir: str, *, split: datetime = defaults.FAILURE_MODEL_SPLIT
+) -> DataFrame:
+    """The minutes from ``split`` on, flagged if they have more failures than their order mix explains."""
+    return check_against_risk(_held_out_risks(spark, data_dir, split))

@@ -1,12 +1,15 @@
 """The stored verdicts of the detector version that ran last."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.clock import seconds_between
 from tillbook.functions.spike_rules import FLAGGED, INSUFFICIENT, NORMAL
 from tillbook.operators.ranking import page_of
+from tillbook.plans import defaults
 from tillbook.plans.reads.metrics import LAST_DAY
 from tillbook.plans.reads.parameters import Page, Period, check_choice
 from tillbook.sources.datasets import open_tables
@@ -18,14 +21,10 @@ ANY_STATUS = "all"
 STATUS_CHOICES = (FLAGGED, NORMAL, INSUFFICIENT, ANY_STATUS)
 NEWEST_CHECKS = Page(limit=20)
 
-
-class DetectorUnavailable(RuntimeError):
-    """No pass has succeeded yet, so having no flags says nothing about the shop."""
-
-
-def require_heartbeat(heartbeat: DataFrame) -> None:
-    if heartbeat.isEmpty():
-        raise DetectorUnavailable("the detector is unavailable: it has no heartbeat")
+# A detector without a heartbeat is unavailable; one whose heartbeat is over this many seconds old is stale.
+DETECTOR_STALE_AFTER = 90
+UNAVAILABLE = "unavailable"
+RUNNING = "running"
 
 
 def heartbeat_value(heartbeat: DataFrame, column: str) -> Column:
@@ -33,6 +32,11 @@ def heartbeat_value(heartbeat: DataFrame, column: str) -> Column:
     return heartbeat.select(column).scalar()
 
 
+def detector_state(heartbeat: DataFrame, now: datetime) -> Column:
+    silence = seconds_between(heartbeat_value(heartbeat, "last_successful_run"), F.lit(now))
+    return F.when(silence.isNull(), UNAVAILABLE).when(silence > DETECTOR_STALE_AFTER, "stale").otherwise(RUNNING)
+
+
 def current_checks(checks: DataFrame, heartbeat: DataFrame, period: Period) -> DataFrame:
     current = F.col("detector_version") == heartbeat_value(heartbeat, "detector_version")
     return checks.where(period.covers() & current)
@@ -81,8 +85,23 @@ def anomaly_page(
     """The newest checks of a status with their evidence; none, and a warning, without a heartbeat."""
     stored = open_tables(spark, data_dir, optional=[CHECKS, HEARTBEAT])
     heartbeat = stored.read(HEARTBEAT)
-    try:
-        require_heartbeat(heartbeat)
-    except DetectorUnavailable as unavailable:
-        log.warning("%s", unavailable)
+    if heartbeat.isEmpty():
+        log.warning("the detector is unavailable: %s has no heartbeat", data_dir)
     return checks_page(stored.read(CHECKS, period.days), heartbeat, period, status, page)
+
+
+def detector_health(
+    spark: SparkSession, data_dir: str, *, period: Period = LAST_DAY, now: datetime = defaults.STORED_UNTIL
+) -> DataFrame:
+    """One row with the detector's state and the period's check counts.
+
+    It tells apart the reasons for an empty page of flags: a calm shop, too little data, or no detector.
+    """
+    stored = open_tables(spark, data_dir, optional=[CHECKS, HEARTBEAT])
+    heartbeat = stored.read(HEARTBEAT)
+    counts = current_checks(stored.read(CHECKS, period.days), heartbeat, period).agg(*check_counts())
+    return counts.select(
+        detector_state(heartbeat, now).alias("detector_state"),
+        *(heartbeat_value(heartbeat, name).alias(name) for name in ("detector_version", "last_successful_run")),
+        "*",
+    )

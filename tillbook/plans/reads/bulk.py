@@ -37,7 +37,7 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     """Fill in defaults and add ``problem``, the first thing wrong, or else the period as instants."""
 
     def given_or(text: str, default: Column) -> Column:
-        return F.when(F.col(text).isNull(), default).otherwise(zoned_minute(F.col(text)))
+        return F.when(F.col(text).isNull(), default).otherwise(zoned_minute(text))
 
     next_minute = shifted(floor_to("requested_at", MINUTE), MINUTE)
     timed = computed_once(requests, "period_end", given_or("end_text", next_minute))

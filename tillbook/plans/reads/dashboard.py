@@ -10,7 +10,7 @@ from tillbook.functions.totals import TOTAL_TYPES, metrics, money_sum, or_zero,
 from tillbook.operators.minutes import OVERALL, PRODUCT, SERIES, of_dimension, sum_deltas
 from tillbook.operators.ranking import top_per_group
 from tillbook.plans import defaults
-from tillbook.plans.reads.anomalies import check_counts, current_checks, heartbeat_value
+from tillbook.plans.reads.anomalies import RUNNING, check_counts, current_checks, detector_state
 from tillbook.plans.reads.metrics import by_revenue
 from tillbook.plans.reads.parameters import Period
 from tillbook.sources.datasets import open_tables, read_table
@@ -19,9 +19,8 @@ from tillbook.sources.tables import CHECKS, HEARTBEAT, MINUTE_DELTAS
 # The views by their length in hours, each with the minutes in one bin of its chart.
 VIEW_BIN_MINUTES = {1: 1, 6: 5, 24: 15}
 
-# How many seconds may pass without an update before metrics or detector count as stale.
+# How many seconds may pass without an update before metrics count as stale.
 METRICS_STALE_AFTER = 120
-DETECTOR_STALE_AFTER = 90
 
 TOP_PRODUCTS = 5
 
@@ -67,7 +66,6 @@ def dashboard_views(deltas: DataFrame, checks: DataFrame, heartbeat: DataFrame,
     views = _per_view(deltas.sparkSession.range(1, numPartitions=1), day)
     for one_row_per_view in (totals, best, alerts):
         views = views.join(F.broadcast(one_row_per_view), "hours", "left")
-    silence = seconds_between(heartbeat_value(heartbeat, "last_successful_run"), F.lit(now))
     return views.withColumns({name: or_zero(name, kind) for name, kind in TOTAL_TYPES.items()}).select(
         "hours",
         *metrics(),
@@ -76,7 +74,7 @@ def dashboard_views(deltas: DataFrame, checks: DataFrame, heartbeat: DataFrame,
         F.coalesce("best.dimension_value", F.array().cast("array<string>")).alias("top_products"),
         or_zero("flagged_count").alias("flagged_count"),
         or_zero("assessed_count").alias("assessed_count"),
-        F.coalesce(silence > DETECTOR_STALE_AFTER, F.lit(True)).alias("detector_stale"),
+        (detector_state(heartbeat, now) != RUNNING).alias("detector_stale"),
     )
 
 

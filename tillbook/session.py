@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column triples the calls that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The stages of one micro-batch outnumber the default of 100, so every trigger would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -1,30 +1,27 @@
 """Order messages from a Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFAULT_BATCH_ROWS = 10_000
+
 _OFFSET_BITS = 48
 
 
-@dataclass(frozen=True)
 class BrokerTopic:
-    servers: str
-    topic: str
-    batch_rows: int = 10_000
-
-    def options(self) -> dict[str, str]:
-        """A new checkpoint starts at the earliest retained message, and no batch exceeds ``batch_rows``."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.topic,
-            "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": str(self.batch_rows),
-        }
-
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        return records_to_messages(spark.readStream.format("kafka").options(**self.options()).load())
+    def __init__(self, spark: SparkSession, servers: str, topic: str, batch_rows: int | None = None):
+        self._spark = spark
+        self._options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+        self._batch_rows = batch_rows or DEFAULT_BATCH_ROWS
+
+    def read(self) -> DataFrame:
+        """Everything that the topic retains."""
+        return records_to_messages(self._spark.read.load(format="kafka", **self._options))
+
+    def read_stream(self) -> DataFrame:
+        """The topic from its earliest retained message, at most ``batch_rows`` per micro-batch."""
+        bounded = {**self._options, "maxOffsetsPerTrigger": self._batch_rows}
+        return records_to_messages(self._spark.readStream.load(format="kafka", **bounded))
 
 
 def records_to_messages(records: DataFrame) -> DataFrame:

@@ -5,13 +5,26 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
 
 
+def as_json() -> Column:
+    """A whole row as a JSON object, with its nulls and with times in UTC."""
+    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+    return F.to_json(F.struct("*"), options)
+
+
+def single_values(*results: DataFrame) -> Row:
+    """The values of several results of one row and one column each, computed side by side."""
+    one_row = results[0].sparkSession.range(1, numPartitions=1)
+    return one_row.select(*(result.scalar() for result in results)).first()
+
+
 class Report:
     """One report in a new folder under ``location``. Earlier reports stay."""
 

@@ -21,6 +21,9 @@ from tillbook.sources.tables import Table
 
 _MANIFEST = "manifest.json"
 
+# This many appends are rewritten as one folder, and as many of those again as one, and so on.
+FOLD_AFTER = 24
+
 # The folders of one table, each with the ISO date of its rows or None if they may be of any date.
 Folders = Mapping[str, str | None]
 
@@ -65,14 +68,6 @@ class Snapshot:
         """
         return _read(self.spark, table, _covering(self.folders(table), days))
 
-    def since(self, earlier: "Snapshot") -> "Snapshot":
-        """Only what was written after ``earlier``."""
-        added = {
-            name: {folder: day for folder, day in folders.items() if folder not in earlier.tables.get(name, {})}
-            for name, folders in self.tables.items()
-        }
-        return Snapshot(self.spark, self.version, added, self.marks)
-
 
 class Transaction:
     """Changes on top of the snapshot ``base``, invisible until the store commits them."""
@@ -86,11 +81,12 @@ class Transaction:
         self._writes = 0
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table and return them as written."""
-        folder = self._new_folder(table)
-        table.conform(rows).write.parquet(folder)
-        self.tables[table.name] = {**self.result().folders(table), folder: None}
-        return _read(self.base.spark, table, [folder])
+        """Add ``rows`` to a table and return them as written.
+
+        Earlier appends are folded together on the way, so that an endless stream leaves a table with
+        some dozens of folders rather than one per batch.
+        """
+        return self._append(table, rows, folds=0, in_place_of=())
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
         """Put ``rows`` in the place of all that ``read(table, days)`` gives; return them as written."""
@@ -104,17 +100,28 @@ class Transaction:
             dated.write.partitionBy("day").parquet(folder)
             names = SharedPath(self.base.spark, folder).names()
             written = {f"{folder}/{name}": name.removeprefix("day=") for name in names}
-        current = self.result().folders(table)
-        replaced = set(_covering(current, days))
-        kept = {path: day for path, day in current.items() if path not in replaced}
-        self.tables[table.name] = {**kept, **written}
-        return _read(self.base.spark, table, written)
+        return self._swap(table, set(_covering(self.result().folders(table), days)), written)
 
     def result(self) -> Snapshot:
         """``base`` with the changes made so far."""
         base = self.base
         return Snapshot(base.spark, base.version, {**base.tables, **self.tables}, {**base.marks, **self.marks})
 
+    def _append(self, table: Table, rows: DataFrame, folds: int, in_place_of: Collection[str]) -> DataFrame:
+        suffix = f"-fold{folds}"
+        folder = self._new_folder(table) + suffix
+        table.conform(rows).write.parquet(folder)
+        written = self._swap(table, in_place_of, {folder: None})
+        peers = [path for path in self.tables[table.name] if path.endswith(suffix)]
+        if len(peers) >= FOLD_AFTER:
+            self._append(table, _read(self.base.spark, table, peers), folds + 1, peers)
+        return written
+
+    def _swap(self, table: Table, old: Collection[str], new: Folders) -> DataFrame:
+        kept = {path: day for path, day in self.result().folders(table).items() if path not in old}
+        self.tables[table.name] = {**kept, **new}
+        return _read(self.base.spark, table, new)
+
     def _new_folder(self, table: Table) -> str:
         self._writes += 1
         return f"{self._root}/data/{table.name}/{self.id}-{self._writes}"
@@ -141,7 +148,7 @@ class Store:
         return self
 
     def snapshot(self) -> Snapshot:
-        version = self._seen or max(map(int, self._versions.names()), default=0)
+        version = self._seen or self._versions.highest_number()
         while self._version(version + 1).exists():
             version += 1
         self._seen = version

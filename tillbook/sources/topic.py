@@ -11,6 +11,7 @@ import math
 import time
 import uuid
 from datetime import timedelta
+from typing import Protocol
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
@@ -27,40 +28,41 @@ _SEGMENT_SPACING_MILLIS = 1000
 _LISTED_SEGMENTS = 100
 
 
+class Topic(Protocol):
+    """What the jobs need of a source of messages."""
+
+    def read(self) -> DataFrame: ...
+
+    def read_stream(self) -> DataFrame: ...
+
+
 class FileTopic:
-    """The topic at ``location``. ``lanes``, one per core by default, is fixed when it is created."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        table: Table = MESSAGES,
-        time_column: str = "received_at",
-        lanes: int | None = None,
-    ):
+    """The topic at ``location``. Its first publication gives it one lane per core of the cluster."""
+
+    def __init__(self, spark: SparkSession, location: str, table: Table = MESSAGES, time_column: str = "received_at"):
         self._spark, self._table, self._time_column = spark, table, time_column
         self._root = SharedPath(spark, location)
         self._segments = self._root / "segments"
-        settings = self._root / "topic.json"
-        if not settings.exists():
-            self._segments.make_folder()
-            settings.create(json.dumps({"lanes": lanes or spark.sparkContext.defaultParallelism}))
-        self._lanes = json.loads(settings.read_text())["lanes"]
+        self._settings = self._root / "topic.json"
 
     def publish(self, rows: DataFrame, batch_rows: int | None = None) -> "FileTopic":
         """Queue ``rows`` behind everything published before, in segments of about ``batch_rows``."""
-        rows = self._table.conform(rows)
-        numbered, segments = self._with_segment(rows, batch_rows or self._lanes * ROWS_PER_LANE)
-        short_columns = [name for name, data_type in self._table.fields.items() if data_type != "string"]
-        file_number = F.col("segment") * self._lanes + F.pmod(F.hash(*short_columns), self._lanes)
+        if not self._settings.exists():
+            self._segments.make_folder()
+            self._settings.create(json.dumps({"lanes": self._spark.sparkContext.defaultParallelism}))
+        lanes = self._lanes()
+        numbered, segments = self._with_segment(self._table.conform(rows), batch_rows or lanes * ROWS_PER_LANE)
+        # The input partition is part of the hash, so that masses of identical rows are spread as well.
+        lane = F.pmod(F.hash(F.spark_partition_id(), *self._table.columns), lanes)
+        file_number = F.col("segment") * lanes + lane
         staging = self._root / f"staging/{uuid.uuid4().hex}"
-        writer = numbered.repartitionById(segments * self._lanes, file_number).write
+        writer = numbered.repartitionById(segments * lanes, file_number).write
         writer.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(str(staging))
 
-        stamp = max([time.time_ns() // 1_000_000, *map(int, self._segments.names())])
+        stamp = max(time.time_ns() // 1_000_000, self._segments.highest_number())
         for name in sorted(staging.names(), key=lambda name: int(name.removeprefix("segment="))):
             stamp += _SEGMENT_SPACING_MILLIS
-            self._release(staging / name, stamp)
+            self._release(staging / name, lanes, stamp)
         return self
 
     def read(self) -> DataFrame:
@@ -70,14 +72,20 @@ class FileTopic:
 
     def read_stream(self) -> DataFrame:
         """The topic from its earliest row, one segment per micro-batch."""
+        lanes = self._lanes()
         reader = self._spark.readStream.schema(self._table.schema).options(
             recursiveFileLookup=True,
-            maxFilesPerTrigger=self._lanes,
+            maxFilesPerTrigger=lanes,
             # A cached listing that ended within a segment would cut that batch short.
-            maxCachedFiles=self._lanes * _LISTED_SEGMENTS,
+            maxCachedFiles=lanes * _LISTED_SEGMENTS,
         )
         return reader.parquet(str(self._segments))
 
+    def _lanes(self) -> int:
+        if not self._settings.exists():
+            raise FileNotFoundError(f"nothing was ever published to {self._root}")
+        return json.loads(self._settings.read_text())["lanes"]
+
     def _with_segment(self, rows: DataFrame, batch_rows: int) -> tuple[DataFrame, int]:
         wanted = math.ceil(rows.count() / batch_rows)
         if wanted <= 1:
@@ -89,9 +97,12 @@ class FileTopic:
         numbered = cutter.transform(timed).select(*rows.columns, F.col("segment").cast("int"))
         return numbered, len(starts) + 1
 
-    def _release(self, segment: SharedPath, stamp: int) -> None:
-        for lane in range(len(segment.names()), self._lanes):
-            (segment / f"empty-{lane}").create()
-        for name in segment.names():
+    def _release(self, segment: SharedPath, lanes: int, stamp: int) -> None:
+        """Fill up lanes that got no row, give all files their place in time, and show them at once."""
+        files = segment.names()
+        for lane in range(len(files), lanes):
+            files.append(f"empty-{lane}")
+            (segment / files[-1]).create()
+        for name in files:
             (segment / name).set_modified(stamp)
         segment.rename(self._segments / str(stamp))

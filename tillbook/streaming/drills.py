@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import floor_moment
 from tillbook.functions.totals import TOTALS, completed_amount, event_totals, money_sum, or_zero, summed_totals
 from tillbook.operators.decode import valid_orders
-from tillbook.operators.minutes import OVERALL, of_dimension
+from tillbook.operators.minutes import MINUTE_KEY, OVERALL, minute_rows, minute_totals, of_dimension
 from tillbook.plans import defaults
-from tillbook.plans.minutes.reconciliation import mismatches
 from tillbook.sources.datasets import Workspace, read_table
-from tillbook.sources.reports import Report
+from tillbook.sources.reports import Report, single_values
 from tillbook.sources.store import Snapshot, Store, Transaction
 from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
 from tillbook.sources.topic import BATCH_INTERVAL, FileTopic
@@ -38,6 +37,14 @@ def split_at_outage(messages: DataFrame, outage: datetime) -> tuple[DataFrame, D
     return messages.where(earlier), messages.where(~earlier)
 
 
+def _unexplained_growth(before: Snapshot, after: Snapshot, gained: DataFrame) -> DataFrame:
+    """The minute keys whose totals changed by anything else than the ``gained`` events."""
+    accounted = before.read(MINUTE_DELTAS).select(*MINUTE_KEY, *TOTALS).unionByName(minute_totals(gained))
+    taken_off = accounted.withColumns({name: -F.col(name) for name in TOTALS})
+    rest = minute_rows(after.read(MINUTE_DELTAS).unionByName(taken_off, allowMissingColumns=True))
+    return rest.where(F.greatest(*map(F.abs, TOTALS)) > 0)
+
+
 def rehearse_recovery(
     work: Workspace, before_crash: DataFrame, backlog: DataFrame, batch_rows: int | None = None
 ) -> Report:
@@ -51,14 +58,19 @@ def rehearse_recovery(
     first_run = drain_topic(topic.publish(before_crash, batch_rows), work.store, work.checkpoint)
     at_crash = work.store.snapshot()
     restart = drain_topic(topic.publish(backlog, batch_rows), work.store, work.checkpoint)
-    gained = work.store.snapshot().since(at_crash)
+    after = work.store.snapshot()
 
     conflict = restart[-1].conflict if restart else None
     due = backlog.where(F.col("received_at") < conflict.stopped_at) if conflict else backlog
     due_events = valid_orders(due).select("event_id", "status", "total_amount").distinct()
-    expected = due_events.join(at_crash.read(LEDGER), "event_id", "left_anti").agg(*event_totals()).first()
-    recovered = gained.read(LEDGER).agg(*event_totals()).first()
-    wrong_minutes = mismatches(gained.read(LEDGER), gained.read(MINUTE_DELTAS)).count()
+    ledger_before = at_crash.read(LEDGER)
+    gained = after.read(LEDGER).join(ledger_before, "event_id", "left_anti")
+    totals = F.struct(*event_totals())
+    expected, recovered, wrong_minutes = single_values(
+        due_events.join(ledger_before, "event_id", "left_anti").select(totals),
+        gained.select(totals),
+        _unexplained_growth(at_crash, after, gained).select(F.count("*")),
+    )
     finished_before = {outcome.batch_id for outcome in first_run if not outcome.conflict}
     resumed = not any(outcome.batch_id in finished_before for outcome in restart)
     return report.finish(

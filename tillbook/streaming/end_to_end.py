@@ -16,15 +16,15 @@ from tillbook.plans.detection.passes import horizon, run_detector_pass
 from tillbook.plans.reads.metrics import summary
 from tillbook.plans.reads.parameters import Period
 from tillbook.sources.datasets import Workspace, recorded_events
-from tillbook.sources.reports import Report
+from tillbook.sources.reports import Report, as_json, single_values
 from tillbook.sources.store import Snapshot, Store
 from tillbook.sources.tables import CHECKS, MINUTE_DELTAS, RAW_ORDERS
-from tillbook.sources.topic import FileTopic
+from tillbook.sources.topic import Topic
 from tillbook.streaming.ingest import drain_topic, replayed_topic
 from tillbook.streaming.landing import start_landing
 
 
-def run_system(topic: FileTopic, store: Store, checkpoints: str, reports: str, now: datetime) -> Report:
+def run_system(topic: Topic, store: Store, checkpoints: str, reports: str, now: datetime) -> Report:
     """Land and ingest the topic side by side, run a detector pass at ``now`` and check the outcome.
 
     The report passes if ledger and minute table hold the same revenue. Its rows are the accepted events
@@ -42,23 +42,22 @@ def run_system(topic: FileTopic, store: Store, checkpoints: str, reports: str, n
     stored = store.snapshot()
     events, deltas = recorded_events(stored), stored.read(MINUTE_DELTAS)
     not_landed = report.save_rows(events.join(stored.read(RAW_ORDERS), "event_id", "left_anti"))
-    last_day = summary(deltas, Period.resolve(now=now)).select(F.to_json(F.struct("*"), {"timeZone": "UTC"}))
-    figures = not_landed.select(F.count("*").alias("not_landed")).select(
-        "not_landed",
-        events.select(money_sum(completed_amount())).scalar().alias("ledger_revenue"),
-        of_dimension(deltas, OVERALL).select(money_sum("completed_revenue")).scalar().alias("minute_revenue"),
-        last_day.scalar().alias("last_day"),
-    ).first()
+    missing, ledger_revenue, minute_revenue, last_day = single_values(
+        not_landed.select(F.count("*")),
+        events.select(money_sum(completed_amount())),
+        of_dimension(deltas, OVERALL).select(money_sum("completed_revenue")),
+        summary(deltas, Period.resolve(now=now)).select(as_json()),
+    )
     conflict = batches[-1].conflict if batches else None
     return report.finish(
-        passed=figures.ledger_revenue == figures.minute_revenue,
+        passed=ledger_revenue == minute_revenue,
         accepted_events=sum(batch.accepted for batch in batches),
         stopped_by=conflict and str(conflict),
-        events_missing_from_raw_table=figures.not_landed,
-        ledger_revenue=figures.ledger_revenue,
-        minute_table_revenue=figures.minute_revenue,
+        events_missing_from_raw_table=missing,
+        ledger_revenue=ledger_revenue,
+        minute_table_revenue=minute_revenue,
         detector=detector,
-        last_24_hours=json.loads(figures.last_day, parse_float=Decimal),
+        last_24_hours=json.loads(last_day, parse_float=Decimal),
     )
 
 

@@ -19,12 +19,11 @@ from tillbook.operators.identity import CONTENT, accepted_versions, conflicting_
 from tillbook.operators.joins import narrowed_to_batch
 from tillbook.operators.minutes import MINUTE_KEY, minute_rows
 from tillbook.plans.ledger.recording import record_events
-from tillbook.sources.broker import BrokerTopic
 from tillbook.sources.datasets import Workspace, read_table
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Store
 from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
-from tillbook.sources.topic import BATCH_INTERVAL, FileTopic
+from tillbook.sources.topic import BATCH_INTERVAL, FileTopic, Topic
 from tillbook.streaming.runner import RunningStream
 
 log = logging.getLogger(__name__)
@@ -64,12 +63,14 @@ def ingest_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> BatchO
         orders = decoded.where(is_valid())
         known = narrowed_to_batch(change.base.read(LEDGER), orders, "event_id", size)
         with cached(accepted_versions(orders, known)) as versions:
-            disputed = versions.agg(F.count_if("disputed")).first()[0]
+            accepted, disputed = versions.agg(F.count_if("is_new"), F.count_if("disputed")).first()
             conflict = _first_conflict(orders, versions) if disputed else None
             new = versions.where("is_new")
             if conflict:
                 new = new.where(F.col("received_at") < conflict.stopped_at)
-            accepted = record_events(change, new).count()
+                accepted = new.count()
+            if accepted or not change.base.has(LEDGER):
+                record_events(change, new)
     log.info("batch %d: %d messages, %d rejected, %d events accepted", batch_id, size, rejected, accepted)
     return BatchOutcome(batch_id, size, rejected, accepted, conflict)
 
@@ -81,9 +82,10 @@ def start_ingest(
     every: timedelta | None = None,
     on_batch: Callable[[BatchOutcome], object] | None = None,
 ) -> RunningStream:
-    """Ingest a stream of messages. Waiting for it raises ``PayloadConflict`` if one ended it.
+    """Ingest a stream of messages until it is drained or, with ``every``, without end.
 
-    The batch of a conflict is not checkpointed, so a restart meets the same conflict and stops again.
+    Waiting for it raises ``PayloadConflict`` if one ended it. The batch of a conflict is not
+    checkpointed, so a restart meets the same conflict and stops again.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -96,12 +98,7 @@ def start_ingest(
     return RunningStream(messages, commit, checkpoint, every)
 
 
-def start_broker_ingest(broker: BrokerTopic, store: Store, checkpoint: str) -> RunningStream:
-    """Ingest a Kafka topic from its earliest message, a bounded batch every ten seconds, without end."""
-    return start_ingest(broker.read_stream(store.spark), store, checkpoint, every=BATCH_INTERVAL)
-
-
-def drain_topic(topic: FileTopic, store: Store, checkpoint: str) -> list[BatchOutcome]:
+def drain_topic(topic: Topic, store: Store, checkpoint: str) -> list[BatchOutcome]:
     """Ingest until the topic is drained or a conflict stops the stream, which the last outcome then holds."""
     outcomes: list[BatchOutcome] = []
     try:

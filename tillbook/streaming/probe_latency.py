@@ -1,10 +1,13 @@
 """Following each probe event from its send to its first sighting, as both arrive.
 
 The two streams meet in one stateful aggregation that keeps a row per event, so either side may come
-first and by any margin, and a restart takes the unmatched ones from the checkpoint. Changed rows are
-appended to a durable table. Their times only ever move earlier, so a batch written twice does no harm.
+first and by any margin, and a restart takes the unmatched ones from the checkpoint. As no row ever
+expires, the state lives in RocksDB rather than on the heap. Each batch appends the events that it
+changed to a durable table, in which an event's latest row is the valid one.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,35 +22,55 @@ from tillbook.streaming.runner import RunningStream
 
 TIMEOUT_SECONDS = 180
 
-PROBE_UPDATES = Table(
-    "probe_updates",
-    {"run_id": "bigint", "event_id": "string", "sent_at": "timestamp", "observed_at": "timestamp"},
-)
+_KEY = {"run_id": "bigint", "event_id": "string"}
+_PROGRESS = {"sent_at": "timestamp", "observed_at": "timestamp", "latency_seconds": "double", "outcome": "string"}
+PROBE_UPDATES = Table("probe_updates", {**_KEY, **_PROGRESS, "version": "bigint"})
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def start_probe_matching(
-    sends: DataFrame, sightings: DataFrame, store: Store, checkpoint: str, every: timedelta | None = None
-) -> RunningStream:
-    def save(updates: DataFrame, batch_id: int) -> None:
-        with store.transaction() as change:
-            change.append(PROBE_UPDATES, updates.where(F.col("sent_at").isNotNull()))
 
-    return RunningStream(probe_events(sends, sightings), save, checkpoint, every, output_mode="update")
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be restored right after."""
+    before = spark.conf.get(_STATE_PROVIDER)
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_PROVIDER, before)
 
 
-def probe_outcomes(stored: Snapshot) -> DataFrame:
+def match_probes(sends: DataFrame, sightings: DataFrame) -> DataFrame:
     """Every sent event with its latency so far: visible, timed out, or lost while it has no sighting."""
     latency = F.col("latency_seconds")
     outcome = F.when(latency.isNull(), "lost").when(latency > TIMEOUT_SECONDS, "timed_out").otherwise("visible")
     return (
-        stored.read(PROBE_UPDATES)
-        .groupBy("run_id", "event_id")
-        .agg(F.min("sent_at").alias("sent_at"), F.min("observed_at").alias("observed_at"))
+        probe_events(sends, sightings)
+        .where(F.col("sent_at").isNotNull())
         .withColumn("latency_seconds", seconds_between("sent_at", "observed_at"))
         .withColumn("outcome", outcome)
+        .select(*_KEY, *_PROGRESS)
     )
 
 
+def start_probe_matching(
+    sends: DataFrame, sightings: DataFrame, store: Store, checkpoint: str, every: timedelta | None = None
+) -> RunningStream:
+    def save(updates: DataFrame, batch_id: int) -> None:
+        with store.transaction() as change:
+            change.append(PROBE_UPDATES, updates.withColumn("version", F.lit(change.base.version + 1)))
+
+    with _state_in_rocksdb(sends.sparkSession):
+        return RunningStream(match_probes(sends, sightings), save, checkpoint, every, output_mode="update")
+
+
+def probe_outcomes(stored: Snapshot) -> DataFrame:
+    """The latest row of every event."""
+    latest = F.max_by(F.struct(*_PROGRESS), "version").alias("latest")
+    return stored.read(PROBE_UPDATES).groupBy(*_KEY).agg(latest).select(*_KEY, "latest.*")
+
+
 def stream_probe_latency(spark: SparkSession, data_dir: str, *, batch_bytes: int | None = None) -> DataFrame:
     """The latency and outcome of every probe event after both tables were streamed."""
     work = Workspace(spark, "probe-latency")
