@@ -30,12 +30,8 @@ class SharedPath:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def highest_number(self) -> int:
-        """The last entry of a folder whose names are numbers of one length, or 0. Found inside the JVM."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        if not len(entries):
-            return 0
-        java_util = self._spark._jvm.java.util
-        return int(java_util.Collections.max(java_util.Arrays.asList(entries)).getPath().getName())
+        """The highest name in a folder whose names are numbers, or 0."""
+        return max(map(int, self.names()), default=0)
 
     def size(self) -> tuple[int, int]:
         """The number of files and of bytes at or below this path."""
