@@ -116,7 +116,8 @@ def check_without_incidents(
         misled = context.where(F.col("assumed") != F.col("flagged")).select(*_BLOCK_KEY)
         if not misled.count():
             break
-        again = _walked(own.unionByName(context.drop("assumed")).join(misled, _BLOCK_KEY, "left_semi"))
+        undecided = own.drop("flagged").unionByName(context.drop("assumed"), allowMissingColumns=True)
+        again = _walked(undecided.join(misled, _BLOCK_KEY, "left_semi"))
         walked = checkpointed(walked.join(misled, _BLOCK_KEY, "left_anti").unionByName(again))
 
     is_failure = F.col("detector") == spike_rules.FAILURE_DETECTOR
