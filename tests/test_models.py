@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tests.builders import DAY, HOUR, MINUTE, NOON, delta, event, records, utc, values, write_tables
 from tests.comparison import duckdb_rows
 from tillbook.plans import defaults
-from tillbook.plans.detection.evaluation import read_scenarios
 from tillbook.plans.models.classifier import SpikeClassifier, scenario_examples, spike_classifier, train_and_compare
 from tillbook.plans.models.failure_risk import order_failure_model, risk_adjusted_failure_checks
 from tillbook.plans.models.forecast import revenue_seasonal_forecast
 from tillbook.plans.models.outliers import unlabelled_anomaly_scores
+from tillbook.sources.datasets import read_scenarios
 from tillbook.sources.tables import MINUTE_DELTAS, RAW_ORDERS
 
 SPLIT = defaults.CLASSIFIER_SPLIT

@@ -33,7 +33,9 @@ from tillbook.sources.tables import (
     MINUTE_DELTAS,
     PROBE_SENDS,
     PROBE_SIGHTINGS,
+    QUARANTINE,
     RAW_ORDERS,
+    UNSTORABLE,
 )
 from tillbook.sources.topic import FileTopic
 from tillbook.sqltext import statement
@@ -46,9 +48,9 @@ from tillbook.streaming.finalization import (
     start_finalization,
     stream_minute_finalization,
 )
-from tillbook.streaming.landing import UNSTORABLE, raw_order_landing, start_landing
+from tillbook.streaming.landing import raw_order_landing, start_landing
 from tillbook.streaming.probe_latency import probe_outcomes, start_probe_matching
-from tillbook.streaming.quarantine import QUARANTINE, start_quarantining_ingest, stream_quarantine
+from tillbook.streaming.quarantine import start_quarantining_ingest, stream_quarantine
 from tillbook.streaming.trailing_hour import TRAILING_HOURS, start_trailing_hours
 
 

@@ -11,6 +11,9 @@ UUID_PATTERN = r"^\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDi
 # The outcomes that an order can have.
 STATUSES = ("completed", "pending", "failed")
 
+# The fields that the order rules look at, besides the time.
+CHECKED_FIELDS = ("event_id", "product", "category", "status", "quantity", "unit_price", "total_amount")
+
 # The longest text, in code points, that each column of the raw order table holds.
 RAW_TEXT_LIMITS = {
     "order_id": 30,

@@ -1,15 +1,14 @@
 """From raw messages to typed and validated orders. Works on streams as well as on tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import iso_time
-from tillbook.functions.order_rules import rejection
-from tillbook.sources.tables import ORDER_FIELDS, Table
+from tillbook.functions.order_rules import CHECKED_FIELDS, rejection
+from tillbook.sources.tables import ORDER_FIELDS
 
-_PAYLOAD = Table("payload", {**ORDER_FIELDS, "timestamp": "string"})
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -22,33 +21,45 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def decode_orders(messages: DataFrame, read_time: Callable[[str], Column] = iso_time.instant) -> DataFrame:
-    """Add the typed order fields and ``event_timestamp`` to every message.
+def parsed_objects(messages: DataFrame, name: str, data_type: str) -> DataFrame:
+    """Add the payload as a struct or map of ``data_type``; null unless it is exactly one JSON object.
 
-    A field that is missing or unreadable is null. Unless the payload is exactly one JSON object, all
-    fields are. ``from_json`` alone would ignore whatever follows the first object, so the payload is
-    parsed inside an envelope whose last field is reached only if nothing does.
+    ``from_json`` alone would ignore whatever follows the first object. So the payload is parsed as the
+    first of two array elements, of which the second, a null, comes next only if nothing else does.
     """
-    envelope = F.concat(F.lit('{"order":'), "payload", F.lit(',"intact":true}'))
-    parsed = F.from_json(envelope, f"order struct<{_PAYLOAD.schema}>, intact boolean", _STRICT_JSON)
-    order = F.when(F.col("envelope.intact"), F.col("envelope.order"))
-    fields = (
-        computed_once(messages, "envelope", parsed)
-        .withColumn("order", order)
-        .select(*messages.columns, "order.*")
-    )
-    return computed_once(fields, "event_timestamp", read_time("timestamp")).drop("timestamp")
+    envelope = F.from_json(F.concat(F.lit("["), "payload", F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
+    intact = (F.size(name) == 2) & F.get(name, 1).isNull()
+    return computed_once(messages, name, envelope).withColumn(name, F.when(intact, F.get(name, 0)))
 
 
-def checked_orders(messages: DataFrame) -> DataFrame:
-    """Decoded messages with a lower-case ``event_id`` and ``rejection``, the first rule they fail."""
-    return decode_orders(messages).withColumns({"rejection": rejection(), "event_id": F.lower("event_id")})
+def decode_orders(
+    messages: DataFrame,
+    read_time: Callable[[str], Column] = iso_time.instant,
+    fields: Iterable[str] = tuple(ORDER_FIELDS),
+) -> DataFrame:
+    """Add the typed order ``fields`` and ``event_timestamp`` to every message. Others are skipped unread.
+
+    A field that is missing or unreadable is null. Unless the payload is exactly one JSON object, all are.
+    """
+    wanted = ", ".join(f"{name} {ORDER_FIELDS[name]}" for name in fields)
+    parsed = parsed_objects(messages, "order", f"struct<{wanted}, timestamp string>")
+    orders = parsed.select(*messages.columns, "order.*")
+    return computed_once(orders, "event_timestamp", read_time("timestamp")).drop("timestamp")
+
+
+def checked_orders(messages: DataFrame, *also: str) -> DataFrame:
+    """Messages with the fields that the rules check, those named in ``also``, and ``rejection``.
+
+    ``rejection`` is the first rule that a message fails. ``event_id`` comes in lower case.
+    """
+    orders = decode_orders(messages, fields=(*CHECKED_FIELDS, *also))
+    return orders.withColumns({"rejection": rejection(), "event_id": F.lower("event_id")})
 
 
 def is_valid() -> Column:
     return F.col("rejection").isNull()
 
 
-def valid_orders(messages: DataFrame) -> DataFrame:
-    """One row per delivery that passes all order rules."""
-    return checked_orders(messages).where(is_valid()).drop("rejection")
+def valid_orders(messages: DataFrame, *also: str) -> DataFrame:
+    """The ``checked_orders`` that pass all rules, one row per delivery."""
+    return checked_orders(messages, *also).where(is_valid()).drop("rejection")

@@ -7,7 +7,7 @@ an event that is retried without end reaches the shuffle as one row per task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import salted_join
+from tillbook.operators.joins import MAX_BROADCAST_KEYS, SALTS, narrowed_to_batch, salted_join
 
 # What the ledger records about an event. Deliveries that differ in anything else are the same version.
 CONTENT = ("event_timestamp", "product", "category", "status", "total_amount")
@@ -49,10 +49,16 @@ def accepted_versions(orders: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_deliveries(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """The deliveries whose content differs from their id's row in ``accepted_versions``."""
+def conflicting_deliveries(orders: DataFrame, versions: DataFrame, disputed_ids: int) -> DataFrame:
+    """The deliveries whose content differs from their id's row in ``accepted_versions``.
+
+    ``disputed_ids`` is the number of disputed rows there. If they are few, only their deliveries are
+    shuffled. If they are many, they are not multiplied by the salts, and adaptive execution splits a hot id.
+    """
     disputed = versions.where("disputed").select("event_id", F.struct(*CONTENT).alias("accepted"))
-    matched = salted_join(orders, disputed, ["event_id"], spread_by="message_id")
+    suspects = narrowed_to_batch(orders, disputed, "event_id", disputed_ids)
+    salts = SALTS if disputed_ids <= MAX_BROADCAST_KEYS else 1
+    matched = salted_join(suspects, disputed, ["event_id"], spread_by="message_id", salts=salts)
     return matched.where(F.struct(*CONTENT) != F.col("accepted")).drop("accepted")
 
 

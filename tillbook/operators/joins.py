@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a key is hot, and cheap when one side is a small batch."""
+"""Joins and shuffles that stay balanced when a key is hot, and cheap when one side is a small batch."""
 
 from collections.abc import Sequence
 
@@ -11,14 +11,26 @@ SALTS = 32
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner join that divides the ``rows`` of each key among ``SALTS`` tasks by ``spread_by``.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that each turn into much work over all cores.
+
+    Adaptive execution sizes tasks by their bytes, and would give such rows to far too few of them.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, salts: int = SALTS
+) -> DataFrame:
+    """An inner join that divides the ``rows`` of each key among ``salts`` tasks by ``spread_by``.
 
     ``lookup`` is repeated once per salt, so it should be the far smaller side. Both sides are shuffled
     afresh, which also lets adaptive execution split a share that is still too large.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), SALTS))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*keys, "salt"]).drop("salt")
 
 

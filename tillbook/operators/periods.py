@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import MINUTE, ticks
+from tillbook.operators.joins import spread
 from tillbook.operators.minutes import sum_deltas
 
 # A block of level n is 2**n minutes long.
@@ -51,7 +52,8 @@ def totals_over_periods(
     )
     blocks = sum_deltas(levelled, *on, "level", F.expr("shiftright(minute, level)").alias("block"))
     tiles = (
-        periods.withColumns({"start_minute": ticks(start, MINUTE), "end_minute": ticks(end, MINUTE)})
+        spread(periods, *periods.columns)
+        .withColumns({"start_minute": ticks(start, MINUTE), "end_minute": ticks(end, MINUTE)})
         .select(*periods.columns, F.inline(_block_spans(F.col("start_minute"), F.col("end_minute"))))
         .where(F.col("first") < F.col("stop"))
         .withColumn("block", F.explode(F.sequence("first", F.col("stop") - 1)))

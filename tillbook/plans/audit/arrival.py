@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import seconds_between, wall_to_instant
 from tillbook.functions.totals import completed_amount, money_sum
+from tillbook.operators.joins import narrowed_to_batch
 from tillbook.sources.datasets import open_tables, read_events, read_table, recorded_events
+from tillbook.sources.reports import Report, single_values
+from tillbook.sources.store import Snapshot
 from tillbook.sources.tables import ARCHIVE, LEDGER, PROBE_SENDS, RAW_ORDERS
 
 
@@ -15,9 +18,15 @@ def _published_events(sends: DataFrame) -> DataFrame:
     )
 
 
+def _narrowed_to_sends(sends: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Runs are usually tiny beside the tables that they probe, which then are only scanned, not shuffled."""
+    ids, count = sends.select(F.lower("event_id").alias("event_id")), sends.count()
+    return [narrowed_to_batch(table, ids, "event_id", count) for table in tables]
+
+
 def missing_events(sends: DataFrame, events: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """The published events of each run that the ledger or the raw table lacks."""
-    found = {"in_ledger": events, "in_raw": raw_orders}
+    found = dict(zip(("in_ledger", "in_raw"), _narrowed_to_sends(sends, events, raw_orders)))
     published = _published_events(sends)
     for name, table in found.items():
         published = published.join(table.select("event_id", F.lit(True).alias(name)), "event_id", "left")
@@ -30,7 +39,8 @@ def missing_events(sends: DataFrame, events: DataFrame, raw_orders: DataFrame) -
 
 def check_cohorts(sends: DataFrame, events: DataFrame) -> DataFrame:
     """Per run, the count and completed revenue that the sender expects against those of the ledger."""
-    stored = events.select("event_id", "status", completed_amount().alias("stored_revenue"))
+    [probed] = _narrowed_to_sends(sends, events)
+    stored = probed.select("event_id", "status", completed_amount().alias("stored_revenue"))
     runs = (
         _published_events(sends)
         .join(stored, "event_id", "left")
@@ -46,6 +56,17 @@ def check_cohorts(sends: DataFrame, events: DataFrame) -> DataFrame:
     return runs.withColumn("passed", same_count & (F.col("expected_revenue") == F.col("ledger_revenue")))
 
 
+def verify_runs(sends: DataFrame, stored: Snapshot, reports: str) -> Report:
+    """Write a report that passes if every run arrived whole on both paths. Its rows are the missing events."""
+    report = Report(stored.spark, reports, "arrival")
+    events = recorded_events(stored)
+    missing, failed_runs = single_values(
+        report.save_rows(missing_events(sends, events, stored.read(RAW_ORDERS))).select(F.count("*")),
+        check_cohorts(sends, events).select(F.count_if(~F.col("passed"))),
+    )
+    return report.finish(passed=not missing and not failed_runs, missing_events=missing, failed_runs=failed_runs)
+
+
 def compare_paths(raw_orders: DataFrame, events: DataFrame) -> DataFrame:
     """The ids on which raw table and ledger differ, and how. Raw wall times are read as UTC."""
     content = F.struct("product", "category", "status", "total_amount")

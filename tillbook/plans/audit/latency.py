@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import micros_between, seconds_between, utc_date
 from tillbook.operators.quantiles import estimated_percentiles, nearest_rank_percentiles
-from tillbook.sources.datasets import Workspace, read_table
+from tillbook.sources.datasets import Workspace, read_probes
 from tillbook.sources.reports import Report
 from tillbook.sources.scratch import cached
-from tillbook.sources.tables import PROBE_SENDS, PROBE_SIGHTINGS
 
 
 def probe_events(sends: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Per run and lower-case id: its first send, last acknowledgement and first sighting.
+    """Per run and lower-case id that was sent: its first send, last acknowledgement and first sighting.
 
     One aggregation over both inputs takes the place of a join, so repeated sends and sightings never
-    multiply. The inputs may be streams. An id that was only sighted has a null ``sent_at``.
+    multiply. The inputs may be streams.
     """
     return (
         sends.unionByName(sightings, allowMissingColumns=True)
@@ -25,14 +24,10 @@ def probe_events(sends: DataFrame, sightings: DataFrame) -> DataFrame:
             F.max("acked_at").alias("acked_at"),
             F.min("observed_at").alias("observed_at"),
         )
+        .where(F.col("sent_at").isNotNull())
     )
 
 
-def read_sent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    sends, sightings = read_table(spark, data_dir, PROBE_SENDS), read_table(spark, data_dir, PROBE_SIGHTINGS)
-    return probe_events(sends, sightings).where(F.col("sent_at").isNotNull())
-
-
 def run_latencies(sent_events: DataFrame) -> DataFrame:
     """Exact nearest-rank latency percentiles, durations and rates of each run."""
     events = sent_events.withColumn("latency", micros_between("sent_at", "observed_at"))
@@ -61,11 +56,11 @@ def run_latencies(sent_events: DataFrame) -> DataFrame:
     )
 
 
-def report_latency(sent_events: DataFrame, reports: str) -> Report:
+def report_latency(sends: DataFrame, sightings: DataFrame, reports: str) -> Report:
     """Write a report with a row per run. A run has failed if any of its events was never seen."""
-    report = Report(sent_events.sparkSession, reports, "ingest_latency")
+    report = Report(sends.sparkSession, reports, "ingest_latency")
     result = F.when(F.col("complete"), "passed").otherwise("failed")
-    with cached(sent_events.drop("event_id")) as events:
+    with cached(probe_events(sends, sightings).drop("event_id")) as events:
         written = report.save_rows(run_latencies(events).withColumn("result", result))
     runs, failed = written.agg(F.count("*"), F.count_if(~F.col("complete"))).first()
     return report.finish(passed=failed == 0, runs=runs, failed_runs=failed)
@@ -73,14 +68,14 @@ def report_latency(sent_events: DataFrame, reports: str) -> Report:
 
 def ingest_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send-to-visible latency and throughput of every benchmark run."""
-    report = report_latency(read_sent_events(spark, data_dir), Workspace(spark, "latency").reports)
+    report = report_latency(*read_probes(spark, data_dir), Workspace(spark, "latency").reports)
     return report.rows.drop("result")
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated latency percentiles per day of sending, across all runs."""
     return (
-        read_sent_events(spark, data_dir)
+        probe_events(*read_probes(spark, data_dir))
         .where(F.col("observed_at").isNotNull())
         .withColumn("latency", seconds_between("sent_at", "observed_at"))
         .groupBy(utc_date("sent_at").alias("sent_date"))

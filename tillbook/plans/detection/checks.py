@@ -1,10 +1,13 @@
-"""The spike rules over the whole history of the minute table."""
+"""The spike rules over the whole history, for the shop and for its parts."""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import DAY, HOUR, floor_to, ticks
+from tillbook.functions.clock import DAY, HOUR, MINUTE, floor_to, ticks
 from tillbook.functions.spike_rules import (
+    FAILURE_DETECTOR,
     INSUFFICIENT,
     baseline_summary,
     enough_data,
@@ -12,6 +15,7 @@ from tillbook.functions.spike_rules import (
     revenue_deviation,
     revenue_verdict,
 )
+from tillbook.functions.totals import event_totals
 from tillbook.operators.minutes import (
     CATEGORY,
     MINUTE_KEY,
@@ -23,9 +27,11 @@ from tillbook.operators.minutes import (
     overall_minutes,
     sum_deltas,
 )
+from tillbook.operators.raw_orders import countable_orders, with_instants
 from tillbook.operators.spikes import check_minutes, judged, with_baseline
+from tillbook.plans import defaults
 from tillbook.sources.datasets import read_table
-from tillbook.sources.tables import MINUTE_DELTAS
+from tillbook.sources.tables import MINUTE_DELTAS, RAW_ORDERS
 
 SEASONAL_DAYS = 7
 
@@ -56,6 +62,24 @@ def dimension_spike_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.where(F.col("status") != INSUFFICIENT)
 
 
+def payment_failure_checks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    local_until: datetime = defaults.LOCAL_STAMPS_UNTIL,
+    utc_offset: timedelta = defaults.SHOP_UTC_OFFSET,
+) -> DataFrame:
+    """The failure verdicts that can be reached per payment method, to tell which provider is down.
+
+    The minute table does not know payment methods, so these minutes are counted from the raw orders.
+    """
+    orders = with_instants(countable_orders(read_table(spark, data_dir, RAW_ORDERS)), local_until, utc_offset)
+    minute = floor_to("event_timestamp", MINUTE).alias("window_start")
+    checks = check_minutes(orders.groupBy(minute, "payment_method").agg(*event_totals()), ["payment_method"])
+    reached = (F.col("detector") == FAILURE_DETECTOR) & (F.col("status") != INSUFFICIENT)
+    return checks.where(reached).drop("detector", "unit")
+
+
 def hourly_series(deltas: DataFrame) -> DataFrame:
     """The totals of the whole shop and of each category per UTC ``hour_start``."""
     hour_start = floor_to("window_start", HOUR).alias("hour_start")

@@ -18,17 +18,12 @@ from tillbook.functions.spike_rules import (
 )
 from tillbook.functions.totals import ratio
 from tillbook.operators.spikes import judged
-from tillbook.sources.datasets import Workspace, read_table
+from tillbook.sources.datasets import Workspace, read_scenarios
 from tillbook.sources.reports import Report
-from tillbook.sources.tables import SCENARIO_CASES, SCENARIO_HISTORY
 
 _LOOKBACK = BASELINE_MINUTES * MINUTE
 
 
-def read_scenarios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, SCENARIO_CASES), read_table(spark, data_dir, SCENARIO_HISTORY)
-
-
 def with_scenario_baseline(cases: DataFrame, history: DataFrame) -> DataFrame:
     """Each case with the summary of its own history in the hour before it.
 

@@ -13,53 +13,40 @@ from collections import deque
 from collections.abc import Callable
 from operator import add, sub
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import spike_rules
 from tillbook.functions.clock import DAY, MINUTE, from_ticks
+from tillbook.operators.joins import spread
 from tillbook.operators.minutes import CATEGORY, MINUTE_KEY, OVERALL, SERIES, minute_rows, of_dimension
 from tillbook.operators.spikes import in_overlapping_blocks
 from tillbook.sources.datasets import read_table
 from tillbook.sources.scratch import checkpointed
-from tillbook.sources.tables import MINUTE_DELTAS, Table
+from tillbook.sources.tables import MINUTE_DELTAS
 
+# A task holds one block at a time: at most 6,480 minute rows, however many orders they stand for.
 BLOCK_MINUTES = 4 * DAY // MINUTE
 WARM_UP_MINUTES = DAY // MINUTE // 2
 
-_WALK = Table(
-    "walked_minutes",
-    {
-        "dimension": "string",
-        "dimension_value": "string",
-        "detector": "string",
-        "block": "bigint",
-        "minute": "bigint",
-        "at_home": "boolean",
-        "order_count": "bigint",
-        "failed_order_count": "bigint",
-        "completed_revenue": "decimal(24,2)",
-        "flagged": "boolean",
-        "baseline_windows": "int",
-        "baseline_orders": "bigint",
-        "baseline_failures": "bigint",
-        "baseline_paise": "double",
-        "baseline_variance": "double",
-    },
-)
 _BLOCK_KEY = [*SERIES, "detector", "block"]
-_INPUT = _WALK.columns[: _WALK.columns.index("flagged") + 1]
-_FINDINGS = _WALK.columns[_WALK.columns.index("flagged") :]
+_CHECK_KEY = [*SERIES, "detector", "minute"]
+_INPUT = [*_BLOCK_KEY, "minute", "at_home", "order_count", "failed_order_count", "completed_revenue"]
+_FINDINGS = (
+    "flagged boolean, baseline_windows bigint, baseline_orders bigint, baseline_failures bigint, "
+    "baseline_paise double, baseline_variance double"
+)
 
 
-def _block_walker() -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _block_walker() -> Callable[[pa.Table], pa.Table]:
     """The walk through one block. It is self-contained, so executors need not have this package."""
-    findings, failure_detector = list(_FINDINGS), spike_rules.FAILURE_DETECTOR
+    names = [finding.split()[0] for finding in _FINDINGS.split(",")]
     lookback, paise_per_rupee = spike_rules.BASELINE_MINUTES, spike_rules.PAISE_PER_RUPEE
     min_windows, min_orders = spike_rules.MIN_BASELINE_WINDOWS, spike_rules.MIN_BASELINE_ORDERS
     min_current, sigmas = spike_rules.MIN_CURRENT_ORDERS, spike_rules.SIGMAS
     margin, factor = spike_rules.FAILURE_MARGIN, spike_rules.REVENUE_FACTOR
+    failure_detector = spike_rules.FAILURE_DETECTOR
 
     def exceeds(detector: str, own: tuple, baseline: tuple) -> bool:
         _, current, failed, revenue, _ = own
@@ -72,29 +59,46 @@ def _block_walker() -> Callable[[pd.DataFrame], pd.DataFrame]:
         limit = max(paise * factor, paise + math.sqrt(windows * squares - paise * paise) * sigmas)
         return paise > 0 and revenue / paise_per_rupee > limit / (windows * paise_per_rupee)
 
-    def walk(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("minute", ignore_index=True)
+    def walk(block: pa.Table) -> pa.Table:
+        block, detector = block.sort_by("minute"), block["detector"][0].as_py()
+        needed = block.select(["minute", "order_count", "failed_order_count", "paise", "settled"]).to_pydict()
         counted, baseline, found = deque(), (0, 0, 0, 0, 0), []
-        for row in block.itertuples():
-            while counted and counted[0][0] < row.minute - lookback:
+        for minute, current, failed, revenue, settled in zip(*needed.values()):
+            while counted and counted[0][0] < minute - lookback:
                 baseline = tuple(map(sub, baseline, counted.popleft()[1]))
-            revenue = int(row.completed_revenue * paise_per_rupee)
-            own = (1, row.order_count, row.failed_order_count, revenue, revenue * revenue)
-            flagged = exceeds(row.detector, own, baseline) if row.flagged is None else row.flagged
+            own = (1, current, failed, int(revenue), int(revenue) ** 2)
+            flagged = exceeds(detector, own, baseline) if settled is None else settled
             windows, orders, failures, paise, squares = baseline
             variance = (windows * squares - paise * paise) / max(windows, 1) ** 2
             found.append((flagged, windows, orders, failures, float(paise), variance))
             if not flagged:
-                counted.append((row.minute, own))
+                counted.append((minute, own))
                 baseline = tuple(map(add, baseline, own))
-        return block.drop(columns="flagged").join(pd.DataFrame(found, columns=findings))
+        return pa.table([*block.columns, *map(pa.array, zip(*found))], [*block.column_names, *names])
 
     return walk
 
 
 def _walked(blocks: DataFrame) -> DataFrame:
-    """Each row with its reduced baseline and its flag. A row that comes with a flag keeps it."""
-    return blocks.select(*_INPUT).groupBy(*_BLOCK_KEY).applyInPandas(_block_walker(), _WALK.schema)
+    """Each row with its reduced baseline and ``flagged``, which is ``settled`` wherever that is not null."""
+    rows = blocks.select(*_INPUT, "settled", spike_rules.revenue_paise().alias("paise"))
+    grouped = spread(rows, *_BLOCK_KEY).groupBy(*_BLOCK_KEY)
+    return grouped.applyInArrow(_block_walker(), f"{rows.schema.toDDL()}, {_FINDINGS}").drop("settled", "paise")
+
+
+def _consistent_walk(blocks: DataFrame, block_minutes: int) -> DataFrame:
+    """Every minute as its own block found it, once no block rests on a wrong guess any more."""
+    walked = checkpointed(_walked(blocks.withColumn("settled", F.lit(None).cast("boolean"))))
+    in_hour_before = F.col("minute") >= F.col("block") * block_minutes - spike_rules.BASELINE_MINUTES
+    while True:
+        own = walked.where("at_home")
+        guesses = walked.where(~F.col("at_home") & in_hour_before)
+        context = guesses.join(own.select(*_CHECK_KEY, F.col("flagged").alias("settled")), _CHECK_KEY)
+        misled = context.where(F.col("flagged") != F.col("settled")).select(*_BLOCK_KEY)
+        if not misled.count():
+            return own
+        corrected = own.unionByName(context, allowMissingColumns=True).join(misled, _BLOCK_KEY, "left_semi")
+        walked = checkpointed(walked.join(misled, _BLOCK_KEY, "left_anti").unionByName(_walked(corrected)))
 
 
 def check_without_incidents(
@@ -103,32 +107,18 @@ def check_without_incidents(
     """Judge every minute row against those of the hour before that the same detector did not flag."""
     if warm_up_minutes < spike_rules.BASELINE_MINUTES:
         raise ValueError("the warm-up must cover the baseline of a block's first minute")
-    blocks = in_overlapping_blocks(minutes, block_minutes, warm_up_minutes).withColumns(
-        {"detector": F.explode(F.lit(list(spike_rules.DETECTORS))), "flagged": F.lit(None).cast("boolean")}
-    )
-    walked = checkpointed(_walked(blocks))
-    check_key = [*SERIES, "detector", "minute"]
-    in_hour_before = F.col("minute") >= F.col("block") * block_minutes - spike_rules.BASELINE_MINUTES
-    while True:
-        own = walked.where("at_home")
-        assumed = walked.where(~F.col("at_home") & in_hour_before).withColumnRenamed("flagged", "assumed")
-        context = assumed.join(own.select(*check_key, "flagged"), check_key)
-        misled = context.where(F.col("assumed") != F.col("flagged")).select(*_BLOCK_KEY)
-        if not misled.count():
-            break
-        undecided = own.drop("flagged").unionByName(context.drop("assumed"), allowMissingColumns=True)
-        again = _walked(undecided.join(misled, _BLOCK_KEY, "left_semi"))
-        walked = checkpointed(walked.join(misled, _BLOCK_KEY, "left_anti").unionByName(again))
-
+    blocks = in_overlapping_blocks(minutes, block_minutes, warm_up_minutes)
+    per_detector = blocks.withColumn("detector", F.explode(F.lit(list(spike_rules.DETECTORS))))
     is_failure = F.col("detector") == spike_rules.FAILURE_DETECTOR
-    verdict = F.when(is_failure, spike_rules.failure_verdict()).otherwise(spike_rules.revenue_verdict())
-    return own.withColumns(
+    checks = _consistent_walk(per_detector, block_minutes).withColumns(
         {
             "window_start": from_ticks(F.col("minute"), MINUTE),
-            "verdict": verdict,
+            "verdict": F.when(is_failure, spike_rules.failure_verdict()).otherwise(spike_rules.revenue_verdict()),
+            "baseline_windows": F.col("baseline_windows").cast("int"),
             "current_orders": F.col("order_count"),
         }
-    ).select(*MINUTE_KEY, "verdict.*", *spike_rules.SAMPLE_COLUMNS)
+    )
+    return checks.select(*MINUTE_KEY, "verdict.*", *spike_rules.SAMPLE_COLUMNS)
 
 
 def incident_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

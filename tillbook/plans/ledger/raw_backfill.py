@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import wall_literal, wall_to_instant
 from tillbook.functions.order_rules import rejection
 from tillbook.operators.decode import is_valid
+from tillbook.operators.raw_orders import with_instants
 from tillbook.plans import defaults
 from tillbook.plans.ledger.recording import record_events
 from tillbook.sources.datasets import Workspace, recorded_events
@@ -23,9 +23,6 @@ def backfill_from_raw(store: Store, reports: str, local_until: datetime, utc_off
     """
     report = Report(store.spark, reports, "raw_backfill")
     counts = Observation()
-    instant = F.when(
-        F.col("event_timestamp") < wall_literal(local_until), wall_to_instant("event_timestamp", utc_offset)
-    ).otherwise(wall_to_instant("event_timestamp"))
     with store.transaction() as change:
         candidates = (
             change.base.read(RAW_ORDERS)
@@ -37,8 +34,7 @@ def backfill_from_raw(store: Store, reports: str, local_until: datetime, utc_off
                 F.count("rejection").alias("rejected_candidates"),
             )
         )
-        accepted = candidates.where(is_valid()).withColumn("event_timestamp", instant)
-        report.rows = record_events(change, accepted)
+        report.rows = record_events(change, with_instants(candidates.where(is_valid()), local_until, utc_offset))
     return report.finish(**counts.get)
 
 

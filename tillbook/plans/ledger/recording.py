@@ -1,12 +1,13 @@
-"""The one way in which events enter a store."""
+"""The one way in which events, and messages that cannot become events, enter a store."""
 
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from tillbook.operators.joins import not_yet_stored
 from tillbook.operators.minutes import as_deltas, minute_totals
 from tillbook.sources.store import Transaction
-from tillbook.sources.tables import LEDGER, MINUTE_DELTAS
+from tillbook.sources.tables import LEDGER, MINUTE_DELTAS, Table
 
 
 def stamped(change: Transaction, minutes: DataFrame) -> DataFrame:
@@ -24,3 +25,10 @@ def record_events(change: Transaction, events: DataFrame) -> DataFrame:
     if change.base.has(MINUTE_DELTAS) or not change.base.has(LEDGER):
         change.append(MINUTE_DELTAS, stamped(change, minute_totals(written)))
     return written
+
+
+def set_aside(change: Transaction, table: Table, messages: DataFrame, count: int) -> None:
+    """Add ``count`` messages to a table of problem messages, except those that it has already."""
+    if change.base.has(table):
+        messages = not_yet_stored(messages, change.base.read(table), "message_id", count)
+    change.append(table, table.conform(messages).distinct())

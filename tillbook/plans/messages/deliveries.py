@@ -39,10 +39,11 @@ def ingest_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     valid = orders.where(is_valid())
     versions = checkpointed(accepted_versions(valid, read_table(spark, data_dir, LEDGER)))
+    conflicting = conflicting_deliveries(valid, versions, versions.where("disputed").count())
     tallies = (
         orders.select("received_at", F.when(is_valid(), "valid").otherwise("rejected").alias("kind"))
         .union(versions.where("is_new").select("received_at", F.lit("new")))
-        .union(conflicting_deliveries(valid, versions).select("received_at", F.lit("conflicting")))
+        .union(conflicting.select("received_at", F.lit("conflicting")))
     )
     kinds = ("valid", "rejected", "new", "conflicting")
     batches = checkpointed(

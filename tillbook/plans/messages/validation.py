@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import utc_date
-from tillbook.functions.order_rules import failed_rules, order_rules
+from tillbook.functions.order_rules import CHECKED_FIELDS, failed_rules, order_rules
 from tillbook.functions.totals import or_zero, ratio
 from tillbook.operators.decode import decode_orders
 from tillbook.sources.datasets import read_messages
@@ -20,7 +20,7 @@ def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each message is valid, and the names of all rules that it fails."""
     return (
-        decode_orders(read_messages(spark, data_dir))
+        decode_orders(read_messages(spark, data_dir), fields=CHECKED_FIELDS)
         .withColumn("failed_rules", failed_rules(order_rules()))
         .select("message_id", (F.size("failed_rules") == 0).alias("is_valid"), "failed_rules")
     )
@@ -32,7 +32,7 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Messages are first counted per combination of failed rules, which leaves at most 256 rows a day.
     """
     combinations = (
-        decode_orders(read_messages(spark, data_dir))
+        decode_orders(read_messages(spark, data_dir), fields=CHECKED_FIELDS)
         .groupBy(utc_date("received_at").alias("received_date"), failed_rules(order_rules()).alias("rules"))
         .agg(F.count("*").alias("messages"))
         .withColumn("day_messages", F.sum("messages").over(Window.partitionBy("received_date")))

@@ -18,13 +18,8 @@ from tillbook.functions import spike_rules
 from tillbook.functions.spike_rules import DETECTORS, FAILURE_DETECTOR, FLAGGED, INSUFFICIENT
 from tillbook.operators.spikes import judged
 from tillbook.plans import defaults
-from tillbook.plans.detection.evaluation import (
-    confusion,
-    label_of_detector,
-    read_scenarios,
-    with_scenario_baseline,
-)
-from tillbook.sources.datasets import Workspace
+from tillbook.plans.detection.evaluation import confusion, label_of_detector, with_scenario_baseline
+from tillbook.sources.datasets import Workspace, read_scenarios
 from tillbook.sources.files import SharedPath
 from tillbook.sources.reports import Report
 from tillbook.sources.scratch import cached, checkpointed

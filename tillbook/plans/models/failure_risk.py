@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import MINUTE, floor_to, wall_literal, wall_to_instant
-from tillbook.functions.order_rules import STATUSES
 from tillbook.functions.spike_rules import FAILURE_MARGIN, FLAGGED, INSUFFICIENT, MIN_CURRENT_ORDERS, NORMAL, SIGMAS
+from tillbook.operators.raw_orders import countable_orders
 from tillbook.plans import defaults
 from tillbook.sources.datasets import Workspace, read_table
 from tillbook.sources.scratch import cached
@@ -23,6 +23,7 @@ from tillbook.sources.tables import RAW_ORDERS
 
 _NAMES = ("payment_method", "city", "product", "category")
 _SIZES = ("quantity", "unit_price", "total_amount")
+_LEVELS = [f"{name}_level" for name in (*_NAMES, *_SIZES)]
 _FEATURES = 2**15
 
 # The penalty weighs as much as a fixed number of orders, so rare values stay near the average.
@@ -37,34 +38,38 @@ def _magnitude(name: str) -> Column:
     return F.signum(value) * F.ceil(F.log2(F.abs(value) + 1))
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
-    levels = {**{name: F.col(name) for name in _NAMES}, **{name: _magnitude(name) for name in _SIZES}}
-    named = {
-        f"{name}_level": F.coalesce(F.concat(F.lit("is "), level.cast("string")), F.lit("missing"))
-        for name, level in levels.items()
-    }
-    hasher = FeatureHasher(inputCols=list(named), outputCol="features", numFeatures=_FEATURES)
-    return hasher.transform(orders.withColumns(named))
+def _with_levels(orders: DataFrame) -> DataFrame:
+    values = [*map(F.col, _NAMES), *map(_magnitude, _SIZES)]
+    levels = (F.coalesce(F.concat(F.lit("is "), value.cast("string")), F.lit("missing")) for value in values)
+    return orders.withColumns(dict(zip(_LEVELS, levels)))
 
 
-def decided_orders(raw_orders: DataFrame) -> DataFrame:
+def _with_features(levels: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=_LEVELS, outputCol="features", numFeatures=_FEATURES).transform(levels)
+
+
+def labelled_orders(raw_orders: DataFrame) -> DataFrame:
     """The raw orders that have a time and a known status, with the label ``failed``."""
-    usable = F.col("event_timestamp").isNotNull() & F.col("status").isin(*STATUSES)
-    return raw_orders.where(usable).withColumn("failed", F.col("status") == "failed")
+    return countable_orders(raw_orders).withColumn("failed", F.col("status") == "failed")
 
 
 def train_failure_model(orders: DataFrame, location: str) -> LogisticRegressionModel:
-    """Fit a penalised logistic regression to ``decided_orders``, save it and return it as saved.
+    """Fit a penalised logistic regression to ``labelled_orders``, save it and return it as saved.
 
-    As in the spike rule, one failure and one success are added, here without any features. So there is
-    a model even if all orders, or none, have failed.
+    Orders are read once: those that look alike to the model become one weighted example, and only the
+    examples are iterated over. As in the spike rule, one failure and one success are added, here without
+    any features. So there is a model even if all orders, or none, have failed.
     """
     smoothing = orders.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("failed"))
-    smoothed = orders.unionByName(smoothing, allowMissingColumns=True)
-    examples = _with_features(smoothed).select("features", F.col("failed").cast("double").alias("label"))
-    with cached(examples):
+    smoothed = _with_levels(orders.unionByName(smoothing, allowMissingColumns=True))
+    alike = smoothed.groupBy(*_LEVELS, F.col("failed").cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    with cached(_with_features(alike).select("features", "label", "weight")) as examples:
         learner = LogisticRegression(
-            regParam=_PENALTY / examples.count(), standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+            weightCol="weight",
+            regParam=_PENALTY / examples.agg(F.sum("weight")).first()[0],
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=1e-4,
         )
         learner.fit(examples).save(location)
     # The fitted object's training summary holds the session, which cannot always be sent to executors.
@@ -74,7 +79,8 @@ def train_failure_model(orders: DataFrame, location: str) -> LogisticRegressionM
 def with_failure_probability(orders: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add ``failure_probability``, which lies strictly between 0 and 1."""
     probability = _CERTAINTY_MARGIN + (1 - 2 * _CERTAINTY_MARGIN) * vector_to_array("probability")[1]
-    return model.transform(_with_features(orders)).select(*orders.columns, probability.alias("failure_probability"))
+    scored = model.transform(_with_features(_with_levels(orders)))
+    return scored.select(*orders.columns, probability.alias("failure_probability"))
 
 
 def check_against_risk(scored_orders: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def check_against_risk(scored_orders: DataFrame) -> DataFrame:
 
 
 def _held_out_risks(spark: SparkSession, data_dir: str, split: datetime) -> DataFrame:
-    orders = decided_orders(read_table(spark, data_dir, RAW_ORDERS))
+    orders = labelled_orders(read_table(spark, data_dir, RAW_ORDERS))
     earlier = F.col("event_timestamp") < wall_literal(split)
     model = train_failure_model(orders.where(earlier), f"{Workspace(spark, 'failure-model').root}/model")
     return with_failure_probability(orders.where(~earlier), model)

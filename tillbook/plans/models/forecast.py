@@ -11,10 +11,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import DAY, EPOCH, HOUR, from_ticks, ticks
+from tillbook.functions.clock import DAY, EPOCH, HOUR, floor_moment, from_ticks, shifted, ticks
+from tillbook.functions.totals import ratio
 from tillbook.operators.minutes import SERIES
 from tillbook.plans import defaults
 from tillbook.plans.detection.checks import hourly_series
+from tillbook.plans.reads.parameters import Period
 from tillbook.sources.datasets import read_table
 from tillbook.sources.tables import MINUTE_DELTAS
 
@@ -64,13 +66,10 @@ def fit_series(training: DataFrame) -> DataFrame:
     )
 
 
-def revenue_seasonal_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = defaults.FORECAST_CUTOFF
-) -> DataFrame:
-    """The 24 hours from ``cutoff`` on, forecast from those before, overall and per category."""
-    cutoff_hour = (cutoff - EPOCH) // HOUR
-    cutoff = EPOCH + cutoff_hour * HOUR
-    deltas, minute = read_table(spark, data_dir, MINUTE_DELTAS), F.col("window_start")
+def forecast_day(deltas: DataFrame, cutoff: datetime) -> DataFrame:
+    """The 24 hours from that of ``cutoff`` on, forecast from those before, beside what they really earned."""
+    cutoff = floor_moment(cutoff, HOUR)
+    cutoff_hour, minute = (cutoff - EPOCH) // HOUR, F.col("window_start")
     training = hourly_series(deltas.where(minute < cutoff))
     fitted = fit_series(training.withColumn("hour", ticks("hour_start", HOUR) - cutoff_hour))
 
@@ -91,3 +90,40 @@ def revenue_seasonal_forecast(
             "training_hours",
         )
     )
+
+
+def revenue_seasonal_forecast(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = defaults.FORECAST_CUTOFF
+) -> DataFrame:
+    """The next day's hourly revenue as forecast at ``cutoff``, overall and per category."""
+    return forecast_day(read_table(spark, data_dir, MINUTE_DELTAS), cutoff)
+
+
+def revenue_forecast_accuracy(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = defaults.FORECAST_CUTOFF
+) -> DataFrame:
+    """Per series, the forecast's mean absolute error beside that of simply repeating the day before.
+
+    Only held-out hours that exist on both days are compared. ``skill`` is the share of the simple
+    error that the model avoids; a series whose skill is not above 0 is better off without it.
+    """
+    deltas, cutoff = read_table(spark, data_dir, MINUTE_DELTAS), floor_moment(cutoff, HOUR)
+    day_before = hourly_series(deltas.where(Period(cutoff - DAY, cutoff).covers())).select(
+        *SERIES, shifted("hour_start", DAY).alias("hour_start"), F.col("completed_revenue").alias("repeated_revenue")
+    )
+
+    def mean_error(estimate: str) -> Column:
+        return F.avg(F.abs(F.col(estimate) - F.col("actual_revenue")).cast("double"))
+
+    return (
+        forecast_day(deltas, cutoff)
+        .where(F.col("actual_revenue").isNotNull())
+        .join(day_before, [*SERIES, "hour_start"])
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("compared_hours"),
+            mean_error("forecast_revenue").alias("forecast_error"),
+            mean_error("repeated_revenue").alias("day_before_error"),
+        )
+        .withColumn("skill", 1 - ratio(F.col("forecast_error"), F.col("day_before_error")))
+    )

@@ -30,7 +30,7 @@ def order_metrics_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_metrics_by_city_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics by city and payment method, which only the messages have. Each id counts as first sent."""
     dimensions = ("city", "payment_method")
-    orders = valid_orders(read_messages(spark, data_dir))
+    orders = valid_orders(read_messages(spark, data_dir), *dimensions)
     return order_metrics(first_deliveries(orders, *dimensions, "status", "total_amount"), *dimensions)
 
 
@@ -67,21 +67,3 @@ def top_products_per_category(spark: SparkSession, data_dir: str, *, count: int
         )
         .where(F.col("revenue_rank") > 0)
     )
-
-
-def order_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's first status and latest snapshot, showing orders that recovered or are still open."""
-    in_order = F.struct("event_timestamp", "event_id")
-    snapshot = F.struct("event_id", "status", "total_amount", "event_timestamp")
-    return (
-        read_table(spark, data_dir, RAW_ORDERS)
-        .where(F.col("order_id").isNotNull() & F.col("event_timestamp").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("snapshot_count"),
-            F.count_if(F.col("status") == "failed").alias("failed_snapshots"),
-            F.min_by("status", in_order).alias("first_status"),
-            F.max_by(snapshot, in_order).alias("last"),
-        )
-        .select("order_id", "snapshot_count", "failed_snapshots", "first_status", "last.*")
-    )

@@ -1,13 +1,24 @@
 """Reading the tables at a ``data_dir``, which is either a store or a plain folder of ``NAME.parquet``."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import SharedPath
 from tillbook.sources.scratch import new_workspace
 from tillbook.sources.store import Snapshot, Store
-from tillbook.sources.tables import ARCHIVE, LEDGER, MESSAGES, Table
+from tillbook.sources.tables import (
+    ARCHIVE,
+    LEDGER,
+    MESSAGES,
+    PROBE_SENDS,
+    PROBE_SIGHTINGS,
+    SCENARIO_CASES,
+    SCENARIO_HISTORY,
+    Table,
+)
+from tillbook.sources.topic import FileTopic, temporary_topic
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -47,6 +58,16 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return recorded_events(open_tables(spark, data_dir, LEDGER, optional=[ARCHIVE]))
 
 
+def read_scenarios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The labelled cases and their history."""
+    return read_table(spark, data_dir, SCENARIO_CASES), read_table(spark, data_dir, SCENARIO_HISTORY)
+
+
+def read_probes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What the benchmark runs sent, and what they then saw in the ledger."""
+    return read_table(spark, data_dir, PROBE_SENDS), read_table(spark, data_dir, PROBE_SIGHTINGS)
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages of a plain folder, in enough partitions to decode them on all cores.
 
@@ -71,13 +92,19 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{table.name}}}.parquet")
 
 
+@contextmanager
+def replayed_messages(spark: SparkSession, data_dir: str, batch_rows: int | None = None) -> Iterator[FileTopic]:
+    """A temporary topic that delivers all retained messages of ``data_dir`` in their order."""
+    with temporary_topic(spark) as topic:
+        yield topic.publish(read_table(spark, data_dir, MESSAGES), batch_rows)
+
+
 class Workspace:
     """New locations in the shared folder, so that a job that writes can run without changing its input."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.root = new_workspace(spark, purpose)
-        self.topic = f"{self.root}/topic"
         self.checkpoint = f"{self.root}/checkpoint"
         self.reports = f"{self.root}/reports"
         self.store = Store(spark, f"{self.root}/store")

@@ -1,4 +1,8 @@
-"""Small metadata operations on whatever file system Spark itself reads. Nothing here deletes."""
+"""Small metadata operations on whatever file system Spark itself reads."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,9 +33,21 @@ class SharedPath:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def highest_number(self) -> int:
-        """The highest name in a folder whose names are numbers, or 0."""
-        return max(map(int, self.names()), default=0)
+    def numbered(self, number: int) -> "SharedPath":
+        return self / f"{number:010}"
+
+    def last_number(self, at_least: int = 0) -> int:
+        """The last of the entries that are ``numbered`` from 1 without gaps, or 0.
+
+        It is found in growing and then shrinking steps, because a long-lived folder is too large to list.
+        """
+        found, step = at_least, 1
+        while step:
+            if self.numbered(found + step).exists():
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        return found
 
     def size(self) -> tuple[int, int]:
         """The number of files and of bytes at or below this path."""
@@ -63,3 +79,13 @@ class SharedPath:
         """Rename in one step. As with ``mv``, an existing target folder receives this path inside it."""
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator["SharedPath"]:
+        """Make a folder with a new, random name in this one, and remove it again after the block."""
+        made = self / f"temporary-{uuid.uuid4().hex}"
+        made.make_folder()
+        try:
+            yield made
+        finally:
+            self._fs.delete(made._path, True)

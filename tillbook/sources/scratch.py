@@ -3,10 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.files import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -15,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillbook-")
     if not context.getCheckpointDir():
@@ -28,6 +30,11 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillbook/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[SharedPath]:
+    """A new folder in the shared one that lasts as long as a block."""
+    return SharedPath(spark, f"{shared_folder(spark)}/tillbook").temporary_folder()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and keep them in the shared folder for several later uses."""
     shared_folder(rows.sparkSession)

@@ -148,10 +148,8 @@ class Store:
         return self
 
     def snapshot(self) -> Snapshot:
-        version = self._seen or self._versions.highest_number()
-        while self._version(version + 1).exists():
-            version += 1
-        self._seen = version
+        """The tables as the latest commit left them."""
+        version = self._seen = self._versions.last_number(at_least=self._seen)
         manifest = self._manifest(version) if version else {"tables": {}, "marks": {}}
         return Snapshot(self.spark, version, manifest["tables"], manifest["marks"])
 
@@ -164,6 +162,7 @@ class Store:
             self.commit(change)
 
     def commit(self, change: Transaction) -> None:
+        """Publish ``change`` on top of whatever other writers have done to other tables meanwhile."""
         while True:
             latest = self.snapshot()
             for name in change.tables:
@@ -193,11 +192,8 @@ class Store:
         draft = self.root / f"drafts/{uuid.uuid4().hex}"
         (draft / _MANIFEST).create(json.dumps(manifest, indent=1))
         self._versions.make_folder()
-        draft.rename(self._version(version))
+        draft.rename(self._versions.numbered(version))
         return self._manifest(version)["transaction"] == manifest["transaction"]
 
-    def _version(self, version: int) -> SharedPath:
-        return self._versions / f"{version:010}"
-
     def _manifest(self, version: int) -> dict:
-        return json.loads((self._version(version) / _MANIFEST).read_text())
+        return json.loads((self._versions.numbered(version) / _MANIFEST).read_text())

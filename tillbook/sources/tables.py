@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.functions.clock import utc_date
 from tillbook.functions.totals import MONEY, TOTAL_TYPES
@@ -99,6 +98,21 @@ MINUTE_DELTAS = Table(
 
 RAW_ORDERS = Table("landed_orders", {**ORDER_FIELDS, "event_timestamp": "timestamp_ntz"})
 
+QUARANTINE = Table(
+    "quarantined_messages",
+    {
+        "message_id": "bigint",
+        "reason": "string",
+        "partition_id": "bigint",
+        "log_offset": "bigint",
+        "received_at": "timestamp",
+        "payload": "string",
+    },
+)
+
+# Messages that the raw order table cannot hold. The reason is the first column that does not fit.
+UNSTORABLE = Table("unstorable_messages", QUARANTINE.fields)
+
 CHECKS = Table(
     "anomaly_checks",
     {

@@ -9,7 +9,8 @@ and even a single crowded interval is written and read by all lanes in parallel.
 import json
 import math
 import time
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import Protocol
 
@@ -19,12 +20,21 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import ticks
 from tillbook.sources.files import SharedPath
+from tillbook.sources.scratch import temporary_folder
 from tillbook.sources.tables import MESSAGES, Table
 
 BATCH_INTERVAL = timedelta(seconds=10)
-ROWS_PER_LANE = 250_000
 
-_SEGMENT_SPACING_MILLIS = 1000
+# Unless a publisher asks for another size, the files of a full segment hold between these numbers of rows.
+MIN_ROWS_PER_FILE = 250_000
+MAX_ROWS_PER_FILE = 4_000_000
+
+# Every batch is compared with all that the batches before it have stored. So that the work of a backlog
+# stays in proportion to its size, it is cut into larger segments rather than into more than this many.
+MAX_SEGMENTS = 16
+
+_STAMP = "_stamp"
+_SPACING_MILLIS = 1000
 _LISTED_SEGMENTS = 100
 
 
@@ -36,8 +46,14 @@ class Topic(Protocol):
     def read_stream(self) -> DataFrame: ...
 
 
+def segment_count(size: int, lanes: int, batch_rows: int | None = None) -> int:
+    """Into how many segments a publication of ``size`` rows is to be cut."""
+    rows_per_file = min(max(size / MAX_SEGMENTS / lanes, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+    return math.ceil(size / (batch_rows or lanes * math.ceil(rows_per_file)))
+
+
 class FileTopic:
-    """The topic at ``location``. Its first publication gives it one lane per core of the cluster."""
+    """The topic at ``location``. It takes one publisher at a time, and any number of readers."""
 
     def __init__(self, spark: SparkSession, location: str, table: Table = MESSAGES, time_column: str = "received_at"):
         self._spark, self._table, self._time_column = spark, table, time_column
@@ -46,23 +62,25 @@ class FileTopic:
         self._settings = self._root / "topic.json"
 
     def publish(self, rows: DataFrame, batch_rows: int | None = None) -> "FileTopic":
-        """Queue ``rows`` behind everything published before, in segments of about ``batch_rows``."""
+        """Queue ``rows`` behind everything published before, in segments of about ``batch_rows``.
+
+        The first publication fixes the number of lanes: one per core, or more if its rows need them.
+        """
+        size = rows.count()
         if not self._settings.exists():
+            needed = math.ceil(size / MAX_SEGMENTS / MAX_ROWS_PER_FILE)
             self._segments.make_folder()
-            self._settings.create(json.dumps({"lanes": self._spark.sparkContext.defaultParallelism}))
+            self._settings.create(json.dumps({"lanes": max(self._spark.sparkContext.defaultParallelism, needed)}))
         lanes = self._lanes()
-        numbered, segments = self._with_segment(self._table.conform(rows), batch_rows or lanes * ROWS_PER_LANE)
+        numbered, segments = self._with_segment(self._table.conform(rows), segment_count(size, lanes, batch_rows))
         # The input partition is part of the hash, so that masses of identical rows are spread as well.
         lane = F.pmod(F.hash(F.spark_partition_id(), *self._table.columns), lanes)
-        file_number = F.col("segment") * lanes + lane
-        staging = self._root / f"staging/{uuid.uuid4().hex}"
-        writer = numbered.repartitionById(segments * lanes, file_number).write
-        writer.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(str(staging))
-
-        stamp = max(time.time_ns() // 1_000_000, self._segments.highest_number())
-        for name in sorted(staging.names(), key=lambda name: int(name.removeprefix("segment="))):
-            stamp += _SEGMENT_SPACING_MILLIS
-            self._release(staging / name, lanes, stamp)
+        files = numbered.repartitionById(segments * lanes, F.col("segment") * lanes + lane)
+        with self._root.temporary_folder() as folder:
+            staged = folder / "segments"
+            files.write.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(str(staged))
+            for name in sorted(staged.names(), key=lambda name: int(name.removeprefix("segment="))):
+                self._release(staged / name, lanes)
         return self
 
     def read(self) -> DataFrame:
@@ -86,8 +104,8 @@ class FileTopic:
             raise FileNotFoundError(f"nothing was ever published to {self._root}")
         return json.loads(self._settings.read_text())["lanes"]
 
-    def _with_segment(self, rows: DataFrame, batch_rows: int) -> tuple[DataFrame, int]:
-        wanted = math.ceil(rows.count() / batch_rows)
+    def _with_segment(self, rows: DataFrame, wanted: int) -> tuple[DataFrame, int]:
+        """Number the rows' ``segment`` in time order, about ``wanted`` equal ones, and say how many there are."""
         if wanted <= 1:
             return rows.withColumn("segment", F.lit(0)), 1
         timed = rows.withColumn("interval", ticks(self._time_column, BATCH_INTERVAL))
@@ -97,12 +115,29 @@ class FileTopic:
         numbered = cutter.transform(timed).select(*rows.columns, F.col("segment").cast("int"))
         return numbered, len(starts) + 1
 
-    def _release(self, segment: SharedPath, lanes: int, stamp: int) -> None:
-        """Fill up lanes that got no row, give all files their place in time, and show them at once."""
+    def _release(self, segment: SharedPath, lanes: int) -> None:
+        """Show all files of a segment at once, after filling up the lanes that got no row.
+
+        A file stream orders files by modification time, so they are stamped later than all earlier ones.
+        """
+        previous = self._segments.last_number()
+        stamp = time.time_ns() // 1_000_000
+        if previous:
+            stamp = max(stamp, int((self._segments.numbered(previous) / _STAMP).read_text()) + _SPACING_MILLIS)
         files = segment.names()
         for lane in range(len(files), lanes):
             files.append(f"empty-{lane}")
             (segment / files[-1]).create()
         for name in files:
             (segment / name).set_modified(stamp)
-        segment.rename(self._segments / str(stamp))
+        (segment / _STAMP).create(str(stamp))
+        segment.rename(self._segments.numbered(previous + 1))
+
+
+@contextmanager
+def temporary_topic(
+    spark: SparkSession, table: Table = MESSAGES, time_column: str = "received_at"
+) -> Iterator[FileTopic]:
+    """A new topic in the shared folder that is removed, with its copies of the rows, after the block."""
+    with temporary_folder(spark) as folder:
+        yield FileTopic(spark, str(folder), table, time_column)

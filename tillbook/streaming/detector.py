@@ -1,12 +1,13 @@
-"""The detector kept running over a stream of minute deltas.
+"""The detector kept running, either beside the ingest or over a stream of minute deltas.
 
-Passes are due at fixed times on the deltas' own clock, ``updated_at``, and see only what was committed
-by then. So the verdicts are the same whether the stream runs live or catches up on a backlog; in a
-backlog, all passes that are due are computed side by side in one plan.
+Beside the ingest it simply follows the clock. Over a stream, passes are due at fixed times on the
+deltas' own clock, ``updated_at``, and see only what was committed by then. So the verdicts are the same
+whether the stream runs live or catches up on a backlog; in a backlog, all passes that are due are
+computed side by side in one plan.
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +18,15 @@ from tillbook.functions.spike_rules import BASELINE_MINUTES, REVISION_HORIZON, S
 from tillbook.operators.minutes import OVERALL, of_dimension, sum_deltas
 from tillbook.operators.spikes import check_minutes
 from tillbook.plans import defaults
-from tillbook.plans.detection.passes import record_passes
+from tillbook.plans.detection.passes import record_passes, run_detector_pass
 from tillbook.sources.datasets import Workspace, read_table
 from tillbook.sources.store import Store, Transaction
 from tillbook.sources.tables import CHECKS, MINUTE_DELTAS, Table
-from tillbook.sources.topic import FileTopic
+from tillbook.sources.topic import temporary_topic
 from tillbook.streaming.runner import RunningStream
 
+LIVE_INTERVAL = timedelta(seconds=30)
+
 # The overall deltas that a pass still to come may need.
 RECENT_DELTAS = Table("detector_deltas", MINUTE_DELTAS.fields)
 
@@ -34,6 +37,12 @@ _STREAM_CLOCK = "detector_stream_clock"
 _NEEDED_FOR = REVISION_HORIZON + BASELINE_MINUTES * MINUTE + MINUTE
 
 
+def start_live_detector(store: Store, checkpoint: str, every: timedelta = LIVE_INTERVAL) -> RunningStream:
+    """Run a pass over the store's minute table at every trigger, so the heartbeat goes on in an idle shop too."""
+    beats = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return RunningStream(beats, lambda *_: run_detector_pass(store, datetime.now(timezone.utc)), checkpoint, every)
+
+
 @dataclass(frozen=True)
 class PassTimes:
     """Pass 0 is at ``first`` and each next one ``interval`` later, up to ``last`` or without end."""
@@ -115,8 +124,8 @@ def stream_detector_passes(
     """The verdicts that a detector would have left, had it run at ``times`` while the deltas arrived."""
     work = Workspace(spark, "detector-stream")
     deltas = of_dimension(read_table(spark, data_dir, MINUTE_DELTAS), OVERALL)
-    topic = FileTopic(spark, work.topic, MINUTE_DELTAS, "updated_at").publish(deltas, batch_rows)
-    start_detector(topic.read_stream(), work.store, work.checkpoint, times).wait()
+    with temporary_topic(spark, MINUTE_DELTAS, "updated_at") as topic:
+        start_detector(topic.publish(deltas, batch_rows).read_stream(), work.store, work.checkpoint, times).wait()
     if times.last:
         finish_passes(work.store, times, times.last)
     return work.store.snapshot().read(CHECKS).drop("detector_version", "explanation")

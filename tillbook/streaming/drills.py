@@ -2,7 +2,6 @@
 
 from contextlib import suppress
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +11,12 @@ from tillbook.functions.totals import TOTALS, completed_amount, event_totals, mo
 from tillbook.operators.decode import valid_orders
 from tillbook.operators.minutes import MINUTE_KEY, OVERALL, minute_rows, minute_totals, of_dimension
 from tillbook.plans import defaults
-from tillbook.sources.datasets import Workspace, read_table
+from tillbook.sources.datasets import Workspace, read_table, replayed_messages
 from tillbook.sources.reports import Report, single_values
 from tillbook.sources.store import Snapshot, Store, Transaction
 from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
-from tillbook.sources.topic import BATCH_INTERVAL, FileTopic
-from tillbook.streaming.ingest import drain_topic, replayed_topic
+from tillbook.sources.topic import BATCH_INTERVAL, Topic, temporary_topic
+from tillbook.streaming.ingest import drain_topic
 
 
 class CommitRefused(OSError):
@@ -54,15 +53,15 @@ def rehearse_recovery(
     of the backlog's distinct new events, and every minute row grew by exactly the events gained.
     """
     report = Report(work.spark, work.reports, "recovery")
-    topic = FileTopic(work.spark, work.topic)
-    first_run = drain_topic(topic.publish(before_crash, batch_rows), work.store, work.checkpoint)
-    at_crash = work.store.snapshot()
-    restart = drain_topic(topic.publish(backlog, batch_rows), work.store, work.checkpoint)
+    with temporary_topic(work.spark) as topic:
+        first_run = drain_topic(topic.publish(before_crash, batch_rows), work.store, work.checkpoint)
+        at_crash = work.store.snapshot()
+        restart = drain_topic(topic.publish(backlog, batch_rows), work.store, work.checkpoint)
     after = work.store.snapshot()
 
     conflict = restart[-1].conflict if restart else None
     due = backlog.where(F.col("received_at") < conflict.stopped_at) if conflict else backlog
-    due_events = valid_orders(due).select("event_id", "status", "total_amount").distinct()
+    due_events = valid_orders(due.select("payload").distinct()).select("event_id", "status", "total_amount").distinct()
     ledger_before = at_crash.read(LEDGER)
     gained = after.read(LEDGER).join(ledger_before, "event_id", "left_anti")
     totals = F.struct(*event_totals())
@@ -89,9 +88,8 @@ def replay_after_checkpoint_loss(
 ) -> DataFrame:
     """The store's totals after an ingest, and after another of the whole topic with an empty checkpoint."""
     work = Workspace(spark, "replay").starting_from(data_dir, LEDGER, MINUTE_DELTAS)
-    topic = replayed_topic(work, data_dir, batch_rows)
 
-    def run(number: int) -> DataFrame:
+    def run(topic: Topic, number: int) -> DataFrame:
         outcomes = drain_topic(topic, work.store, f"{work.checkpoint}-{number}")
         stored = work.store.snapshot()
         dimensions = stored.read(MINUTE_DELTAS).groupBy("dimension").agg(*summed_totals())
@@ -103,7 +101,8 @@ def replay_after_checkpoint_loss(
             *TOTALS,
         )
 
-    return run(1).unionByName(run(2))
+    with replayed_messages(spark, data_dir, batch_rows) as replayed:
+        return run(replayed, 1).unionByName(run(replayed, 2))
 
 
 def _balance(stage: str, stored: Snapshot) -> DataFrame:
@@ -127,14 +126,12 @@ def commit_failure_retry(
     """What readers see before a batch fails between its writes and its commit, after it, and after a retry."""
     work = Workspace(spark, "commit-failure").starting_from(data_dir, LEDGER, MINUTE_DELTAS)
     earlier, rest = split_at_outage(read_table(spark, data_dir, MESSAGES), outage)
-    topic = FileTopic(spark, work.topic)
-
-    drain_topic(topic.publish(earlier, batch_rows), work.store, work.checkpoint)
-    stages = [_balance("before", work.store.snapshot())]
-    with suppress(CommitRefused):
-        failing = UncommittableStore(spark, str(work.store.root))
-        drain_topic(topic.publish(rest, batch_rows), failing, work.checkpoint)
-    stages.append(_balance("after_failure", work.store.snapshot()))
-    drain_topic(topic, work.store, work.checkpoint)
-    stages.append(_balance("after_retry", work.store.snapshot()))
-    return reduce(DataFrame.unionByName, stages)
+    with temporary_topic(spark) as topic:
+        drain_topic(topic.publish(earlier, batch_rows), work.store, work.checkpoint)
+        before = _balance("before", work.store.snapshot())
+        with suppress(CommitRefused):
+            failing = UncommittableStore(spark, str(work.store.root))
+            drain_topic(topic.publish(rest, batch_rows), failing, work.checkpoint)
+        after_failure = _balance("after_failure", work.store.snapshot())
+        drain_topic(topic, work.store, work.checkpoint)
+    return before.unionByName(after_failure).unionByName(_balance("after_retry", work.store.snapshot()))

@@ -15,12 +15,12 @@ from tillbook.plans import defaults
 from tillbook.plans.detection.passes import horizon, run_detector_pass
 from tillbook.plans.reads.metrics import summary
 from tillbook.plans.reads.parameters import Period
-from tillbook.sources.datasets import Workspace, recorded_events
+from tillbook.sources.datasets import Workspace, recorded_events, replayed_messages
 from tillbook.sources.reports import Report, as_json, single_values
 from tillbook.sources.store import Snapshot, Store
 from tillbook.sources.tables import CHECKS, MINUTE_DELTAS, RAW_ORDERS
 from tillbook.sources.topic import Topic
-from tillbook.streaming.ingest import drain_topic, replayed_topic
+from tillbook.streaming.ingest import drain_topic
 from tillbook.streaming.landing import start_landing
 
 
@@ -83,5 +83,6 @@ def orders_to_alerts(
 ) -> DataFrame:
     """The last day's minutes and verdicts after the whole system ran over the retained messages."""
     work = Workspace(spark, "system")
-    run_system(replayed_topic(work, data_dir, batch_rows), work.store, work.checkpoint, work.reports, now)
+    with replayed_messages(spark, data_dir, batch_rows) as topic:
+        run_system(topic, work.store, work.checkpoint, work.reports, now)
     return judged_minutes(work.store.snapshot(), now)

@@ -23,11 +23,10 @@ from tillbook.functions.totals import (
 from tillbook.operators.decode import valid_orders
 from tillbook.operators.identity import CONTENT, first_deliveries
 from tillbook.operators.joins import not_yet_stored
-from tillbook.sources.datasets import Workspace
+from tillbook.sources.datasets import Workspace, replayed_messages
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Snapshot, Store
 from tillbook.sources.tables import LEDGER, Table
-from tillbook.streaming.ingest import replayed_topic
 from tillbook.streaming.runner import RunningStream
 
 COUNTED_IDS = Table("counted_ids", {"event_id": "string"})
@@ -84,6 +83,6 @@ def stream_minute_finalization(
 ) -> DataFrame:
     """On-time and late totals of every minute after the retained messages were streamed."""
     work = Workspace(spark, "finalization")
-    messages = replayed_topic(work, data_dir, batch_rows).read_stream()
-    start_finalization(messages, work.store, work.checkpoint).wait()
+    with replayed_messages(spark, data_dir, batch_rows) as topic:
+        start_finalization(topic.read_stream(), work.store, work.checkpoint).wait()
     return minute_accounts(work.store.snapshot())

@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import EPOCH, ticks
 from tillbook.functions.totals import metrics
-from tillbook.operators.decode import checked_orders, is_valid
-from tillbook.operators.identity import CONTENT, accepted_versions, conflicting_deliveries
-from tillbook.operators.joins import narrowed_to_batch
 from tillbook.operators.minutes import MINUTE_KEY, minute_rows
 from tillbook.plans.ledger.recording import record_events
-from tillbook.sources.datasets import Workspace, read_table
-from tillbook.sources.scratch import cached
+from tillbook.sources.datasets import Workspace, replayed_messages
 from tillbook.sources.store import Store
-from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
-from tillbook.sources.topic import BATCH_INTERVAL, FileTopic, Topic
+from tillbook.sources.tables import LEDGER, MINUTE_DELTAS
+from tillbook.sources.topic import BATCH_INTERVAL, Topic
+from tillbook.streaming.batches import examined
 from tillbook.streaming.runner import RunningStream
 
 log = logging.getLogger(__name__)
@@ -49,30 +46,24 @@ class BatchOutcome:
     conflict: PayloadConflict | None
 
 
-def _first_conflict(orders: DataFrame, versions: DataFrame) -> PayloadConflict:
-    place = F.struct(ticks("received_at", BATCH_INTERVAL).alias("interval"), "message_id", "event_id")
-    first = conflicting_deliveries(orders, versions).select(F.min(place)).first()[0]
+def _first_conflict(conflicting: DataFrame) -> PayloadConflict:
+    interval = ticks("received_at", BATCH_INTERVAL).alias("interval")
+    first = conflicting.orderBy("received_at", "message_id").select("event_id", "message_id", interval).first()
     return PayloadConflict(first.event_id, first.message_id, EPOCH + first.interval * BATCH_INTERVAL)
 
 
 def ingest_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> BatchOutcome:
     """Commit the new events of a batch, up to its first conflict, to ledger and minute table together."""
-    decoded = checked_orders(messages).select("message_id", "received_at", "rejection", "event_id", *CONTENT)
-    with store.transaction() as change, cached(decoded):
-        size, rejected = decoded.agg(F.count("*"), F.count("rejection")).first()
-        orders = decoded.where(is_valid())
-        known = narrowed_to_batch(change.base.read(LEDGER), orders, "event_id", size)
-        with cached(accepted_versions(orders, known)) as versions:
-            accepted, disputed = versions.agg(F.count_if("is_new"), F.count_if("disputed")).first()
-            conflict = _first_conflict(orders, versions) if disputed else None
-            new = versions.where("is_new")
-            if conflict:
-                new = new.where(F.col("received_at") < conflict.stopped_at)
-                accepted = new.count()
-            if accepted or not change.base.has(LEDGER):
-                record_events(change, new)
-    log.info("batch %d: %d messages, %d rejected, %d events accepted", batch_id, size, rejected, accepted)
-    return BatchOutcome(batch_id, size, rejected, accepted, conflict)
+    with store.transaction() as change, examined(messages, change.base.read(LEDGER)) as batch:
+        new, accepted, conflict = batch.new_events(), batch.new_count, None
+        if batch.disputed_count:
+            conflict = _first_conflict(batch.conflicting())
+            new = new.where(F.col("received_at") < conflict.stopped_at)
+            accepted = new.count()
+        if accepted or not change.base.has(LEDGER):
+            record_events(change, new)
+    log.info("batch %d: %d messages, %d rejected, %d accepted", batch_id, batch.size, batch.rejected_count, accepted)
+    return BatchOutcome(batch_id, batch.size, batch.rejected_count, accepted, conflict)
 
 
 def start_ingest(
@@ -108,13 +99,9 @@ def drain_topic(topic: Topic, store: Store, checkpoint: str) -> list[BatchOutcom
     return outcomes
 
 
-def replayed_topic(work: Workspace, data_dir: str, batch_rows: int | None = None) -> FileTopic:
-    """A topic in the workspace that delivers all retained messages of ``data_dir`` in their order."""
-    return FileTopic(work.spark, work.topic).publish(read_table(work.spark, data_dir, MESSAGES), batch_rows)
-
-
 def order_stream_ingest(spark: SparkSession, data_dir: str, *, batch_rows: int | None = None) -> DataFrame:
     """The minute table after the retained messages were streamed into the stored ledger and minutes."""
     work = Workspace(spark, "ingest").starting_from(data_dir, LEDGER, MINUTE_DELTAS)
-    drain_topic(replayed_topic(work, data_dir, batch_rows), work.store, work.checkpoint)
+    with replayed_messages(spark, data_dir, batch_rows) as topic:
+        drain_topic(topic, work.store, work.checkpoint)
     return minute_rows(work.store.snapshot().read(MINUTE_DELTAS)).select(*MINUTE_KEY, *metrics())

@@ -12,19 +12,15 @@ from tillbook.functions.order_rules import first_failed_rule, storage_rules
 from tillbook.operators.decode import decode_orders
 from tillbook.operators.identity import first_deliveries
 from tillbook.operators.joins import narrowed_to_batch
-from tillbook.sources.datasets import Workspace
+from tillbook.plans.ledger.recording import set_aside
+from tillbook.sources.datasets import Workspace, replayed_messages
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Store
-from tillbook.sources.tables import RAW_ORDERS, Table
-from tillbook.streaming.ingest import replayed_topic
-from tillbook.streaming.quarantine import QUARANTINE, set_aside
+from tillbook.sources.tables import RAW_ORDERS, UNSTORABLE
 from tillbook.streaming.runner import RunningStream
 
 log = logging.getLogger(__name__)
 
-# Messages that the raw table cannot hold. The reason is the first column that does not fit.
-UNSTORABLE = Table("unstorable_messages", QUARANTINE.fields)
-
 
 def land_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> None:
     """Append the first delivery of each unseen id, and keep what cannot be stored for the operator."""
@@ -54,5 +50,6 @@ def start_landing(
 def raw_order_landing(spark: SparkSession, data_dir: str, *, batch_rows: int | None = None) -> DataFrame:
     """The raw order table after the retained messages were streamed into it."""
     work = Workspace(spark, "landing").starting_from(data_dir, RAW_ORDERS)
-    start_landing(replayed_topic(work, data_dir, batch_rows).read_stream(), work.store, work.checkpoint).wait()
+    with replayed_messages(spark, data_dir, batch_rows) as topic:
+        start_landing(topic.read_stream(), work.store, work.checkpoint).wait()
     return work.store.snapshot().read(RAW_ORDERS)

@@ -47,7 +47,6 @@ def match_probes(sends: DataFrame, sightings: DataFrame) -> DataFrame:
     outcome = F.when(latency.isNull(), "lost").when(latency > TIMEOUT_SECONDS, "timed_out").otherwise("visible")
     return (
         probe_events(sends, sightings)
-        .where(F.col("sent_at").isNotNull())
         .withColumn("latency_seconds", seconds_between("sent_at", "observed_at"))
         .withColumn("outcome", outcome)
         .select(*_KEY, *_PROGRESS)

@@ -7,56 +7,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.decode import checked_orders, is_valid
-from tillbook.operators.identity import CONTENT, accepted_versions, conflicting_deliveries
-from tillbook.operators.joins import narrowed_to_batch, not_yet_stored
-from tillbook.plans.ledger.recording import record_events
-from tillbook.sources.datasets import Workspace
+from tillbook.operators.joins import narrowed_to_batch
+from tillbook.plans.ledger.recording import record_events, set_aside
+from tillbook.sources.datasets import Workspace, replayed_messages
 from tillbook.sources.scratch import cached
-from tillbook.sources.store import Store, Transaction
-from tillbook.sources.tables import LEDGER, Table
-from tillbook.streaming.ingest import replayed_topic
+from tillbook.sources.store import Store
+from tillbook.sources.tables import LEDGER, QUARANTINE
+from tillbook.streaming.batches import examined
 from tillbook.streaming.runner import RunningStream
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = Table(
-    "quarantined_messages",
-    {
-        "message_id": "bigint",
-        "reason": "string",
-        "partition_id": "bigint",
-        "log_offset": "bigint",
-        "received_at": "timestamp",
-        "payload": "string",
-    },
-)
-_ORIGIN = [name for name in QUARANTINE.columns if name != "reason"]
-
-
-def set_aside(change: Transaction, table: Table, messages: DataFrame, at_most: int) -> None:
-    """Add messages, ``at_most`` in number, to a table of problem messages unless it has them already."""
-    if change.base.has(table):
-        messages = not_yet_stored(messages, change.base.read(table), "message_id", at_most)
-    change.append(table, table.conform(messages).distinct())
+CONFLICT = "conflict"
 
 
 def quarantine_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> None:
     """Commit a batch's new events together with its problem messages.
 
     An invalid message's reason is the first rule that it fails. In a conflict the accepted version stays.
+    Payloads are most of a batch's bytes and few are wanted, so they are read again rather than cached.
     """
-    decoded = checked_orders(messages).select(*_ORIGIN, "rejection", "event_id", *CONTENT)
-    with store.transaction() as change, cached(decoded):
-        size, rejected = decoded.agg(F.count("*"), F.count("rejection")).first()
-        orders = decoded.where(is_valid())
-        known = narrowed_to_batch(change.base.read(LEDGER), orders, "event_id", size)
-        with cached(accepted_versions(orders, known)) as versions:
-            record_events(change, versions.where("is_new"))
-            problems = decoded.where(~is_valid()).unionByName(conflicting_deliveries(orders, versions))
-            reason = F.coalesce("rejection", F.lit("conflict"))
-            set_aside(change, QUARANTINE, problems.withColumn("reason", reason), size)
-    log.info("batch %d: %d messages, %d rejected", batch_id, size, rejected)
+    with store.transaction() as change, examined(messages, change.base.read(LEDGER)) as batch:
+        if batch.new_count or not change.base.has(LEDGER):
+            record_events(change, batch.new_events())
+        faulty = batch.rejected().unionByName(batch.conflicting()) if batch.disputed_count else batch.rejected()
+        with cached(faulty.select("message_id", F.coalesce("rejection", F.lit(CONFLICT)).alias("reason"))) as reasons:
+            problems = reasons.count()
+            if problems:
+                originals = narrowed_to_batch(messages, reasons, "message_id", problems)
+                set_aside(change, QUARANTINE, originals.join(reasons.distinct(), "message_id"), problems)
+    log.info("batch %d: %d messages, %d quarantined, %d accepted", batch_id, batch.size, problems, batch.new_count)
 
 
 def start_quarantining_ingest(
@@ -69,6 +49,6 @@ def start_quarantining_ingest(
 def stream_quarantine(spark: SparkSession, data_dir: str, *, batch_rows: int | None = None) -> DataFrame:
     """The quarantine after the retained messages were streamed against the stored ledger."""
     work = Workspace(spark, "quarantine").starting_from(data_dir, LEDGER)
-    messages = replayed_topic(work, data_dir, batch_rows).read_stream()
-    start_quarantining_ingest(messages, work.store, work.checkpoint).wait()
+    with replayed_messages(spark, data_dir, batch_rows) as topic:
+        start_quarantining_ingest(topic.read_stream(), work.store, work.checkpoint).wait()
     return work.store.snapshot().read(QUARANTINE)

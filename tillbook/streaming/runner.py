@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 BatchSink = Callable[[DataFrame, int], object]
 
+# Without it a cached batch keeps every shuffle partition, and the smallest one writes that many files.
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class RunningStream:
     """A started query. With ``every`` it triggers until stopped; without, it drains its source and ends."""
@@ -42,6 +45,8 @@ class RunningStream:
         self.query.stop()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch belongs to the stream's own copy of the session, so the caller's stays as it is.
+        batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
         try:
             self._sink(batch, batch_id)
         except Exception as failure:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import HOUR, from_ticks, ticks
+from tillbook.functions.clock import floor_to
 from tillbook.functions.totals import TOTAL_TYPES, TOTALS, event_totals, metrics, summed_totals
 from tillbook.sources.datasets import Workspace, stream_table
 from tillbook.sources.scratch import cached
@@ -18,8 +18,8 @@ from tillbook.sources.store import Store, days_of
 from tillbook.sources.tables import LEDGER, Table, window_day
 from tillbook.streaming.runner import RunningStream
 
-WINDOW = HOUR
-SLIDE = timedelta(minutes=5)
+WINDOW_MINUTES = 60
+SLIDE_MINUTES = 5
 
 TRAILING_HOURS = Table(
     "trailing_hours", {"window_start": "timestamp", "category": "string", **TOTAL_TYPES}, day=window_day
@@ -31,10 +31,10 @@ _LAST_BATCH = "trailing_hours_batch"
 
 def sliding_totals(events: DataFrame) -> DataFrame:
     """What events add to each window. They are summed per slide first, and only the sums are repeated."""
-    slides = events.groupBy(ticks("event_timestamp", SLIDE).alias("slide"), "category").agg(*event_totals())
-    starts = F.sequence(F.col("slide") - (WINDOW // SLIDE - 1), F.col("slide"))
-    windows = slides.withColumn("start", F.explode(starts))
-    return windows.select(from_ticks(F.col("start"), SLIDE).alias("window_start"), "category", *TOTALS)
+    slide = floor_to("event_timestamp", timedelta(minutes=SLIDE_MINUTES)).alias("slide")
+    window = F.window("slide", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
+    slides = events.groupBy(slide, "category").agg(*event_totals())
+    return slides.select(window["start"].alias("window_start"), "category", *TOTALS)
 
 
 def add_batch(store: Store, events: DataFrame, batch_id: int) -> None:
