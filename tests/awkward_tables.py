@@ -81,7 +81,8 @@ def _deltas(rng: Random, ledger: list[dict]) -> list[dict]:
             totals = (12, 3, 9000, 9) if spike else (12, 11, rng.choice(["500.10", "500.10", "480"]), 1)
             series = [("all", ""), ("category", "all"), ("product", "all"), ("product", rng.choice(NAMES))]
             for dimension, value in series:
-                rows.append(delta(minute, *totals, dimension=dimension, dimension_value=value, updated_at=minute + delay))
+                key = {"dimension": dimension, "dimension_value": value}
+                rows.append(delta(minute, *totals, **key, updated_at=minute + delay))
     rows.append(delta(utc("2026-03-06 10:00"), 0, 0, 0, 0))
     rows.append(delta(utc("2026-03-09 10:00"), 2, 2, 5, 2, dimension="category", dimension_value="both at once"))
     return rows

@@ -3,9 +3,10 @@ import shlex
 
 import pytest
 
-from tests.builders import HOUR, NOON, delta, event, messages, order, write_tables
+from tests.builders import HOUR, NOON, delta, event, messages, order, values, write_tables
 from tillbook.cli import main
-from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
+from tillbook.sources.datasets import read_table
+from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS, QUARANTINE
 
 NOW = "--now 2026-03-15T12:05Z"
 STREAM = "--topic {0}/topic --store {0}/store"
@@ -23,7 +24,7 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_from_messages_to_reads_until_a_conflict(run, tmp_path):
+def test_from_messages_to_reads_and_past_a_conflict(spark, run, tmp_path):
     write_tables(tmp_path, {MESSAGES: messages(order(1), order(2, status="failed"), "junk")})
     assert run("publish --tables {0} --topic {0}/topic")[0] == 0
     assert run(f"ingest {STREAM} --checkpoint {{0}}/ingest")[0] == 0
@@ -45,6 +46,42 @@ def test_from_messages_to_reads_until_a_conflict(run, tmp_path):
     assert status == 1
     assert "message 9 reuses event id" in printed
 
+    assert run(f"quarantine {STREAM} --checkpoint {{0}}/ingest")[0] == 0
+    assert run(f"ingest {STREAM} --checkpoint {{0}}/ingest")[0] == 0
+    assert values(read_table(spark, f"{tmp_path}/store", QUARANTINE), "message_id", "reason") == [(9, "conflict")]
+
+
+def test_every_other_job_runs_from_the_command_line(run, awkward_dir):
+    tables, reports = f"--tables {awkward_dir}", "--reports {0}/reports"
+    statuses = {
+        f"publish {tables} --topic {{0}}/topic": 0,
+        f"run {STREAM} --checkpoint {{0}}/run {reports} {NOW}": 0,
+        f"land {STREAM} --checkpoint {{0}}/run/landing": 0,
+        f"finalize {STREAM} --checkpoint {{0}}/final": 0,
+        f"trailing-hours {tables} --store {{0}}/store --checkpoint {{0}}/hours": 0,
+        f"match-probes {tables} --store {{0}}/store --checkpoint {{0}}/probes": 0,
+        f"catch-up {STREAM} {reports}": 0,
+        f"backfill --store {{0}}/store {reports}": 0,
+        f"archive {STREAM} --cutoff 2026-03-12T12:00Z": 0,
+        "merge --store {0}/store": 0,
+        f"reconcile --tables {{0}}/store {reports}": 0,
+        f"dashboard --tables {{0}}/store {NOW}": 0,
+        f"chart --tables {{0}}/store {NOW}": 0,
+        "export --tables {0}/store --output {0}/export --date 2026-03-15": 0,
+        f"rebuild {STREAM}": 0,
+        f"verify {tables} --store {{0}}/store {reports}": 1,
+        f"latency {tables} {reports}": 1,
+        "trailing-hours --tables {0}/nowhere --store {0}/store --checkpoint {0}/none": 2,
+    }
+    assert {line: run(line)[0] for line in statuses} == statuses
+    stored = json.loads(run("folders --store {0}/store")[1])["tables"]
+    assert {"archived_events", "final_minutes", "probe_updates", "trailing_hours"} <= set(stored)
+
+
+def test_a_ready_made_query_is_written_as_parquet(spark, run, awkward_dir, tmp_path):
+    assert run(f"query --name order_metrics_overall --tables {awkward_dir} --output {{0}}/rows")[0] == 0
+    assert values(spark.read.parquet(f"{tmp_path}/rows"), "order_count") == [60]
+
 
 def test_reconcile_fails_until_the_store_is_repaired(run, tmp_path):
     write_tables(tmp_path, {LEDGER: [event(1)], MINUTE_DELTAS: [delta(NOON, 1, 1, 200, 0)]})
@@ -61,7 +98,8 @@ def test_the_evaluation_report_names_version_and_scenarios(run, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "arguments", ["windows --limit 0", "windows --value x", "breakdown --dimension all", "summary --end 2026-03-15T12:00:01Z"]
+    "arguments",
+    ["windows --limit 0", "windows --value x", "breakdown --dimension all", "summary --end 2026-03-15T12:00:01Z"],
 )
 def test_a_bad_request_exits_with_2(run, awkward_dir, arguments):
     assert run(f"{arguments} --tables {awkward_dir}")[0] == 2

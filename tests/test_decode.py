@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 from tests.builders import event_id, frame, messages, order, records, utc
 from tillbook.functions.iso_time import wall_time
@@ -35,12 +36,37 @@ def test_anything_but_one_whole_object_decodes_to_nulls(spark):
     whole = json.dumps(order(1))
     payloads = [None, "", "null", "7", '"text"', f"[{whole}]", whole.replace('"', "'"), whole[:-1], whole[:60]]
     payloads += [whole + " x", whole + "}", whole + whole, f"{whole},{whole}", whole[:-1] + ",}"]
+    payloads += [whole + "]", whole + ",null", whole + ",7", whole + ',"note":7', whole[:-1] + ',"note":[']
     payloads += [whole.replace("Kettle", "Ket\ntle"), whole.replace("100", "NaN")]
     rows = records(decode_orders(frame(spark, MESSAGES, messages(*payloads))))
     assert len(rows) == len(payloads)
     assert {row[name] for row in rows for name in [*ORDER_FIELDS, "event_timestamp"]} == {None}
 
 
+def damaged(rng: Random, text: str) -> str:
+    """``text`` with one character lost, added or replaced, or cut off."""
+    place, character = rng.randrange(len(text) + 1), rng.choice('{}[]",:\\ \n\t0-.ex\'/')
+    head, tail = text[:place], text[place:]
+    return rng.choice([head + tail[1:], head + character + tail, head + character + tail[1:], head])
+
+
+def test_damaged_payloads_decode_just_as_far_as_a_strict_json_parser_gets(spark):
+    rng = Random(4)
+    whole = json.dumps(order(1, quantity="two", note={"tags": ["a", 1.5]}, city="Lumik"))
+    payloads = [damaged(rng, whole) for _ in range(4000)] + [damaged(rng, damaged(rng, whole)) for _ in range(4000)]
+
+    def text_field(payload: str, name: str) -> str | None:
+        try:
+            return json.loads(payload).get(name)
+        except (ValueError, AttributeError):
+            return None
+
+    for name in ("event_id", "status", "city"):
+        expected = [text_field(payload, name) for payload in payloads]
+        assert list(zip(payloads, decoded(spark, payloads, name))) == list(zip(payloads, expected))
+        assert 1000 < expected.count(None) < 7000
+
+
 def test_an_unreadable_field_does_not_take_the_others_with_it(spark):
     payloads = [order(1, quantity=bad, note={"a": [1]}) for bad in ("2", 2.0, 2**31, [2], {"n": 2}, True, "")]
     assert decoded(spark, payloads, "quantity") == [None] * len(payloads)

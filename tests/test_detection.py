@@ -18,7 +18,8 @@ NORMAL, FLAGGED, ABSTAINS = "normal", "flagged", "insufficient_data"
 
 
 def history(minutes=10, orders=20, revenues=(1000,), until=NOON):
-    return [delta(until - back * MINUTE, orders, 1, revenues[back % len(revenues)], 1) for back in range(1, minutes + 1)]
+    steps = range(1, minutes + 1)
+    return [delta(until - back * MINUTE, orders, 1, revenues[back % len(revenues)], 1) for back in steps]
 
 
 def at_noon(orders=20, failed=1, revenue=1000):

@@ -1,4 +1,5 @@
 import time
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pytest
@@ -14,7 +15,7 @@ from tillbook.sources.store import Store
 from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
 from tillbook.sources.topic import FileTopic
 from tillbook.sqltext import statement
-from tillbook.streaming import ingest
+from tillbook.streaming import batches, ingest
 from tillbook.streaming.drills import CommitRefused, UncommittableStore, rehearse_recovery
 from tillbook.streaming.ingest import PayloadConflict, drain_topic, ingest_batch, order_stream_ingest, start_ingest
 
@@ -107,6 +108,23 @@ def test_a_crash_between_commit_and_checkpoint_counts_nothing_twice(topic, store
     assert minutes(store)[NOON][:3] == (2, 1, 200)
 
 
+def test_losing_every_cached_partition_changes_nothing(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(batches, "cached", nullcontext)
+    recomputed = order_stream_ingest(spark, awkward_dir, batch_rows=300).toArrow()
+    assert_same_rows(recomputed, duckdb_rows(awkward_dir, statement("order_stream_ingest")))
+
+
+def test_a_small_batch_writes_one_file_however_many_shuffle_partitions_there_are(spark, tmp_path, checkpoint):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    settings = session.conf.getAll
+    sent = frame(session, MESSAGES, messages(*map(order, range(200))))
+    store = Store(session, str(tmp_path / "store"))
+    drain_topic(FileTopic(session, str(tmp_path / "topic")).publish(sent), store, checkpoint)
+    assert [len(store.snapshot().read(table).inputFiles()) for table in (LEDGER, MINUTE_DELTAS)] == [1, 1]
+    assert session.conf.getAll == settings
+
+
 def test_an_endless_stream_takes_up_what_is_published_while_it_runs(spark, topic, store, checkpoint):
     outcomes = []
     stream = start_ingest(topic.read_stream(), store, checkpoint, timedelta(milliseconds=200), outcomes.append)

@@ -19,7 +19,8 @@ from tests.builders import (
     records,
     values,
 )
-from tillbook.plans.audit.latency import probe_events, report_latency
+from tillbook.plans.audit.arrival import verify_runs
+from tillbook.plans.audit.latency import report_latency
 from tillbook.plans.ledger.backlog import append_backlog
 from tillbook.plans.ledger.raw_backfill import backfill_from_raw
 from tillbook.plans.ledger.recording import record_events
@@ -124,12 +125,26 @@ def test_an_export_reads_back_exactly_and_replaces_only_the_dates_asked_for(spar
     assert [day for day in first if first[day] != second[day]] == ["2026-03-16"]
     rows = records(spark.read.parquet(second["2026-03-16"]))
     assert sorted(row["dimension_value"] for row in rows) == sorted(names)
-    assert {(row["order_count"], str(row["completed_revenue"]), row["revenue_change"]) for row in rows} == {(2, amount, 0)}
+    figures = {(row["order_count"], str(row["completed_revenue"]), row["revenue_change"]) for row in rows}
+    assert figures == {(2, amount, 0)}
 
 
 def test_the_latency_report_fails_the_runs_that_lost_events(spark, reports):
     sends = frame(spark, PROBE_SENDS, [{"run_id": run, "event_id": "a", "sent_at": NOON} for run in (1, 2)])
     sightings = frame(spark, PROBE_SIGHTINGS, [{"run_id": 1, "event_id": "A", "observed_at": NOON + SECOND}])
-    report = report_latency(probe_events(sends, sightings), reports)
+    report = report_latency(sends, sightings, reports)
     assert values(report.rows, "run_id", "result", "p95_seconds") == [(1, "passed", 1.0), (2, "failed", None)]
     assert (report.passed, report.summary["failed_runs"]) == (False, 1)
+
+
+def test_a_run_is_verified_only_with_every_event_on_both_paths_at_its_amount(spark, store, reports):
+    def verified(*sent):
+        sends = frame(spark, PROBE_SENDS, [{**send, "run_id": 1, "sent_at": NOON} for send in sent])
+        summary = verify_runs(sends, store.snapshot(), reports).summary
+        return summary["result"], summary["missing_events"], summary["failed_runs"]
+
+    record(store, event(1), event(2))
+    append(store, RAW_ORDERS, [order(1)])
+    assert verified(order(1), order(1, event_id=event_id(1).upper())) == ("passed", 0, 0)
+    assert verified(order(1), order(2)) == ("failed", 1, 0)
+    assert verified(order(1, total_amount=201)) == ("failed", 0, 1)

@@ -12,7 +12,7 @@ from tests.comparison import duckdb_rows
 from tillbook.plans import defaults
 from tillbook.plans.models.classifier import SpikeClassifier, scenario_examples, spike_classifier, train_and_compare
 from tillbook.plans.models.failure_risk import order_failure_model, risk_adjusted_failure_checks
-from tillbook.plans.models.forecast import revenue_seasonal_forecast
+from tillbook.plans.models.forecast import revenue_forecast_accuracy, revenue_seasonal_forecast
 from tillbook.plans.models.outliers import unlabelled_anomaly_scores
 from tillbook.sources.datasets import read_scenarios
 from tillbook.sources.tables import MINUTE_DELTAS, RAW_ORDERS
@@ -80,7 +80,8 @@ def test_failure_risk_ranks_orders_as_well_as_their_payment_method_does(spark, r
     found = order_failure_model(spark, data_dir).toArrow().to_pandas()
     both = expected.merge(found, on=["event_id", "failed"])
     assert len(both) == len(expected) == len(found)
-    assert area_under_roc(both.failed, both.failure_probability) >= area_under_roc(both.failed, both.method_risk) - slack
+    by_method = area_under_roc(both.failed, both.method_risk)
+    assert area_under_roc(both.failed, both.failure_probability) >= by_method - slack
 
 
 @pytest.mark.parametrize("split", [datetime(2026, 3, 13), datetime(1960, 1, 1)])
@@ -99,7 +100,8 @@ def test_a_risky_order_mix_is_not_taken_for_a_failure_spike(spark, tmp_path):
         for number, (at, method, failed) in enumerate(outcomes)
     ]
     checks = risk_adjusted_failure_checks(spark, write_tables(tmp_path, {RAW_ORDERS: orders}))
-    assert [status for _, status in values(checks, "window_start", "status")] == ["normal", "flagged", "insufficient_data"]
+    statuses = [status for _, status in values(checks, "window_start", "status")]
+    assert statuses == ["normal", "flagged", "insufficient_data"]
 
 
 @pytest.mark.parametrize("dataset", ["shop_dir", "large_shop_dir", "awkward_dir", "empty_dir"])
@@ -111,7 +113,8 @@ def test_forecasts_equal_a_least_squares_fit_of_each_series(spark, request, data
     """
     series = defaultdict(dict)
     for row in duckdb_rows(data_dir, sql).to_pylist():
-        series[row["dimension"], row["dimension_value"]][(row["hour"] - defaults.FORECAST_CUTOFF) // HOUR] = row["revenue"]
+        hour = (row["hour"] - defaults.FORECAST_CUTOFF) // HOUR
+        series[row["dimension"], row["dimension_value"]][hour] = row["revenue"]
 
     def design(hours):
         days = np.array(hours) / 24
@@ -147,6 +150,30 @@ def test_a_forecast_needs_a_day_of_hours_at_three_times_of_day(spark, tmp_path):
     ]
 
 
+def test_the_forecast_beats_the_day_before_on_a_drift_and_loses_on_a_jagged_day(spark, tmp_path):
+    revenues = {
+        "drifting": {hour: 1000 + hour for hour in range(-72, 24) if hour not in (-20, 5)},
+        "jagged": {hour: 1000 + hour + 500 * (hour % 2) for hour in range(-72, 24)},
+        "free": dict.fromkeys(range(-72, 24), 0),
+        "discontinued": dict.fromkeys(range(-72, 0), 10),
+    }
+    rows = [
+        delta(defaults.FORECAST_CUTOFF + hour * HOUR, 1, 1, revenue, 0, dimension="category", dimension_value=name)
+        for name, hours in revenues.items()
+        for hour, revenue in hours.items()
+    ]
+    data_dir = write_tables(tmp_path, {MINUTE_DELTAS: rows})
+    jagged = records(revenue_seasonal_forecast(spark, data_dir).where("dimension_value = 'jagged'"))
+    jagged_error = np.mean([abs(row["forecast_revenue"] - float(row["actual_revenue"])) for row in jagged])
+    found = revenue_forecast_accuracy(spark, data_dir)
+    assert jagged_error > 200
+    assert values(found, *found.columns[1:]) == [
+        ("drifting", 22, pytest.approx(0, abs=1e-6), 24.0, pytest.approx(1)),
+        ("free", 24, 0.0, 0.0, None),
+        ("jagged", 24, pytest.approx(jagged_error), 24.0, pytest.approx(1 - jagged_error / 24)),
+    ]
+
+
 def test_anomalies_of_each_kind_rank_first_and_the_daily_peak_does_not(spark, tmp_path):
     rng = Random(5)
     planted = {100: "volume", 300: "failures", 500: "order_value", 700: "category_mix"}

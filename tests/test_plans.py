@@ -7,21 +7,29 @@ from pyspark.sql import functions as F
 
 from tests.builders import MINUTE, NOON, delta, frame
 from tillbook.operators import joins
+from tillbook.operators.identity import CONTENT, accepted_versions, conflicting_deliveries
 from tillbook.operators.periods import totals_over_periods
-from tillbook.plans.detection.checks import seasonal_revenue_checks, spike_checks, trailing_baselines
+from tillbook.plans.detection.checks import (
+    payment_failure_checks,
+    seasonal_revenue_checks,
+    spike_checks,
+    trailing_baselines,
+)
 from tillbook.plans.detection.evaluation import detector_threshold_sweep
 from tillbook.plans.detection.investigation import alert_incidents, late_data_verdict_changes, spike_contributors
 from tillbook.plans.detection.verdicts import detector_version_comparison
 from tillbook.plans.ledger.backlog import late_minute_revisions, payload_conflicts
 from tillbook.plans.messages.deliveries import consumer_lag, duplicate_deliveries
+from tillbook.plans.messages.senders import payload_field_profile, rejected_event_followup
 from tillbook.plans.messages.validation import reject_reason_counts
 from tillbook.plans.minutes.gaps import ingest_stalls, traffic_gaps
-from tillbook.plans.models.forecast import revenue_seasonal_forecast
+from tillbook.plans.models.forecast import revenue_forecast_accuracy, revenue_seasonal_forecast
+from tillbook.plans.orders.lifecycle import order_settlement_by_day
 from tillbook.plans.orders.metrics import top_products_per_category
 from tillbook.plans.reads.bulk import period_summaries_bulk
 from tillbook.plans.reads.dashboard import dashboard_snapshot
 from tillbook.plans.reads.metrics import minute_windows_page, product_breakdown_page, product_minute_series
-from tillbook.sources.tables import MINUTE_DELTAS
+from tillbook.sources.tables import LEDGER, MINUTE_DELTAS
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +67,10 @@ def plan(capsys):
         detector_version_comparison,
         ingest_stalls,
         late_data_verdict_changes,
+        order_settlement_by_day,
+        payment_failure_checks,
         period_summaries_bulk,
+        revenue_forecast_accuracy,
         revenue_seasonal_forecast,
         seasonal_revenue_checks,
         spike_checks,
@@ -73,10 +84,21 @@ def test_no_cross_join_no_single_task_and_no_python(large, shop_dir, plan, query
 
 
 @pytest.mark.parametrize(
-    "query", [consumer_lag, duplicate_deliveries, late_minute_revisions, payload_conflicts, reject_reason_counts]
+    "query",
+    [
+        consumer_lag,
+        duplicate_deliveries,
+        late_minute_revisions,
+        payload_conflicts,
+        payload_field_profile,
+        reject_reason_counts,
+        rejected_event_followup,
+    ],
 )
-def test_a_payload_is_parsed_once(large, shop_dir, plan, query):
-    assert plan(query(large, shop_dir)).count("from_json(") == 1
+def test_a_payload_is_parsed_once_and_without_unneeded_fields(large, shop_dir, plan, query):
+    explained = plan(query(large, shop_dir))
+    assert explained.count("from_json(") == 1
+    assert "StructField(customer_name" not in explained
 
 
 @pytest.mark.parametrize("query", [dashboard_snapshot, spike_contributors, top_products_per_category])
@@ -92,7 +114,8 @@ def test_a_page_needs_no_full_sort(large, shop_dir, plan, query):
 
 
 def test_filters_and_columns_reach_the_scan(large, shop_dir, plan):
-    pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan(product_minute_series(large, shop_dir))).groups()
+    explained = plan(product_minute_series(large, shop_dir))
+    pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", explained).groups()
     for wanted in ("EqualTo(dimension,", "EqualTo(dimension_value,", "OrEqual(window_start", "LessThan(window_start"):
         assert wanted in pushed
     assert "batch_id" not in read
@@ -112,6 +135,23 @@ def test_a_salted_join_spreads_a_single_key(large):
     assert max(shares) < 1500
 
 
+@pytest.mark.parametrize("disputed_ids", [1, joins.MAX_BROADCAST_KEYS + 1])
+def test_the_conflicts_of_an_id_with_a_third_of_all_deliveries_are_split_between_tasks(large, disputed_ids):
+    number = F.col("id")
+    orders = large.range(30_000, numPartitions=8).withColumns(
+        {
+            "message_id": number,
+            "received_at": F.lit(NOON),
+            "event_id": F.when(number % 3 == 0, "hot").otherwise(number.cast("string")),
+            **{name: number.cast(LEDGER.fields[name]) for name in CONTENT},
+        }
+    )
+    conflicting = conflicting_deliveries(orders, accepted_versions(orders, LEDGER.empty(large)), disputed_ids)
+    shares = [row["count"] for row in conflicting.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 9_999
+    assert max(shares) < 4_000
+
+
 def test_a_period_that_everyone_asks_for_is_split_between_tasks(large, plan):
     periods = large.range(20_000, numPartitions=8).withColumns({"start": F.lit(NOON), "end": F.lit(NOON + MINUTE)})
     answers = totals_over_periods(periods, frame(large, MINUTE_DELTAS, [delta(NOON, 3, 0, 0, 0)]), "start", "end")

@@ -57,7 +57,8 @@ def test_a_value_is_matched_literally(deltas):
 
 def test_a_breakdown_ranks_across_pages(deltas):
     second = breakdown_page(deltas, TWO_MINUTES, "product", Page(5, 1))
-    assert values(second, "dimension_value", "revenue_rank", "average_order_value", "has_more") == [("A", 2, 150, False)]
+    ranking = values(second, "dimension_value", "revenue_rank", "average_order_value", "has_more")
+    assert ranking == [("A", 2, 150, False)]
 
 
 def test_periods_default_to_the_last_day_and_may_be_given_in_any_zone():
@@ -116,7 +117,8 @@ def test_check_counts_cover_the_period_whatever_the_page_shows(spark, shop_dir):
 
 def test_commerce_metrics_do_not_need_the_detector(spark, tmp_path, caplog):
     data_dir = write_tables(tmp_path, {MINUTE_DELTAS: ROWS})
-    views = values(dashboard_snapshot(spark, data_dir), "order_count", "top_products", "flagged_count", "detector_stale")
+    snapshot = dashboard_snapshot(spark, data_dir)
+    views = values(snapshot, "order_count", "top_products", "flagged_count", "detector_stale")
     assert views == [(4, ["A"], 0, True)] * 3
     assert values(detector_health(spark, data_dir), "detector_state", "checked_count") == [("unavailable", 0)]
     assert anomaly_page(spark, data_dir).isEmpty()

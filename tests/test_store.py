@@ -6,6 +6,7 @@ import pytest
 from tests.builders import DAY, NOON, append, delta, event, event_id, frame, values, write_tables
 from tillbook.sources import store as store_module
 from tillbook.sources.datasets import open_tables, read_table
+from tillbook.sources.files import SharedPath
 from tillbook.sources.scratch import new_workspace, shared_folder
 from tillbook.sources.store import ConcurrentWrite, Store
 from tillbook.sources.tables import ARCHIVE, LEDGER, MINUTE_DELTAS
@@ -93,6 +94,13 @@ def test_adopted_tables_are_neither_copied_nor_changed_nor_adopted_twice(spark,
     assert ids(source) == [event_id(1)]
 
 
+def test_the_last_of_many_numbered_entries_is_found_from_any_start(spark, tmp_path):
+    folder = SharedPath(spark, str(tmp_path))
+    for last in range(40):
+        assert {folder.last_number(known) for known in (0, last // 2, last)} == {last}
+        folder.numbered(last + 1).make_folder()
+
+
 def test_a_missing_table_is_an_error_rather_than_empty(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="ledger_events"):
         read_table(spark, str(tmp_path), LEDGER)

@@ -1,6 +1,7 @@
 """The streams beside the main ingest: each can stop, resume and be replayed at any point."""
 
-from datetime import datetime
+import time
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,7 @@ from tests.builders import (
     values,
 )
 from tests.comparison import assert_same_rows, duckdb_rows
+from tillbook.operators import identity, joins
 from tillbook.plans.minutes.reconciliation import mismatches
 from tillbook.sources.datasets import stream_table
 from tillbook.sources.tables import (
@@ -39,7 +41,13 @@ from tillbook.sources.tables import (
 )
 from tillbook.sources.topic import FileTopic
 from tillbook.sqltext import statement
-from tillbook.streaming.detector import RECENT_DELTAS, PassTimes, start_detector, stream_detector_passes
+from tillbook.streaming.detector import (
+    RECENT_DELTAS,
+    PassTimes,
+    start_detector,
+    start_live_detector,
+    stream_detector_passes,
+)
 from tillbook.streaming.end_to_end import judged_minutes, run_system
 from tillbook.streaming.finalization import (
     FINAL_MINUTES,
@@ -48,6 +56,7 @@ from tillbook.streaming.finalization import (
     start_finalization,
     stream_minute_finalization,
 )
+from tillbook.streaming.ingest import ingest_batch
 from tillbook.streaming.landing import raw_order_landing, start_landing
 from tillbook.streaming.probe_latency import probe_outcomes, start_probe_matching
 from tillbook.streaming.quarantine import start_quarantining_ingest, stream_quarantine
@@ -67,13 +76,25 @@ def forget_batch(checkpoint: str, batch_id: int) -> None:
 
 @pytest.mark.parametrize(
     ("query", "batch_rows"),
-    [(raw_order_landing, 180), (stream_quarantine, 180), (stream_minute_finalization, 90), (stream_detector_passes, 90)],
+    [
+        (raw_order_landing, 180),
+        (stream_quarantine, 180),
+        (stream_minute_finalization, 90),
+        (stream_detector_passes, 90),
+    ],
 )
 def test_batch_sizes_do_not_change_the_result(spark, awkward_dir, query, batch_rows):
     in_small_batches = query(spark, awkward_dir, batch_rows=batch_rows).toArrow()
     assert_same_rows(in_small_batches, duckdb_rows(awkward_dir, statement(query.__name__)))
 
 
+@pytest.mark.parametrize("query", [raw_order_landing, stream_quarantine])
+def test_batches_beyond_the_broadcast_bound_give_the_same_result(spark, awkward_dir, monkeypatch, query):
+    for module in (identity, joins):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", 0)
+    assert_same_rows(query(spark, awkward_dir).toArrow(), duckdb_rows(awkward_dir, statement(query.__name__)))
+
+
 def test_landing_keeps_first_writes_and_sets_aside_what_does_not_fit(spark, topic, store, checkpoint):
     too_long, at_the_limit = order(2, city="x" * 101), order(2, city="\U0001f9ed" * 100)
     first = order(1, status="nonsense", timestamp="2026-03-15T17:30:00+05:30")
@@ -141,6 +162,23 @@ def test_the_running_detector_keeps_first_flags_across_a_stop(spark, tmp_path, s
     assert values(stored.read(RECENT_DELTAS), "window_start") == [NOON + 2 * DAY]
 
 
+def test_the_live_detector_beats_in_an_idle_shop_and_judges_what_is_ingested_beside_it(spark, store, checkpoint):
+    def wait_for_rows(table):
+        deadline = time.monotonic() + 180
+        while store.snapshot().read(table).isEmpty() and time.monotonic() < deadline:
+            detector.wait(0.2)
+        return store.snapshot().read(table).count()
+
+    placed = (datetime.now(timezone.utc) - 10 * MINUTE).isoformat()
+    detector = start_live_detector(store, checkpoint, SECOND)
+    try:
+        assert wait_for_rows(HEARTBEAT) == 1
+        assert ingest_batch(store, frame(spark, MESSAGES, messages(order(1, timestamp=placed)))).accepted == 1
+        assert wait_for_rows(CHECKS) == 2
+    finally:
+        detector.stop()
+
+
 def test_sliding_hours_take_any_lateness_and_count_no_batch_twice(spark, tmp_path, store, checkpoint):
     def run(used_checkpoint):
         start_trailing_hours(stream_table(spark, str(tmp_path), LEDGER), store, used_checkpoint).wait()

@@ -5,8 +5,9 @@ import pytest
 
 from tests.builders import MINUTE, NOON, SECOND, frame, message, records
 from tillbook.sources.broker import BrokerTopic
+from tillbook.sources.files import SharedPath
 from tillbook.sources.tables import MESSAGES, Table
-from tillbook.sources.topic import FileTopic
+from tillbook.sources.topic import MAX_ROWS_PER_FILE, MAX_SEGMENTS, FileTopic, segment_count, temporary_topic
 from tillbook.streaming.runner import RunningStream
 
 KAFKA_RECORDS = Table(
@@ -45,6 +46,20 @@ def test_one_crowded_interval_is_spread_over_all_lanes(spark, tmp_path):
     assert all(row["count"] < 200 for row in records(files))
 
 
+def test_a_backlog_gets_larger_segments_rather_than_more_until_its_files_are_full():
+    lanes = 4000
+    sizes = [0, 1, 10**9, 10**9 + 1, 10**11 + 7, MAX_SEGMENTS * lanes * MAX_ROWS_PER_FILE + 1]
+    assert [segment_count(size, lanes) for size in sizes] == [0, 1, 1, 2, MAX_SEGMENTS, MAX_SEGMENTS + 1]
+    assert segment_count(10**6, lanes, batch_rows=10_000) == 100
+
+
+def test_a_temporary_topic_is_removed_also_after_a_failure(spark):
+    with pytest.raises(KeyError), temporary_topic(spark) as topic:
+        files = topic.publish(frame(spark, MESSAGES, [message(1, "x", NOON)])).read().inputFiles()
+        raise KeyError
+    assert {SharedPath(spark, file).exists() for file in files} == {False}
+
+
 def test_a_misspelt_topic_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         FileTopic(spark, str(tmp_path / "tpoic")).read_stream()

@@ -1,13 +1,15 @@
 """From raw messages to typed and validated orders. Works on streams as well as on tables."""
 
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import iso_time
 from tillbook.functions.order_rules import CHECKED_FIELDS, rejection
-from tillbook.sources.tables import ORDER_FIELDS
+from tillbook.sources.tables import ORDER_FIELDS, Table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -21,15 +23,23 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def parsed_objects(messages: DataFrame, name: str, data_type: str) -> DataFrame:
+def parsed_objects(
+    messages: DataFrame, name: str, data_type: str, is_complete: Callable[[Column], Column] = lambda _: F.lit(False)
+) -> DataFrame:
     """Add the payload as a struct or map of ``data_type``; null unless it is exactly one JSON object.
 
     ``from_json`` alone would ignore whatever follows the first object. So the payload is parsed as the
-    first of two array elements, of which the second, a null, comes next only if nothing else does.
+    first of two array elements, of which the second, a null, comes next only if nothing else does. It
+    would also pass off a broken string as just an unreadable field, so the syntax is checked separately,
+    except for the objects of which ``is_complete`` says that no field was lost.
     """
-    envelope = F.from_json(F.concat(F.lit("["), "payload", F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
+    envelope = F.concat(F.lit("["), "payload", F.lit(",null]"))
+    elements = F.filter(
+        F.from_json(envelope, f"array<{data_type}>", _STRICT_JSON),
+        lambda element: element.isNull() | is_complete(element) | (F.json_array_length(envelope) == 2),
+    )
     intact = (F.size(name) == 2) & F.get(name, 1).isNull()
-    return computed_once(messages, name, envelope).withColumn(name, F.when(intact, F.get(name, 0)))
+    return computed_once(messages, name, elements).withColumn(name, F.when(intact, F.get(name, 0)))
 
 
 def decode_orders(
@@ -41,8 +51,13 @@ def decode_orders(
 
     A field that is missing or unreadable is null. Unless the payload is exactly one JSON object, all are.
     """
-    wanted = ", ".join(f"{name} {ORDER_FIELDS[name]}" for name in fields)
-    parsed = parsed_objects(messages, "order", f"struct<{wanted}, timestamp string>")
+    wanted = {**{name: ORDER_FIELDS[name] for name in fields}, "timestamp": "string"}
+    parsed = parsed_objects(
+        messages,
+        "order",
+        f"struct<{Table('payload', wanted).schema}>",
+        lambda order: reduce(and_, (order[name].isNotNull() for name in wanted)),
+    )
     orders = parsed.select(*messages.columns, "order.*")
     return computed_once(orders, "event_timestamp", read_time("timestamp")).drop("timestamp")
 

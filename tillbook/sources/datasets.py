@@ -86,6 +86,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, batch_bytes: int | None = None
 ) -> DataFrame:
     """A table of a plain folder as a stream in no particular order, by default a split per core a batch."""
+    if not _table_path(spark, data_dir, table).exists():
+        raise FileNotFoundError(f"{data_dir} has no {table.name}.parquet to stream")
     batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * BYTES_PER_TASK
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may be a single file as well as a folder.

@@ -21,8 +21,9 @@ from tillbook.sources.tables import Table
 
 _MANIFEST = "manifest.json"
 
-# This many appends are rewritten as one folder, and as many of those again as one, and so on.
+# This many appends are rewritten as one folder, and as many of those again as one, three times at most.
 FOLD_AFTER = 24
+_MAX_FOLDS = 3
 
 # The folders of one table, each with the ISO date of its rows or None if they may be of any date.
 Folders = Mapping[str, str | None]
@@ -83,8 +84,8 @@ class Transaction:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table and return them as written.
 
-        Earlier appends are folded together on the way, so that an endless stream leaves a table with
-        some dozens of folders rather than one per batch.
+        Earlier appends are folded together on the way, so that an endless stream leaves a few large
+        files rather than small ones for every batch.
         """
         return self._append(table, rows, folds=0, in_place_of=())
 
@@ -113,8 +114,8 @@ class Transaction:
         table.conform(rows).write.parquet(folder)
         written = self._swap(table, in_place_of, {folder: None})
         peers = [path for path in self.tables[table.name] if path.endswith(suffix)]
-        if len(peers) >= FOLD_AFTER:
-            self._append(table, _read(self.base.spark, table, peers), folds + 1, peers)
+        if len(peers) >= FOLD_AFTER and folds < _MAX_FOLDS:
+            self._append(table, _read(self.base.spark, table, peers).hint("rebalance"), folds + 1, peers)
         return written
 
     def _swap(self, table: Table, old: Collection[str], new: Folders) -> DataFrame:
