@@ -7,7 +7,7 @@ from tillbook.plans import defaults
 from tillbook.plans.ledger.backlog import append_backlog
 from tillbook.plans.ledger.raw_backfill import backfill_from_raw
 from tillbook.plans.ledger.retention import archive_old_events
-from tillbook.plans.minutes.export import export_daily_metrics
+from tillbook.plans.minutes.export import DAILY_METRICS, export_daily_metrics
 from tillbook.plans.minutes.rebuild import merge_deltas, rebuild_minutes
 from tillbook.plans.minutes.reconciliation import repair_minutes
 from tillbook.sources.datasets import open_tables, read_table
@@ -65,9 +65,11 @@ def archive(spark, args):
 
 @command("tables", "output", "date")
 def export(spark, args):
-    """export daily metrics, a folder per business date"""
-    deltas = read_table(spark, args.tables, MINUTE_DELTAS)
-    export_daily_metrics(deltas, Store(spark, args.output), defaults.SHOP_UTC_OFFSET, args.date)
+    """export daily metrics, and list the current folder of each business date"""
+    deltas, exported = read_table(spark, args.tables, MINUTE_DELTAS), Store(spark, args.output)
+    export_daily_metrics(deltas, exported, defaults.SHOP_UTC_OFFSET, args.date)
+    by_date = {day: folder for folder, day in exported.snapshot().folders(DAILY_METRICS).items()}
+    print(json.dumps(by_date, indent=2, sort_keys=True))
 
 
 @command("store")

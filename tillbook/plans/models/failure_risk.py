@@ -18,7 +18,7 @@ from tillbook.functions.spike_rules import FAILURE_MARGIN, FLAGGED, INSUFFICIENT
 from tillbook.operators.raw_orders import countable_orders
 from tillbook.plans import defaults
 from tillbook.sources.datasets import Workspace, read_table
-from tillbook.sources.scratch import cached
+from tillbook.sources.scratch import checkpointed
 from tillbook.sources.tables import RAW_ORDERS
 
 _NAMES = ("payment_method", "city", "product", "category")
@@ -63,15 +63,15 @@ def train_failure_model(orders: DataFrame, location: str) -> LogisticRegressionM
     smoothing = orders.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("failed"))
     smoothed = _with_levels(orders.unionByName(smoothing, allowMissingColumns=True))
     alike = smoothed.groupBy(*_LEVELS, F.col("failed").cast("double").alias("label")).agg(F.count("*").alias("weight"))
-    with cached(_with_features(alike).select("features", "label", "weight")) as examples:
-        learner = LogisticRegression(
-            weightCol="weight",
-            regParam=_PENALTY / examples.agg(F.sum("weight")).first()[0],
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-            tol=1e-4,
-        )
-        learner.fit(examples).save(location)
+    examples = checkpointed(alike)
+    learner = LogisticRegression(
+        weightCol="weight",
+        regParam=_PENALTY / examples.agg(F.sum("weight")).first()[0],
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+        tol=1e-4,
+    )
+    learner.fit(_with_features(examples)).save(location)
     # The fitted object's training summary holds the session, which cannot always be sent to executors.
     return LogisticRegressionModel.load(location)
 

@@ -18,7 +18,7 @@ from tillbook.sources.tables import (
     SCENARIO_HISTORY,
     Table,
 )
-from tillbook.sources.topic import FileTopic, temporary_topic
+from tillbook.sources.topic import MAX_SEGMENTS, FileTopic, temporary_topic
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -85,10 +85,16 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, batch_bytes: int | None = None
 ) -> DataFrame:
-    """A table of a plain folder as a stream in no particular order, by default a split per core a batch."""
-    if not _table_path(spark, data_dir, table).exists():
+    """A table of a plain folder as a stream in no particular order.
+
+    By default a batch has a split per core, or more if the table would need over ``MAX_SEGMENTS`` batches.
+    """
+    path = _table_path(spark, data_dir, table)
+    if not path.exists():
         raise FileNotFoundError(f"{data_dir} has no {table.name}.parquet to stream")
-    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * BYTES_PER_TASK
+    if batch_bytes is None:
+        _, size = path.size()
+        batch_bytes = max(spark.sparkContext.defaultParallelism * BYTES_PER_TASK, size // MAX_SEGMENTS)
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{table.name}}}.parquet")
