@@ -1,4 +1,4 @@
-from itertools import groupby
+from itertools import groupby, product
 from random import Random
 
 import pytest
@@ -8,10 +8,11 @@ from tests.builders import DAY, HOUR, MINUTE, NOON, SECOND, append, delta, frame
 from tillbook.functions.spike_rules import DETECTORS
 from tillbook.operators.minutes import SERIES, minute_rows, of_dimension
 from tillbook.operators.spikes import check_minutes
+from tillbook.plans.detection.evaluation import score_rules
 from tillbook.plans.detection.incident_free import check_without_incidents, incident_free_baseline
 from tillbook.plans.detection.passes import run_detector_pass
 from tillbook.sources.datasets import read_table
-from tillbook.sources.tables import CHECKS, HEARTBEAT, MINUTE_DELTAS
+from tillbook.sources.tables import CHECKS, HEARTBEAT, MINUTE_DELTAS, SCENARIO_CASES, SCENARIO_HISTORY
 from tillbook.streaming.drills import CommitRefused, UncommittableStore
 
 NORMAL, FLAGGED, ABSTAINS = "normal", "flagged", "insufficient_data"
@@ -66,6 +67,21 @@ def test_rules(noon_verdicts, name):
     assert found == [(status, status == ABSTAINS) for status in SCENARIOS[name][1:]]
 
 
+def test_plain_spikes_in_noisy_traffic_are_all_found_without_a_false_alarm(spark):
+    rng, cases, earlier = Random(8), [], []
+
+    def traffic(scenario, minute, failures, revenues):
+        return {**delta(minute, 50, 0, rng.randrange(*revenues), rng.randrange(*failures)), "scenario_id": scenario}
+
+    calm_failures, calm_revenues = (0, 6), (900, 1300)
+    for scenario, (outage, surge) in enumerate(list(product([False, True], repeat=2)) * 50):
+        case = traffic(scenario, NOON, (22, 40) if outage else calm_failures, (3000, 6000) if surge else calm_revenues)
+        cases.append({**case, "failure_label": outage, "revenue_label": surge})
+        earlier += [traffic(scenario, NOON - back * MINUTE, calm_failures, calm_revenues) for back in range(1, 16)]
+    scores = score_rules(frame(spark, SCENARIO_CASES, cases), frame(spark, SCENARIO_HISTORY, earlier))
+    assert values(scores, "tp", "fp", "fn", "tn", "abstained", "precision", "recall") == [(100, 0, 0, 100, 0, 1, 1)] * 2
+
+
 def stored_checks(store):
     return records(store.snapshot().read(CHECKS).orderBy("window_start", "detector"))
 

@@ -10,6 +10,7 @@ from tillbook.functions.totals import TOTALS, metrics, summed_totals
 from tillbook.operators import joins
 from tillbook.operators.minutes import overall_minutes
 from tillbook.plans.minutes.reconciliation import mismatches
+from tillbook.sources import store as store_module
 from tillbook.sources.datasets import Workspace
 from tillbook.sources.store import Store
 from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
@@ -144,7 +145,9 @@ def test_batch_sizes_do_not_change_the_minute_table(spark, awkward_dir):
     assert_same_rows(in_small_batches, duckdb_rows(awkward_dir, statement("order_stream_ingest")))
 
 
-def test_the_recovery_drill_passes_on_a_backlog_that_was_delivered_twice(spark):
+@pytest.mark.parametrize("fold_after", [store_module.FOLD_AFTER, 2])
+def test_the_recovery_drill_passes_on_a_backlog_that_was_delivered_twice(spark, monkeypatch, fold_after):
+    monkeypatch.setattr(store_module, "FOLD_AFTER", fold_after)
     backlog = later(spark, *[*FIRST_ORDERS, LATE_ORDER] * 2)
     report = rehearse_recovery(Workspace(spark, "test"), frame(spark, MESSAGES, messages(*FIRST_ORDERS)), backlog)
     assert report.passed
@@ -158,3 +161,11 @@ def test_the_recovery_drill_fails_if_minutes_do_not_follow_the_ledger(spark, mon
     report = rehearse_recovery(Workspace(spark, "test"), MESSAGES.empty(spark), later(spark, LATE_ORDER))
     assert not report.passed
     assert report.summary["mismatching_minute_keys"] == 3
+
+
+def test_the_recovery_drill_fails_if_known_events_are_recorded_again(spark, monkeypatch):
+    monkeypatch.setattr(batches, "narrowed_to_batch", lambda ledger, *_: ledger.limit(0))
+    before_crash = frame(spark, MESSAGES, messages(*FIRST_ORDERS))
+    report = rehearse_recovery(Workspace(spark, "test"), before_crash, later(spark, *FIRST_ORDERS))
+    assert not report.passed
+    assert (report.summary["expected"]["order_count"], report.summary["recovered"]["order_count"]) == (0, 3)

@@ -15,9 +15,9 @@ KAFKA_RECORDS = Table(
 )
 
 
-def batches_of(topic, checkpoint):
+def batches_of(topic, checkpoint, **options):
     batches = []
-    RunningStream(topic.read_stream(), lambda batch, _: batches.append(records(batch)), checkpoint).wait()
+    RunningStream(topic.read_stream(**options), lambda batch, _: batches.append(records(batch)), checkpoint).wait()
     return batches
 
 
@@ -37,6 +37,10 @@ def test_batches_come_in_time_order_and_never_split_an_interval(spark, tmp_path,
     assert [[row["message_id"] for row in batch] for batch in batches_of(topic, checkpoint)] == [[70]]
     assert topic.read().count() == 71
 
+    sizes = [*map(len, batches), 1]
+    in_threes = batches_of(topic, f"{checkpoint}-new", segments_per_batch=3)
+    assert list(map(len, in_threes)) == [sum(sizes[start : start + 3]) for start in range(0, len(sizes), 3)]
+
 
 def test_one_crowded_interval_is_spread_over_all_lanes(spark, tmp_path):
     lanes = spark.sparkContext.defaultParallelism
@@ -73,11 +77,12 @@ def test_a_broker_topic_is_read_from_its_start_in_bounded_batches(spark):
     session = Mock()
     session.readStream.load.return_value = frame(spark, KAFKA_RECORDS, delivered)
     # The address is made up; no broker is contacted.
-    read = BrokerTopic(session, "broker.invalid:9092", "orders").read_stream()
+    read = BrokerTopic(session, "broker.invalid:9092", "orders", client_settings={"client.id": "shop"}).read_stream()
 
     assert session.readStream.load.call_args.kwargs == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker.invalid:9092",
+        "kafka.client.id": "shop",
         "subscribe": "orders",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": 10_000,

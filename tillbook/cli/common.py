@@ -2,7 +2,7 @@
 
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.catalog import ready_made_queries
 from tillbook.sources.broker import BrokerTopic
 from tillbook.sources.reports import Report, as_json
-from tillbook.sources.topic import FileTopic, Topic
+from tillbook.sources.topic import BATCH_INTERVAL, FileTopic, Topic
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -22,12 +22,28 @@ def zoned_time(text: str) -> datetime:
     return moment
 
 
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _OPTIONS = {
     "store": dict(required=True, help="location of the store"),
     "tables": dict(required=True, help="a store, or a folder of NAME.parquet tables"),
     "topic": dict(required=True, help="folder of a file topic or, with --broker, name of a Kafka topic"),
     "broker": dict(help="Kafka bootstrap servers"),
-    "follow": dict(action="store_true", help="trigger every ten seconds without end instead of draining"),
+    "broker-setting": dict(type=setting, action="append", default=[], help="Kafka property as NAME=VALUE"),
+    "follow": dict(
+        type=seconds,
+        nargs="?",
+        const=BATCH_INTERVAL,
+        metavar="SECONDS",
+        help="trigger without end, by default every ten seconds, instead of draining",
+    ),
     "checkpoint": dict(required=True, help="location of the stream's checkpoint"),
     "reports": dict(required=True, help="location under which the report is written"),
     "batch-rows": dict(type=int, help="messages per micro-batch of a Kafka topic, or per published segment"),
@@ -44,7 +60,7 @@ _OPTIONS = {
     "offset": dict(type=int, default=0, help="rows to skip"),
     "name": dict(required=True, choices=ready_made_queries(), metavar="NAME", help="one of %(choices)s"),
 }
-TOPIC_OPTIONS = ("topic", "broker", "batch-rows")
+TOPIC_OPTIONS = ("topic", "broker", "broker-setting", "batch-rows")
 
 
 class CommandGroup:
@@ -74,7 +90,7 @@ def now_of(args: Namespace) -> datetime:
 
 def topic_of(spark: SparkSession, args: Namespace) -> Topic:
     if args.broker:
-        return BrokerTopic(spark, args.broker, args.topic, args.batch_rows)
+        return BrokerTopic(spark, args.broker, args.topic, args.batch_rows, dict(args.broker_setting))
     return FileTopic(spark, args.topic)
 
 

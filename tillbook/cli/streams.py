@@ -11,7 +11,7 @@ from tillbook.plans.detection.passes import run_detector_pass
 from tillbook.sources.datasets import read_table, stream_table
 from tillbook.sources.store import Store
 from tillbook.sources.tables import LEDGER, MESSAGES, PROBE_SENDS, PROBE_SIGHTINGS
-from tillbook.sources.topic import BATCH_INTERVAL, FileTopic
+from tillbook.sources.topic import FileTopic
 from tillbook.streaming.detector import start_live_detector
 from tillbook.streaming.end_to_end import run_system
 from tillbook.streaming.finalization import start_finalization
@@ -28,8 +28,7 @@ _SINK_OPTIONS = ("store", "checkpoint", "follow")
 
 
 def _stream(start: Callable[..., RunningStream], args: Namespace, *sources: DataFrame) -> None:
-    store = Store(sources[0].sparkSession, args.store)
-    start(*sources, store, args.checkpoint, BATCH_INTERVAL if args.follow else None).wait()
+    start(*sources, Store(sources[0].sparkSession, args.store), args.checkpoint, args.follow).wait()
 
 
 @command(*TOPIC_OPTIONS, "store", "checkpoint", "reports", "now")

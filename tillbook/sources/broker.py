@@ -1,5 +1,7 @@
 """Order messages from a Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,19 @@ _OFFSET_BITS = 48
 
 
 class BrokerTopic:
-    def __init__(self, spark: SparkSession, servers: str, topic: str, batch_rows: int | None = None):
-        self._spark = spark
-        self._options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    """``client_settings`` are further Kafka consumer properties, such as ``security.protocol``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        topic: str,
+        batch_rows: int | None = None,
+        client_settings: Mapping[str, str] | None = None,
+    ):
+        client = {f"kafka.{name}": value for name, value in (client_settings or {}).items()}
+        source = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+        self._spark, self._options = spark, {**client, **source}
         self._batch_rows = batch_rows or DEFAULT_BATCH_ROWS
 
     def read(self) -> DataFrame:

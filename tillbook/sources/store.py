@@ -69,6 +69,10 @@ class Snapshot:
         """
         return _read(self.spark, table, _covering(self.folders(table), days))
 
+    def read_unshared(self, table: Table, other: "Snapshot") -> DataFrame:
+        """A table without the folders that ``other`` has too. Two snapshots can differ only in these rows."""
+        return _read(self.spark, table, sorted(self.folders(table).keys() - other.folders(table).keys()))
+
 
 class Transaction:
     """Changes on top of the snapshot ``base``, invisible until the store commits them."""

@@ -2,7 +2,7 @@
 
 Rows are published in segments that cover whole ten-second intervals. A segment has the same number
 of files as every other, one per lane, and a stream takes that many files per trigger, oldest first.
-So a micro-batch is exactly one segment: batches follow each other in time, none splits an interval,
+So a micro-batch holds whole segments: batches follow each other in time, none splits an interval,
 and even a single crowded interval is written and read by all lanes in parallel.
 """
 
@@ -35,7 +35,7 @@ MAX_SEGMENTS = 16
 
 _STAMP = "_stamp"
 _SPACING_MILLIS = 1000
-_LISTED_SEGMENTS = 100
+_LISTED_BATCHES = 100
 
 
 class Topic(Protocol):
@@ -88,14 +88,14 @@ class FileTopic:
         reader = self._spark.read.schema(self._table.schema).option("recursiveFileLookup", True)
         return reader.parquet(str(self._segments))
 
-    def read_stream(self) -> DataFrame:
-        """The topic from its earliest row, one segment per micro-batch."""
-        lanes = self._lanes()
+    def read_stream(self, segments_per_batch: int = 1) -> DataFrame:
+        """The topic from its earliest row. Taking several segments at once suits many small publications."""
+        files = self._lanes() * segments_per_batch
         reader = self._spark.readStream.schema(self._table.schema).options(
             recursiveFileLookup=True,
-            maxFilesPerTrigger=lanes,
+            maxFilesPerTrigger=files,
             # A cached listing that ended within a segment would cut that batch short.
-            maxCachedFiles=lanes * _LISTED_SEGMENTS,
+            maxCachedFiles=files * _LISTED_BATCHES,
         )
         return reader.parquet(str(self._segments))
 

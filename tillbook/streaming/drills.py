@@ -36,11 +36,16 @@ def split_at_outage(messages: DataFrame, outage: datetime) -> tuple[DataFrame, D
     return messages.where(earlier), messages.where(~earlier)
 
 
-def _unexplained_growth(before: Snapshot, after: Snapshot, gained: DataFrame) -> DataFrame:
-    """The minute keys whose totals changed by anything else than the ``gained`` events."""
-    accounted = before.read(MINUTE_DELTAS).select(*MINUTE_KEY, *TOTALS).unionByName(minute_totals(gained))
+def _gained_events(before: Snapshot, after: Snapshot) -> DataFrame:
+    return after.read_unshared(LEDGER, before).join(before.read_unshared(LEDGER, after), "event_id", "left_anti")
+
+
+def _unexplained_growth(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The minute keys whose totals changed by anything else than the events that the ledger gained."""
+    replaced = before.read_unshared(MINUTE_DELTAS, after).select(*MINUTE_KEY, *TOTALS)
+    accounted = replaced.unionByName(minute_totals(_gained_events(before, after)))
     taken_off = accounted.withColumns({name: -F.col(name) for name in TOTALS})
-    rest = minute_rows(after.read(MINUTE_DELTAS).unionByName(taken_off, allowMissingColumns=True))
+    rest = minute_rows(after.read_unshared(MINUTE_DELTAS, before).unionByName(taken_off, allowMissingColumns=True))
     return rest.where(F.greatest(*map(F.abs, TOTALS)) > 0)
 
 
@@ -62,13 +67,11 @@ def rehearse_recovery(
     conflict = restart[-1].conflict if restart else None
     due = backlog.where(F.col("received_at") < conflict.stopped_at) if conflict else backlog
     due_events = valid_orders(due.select("payload").distinct()).select("event_id", "status", "total_amount").distinct()
-    ledger_before = at_crash.read(LEDGER)
-    gained = after.read(LEDGER).join(ledger_before, "event_id", "left_anti")
     totals = F.struct(*event_totals())
     expected, recovered, wrong_minutes = single_values(
-        due_events.join(ledger_before, "event_id", "left_anti").select(totals),
-        gained.select(totals),
-        _unexplained_growth(at_crash, after, gained).select(F.count("*")),
+        due_events.join(at_crash.read(LEDGER), "event_id", "left_anti").select(totals),
+        _gained_events(at_crash, after).select(totals),
+        _unexplained_growth(at_crash, after).select(F.count("*")),
     )
     finished_before = {outcome.batch_id for outcome in first_run if not outcome.conflict}
     resumed = not any(outcome.batch_id in finished_before for outcome in restart)
