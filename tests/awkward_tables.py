@@ -155,6 +155,7 @@ def _requests(rng: Random) -> list[dict]:
     times = [None] * 4 + [moment.astimezone(timezone(HOUR * 5.5)).isoformat() for moment in BOUNDARIES]
     times += ["2026-02-12T12:00:00.000Z", "2026-02-12T11:59:00Z", "2026-03-10T23:07:00Z", "2026-03-11 00:13:00Z"]
     times += ["2026-03-15T12:00:00", "2026-03-15T12:00:01Z", "2026-02-30T12:00:00Z", "", "2026-03-15"]
+    times += ["2026-03-08T12:00Z", "2026-03-15T17:30+05:30"]
     series = [(None, None), ("all", None), ("category", None), ("product", None), ("category", "all")] * 3
     series += [("product", name) for name in NAMES] + [("product", "\U0001f9ed" * size) for size in (200, 201)]
     series += [(None, ""), ("Product", None), ("", "x")]
