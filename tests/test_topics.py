@@ -2,8 +2,10 @@ from random import Random
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.builders import MINUTE, NOON, SECOND, frame, message, records
+from tests.builders import MINUTE, NOON, SECOND, frame, message, records, values
 from tillbook.sources.broker import BrokerTopic
 from tillbook.sources.files import SharedPath
 from tillbook.sources.tables import MESSAGES, Table
@@ -50,6 +52,24 @@ def test_one_crowded_interval_is_spread_over_all_lanes(spark, tmp_path):
     assert all(row["count"] < 200 for row in records(files))
 
 
+def test_copies_of_one_row_are_spread_over_lanes_and_stay_in_one_batch(spark, tmp_path, checkpoint):
+    lanes = spark.sparkContext.defaultParallelism
+    row = {**dict.fromkeys(MESSAGES.columns), **message(1, "x", NOON)}
+    copies = spark.range(10 * lanes, numPartitions=lanes).withColumns({name: F.lit(row[name]) for name in row})
+    topic = FileTopic(spark, str(tmp_path / "topic")).publish(copies, batch_rows=3)
+    assert values(topic.read().groupBy("_metadata.file_path").count(), "count") == [10] * lanes
+    assert list(map(len, batches_of(topic, checkpoint))) == [10 * lanes]
+
+
+def test_a_publication_that_fails_leaves_nothing(spark, tmp_path):
+    sent = frame(spark, MESSAGES, [message(number, "x", NOON + number * MINUTE) for number in range(9)])
+    topic = FileTopic(spark, str(tmp_path)).publish(sent)
+    failing = sent.withColumn("payload", F.when(F.col("message_id") == 8, F.raise_error("unreadable")).otherwise("x"))
+    with pytest.raises(PySparkException, match="unreadable"):
+        topic.publish(failing.repartition(2), batch_rows=2)
+    assert topic.read().count() == topic.read_latest().count() == 9
+
+
 def test_a_backlog_gets_larger_segments_rather_than_more_until_its_files_are_full():
     lanes = 4000
     sizes = [0, 1, 10**9, 10**9 + 1, 10**11 + 7, MAX_SEGMENTS * lanes * MAX_ROWS_PER_FILE + 1]

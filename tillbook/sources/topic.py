@@ -1,9 +1,9 @@
-"""A folder of Parquet files that a stream reads in time order, in place of a broker topic.
+"""A folder of Parquet files that Spark's file stream reads in time order, where there is no broker.
 
 Rows are published in segments that cover whole ten-second intervals. A segment has the same number
 of files as every other, one per lane, and a stream takes that many files per trigger, oldest first.
 So a micro-batch holds whole segments: batches follow each other in time, none splits an interval,
-and even a single crowded interval is written and read by all lanes in parallel.
+and even a single crowded interval is written and read by many lanes in parallel.
 """
 
 import json
@@ -15,7 +15,7 @@ from datetime import timedelta
 from typing import Protocol
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import ticks
@@ -33,8 +33,11 @@ MAX_ROWS_PER_FILE = 4_000_000
 # stays in proportion to its size, it is cut into larger segments rather than into more than this many.
 MAX_SEGMENTS = 16
 
-_STAMP = "_stamp"
-_SPACING_MILLIS = 1000
+# Were each input task to feed thousands of lanes, the shuffle would consist of countless tiny blocks.
+_LANES_PER_TASK = 64
+
+_LAST_STAMP = "_last_stamp"
+_STAMP_SPACING_MILLIS = 1000
 _LISTED_BATCHES = 100
 
 
@@ -52,41 +55,47 @@ def segment_count(size: int, lanes: int, batch_rows: int | None = None) -> int:
     return math.ceil(size / (batch_rows or lanes * math.ceil(rows_per_file)))
 
 
+def _lane(table: Table, lanes: int) -> Column:
+    """A row's lane. It depends on the input partition too, so masses of identical rows are spread as well."""
+    first_of_task = F.spark_partition_id().cast("bigint") * (_LANES_PER_TASK + 1)
+    return (first_of_task + F.pmod(F.hash(*table.columns), _LANES_PER_TASK)) % lanes
+
+
 class FileTopic:
     """The topic at ``location``. It takes one publisher at a time, and any number of readers."""
 
     def __init__(self, spark: SparkSession, location: str, table: Table = MESSAGES, time_column: str = "received_at"):
         self._spark, self._table, self._time_column = spark, table, time_column
         self._root = SharedPath(spark, location)
-        self._segments = self._root / "segments"
+        self._publications = self._root / "publications"
         self._settings = self._root / "topic.json"
 
     def publish(self, rows: DataFrame, batch_rows: int | None = None) -> "FileTopic":
-        """Queue ``rows`` behind everything published before, in segments of about ``batch_rows``.
+        """Queue all of ``rows`` or none behind what was published before, in segments of about ``batch_rows``.
 
         The first publication fixes the number of lanes: one per core, or more if its rows need them.
         """
         size = rows.count()
         if not self._settings.exists():
             needed = math.ceil(size / MAX_SEGMENTS / MAX_ROWS_PER_FILE)
-            self._segments.make_folder()
+            self._publications.make_folder()
             self._settings.create(json.dumps({"lanes": max(self._spark.sparkContext.defaultParallelism, needed)}))
         lanes = self._lanes()
         numbered, segments = self._with_segment(self._table.conform(rows), segment_count(size, lanes, batch_rows))
-        # The input partition is part of the hash, so that masses of identical rows are spread as well.
-        lane = F.pmod(F.hash(F.spark_partition_id(), *self._table.columns), lanes)
-        files = numbered.repartitionById(segments * lanes, F.col("segment") * lanes + lane)
+        file_number = (F.col("segment") * lanes + _lane(self._table, lanes)).cast("int")
+        files = numbered.repartitionById(segments * lanes, file_number).select(*self._table.columns)
         with self._root.temporary_folder() as folder:
-            staged = folder / "segments"
-            files.write.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(str(staged))
-            for name in sorted(staged.names(), key=lambda name: int(name.removeprefix("segment="))):
-                self._release(staged / name, lanes)
+            files.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/files")
+            self._release(folder / "files", segments, lanes)
         return self
 
     def read(self) -> DataFrame:
         """Everything that the topic holds."""
-        reader = self._spark.read.schema(self._table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(str(self._segments))
+        return self._read(self._publications)
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the latest publication."""
+        return self._read(self._publications.numbered(self._publications.last_number()))
 
     def read_stream(self, segments_per_batch: int = 1) -> DataFrame:
         """The topic from its earliest row. Taking several segments at once suits many small publications."""
@@ -97,11 +106,18 @@ class FileTopic:
             # A cached listing that ended within a segment would cut that batch short.
             maxCachedFiles=files * _LISTED_BATCHES,
         )
-        return reader.parquet(str(self._segments))
+        return reader.parquet(str(self._publications))
 
-    def _lanes(self) -> int:
+    def _read(self, folder: SharedPath) -> DataFrame:
+        self._check_exists()
+        return self._spark.read.schema(self._table.schema).parquet(str(folder), recursiveFileLookup=True)
+
+    def _check_exists(self) -> None:
         if not self._settings.exists():
             raise FileNotFoundError(f"nothing was ever published to {self._root}")
+
+    def _lanes(self) -> int:
+        self._check_exists()
         return json.loads(self._settings.read_text())["lanes"]
 
     def _with_segment(self, rows: DataFrame, wanted: int) -> tuple[DataFrame, int]:
@@ -109,29 +125,30 @@ class FileTopic:
         if wanted <= 1:
             return rows.withColumn("segment", F.lit(0)), 1
         timed = rows.withColumn("interval", ticks(self._time_column, BATCH_INTERVAL))
-        shares = [number / wanted for number in range(1, wanted)]
+        shares = [number / wanted for number in range(wanted)]
         starts = sorted(set(timed.approxQuantile("interval", shares, 0.05 / wanted)))
-        cutter = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="interval", outputCol="segment")
-        numbered = cutter.transform(timed).select(*rows.columns, F.col("segment").cast("int"))
-        return numbered, len(starts) + 1
+        if len(starts) == 1:
+            return self._with_segment(rows, 1)
+        cutter = Bucketizer(splits=[-math.inf, *starts[1:], math.inf], inputCol="interval", outputCol="segment")
+        return cutter.transform(timed), len(starts)
 
-    def _release(self, segment: SharedPath, lanes: int) -> None:
-        """Show all files of a segment at once, after filling up the lanes that got no row.
+    def _release(self, folder: SharedPath, segments: int, lanes: int) -> None:
+        """Show the files that Spark wrote as ``part-NUMBER-…``, after filling up the lanes that got no row.
 
-        A file stream orders files by modification time, so they are stamped later than all earlier ones.
+        A file stream orders files by modification time, so each segment is stamped later than the one before.
         """
-        previous = self._segments.last_number()
+        previous = self._publications.last_number()
         stamp = time.time_ns() // 1_000_000
         if previous:
-            stamp = max(stamp, int((self._segments.numbered(previous) / _STAMP).read_text()) + _SPACING_MILLIS)
-        files = segment.names()
-        for lane in range(len(files), lanes):
-            files.append(f"empty-{lane}")
-            (segment / files[-1]).create()
-        for name in files:
-            (segment / name).set_modified(stamp)
-        (segment / _STAMP).create(str(stamp))
-        segment.rename(self._segments.numbered(previous + 1))
+            stamp = max(stamp, int((self._publications.numbered(previous) / _LAST_STAMP).read_text()))
+        written = {int(name.split("-")[1]): name for name in folder.names()}
+        for number in range(segments * lanes):
+            file = folder / written.get(number, f"empty-{number}")
+            if number not in written:
+                file.create()
+            file.set_modified(stamp + (number // lanes + 1) * _STAMP_SPACING_MILLIS)
+        (folder / _LAST_STAMP).create(str(stamp + segments * _STAMP_SPACING_MILLIS))
+        folder.rename(self._publications.numbered(previous + 1))
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from tillbook.sources.reports import Report, single_values
 from tillbook.sources.store import Snapshot, Store, Transaction
 from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
 from tillbook.sources.topic import BATCH_INTERVAL, Topic, temporary_topic
-from tillbook.streaming.ingest import drain_topic
+from tillbook.streaming.ingest import PayloadConflict, drain_topic, stopping_conflict
 
 
 class CommitRefused(OSError):
@@ -49,6 +49,13 @@ def _unexplained_growth(before: Snapshot, after: Snapshot) -> DataFrame:
     return rest.where(F.greatest(*map(F.abs, TOTALS)) > 0)
 
 
+def _due_events(backlog: DataFrame, conflict: PayloadConflict | None, ledger: DataFrame) -> DataFrame:
+    """The events that a backlog should add to ``ledger``, worked out apart from the ingest."""
+    in_time = backlog.where(F.col("received_at") < conflict.stopped_at) if conflict else backlog
+    events = valid_orders(in_time).select("event_id", "status", "total_amount").distinct()
+    return events.join(ledger, "event_id", "left_anti")
+
+
 def rehearse_recovery(
     work: Workspace, before_crash: DataFrame, backlog: DataFrame, batch_rows: int | None = None
 ) -> Report:
@@ -58,21 +65,17 @@ def rehearse_recovery(
     of the backlog's distinct new events, and every minute row grew by exactly the events gained.
     """
     report = Report(work.spark, work.reports, "recovery")
+    totals = F.struct(*event_totals())
     with temporary_topic(work.spark) as topic:
         first_run = drain_topic(topic.publish(before_crash, batch_rows), work.store, work.checkpoint)
         at_crash = work.store.snapshot()
         restart = drain_topic(topic.publish(backlog, batch_rows), work.store, work.checkpoint)
-    after = work.store.snapshot()
-
-    conflict = restart[-1].conflict if restart else None
-    due = backlog.where(F.col("received_at") < conflict.stopped_at) if conflict else backlog
-    due_events = valid_orders(due.select("payload").distinct()).select("event_id", "status", "total_amount").distinct()
-    totals = F.struct(*event_totals())
-    expected, recovered, wrong_minutes = single_values(
-        due_events.join(at_crash.read(LEDGER), "event_id", "left_anti").select(totals),
-        _gained_events(at_crash, after).select(totals),
-        _unexplained_growth(at_crash, after).select(F.count("*")),
-    )
+        after, conflict = work.store.snapshot(), stopping_conflict(restart)
+        expected, recovered, wrong_minutes = single_values(
+            _due_events(topic.read_latest(), conflict, at_crash.read(LEDGER)).select(totals),
+            _gained_events(at_crash, after).select(totals),
+            _unexplained_growth(at_crash, after).select(F.count("*")),
+        )
     finished_before = {outcome.batch_id for outcome in first_run if not outcome.conflict}
     resumed = not any(outcome.batch_id in finished_before for outcome in restart)
     return report.finish(

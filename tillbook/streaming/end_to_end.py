@@ -20,7 +20,7 @@ from tillbook.sources.reports import Report, as_json, single_values
 from tillbook.sources.store import Snapshot, Store
 from tillbook.sources.tables import CHECKS, MINUTE_DELTAS, RAW_ORDERS
 from tillbook.sources.topic import Topic
-from tillbook.streaming.ingest import drain_topic
+from tillbook.streaming.ingest import drain_topic, stopping_conflict
 from tillbook.streaming.landing import start_landing
 
 
@@ -48,7 +48,7 @@ def run_system(topic: Topic, store: Store, checkpoints: str, reports: str, now:
         of_dimension(deltas, OVERALL).select(money_sum("completed_revenue")),
         summary(deltas, Period.resolve(now=now)).select(as_json()),
     )
-    conflict = batches[-1].conflict if batches else None
+    conflict = stopping_conflict(batches)
     return report.finish(
         passed=ledger_revenue == minute_revenue,
         accepted_events=sum(batch.accepted for batch in batches),

@@ -99,6 +99,10 @@ def drain_topic(topic: Topic, store: Store, checkpoint: str) -> list[BatchOutcom
     return outcomes
 
 
+def stopping_conflict(outcomes: list[BatchOutcome]) -> PayloadConflict | None:
+    return outcomes[-1].conflict if outcomes else None
+
+
 def order_stream_ingest(spark: SparkSession, data_dir: str, *, batch_rows: int | None = None) -> DataFrame:
     """The minute table after the retained messages were streamed into the stored ledger and minutes."""
     work = Workspace(spark, "ingest").starting_from(data_dir, LEDGER, MINUTE_DELTAS)
