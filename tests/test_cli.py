@@ -46,6 +46,10 @@ def test_from_messages_to_reads_and_past_a_conflict(spark, run, tmp_path):
     assert status == 1
     assert "message 9 reuses event id" in printed
 
+    assert run(f"capture {STREAM}")[0] == 0
+    assert run("query --name payload_conflicts --tables {0}/store --output {0}/conflicts")[0] == 0
+    assert values(spark.read.parquet(f"{tmp_path}/conflicts"), "differing_fields") == [["status"]]
+
     assert run(f"quarantine {STREAM} --checkpoint {{0}}/ingest")[0] == 0
     assert run(f"ingest {STREAM} --checkpoint {{0}}/ingest")[0] == 0
     assert values(read_table(spark, f"{tmp_path}/store", QUARANTINE), "message_id", "reason") == [(9, "conflict")]
@@ -78,17 +82,13 @@ def test_every_other_job_runs_from_the_command_line(run, awkward_dir):
     assert {"archived_events", "final_minutes", "probe_updates", "trailing_hours"} <= set(stored)
 
 
-def test_a_ready_made_query_is_written_as_parquet(spark, run, awkward_dir, tmp_path):
-    assert run(f"query --name order_metrics_overall --tables {awkward_dir} --output {{0}}/rows")[0] == 0
-    assert values(spark.read.parquet(f"{tmp_path}/rows"), "order_count") == [60]
-
-
 def test_reconcile_fails_until_the_store_is_repaired(run, tmp_path):
     write_tables(tmp_path, {LEDGER: [event(1)], MINUTE_DELTAS: [delta(NOON, 1, 1, 200, 0)]})
     assert json.loads(run("adopt --tables {0} --store {0}/store")[1]) == ["ledger_events", "minute_deltas"]
     status, printed = run("reconcile --tables {0}/store --reports {0}/reports")
     assert (status, json.loads(printed)["mismatching_keys"]) == (1, 2)
     assert run("repair --store {0}/store")[0] == 0
+    assert run("refresh-hours --store {0}/store")[0] == 0
     assert run("reconcile --tables {0}/store --reports {0}/reports")[0] == 0
 
 

@@ -19,7 +19,8 @@ from tillbook.plans.detection.evaluation import detector_threshold_sweep
 from tillbook.plans.detection.investigation import alert_incidents, late_data_verdict_changes, spike_contributors
 from tillbook.plans.detection.verdicts import detector_version_comparison
 from tillbook.plans.ledger.backlog import late_minute_revisions, payload_conflicts
-from tillbook.plans.messages.deliveries import consumer_lag, duplicate_deliveries
+from tillbook.plans.messages.deliveries import duplicate_deliveries
+from tillbook.plans.messages.progress import consumer_lag
 from tillbook.plans.messages.senders import payload_field_profile, rejected_event_followup
 from tillbook.plans.messages.validation import reject_reason_counts
 from tillbook.plans.minutes.gaps import ingest_stalls, traffic_gaps

@@ -25,6 +25,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows, duckdb_rows
 from tillbook.operators import identity, joins
+from tillbook.plans.ledger.retention import archive_old_events
 from tillbook.plans.minutes.reconciliation import mismatches
 from tillbook.sources.datasets import stream_table
 from tillbook.sources.tables import (
@@ -60,7 +61,7 @@ from tillbook.streaming.ingest import ingest_batch
 from tillbook.streaming.landing import raw_order_landing, start_landing
 from tillbook.streaming.probe_latency import probe_outcomes, start_probe_matching
 from tillbook.streaming.quarantine import start_quarantining_ingest, stream_quarantine
-from tillbook.streaming.trailing_hour import TRAILING_HOURS, start_trailing_hours
+from tillbook.streaming.trailing_hour import TRAILING_HOURS, refresh_trailing_hours, start_trailing_hours
 
 
 @pytest.fixture
@@ -195,6 +196,19 @@ def test_sliding_hours_take_any_lateness_and_count_no_batch_twice(spark, tmp_pat
         run(f"{checkpoint}-new")
 
 
+def test_sliding_hours_follow_a_stores_ledger_also_when_events_move_to_the_archive(spark, store):
+    def after(*numbers):
+        ingest_batch(store, frame(spark, MESSAGES, messages(*map(order, numbers))))
+        refresh_trailing_hours(store)
+        return values(store.snapshot().read(TRAILING_HOURS), "order_count")
+
+    assert after() == []
+    assert after(1, 2) == after(2) == [2] * 12
+    ingest_batch(store, frame(spark, MESSAGES, messages(order(3))))
+    archive_old_events(store, MESSAGES.empty(spark), NOON + DAY)
+    assert after(4) == [4] * 12
+
+
 def test_probes_find_their_other_half_across_a_restart(spark, tmp_path, store, checkpoint):
     def after(sent, seen):
         sends = [{"run_id": 1, "event_id": name, "sent_at": NOON} for name in sent]

@@ -12,19 +12,26 @@ from tillbook.plans.minutes.rebuild import merge_deltas, rebuild_minutes
 from tillbook.plans.minutes.reconciliation import repair_minutes
 from tillbook.sources.datasets import open_tables, read_table
 from tillbook.sources.store import Store
-from tillbook.sources.tables import ARCHIVE, CHECKS, HEARTBEAT, LEDGER, MINUTE_DELTAS, RAW_ORDERS
+from tillbook.sources.tables import INPUT_TABLES, MESSAGES, MINUTE_DELTAS
+from tillbook.streaming.trailing_hour import refresh_trailing_hours
 
 command = CommandGroup()
 
 
 @command("tables", "store")
 def adopt(spark, args):
-    """start a store with existing tables, without copying them"""
-    tables = (LEDGER, ARCHIVE, MINUTE_DELTAS, RAW_ORDERS, CHECKS, HEARTBEAT)
-    store = Store(spark, args.store).adopt(open_tables(spark, args.tables, optional=tables), *tables)
+    """give a store the existing tables that it lacks, without copying them"""
+    store = Store(spark, args.store).adopt(open_tables(spark, args.tables, optional=INPUT_TABLES), *INPUT_TABLES)
     print(json.dumps(sorted(store.snapshot().tables)))
 
 
+@command(*TOPIC_OPTIONS, "store")
+def capture(spark, args):
+    """save what a topic retains in a store, for the queries about messages"""
+    with Store(spark, args.store).transaction() as change:
+        change.replace(MESSAGES, topic_of(spark, args).read())
+
+
 @command(*TOPIC_OPTIONS, "store", "reports")
 def catch_up(spark, args):
     """take in everything that a topic retains as one batch"""
@@ -44,6 +51,12 @@ def merge(spark, args):
     merge_deltas(Store(spark, args.store))
 
 
+@command("store")
+def refresh_hours(spark, args):
+    """add what the ledger has gained to each category's sliding hour"""
+    refresh_trailing_hours(Store(spark, args.store))
+
+
 @command("store")
 def repair(spark, args):
     """make the minute table agree with the ledger"""

@@ -36,6 +36,34 @@ from tillbook.sources.tables import MINUTE_DELTAS, RAW_ORDERS
 SEASONAL_DAYS = 7
 
 
+def hourly_series(deltas: DataFrame) -> DataFrame:
+    """The totals of the whole shop and of each category per UTC ``hour_start``."""
+    hour_start = floor_to("window_start", HOUR).alias("hour_start")
+    return sum_deltas(of_dimension(deltas, OVERALL, CATEGORY), hour_start, *SERIES)
+
+
+def check_hours(hours: DataFrame) -> DataFrame:
+    """Judge the revenue of ``hourly_series`` against the same hour on each day of the week before."""
+    same_hour_before = (
+        Window.partitionBy(*SERIES, F.pmod(ticks("hour_start", HOUR), DAY // HOUR))
+        .orderBy(ticks("hour_start", DAY))
+        .rangeBetween(-SEASONAL_DAYS, -1)
+    )
+    return (
+        hours.select("*", *baseline_summary(same_hour_before))
+        .withColumn("verdict", revenue_verdict())
+        .select(
+            "hour_start",
+            *SERIES,
+            "completed_revenue",
+            F.col("baseline_windows").alias("baseline_days"),
+            "verdict.baseline_value",
+            "verdict.threshold",
+            "verdict.status",
+        )
+    )
+
+
 def spike_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both verdicts for every minute of the whole shop, with the evidence for each."""
     return check_minutes(overall_minutes(read_table(spark, data_dir, MINUTE_DELTAS)))
@@ -80,30 +108,6 @@ def payment_failure_checks(
     return checks.where(reached).drop("detector", "unit")
 
 
-def hourly_series(deltas: DataFrame) -> DataFrame:
-    """The totals of the whole shop and of each category per UTC ``hour_start``."""
-    hour_start = floor_to("window_start", HOUR).alias("hour_start")
-    return sum_deltas(of_dimension(deltas, OVERALL, CATEGORY), hour_start, *SERIES)
-
-
 def seasonal_revenue_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's revenue judged against the same hour of the week before, so a daily peak is normal."""
-    same_hour_before = (
-        Window.partitionBy(*SERIES, F.pmod(ticks("hour_start", HOUR), DAY // HOUR))
-        .orderBy(ticks("hour_start", DAY))
-        .rangeBetween(-SEASONAL_DAYS, -1)
-    )
-    return (
-        hourly_series(read_table(spark, data_dir, MINUTE_DELTAS))
-        .select("*", *baseline_summary(same_hour_before))
-        .withColumn("verdict", revenue_verdict())
-        .select(
-            "hour_start",
-            *SERIES,
-            "completed_revenue",
-            F.col("baseline_windows").alias("baseline_days"),
-            "verdict.baseline_value",
-            "verdict.threshold",
-            "verdict.status",
-        )
-    )
+    """Hourly revenue verdicts, overall and per category, that do not take a daily peak for a spike."""
+    return check_hours(hourly_series(read_table(spark, data_dir, MINUTE_DELTAS)))

@@ -51,14 +51,8 @@ def incidents(flagged: DataFrame) -> DataFrame:
     )
 
 
-def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged minutes joined into incidents, so that one outage or surge is investigated once."""
-    return incidents(flagged_checks(read_table(spark, data_dir, MINUTE_DELTAS)))
-
-
-def spike_contributors(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """For each flag, the products that exceed their usual failures or revenue per minute the most."""
-    deltas = read_table(spark, data_dir, MINUTE_DELTAS)
+def contributors(deltas: DataFrame, count: int) -> DataFrame:
+    """For each flag, the ``count`` products that exceed their usual failures or revenue per minute the most."""
     flagged = checkpointed(flagged_checks(deltas).select("window_start", "detector", "baseline_windows"))
 
     # Flags are rare, and each needs the product rows of only two clock hours.
@@ -123,9 +117,8 @@ def first_checks(deltas: DataFrame) -> DataFrame:
     return judged(as_first_seen, from_ticks(F.col("target"), MINUTE).alias("window_start"))
 
 
-def late_data_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts that differ between a minute's first evaluation and one with all data known now."""
-    deltas = read_table(spark, data_dir, MINUTE_DELTAS)
+def overturned_verdicts(deltas: DataFrame) -> DataFrame:
+    """The checks whose status differs between ``first_checks`` and an evaluation with all deltas."""
     key = ["window_start", "detector"]
     verdict = F.struct("status", "current_orders", "observed_value")
     first = first_checks(deltas).select(*key, verdict.alias("first"))
@@ -143,3 +136,18 @@ def late_data_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("first_status") != F.col("final_status"))
     )
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged minutes joined into incidents, so that one outage or surge is investigated once."""
+    return incidents(flagged_checks(read_table(spark, data_dir, MINUTE_DELTAS)))
+
+
+def spike_contributors(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """The products behind each flagged minute, as the place to start an investigation."""
+    return contributors(read_table(spark, data_dir, MINUTE_DELTAS), count)
+
+
+def late_data_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts that late data overturned, which shows how far a first verdict can be trusted."""
+    return overturned_verdicts(read_table(spark, data_dir, MINUTE_DELTAS))

@@ -32,18 +32,10 @@ def append_backlog(store: Store, messages: DataFrame, reports: str) -> Report:
     return report.finish(**counts.get)
 
 
-def ledger_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that the ledger gains when all retained messages are appended as one batch."""
-    work = Workspace(spark, "backlog").starting_from(data_dir, LEDGER)
-    return append_backlog(work.store, read_messages(spark, data_dir), work.reports).rows
-
-
-def payload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that were reused with other content, among the messages or against the ledger, and where."""
-    delivered = valid_orders(read_messages(spark, data_dir)).select(
-        *LEDGER.columns, F.lit(True).alias("is_message")
-    )
-    stored = read_table(spark, data_dir, LEDGER).withColumn("is_message", F.lit(False))
+def disputed_ids(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per id that has several versions among the valid messages and the ledger."""
+    delivered = valid_orders(messages).select(*LEDGER.columns, F.lit(True).alias("is_message"))
+    stored = ledger.withColumn("is_message", F.lit(False))
     versions = (
         delivered.unionByName(stored)
         .groupBy(*LEDGER.columns)
@@ -62,17 +54,31 @@ def payload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_minute_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored minute rows that the backlog's late events revise, before and after."""
-    stored = open_tables(spark, data_dir, LEDGER, MINUTE_DELTAS)
-    versions = accepted_versions(valid_orders(read_messages(spark, data_dir)), stored.read(LEDGER))
-    added = minute_totals(undisputed_new_events(versions)).select(
-        *MINUTE_KEY, F.struct(*TOTALS).alias("added")
-    )
-    revised = minute_rows(stored.read(MINUTE_DELTAS)).join(added, list(MINUTE_KEY)).select(
+def revised_minutes(new_events: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The minute rows of ``deltas`` to which ``new_events`` add, before and after."""
+    added = minute_totals(new_events).select(*MINUTE_KEY, F.struct(*TOTALS).alias("added"))
+    revised = minute_rows(deltas).join(added, list(MINUTE_KEY)).select(
         *MINUTE_KEY,
         F.col("order_count").alias("old_order_count"),
         F.col("completed_revenue").alias("old_revenue"),
         *((F.col(name) + F.col("added")[name]).cast(kind).alias(name) for name, kind in TOTAL_TYPES.items()),
     )
     return revised.select(*MINUTE_KEY, "old_order_count", "old_revenue", *metrics())
+
+
+def ledger_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the ledger gains when all retained messages are appended as one batch."""
+    work = Workspace(spark, "backlog").starting_from(data_dir, LEDGER)
+    return append_backlog(work.store, read_messages(spark, data_dir), work.reports).rows
+
+
+def payload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that were reused with other content and the fields that differ, to find out why an ingest stopped."""
+    return disputed_ids(read_messages(spark, data_dir), read_table(spark, data_dir, LEDGER))
+
+
+def late_minute_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the backlog's late events revise minute rows that were stored already."""
+    stored = open_tables(spark, data_dir, LEDGER, MINUTE_DELTAS)
+    versions = accepted_versions(valid_orders(read_messages(spark, data_dir)), stored.read(LEDGER))
+    return revised_minutes(undisputed_new_events(versions), stored.read(MINUTE_DELTAS))

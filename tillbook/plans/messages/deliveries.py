@@ -1,4 +1,4 @@
-"""How messages arrived: repeats, conflicts, lateness, backlog and the products that dominate."""
+"""How messages arrived: repeated, late, and for which products."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,18 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import MINUTE, floor_to, seconds_between, shifted, utc_date
 from tillbook.functions.spike_rules import REVISION_HORIZON, SETTLING_TIME
 from tillbook.functions.totals import MONEY, completed_amount, money_sum, or_zero, ratio
-from tillbook.operators.decode import checked_orders, is_valid, valid_orders
-from tillbook.operators.identity import (
-    CONTENT,
-    accepted_versions,
-    conflicting_deliveries,
-    delivery_order,
-    first_deliveries,
-)
-from tillbook.sources.datasets import read_messages, read_table
-from tillbook.sources.scratch import checkpointed
-from tillbook.sources.tables import LEDGER
-from tillbook.sources.topic import BATCH_INTERVAL
+from tillbook.operators.decode import valid_orders
+from tillbook.operators.identity import delivery_order, first_deliveries
+from tillbook.sources.datasets import read_messages
 
 # A product dominates a day from 1% of its messages. The sketch errs by far less than the quarter of a
 # percent that the cut leaves, so none is missed, and at most 133 products can reach the cut.
@@ -26,51 +17,14 @@ _REPORTED_PRODUCTS = 150
 _TRACKED_PRODUCTS = 3_000
 
 
-def ingest_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ten-second batch's messages as rejected, new, duplicate or conflicting.
-
-    ``committed`` turns false at the first batch with a conflict, where the ingest would stop. Only
-    deliveries of disputed ids are compared one by one; duplicates are what the other classes leave.
-    """
-    orders = checkpointed(
-        checked_orders(read_messages(spark, data_dir)).select(
-            "message_id", "received_at", "rejection", "event_id", *CONTENT
-        )
-    )
-    valid = orders.where(is_valid())
-    versions = checkpointed(accepted_versions(valid, read_table(spark, data_dir, LEDGER)))
-    conflicting = conflicting_deliveries(valid, versions, versions.where("disputed").count())
-    tallies = (
-        orders.select("received_at", F.when(is_valid(), "valid").otherwise("rejected").alias("kind"))
-        .union(versions.where("is_new").select("received_at", F.lit("new")))
-        .union(conflicting.select("received_at", F.lit("conflicting")))
-    )
-    kinds = ("valid", "rejected", "new", "conflicting")
-    batches = checkpointed(
-        tallies.groupBy(floor_to("received_at", BATCH_INTERVAL).alias("batch_start")).agg(
-            *(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds)
-        )
-    )
-    stop = batches.where(F.col("conflicting_count") > 0).select(F.min("batch_start")).scalar()
-    return batches.select(
-        "batch_start",
-        (F.col("valid_count") + F.col("rejected_count")).alias("message_count"),
-        "rejected_count",
-        "new_count",
-        (F.col("valid_count") - F.col("new_count") - F.col("conflicting_count")).alias("duplicate_count"),
-        "conflicting_count",
-        F.coalesce(F.col("batch_start") < stop, F.lit(True)).alias("committed"),
-    )
-
-
-def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events delivered more than once, and the revenue that counting every delivery would have added.
+def repeated_events(messages: DataFrame) -> DataFrame:
+    """One row per id with several valid messages.
 
     Payloads are told apart by their SHA-256 digests, so long ones do not travel through the shuffle.
     """
     revenue = or_zero(completed_amount(), MONEY)
     payloads = (
-        valid_orders(read_messages(spark, data_dir))
+        valid_orders(messages)
         .groupBy("event_id", F.unhex(F.sha2("payload", 256)))
         .agg(
             F.count("*").alias("deliveries"),
@@ -92,41 +46,9 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic partition's valid messages that the ledger lacks, and the offset to resume from."""
-    valid_id = F.when(is_valid(), F.col("event_id")).alias("event_id")
-    events = (
-        checked_orders(read_messages(spark, data_dir))
-        .groupBy("partition_id", valid_id)
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("log_offset").alias("lowest"),
-            F.max("log_offset").alias("highest"),
-            F.min("received_at").alias("received_at"),
-        )
-    )
-    known = read_table(spark, data_dir, LEDGER).select("event_id", F.lit(True).alias("known"))
-    outstanding = F.col("event_id").isNotNull() & F.col("known").isNull()
-    next_offset = F.max("highest") + 1
-    return (
-        events.join(known, "event_id", "left")
-        .groupBy("partition_id")
-        .agg(
-            F.sum("messages").alias("message_count"),
-            F.min("lowest").alias("first_offset"),
-            next_offset.alias("next_offset"),
-            or_zero(F.sum(F.when(outstanding, F.col("messages")))).alias("outstanding_count"),
-            F.coalesce(F.min(F.when(outstanding, F.col("lowest"))), next_offset).alias("resume_offset"),
-            F.min(F.when(outstanding, F.col("received_at"))).alias("oldest_outstanding_at"),
-        )
-    )
-
-
-def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's events and revenue by whether the detector saw them at once, on revision or never."""
-    events = first_deliveries(
-        valid_orders(read_messages(spark, data_dir)), "received_at", "event_timestamp", "status", "total_amount"
-    )
+def lateness_by_day(messages: DataFrame) -> DataFrame:
+    """Per event date, its first deliveries as early, on time, revisable or beyond the detector's horizon."""
+    events = first_deliveries(valid_orders(messages), "received_at", "event_timestamp", "status", "total_amount")
     received, minute = F.col("received_at"), floor_to("event_timestamp", MINUTE)
     lateness = (
         F.when(received < F.col("event_timestamp"), "early")
@@ -143,16 +65,29 @@ def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.withColumn("day_share", ratio(F.col("event_count"), day_events))
 
 
-def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_products(messages: DataFrame) -> DataFrame:
     """The products with at least 1% of a day's valid messages, from one frequent-items sketch per day."""
-    sketch = F.call_function(
-        "approx_top_k", F.col("product"), F.lit(_REPORTED_PRODUCTS), F.lit(_TRACKED_PRODUCTS)
-    )
+    sketch = F.call_function("approx_top_k", F.col("product"), F.lit(_REPORTED_PRODUCTS), F.lit(_TRACKED_PRODUCTS))
     return (
-        valid_orders(read_messages(spark, data_dir))
+        valid_orders(messages)
         .groupBy(utc_date("received_at").alias("received_date"))
         .agg(F.count("*").alias("day_messages"), sketch.alias("top"))
         .select("received_date", "day_messages", F.inline("top").alias("product", "estimated_messages"))
         .where(F.col("estimated_messages") >= F.col("day_messages") * _DOMINANT_SHARE_CUT)
         .select("received_date", "product", "day_messages", "estimated_messages")
     )
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events delivered more than once, and the revenue that counting every delivery would have added."""
+    return repeated_events(read_messages(spark, data_dir))
+
+
+def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's events and revenue by whether the detector saw them at once, on revision or never."""
+    return lateness_by_day(read_messages(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that dominate each day's traffic, with estimated counts."""
+    return dominant_products(read_messages(spark, data_dir))

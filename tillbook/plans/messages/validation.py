@@ -11,38 +11,44 @@ from tillbook.sources.datasets import read_messages
 from tillbook.sources.tables import ORDER_FIELDS
 
 
-def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as a typed order. Bad input gives nulls, never an error."""
-    orders = decode_orders(read_messages(spark, data_dir))
-    return orders.select("message_id", *ORDER_FIELDS, "event_timestamp")
-
-
-def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each message is valid, and the names of all rules that it fails."""
-    return (
-        decode_orders(read_messages(spark, data_dir), fields=CHECKED_FIELDS)
-        .withColumn("failed_rules", failed_rules(order_rules()))
-        .select("message_id", (F.size("failed_rules") == 0).alias("is_valid"), "failed_rules")
-    )
+def with_failed_rules(messages: DataFrame) -> DataFrame:
+    return decode_orders(messages, fields=CHECKED_FIELDS).withColumn("failed_rules", failed_rules(order_rules()))
 
 
-def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of a day's messages fail each rule, and how many fail only it, to find faulty senders.
+def rule_failures_by_day(messages: DataFrame) -> DataFrame:
+    """How many of a day's messages fail each rule, and how many fail only it.
 
     Messages are first counted per combination of failed rules, which leaves at most 256 rows a day.
     """
     combinations = (
-        decode_orders(read_messages(spark, data_dir), fields=CHECKED_FIELDS)
-        .groupBy(utc_date("received_at").alias("received_date"), failed_rules(order_rules()).alias("rules"))
+        with_failed_rules(messages)
+        .groupBy(utc_date("received_at").alias("received_date"), "failed_rules")
         .agg(F.count("*").alias("messages"))
         .withColumn("day_messages", F.sum("messages").over(Window.partitionBy("received_date")))
     )
     return (
-        combinations.withColumn("rule_name", F.explode("rules"))
+        combinations.withColumn("rule_name", F.explode("failed_rules"))
         .groupBy("received_date", "rule_name")
         .agg(
             F.sum("messages").alias("failed_messages"),
-            or_zero(F.sum(F.when(F.size("rules") == 1, F.col("messages")))).alias("sole_cause_messages"),
+            or_zero(F.sum(F.when(F.size("failed_rules") == 1, F.col("messages")))).alias("sole_cause_messages"),
             ratio(F.sum("messages"), F.max("day_messages")).alias("failed_share"),
         )
     )
+
+
+def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message as a typed order. Bad input gives nulls, never an error."""
+    orders = decode_orders(read_messages(spark, data_dir))
+    return orders.select("message_id", *ORDER_FIELDS, "event_timestamp")
+
+
+def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each message is valid, and the names of all rules that it fails."""
+    checked = with_failed_rules(read_messages(spark, data_dir))
+    return checked.select("message_id", (F.size("failed_rules") == 0).alias("is_valid"), "failed_rules")
+
+
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per day and rule, to find faulty senders."""
+    return rule_failures_by_day(read_messages(spark, data_dir))

@@ -11,29 +11,28 @@ from tillbook.sources.datasets import read_table
 from tillbook.sources.tables import MINUTE_DELTAS
 
 
-def traffic_gaps(spark: SparkSession, data_dir: str, *, min_minutes: int = 5) -> DataFrame:
+def order_gaps(deltas: DataFrame, min_minutes: int) -> DataFrame:
     """Gaps in the overall and each category's series, with what the whole shop sold meanwhile.
 
     ``shop_orders`` tells a category that was merely quiet from a shop that recorded nothing at all.
     """
-    deltas = read_table(spark, data_dir, MINUTE_DELTAS)
     active = of_dimension(deltas, OVERALL, CATEGORY).select(*MINUTE_KEY).distinct()
     gaps = gaps_between(active, SERIES, min_minutes)
     meanwhile = totals_over_periods(gaps, of_dimension(deltas, OVERALL), "gap_start", "gap_end")
     return meanwhile.select(*gaps.columns, F.col("order_count").alias("shop_orders"))
 
 
-def ingest_stalls(spark: SparkSession, data_dir: str, *, min_minutes: int = 2) -> DataFrame:
+def commit_stalls(deltas: DataFrame, min_minutes: int) -> DataFrame:
     """Stretches in which nothing was committed although orders were being placed.
 
     Stale metrics look the same whether the shop is idle or the ingest lags. In hindsight they differ:
     after a stall, orders turn up that belong to the silent minutes. Those of the last one do not count,
     because a healthy ingest, too, commits the end of a minute in the next.
     """
-    deltas = of_dimension(read_table(spark, data_dir, MINUTE_DELTAS), OVERALL)
-    commits = deltas.select(floor_to("updated_at", MINUTE).alias("window_start")).distinct()
+    overall = of_dimension(deltas, OVERALL)
+    commits = overall.select(floor_to("updated_at", MINUTE).alias("window_start")).distinct()
     silences = gaps_between(commits, [], min_minutes).withColumn("overdue_until", shifted("gap_end", -MINUTE))
-    overdue = totals_over_periods(silences, deltas, "gap_start", "overdue_until")
+    overdue = totals_over_periods(silences, overall, "gap_start", "overdue_until")
     return overdue.where(F.col("order_count") > 0).select(
         F.col("gap_start").alias("stall_start"),
         F.col("gap_end").alias("stall_end"),
@@ -41,3 +40,13 @@ def ingest_stalls(spark: SparkSession, data_dir: str, *, min_minutes: int = 2) -
         F.col("order_count").alias("delayed_orders"),
         F.col("completed_revenue").alias("delayed_revenue"),
     )
+
+
+def traffic_gaps(spark: SparkSession, data_dir: str, *, min_minutes: int = 5) -> DataFrame:
+    """Stretches without recorded orders, overall and per category."""
+    return order_gaps(read_table(spark, data_dir, MINUTE_DELTAS), min_minutes)
+
+
+def ingest_stalls(spark: SparkSession, data_dir: str, *, min_minutes: int = 2) -> DataFrame:
+    """When the ingest lagged, and how many orders and how much revenue it showed late."""
+    return commit_stalls(read_table(spark, data_dir, MINUTE_DELTAS), min_minutes)

@@ -84,12 +84,6 @@ def reconcile(stored: Snapshot, reports: str) -> Report:
     return report.finish(passed=wrong == 0, mismatching_keys=wrong)
 
 
-def minute_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every minute row that is missing, unexpected or different when recomputed from the ledger."""
-    stored = open_tables(spark, data_dir, LEDGER, MINUTE_DELTAS, optional=[ARCHIVE])
-    return reconcile(stored, Workspace(spark, "reconciliation").reports).rows
-
-
 def repair_minutes(store: Store) -> DataFrame:
     """Make the minute table agree with the ledger, and return what changed per date and dimension.
 
@@ -115,13 +109,8 @@ def repair_minutes(store: Store) -> DataFrame:
     )
 
 
-def minute_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes that bring the minute table in line with the ledger."""
-    return repair_minutes(Workspace(spark, "repair").starting_from(data_dir, LEDGER, MINUTE_DELTAS).store)
-
-
-def dimension_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes whose category or product rows do not add up to the overall row. Needs no ledger."""
+def unbalanced_minutes(deltas: DataFrame) -> DataFrame:
+    """Minutes whose category or product rows do not add up to the overall row, and by how much."""
 
     def summed(total: str, dimension: str) -> Column:
         return or_zero(F.sum(F.when(F.col("dimension") == dimension, F.col(total))), TOTAL_TYPES[total])
@@ -134,9 +123,24 @@ def dimension_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(F.lit(dimension).alias("dimension"), *differences)
 
     return (
-        read_table(spark, data_dir, MINUTE_DELTAS)
-        .groupBy("window_start")
+        deltas.groupBy("window_start")
         .agg(F.array(gaps(CATEGORY), gaps(PRODUCT)).alias("gaps"))
         .select("window_start", F.inline("gaps"))
         .where(F.greatest(*map(F.abs, _GAPS.values())) > 0)
     )
+
+
+def minute_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minute row that is missing, unexpected or different when recomputed from the ledger."""
+    stored = open_tables(spark, data_dir, LEDGER, MINUTE_DELTAS, optional=[ARCHIVE])
+    return reconcile(stored, Workspace(spark, "reconciliation").reports).rows
+
+
+def minute_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes that bring the minute table in line with the ledger."""
+    return repair_minutes(Workspace(spark, "repair").starting_from(data_dir, LEDGER, MINUTE_DELTAS).store)
+
+
+def dimension_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A check of the minute table against itself, which is cheaper than reconciling and needs no ledger."""
+    return unbalanced_minutes(read_table(spark, data_dir, MINUTE_DELTAS))

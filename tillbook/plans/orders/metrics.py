@@ -20,36 +20,15 @@ def order_metrics(events: DataFrame, *dimensions: str, also: Sequence[Column] =
     return grouped.select(*dimensions, *metrics(), *grouped.columns[len(dimensions) + len(TOTALS) :])
 
 
-def order_metrics_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of all-time metrics. Without any event the count is 0 and everything else is null."""
-    overall = order_metrics(read_events(spark, data_dir))
-    any_event = F.col("order_count") > 0
-    return overall.withColumns({name: F.when(any_event, F.col(name)) for name in TOTALS[1:]})
-
-
-def order_metrics_by_city_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics by city and payment method, which only the messages have. Each id counts as first sent."""
-    dimensions = ("city", "payment_method")
-    orders = valid_orders(read_messages(spark, data_dir), *dimensions)
-    return order_metrics(first_deliveries(orders, *dimensions, "status", "total_amount"), *dimensions)
-
-
-def order_metrics_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics and the active span of every customer in the raw, unvalidated order table."""
-    span = [F.min("event_timestamp").alias("first_order_at"), F.max("event_timestamp").alias("last_order_at")]
-    return order_metrics(read_table(spark, data_dir, RAW_ORDERS), "customer_id", also=span)
-
-
-def top_products_per_category(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """Each day's best-selling products of every category, and their share of its revenue.
+def best_sellers(events: DataFrame, count: int) -> DataFrame:
+    """The ``count`` products with the most revenue per day and category, and their share of it.
 
     The category's total is computed in the same aggregation and ranked ahead of its products, so it
     survives the cut with them and no second scan or join is needed.
     """
     group = ["event_date", "category"]
     sales = (
-        read_events(spark, data_dir)
-        .withColumn("event_date", utc_date("event_timestamp"))
+        events.withColumn("event_date", utc_date("event_timestamp"))
         .groupingSets([group, [*group, "product"]], *group, "product")
         .agg(F.grouping("product").alias("is_total"), *event_totals())
     )
@@ -67,3 +46,28 @@ def top_products_per_category(spark: SparkSession, data_dir: str, *, count: int
         )
         .where(F.col("revenue_rank") > 0)
     )
+
+
+def order_metrics_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of all-time metrics. Without any event the count is 0 and everything else is null."""
+    overall = order_metrics(read_events(spark, data_dir))
+    any_event = F.col("order_count") > 0
+    return overall.withColumns({name: F.when(any_event, F.col(name)) for name in TOTALS[1:]})
+
+
+def order_metrics_by_city_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics by city and payment method, which only the messages have. Each id counts as first sent."""
+    dimensions = ("city", "payment_method")
+    orders = valid_orders(read_messages(spark, data_dir), *dimensions)
+    return order_metrics(first_deliveries(orders, *dimensions, "status", "total_amount"), *dimensions)
+
+
+def order_metrics_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics and the active span of every customer in the raw, unvalidated order table."""
+    span = [F.min("event_timestamp").alias("first_order_at"), F.max("event_timestamp").alias("last_order_at")]
+    return order_metrics(read_table(spark, data_dir, RAW_ORDERS), "customer_id", also=span)
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """Each day's best-selling products of every category, a drill-down that the minute table cannot give."""
+    return best_sellers(read_events(spark, data_dir), count)

@@ -54,6 +54,15 @@ def recorded_events(snapshot: Snapshot) -> DataFrame:
     return ledger.unionByName(snapshot.read(ARCHIVE)) if snapshot.has(ARCHIVE) else ledger
 
 
+def gained_events(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The events that were accepted between two snapshots. Only folders that changed are read."""
+
+    def only_in(one: Snapshot, other: Snapshot) -> DataFrame:
+        return one.read_unshared(LEDGER, other).unionByName(one.read_unshared(ARCHIVE, other))
+
+    return only_in(after, before).join(only_in(before, after), "event_id", "left_anti")
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return recorded_events(open_tables(spark, data_dir, LEDGER, optional=[ARCHIVE]))
 
@@ -69,17 +78,16 @@ def read_probes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retained messages of a plain folder, in enough partitions to decode them on all cores.
+    """The retained messages, in enough partitions to decode them on all cores.
 
     Decoding costs far more than reading, and a table of a few files may hold only a few row groups.
     Only such a table is shuffled; a large one is decoded where it is read.
     """
-    messages = read_table(spark, data_dir, MESSAGES)
-    cores = spark.sparkContext.defaultParallelism
-    files, size = _table_path(spark, data_dir, MESSAGES).size()
-    if files < cores and size < cores * BYTES_PER_TASK:
-        return messages.repartition(cores, "message_id")
-    return messages
+    stored, cores = open_tables(spark, data_dir, MESSAGES), spark.sparkContext.defaultParallelism
+    sizes = [SharedPath(spark, folder).size() for folder in stored.folders(MESSAGES)]
+    if sum(size.files for size in sizes) < cores and sum(size.bytes for size in sizes) < cores * BYTES_PER_TASK:
+        return stored.read(MESSAGES).repartition(cores, "message_id")
+    return stored.read(MESSAGES)
 
 
 def stream_table(
@@ -93,8 +101,7 @@ def stream_table(
     if not path.exists():
         raise FileNotFoundError(f"{data_dir} has no {table.name}.parquet to stream")
     if batch_bytes is None:
-        _, size = path.size()
-        batch_bytes = max(spark.sparkContext.defaultParallelism * BYTES_PER_TASK, size // MAX_SEGMENTS)
+        batch_bytes = max(spark.sparkContext.defaultParallelism * BYTES_PER_TASK, path.size().bytes // MAX_SEGMENTS)
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{table.name}}}.parquet")

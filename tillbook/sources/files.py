@@ -3,10 +3,16 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
 class SharedPath:
     """A file or folder on a Hadoop-compatible file system."""
 
@@ -49,10 +55,10 @@ class SharedPath:
                 step //= 2
         return found
 
-    def size(self) -> tuple[int, int]:
-        """The number of files and of bytes at or below this path."""
+    def size(self) -> Size:
+        """How much lies at or below this path."""
         summary = self._fs.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+        return Size(summary.getFileCount(), summary.getLength())
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -154,7 +154,10 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as the latest commit left them."""
-        version = self._seen = self._versions.last_number(at_least=self._seen)
+        self._seen = self._versions.last_number(at_least=self._seen)
+        return self.snapshot_at(self._seen)
+
+    def snapshot_at(self, version: int) -> Snapshot:
         manifest = self._manifest(version) if version else {"tables": {}, "marks": {}}
         return Snapshot(self.spark, version, manifest["tables"], manifest["marks"])
 

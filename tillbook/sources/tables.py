@@ -183,3 +183,19 @@ READ_REQUESTS = Table(
         "page_offset": "int",
     },
 )
+
+# The tables that ready-made queries read.
+INPUT_TABLES = (
+    MESSAGES,
+    LEDGER,
+    ARCHIVE,
+    MINUTE_DELTAS,
+    RAW_ORDERS,
+    CHECKS,
+    HEARTBEAT,
+    PROBE_SENDS,
+    PROBE_SIGHTINGS,
+    SCENARIO_CASES,
+    SCENARIO_HISTORY,
+    READ_REQUESTS,
+)

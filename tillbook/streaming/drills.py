@@ -11,7 +11,7 @@ from tillbook.functions.totals import TOTALS, completed_amount, event_totals, mo
 from tillbook.operators.decode import valid_orders
 from tillbook.operators.minutes import MINUTE_KEY, OVERALL, minute_rows, minute_totals, of_dimension
 from tillbook.plans import defaults
-from tillbook.sources.datasets import Workspace, read_table, replayed_messages
+from tillbook.sources.datasets import Workspace, gained_events, read_table, replayed_messages
 from tillbook.sources.reports import Report, single_values
 from tillbook.sources.store import Snapshot, Store, Transaction
 from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
@@ -36,14 +36,10 @@ def split_at_outage(messages: DataFrame, outage: datetime) -> tuple[DataFrame, D
     return messages.where(earlier), messages.where(~earlier)
 
 
-def _gained_events(before: Snapshot, after: Snapshot) -> DataFrame:
-    return after.read_unshared(LEDGER, before).join(before.read_unshared(LEDGER, after), "event_id", "left_anti")
-
-
 def _unexplained_growth(before: Snapshot, after: Snapshot) -> DataFrame:
     """The minute keys whose totals changed by anything else than the events that the ledger gained."""
     replaced = before.read_unshared(MINUTE_DELTAS, after).select(*MINUTE_KEY, *TOTALS)
-    accounted = replaced.unionByName(minute_totals(_gained_events(before, after)))
+    accounted = replaced.unionByName(minute_totals(gained_events(before, after)))
     taken_off = accounted.withColumns({name: -F.col(name) for name in TOTALS})
     rest = minute_rows(after.read_unshared(MINUTE_DELTAS, before).unionByName(taken_off, allowMissingColumns=True))
     return rest.where(F.greatest(*map(F.abs, TOTALS)) > 0)
@@ -73,7 +69,7 @@ def rehearse_recovery(
         after, conflict = work.store.snapshot(), stopping_conflict(restart)
         expected, recovered, wrong_minutes = single_values(
             _due_events(topic.read_latest(), conflict, at_crash.read(LEDGER)).select(totals),
-            _gained_events(at_crash, after).select(totals),
+            gained_events(at_crash, after).select(totals),
             _unexplained_growth(at_crash, after).select(F.count("*")),
         )
     finished_before = {outcome.batch_id for outcome in first_run if not outcome.conflict}

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import floor_to
 from tillbook.functions.totals import TOTAL_TYPES, TOTALS, event_totals, metrics, summed_totals
-from tillbook.sources.datasets import Workspace, stream_table
+from tillbook.sources.datasets import Workspace, gained_events, stream_table
 from tillbook.sources.scratch import cached
-from tillbook.sources.store import Store, days_of
+from tillbook.sources.store import Store, Transaction, days_of
 from tillbook.sources.tables import LEDGER, Table, window_day
 from tillbook.streaming.runner import RunningStream
 
@@ -25,8 +25,8 @@ TRAILING_HOURS = Table(
     "trailing_hours", {"window_start": "timestamp", "category": "string", **TOTAL_TYPES}, day=window_day
 )
 
-_STREAM = "trailing_hours_stream"
-_LAST_BATCH = "trailing_hours_batch"
+_SOURCE = "trailing_hours_source"
+_POSITION = "trailing_hours_position"
 
 
 def sliding_totals(events: DataFrame) -> DataFrame:
@@ -37,23 +37,36 @@ def sliding_totals(events: DataFrame) -> DataFrame:
     return slides.select(window["start"].alias("window_start"), "category", *TOTALS)
 
 
-def add_batch(store: Store, events: DataFrame, batch_id: int) -> None:
-    """Add a batch to the stored windows unless it is in them already.
+def _check_source(change: Transaction, source: str) -> None:
+    """Sums do not show what they hold, so a second source of events would count everything again."""
+    if change.base.marks.get(_SOURCE, source) != source:
+        raise RuntimeError(f"{TRAILING_HOURS.name} was built from another source or with another checkpoint")
+
+
+def _add(change: Transaction, events: DataFrame, source: str, position: int) -> None:
+    """Add events to the stored windows, and commit with them how far their source has been read."""
+    with cached(sliding_totals(events)) as added:
+        days = days_of(TRAILING_HOURS, added)
+        touched = change.base.read(TRAILING_HOURS, days).unionByName(added)
+        change.replace(TRAILING_HOURS, touched.groupBy("window_start", "category").agg(*summed_totals()), days)
+    change.marks.update({_SOURCE: source, _POSITION: position})
+
 
-    Sums do not show what they hold, so the batch's number is committed with them. Numbers mean nothing
-    to another checkpoint, which is therefore refused: it would count everything again.
-    """
+def add_batch(store: Store, events: DataFrame, batch_id: int) -> None:
+    """Add a stream's batch to the stored windows unless it is in them already."""
     stream = events.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     with store.transaction() as change:
-        if change.base.marks.get(_STREAM, stream) != stream:
-            raise RuntimeError(f"{TRAILING_HOURS.name} in {store.root} was built with another checkpoint")
-        if batch_id <= change.base.marks.get(_LAST_BATCH, -1):
-            return
-        with cached(sliding_totals(events)) as added:
-            days = days_of(TRAILING_HOURS, added)
-            touched = change.base.read(TRAILING_HOURS, days).unionByName(added)
-            change.replace(TRAILING_HOURS, touched.groupBy("window_start", "category").agg(*summed_totals()), days)
-        change.marks.update({_STREAM: stream, _LAST_BATCH: batch_id})
+        _check_source(change, stream)
+        if batch_id > change.base.marks.get(_POSITION, -1):
+            _add(change, events, stream, batch_id)
+
+
+def refresh_trailing_hours(store: Store) -> None:
+    """Add what the store's own ledger has gained since the last refresh. The ingest may run meanwhile."""
+    with store.transaction() as change:
+        _check_source(change, LEDGER.name)
+        counted = store.snapshot_at(change.base.marks.get(_POSITION, 0))
+        _add(change, gained_events(counted, change.base), LEDGER.name, change.base.version)
 
 
 def start_trailing_hours(
