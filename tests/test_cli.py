@@ -92,6 +92,12 @@ def test_reconcile_fails_until_the_store_is_repaired(run, tmp_path):
     assert run("reconcile --tables {0}/store --reports {0}/reports")[0] == 0
 
 
+@pytest.mark.parametrize("command", ["merge", "repair", "refresh-hours", "folders"])
+def test_maintenance_refuses_a_location_that_is_no_store(run, tmp_path, command):
+    assert run(f"{command} --store {{0}}/stroe")[0] == 2
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_the_evaluation_report_names_version_and_scenarios(run, awkward_dir):
     report = json.loads(run(f"evaluate --tables {awkward_dir} --reports {{0}}/reports")[1])
     assert (report["detector_version"], report["scenarios"], len(report["detectors"])) == ("statistical-v1", 40, 2)

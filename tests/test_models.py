@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import DAY, HOUR, MINUTE, NOON, delta, event, records, utc, values, write_tables
 from tests.comparison import duckdb_rows
 from tillbook.plans import defaults
+from tillbook.plans.detection.checks import spike_checks
 from tillbook.plans.models.classifier import SpikeClassifier, scenario_examples, spike_classifier, train_and_compare
 from tillbook.plans.models.failure_risk import order_failure_model, risk_adjusted_failure_checks
 from tillbook.plans.models.forecast import revenue_forecast_accuracy, revenue_seasonal_forecast
@@ -192,6 +193,13 @@ def test_anomalies_of_each_kind_rank_first_and_the_daily_peak_does_not(spark, tm
     assert top == [(NOON + step * MINUTE, kind) for step, kind in planted.items()]
 
 
+def test_minutes_that_the_rules_flag_score_high_although_the_model_never_saw_a_flag(spark, large_shop_dir):
+    checks = spike_checks(spark, large_shop_dir).where("status != 'insufficient_data'")
+    verdicts = checks.groupBy("window_start").agg(F.bool_or(F.col("status") == "flagged").alias("flagged"))
+    both = unlabelled_anomaly_scores(spark, large_shop_dir).join(verdicts, "window_start").toArrow().to_pandas()
+    assert area_under_roc(both.flagged, both.anomaly_score) > 0.85
+
+
 @pytest.mark.parametrize("dataset", ["awkward_dir", "empty_dir"])
 def test_every_odd_minute_gets_a_finite_score_and_its_own_rank(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)

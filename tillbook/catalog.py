@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame
 from tillbook import plans, streaming
 
 
-def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    modules = (
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    )
-    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return dict(sorted((name, function) for name, function in dict(functions).items() if _is_query(name, function)))
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
-def _is_query(name: str, function: Callable) -> bool:
-    in_jobs = function.__module__.startswith((plans.__name__, streaming.__name__))
-    takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    return in_jobs and takes_tables and not name.startswith("_")
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    queries = {}
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            members = inspect.getmembers(importlib.import_module(module.name), _is_query)
+            queries.update({name: query for name, query in members if query.__module__ == module.name})
+    return dict(sorted(queries.items()))

@@ -1,6 +1,9 @@
 """Commands that set up a store and keep it in order."""
 
 import json
+from argparse import Namespace
+
+from pyspark.sql import SparkSession
 
 from tillbook.cli.common import TOPIC_OPTIONS, CommandGroup, print_report, print_rows, topic_of
 from tillbook.plans import defaults
@@ -18,6 +21,14 @@ from tillbook.streaming.trailing_hour import refresh_trailing_hours
 command = CommandGroup()
 
 
+def _existing_store(spark: SparkSession, args: Namespace) -> Store:
+    """Looking after a misspelt location would only create an empty store there and report success."""
+    store = Store(spark, args.store)
+    if not store.snapshot().version:
+        raise FileNotFoundError(f"{args.store} is not a store")
+    return store
+
+
 @command("tables", "store")
 def adopt(spark, args):
     """give a store the existing tables that it lacks, without copying them"""
@@ -41,26 +52,26 @@ def catch_up(spark, args):
 @command("store", "reports")
 def backfill(spark, args):
     """record valid raw orders that the ledger never saw"""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     return print_report(backfill_from_raw(store, args.reports, defaults.LOCAL_STAMPS_UNTIL, defaults.SHOP_UTC_OFFSET))
 
 
 @command("store")
 def merge(spark, args):
     """fold appended minute deltas into one row per key, filed by day"""
-    merge_deltas(Store(spark, args.store))
+    merge_deltas(_existing_store(spark, args))
 
 
 @command("store")
 def refresh_hours(spark, args):
     """add what the ledger has gained to each category's sliding hour"""
-    refresh_trailing_hours(Store(spark, args.store))
+    refresh_trailing_hours(_existing_store(spark, args))
 
 
 @command("store")
 def repair(spark, args):
     """make the minute table agree with the ledger"""
-    print_rows(repair_minutes(Store(spark, args.store)).orderBy("event_date", "dimension"))
+    print_rows(repair_minutes(_existing_store(spark, args)).orderBy("event_date", "dimension"))
 
 
 @command(*TOPIC_OPTIONS, "store")
@@ -72,7 +83,7 @@ def rebuild(spark, args):
 @command(*TOPIC_OPTIONS, "store", "cutoff")
 def archive(spark, args):
     """move old events that the topic cannot replay out of the ledger"""
-    moved = archive_old_events(Store(spark, args.store), topic_of(spark, args).read(), args.cutoff)
+    moved = archive_old_events(_existing_store(spark, args), topic_of(spark, args).read(), args.cutoff)
     print_rows(moved.orderBy("event_date"))
 
 
@@ -88,5 +99,5 @@ def export(spark, args):
 @command("store")
 def folders(spark, args):
     """list the folders of each table, and those that are no longer used"""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     print(json.dumps({"tables": store.snapshot().tables, "unused": store.unused_folders()}, indent=2))
