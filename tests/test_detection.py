@@ -148,14 +148,17 @@ def test_incident_free_baselines_equal_a_walk_through_each_series(spark, request
     assert comparable(incident_free_baseline(spark, data_dir)) == sorted(walk_each_series(minutes))
 
 
-def test_chains_of_flags_are_followed_through_many_blocks(spark):
+@pytest.mark.parametrize("arrow_batch_rows", [10_000, 7])
+def test_chains_of_flags_are_followed_through_many_blocks(spark, arrow_batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", arrow_batch_rows)
     rng = Random(3)
     rows = []
     for step in range(420):
         level = step // 40
         failed = min(100, rng.randrange(6) + 18 * (level % 6))
         rows.append(delta(NOON + step * MINUTE, 100, 0, 3**level * rng.randrange(900, 1100), failed))
-    minutes = frame(spark, MINUTE_DELTAS, rows)
+    minutes = frame(session, MINUTE_DELTAS, rows)
     expected = sorted(walk_each_series(minutes))
     assert comparable(check_without_incidents(minutes, block_minutes=100, warm_up_minutes=60)) == expected
     assert comparable(check_minutes(minutes, SERIES)) != expected

@@ -9,13 +9,14 @@ from tests.builders import MINUTE, NOON, delta, frame
 from tillbook.operators import joins
 from tillbook.operators.identity import CONTENT, accepted_versions, conflicting_deliveries
 from tillbook.operators.periods import totals_over_periods
+from tillbook.plans.audit.arrival import missing_events
 from tillbook.plans.detection.checks import (
     payment_failure_checks,
     seasonal_revenue_checks,
     spike_checks,
     trailing_baselines,
 )
-from tillbook.plans.detection.evaluation import detector_threshold_sweep
+from tillbook.plans.detection.evaluation import detector_threshold_sweep, with_scenario_baseline
 from tillbook.plans.detection.investigation import alert_incidents, late_data_verdict_changes, spike_contributors
 from tillbook.plans.detection.verdicts import detector_version_comparison
 from tillbook.plans.ledger.backlog import late_minute_revisions, payload_conflicts
@@ -30,7 +31,8 @@ from tillbook.plans.orders.metrics import top_products_per_category
 from tillbook.plans.reads.bulk import period_summaries_bulk
 from tillbook.plans.reads.dashboard import dashboard_snapshot
 from tillbook.plans.reads.metrics import minute_windows_page, product_breakdown_page, product_minute_series
-from tillbook.sources.tables import LEDGER, MINUTE_DELTAS
+from tillbook.sources.scratch import checkpointed
+from tillbook.sources.tables import LEDGER, MINUTE_DELTAS, SCENARIO_CASES
 
 
 @pytest.fixture(scope="module")
@@ -158,3 +160,22 @@ def test_a_period_that_everyone_asks_for_is_split_between_tasks(large, plan):
     answers = totals_over_periods(periods, frame(large, MINUTE_DELTAS, [delta(NOON, 3, 0, 0, 0)]), "start", "end")
     assert {row.order_count for row in answers.collect()} == {3}
     assert "skew=true" in plan(answers)
+
+
+def test_an_id_that_every_run_sends_is_split_between_tasks_in_both_lookups(large, plan):
+    sent = {"event_id": F.lit("hot"), "sent_at": F.lit(NOON), "status": F.lit("failed"), "total_amount": F.lit(0)}
+    sends = checkpointed(large.range(20_000, numPartitions=8).toDF("run_id").withColumns(sent))
+    ledger, raw_orders = (frame(large, LEDGER, [{"event_id": "hot"}]) for _ in range(2))
+    missing = missing_events(sends, ledger, raw_orders)
+    assert missing.collect() == []
+    assert plan(missing).count("skew=true") == 2
+
+
+def test_one_crowded_hour_of_scenario_history_is_split_between_tasks(large, plan):
+    totals = {name: F.col("id") for name in ("order_count", "failed_order_count", "completed_revenue")}
+    just_before = F.timestamp_micros(F.unix_micros(F.lit(NOON)) - F.col("id") - 1)
+    history = large.range(20_000, numPartitions=8).withColumns({"window_start": just_before, **totals})
+    cases = frame(large, SCENARIO_CASES, [{**delta(NOON, 1, 0, 0, 0), "scenario_id": 1}])
+    summarised = with_scenario_baseline(cases, checkpointed(history.withColumn("scenario_id", F.lit(1))))
+    assert [row.baseline_windows for row in summarised.collect()] == [20_000]
+    assert "skew=true" in plan(summarised)

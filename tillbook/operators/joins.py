@@ -22,16 +22,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, salts: int = SALTS
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, salts: int = SALTS, how: str = "inner"
 ) -> DataFrame:
-    """An inner join that divides the ``rows`` of each key among ``salts`` tasks by ``spread_by``.
+    """An inner or left join that divides the ``rows`` of each key among ``salts`` tasks by ``spread_by``.
 
-    ``lookup`` is repeated once per salt, so it should be the far smaller side. Both sides are shuffled
-    afresh, which also lets adaptive execution split a share that is still too large.
+    ``lookup`` is repeated once per salt, so a large one should get a single salt. Even that helps: both
+    sides are shuffled afresh, and only then can adaptive execution split a share that is too large.
     """
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*keys, "salt"]).drop("salt")
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def narrowed_to_batch(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:

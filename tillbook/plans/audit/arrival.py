@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import seconds_between, wall_to_instant
 from tillbook.functions.totals import completed_amount, money_sum
-from tillbook.operators.joins import narrowed_to_batch
+from tillbook.operators.joins import narrowed_to_batch, salted_join
 from tillbook.sources.datasets import open_tables, read_events, read_table, recorded_events
 from tillbook.sources.reports import Report, single_values
 from tillbook.sources.store import Snapshot
@@ -29,7 +29,8 @@ def missing_events(sends: DataFrame, events: DataFrame, raw_orders: DataFrame) -
     found = dict(zip(("in_ledger", "in_raw"), _narrowed_to_sends(sends, events, raw_orders)))
     published = _published_events(sends)
     for name, table in found.items():
-        published = published.join(table.select("event_id", F.lit(True).alias(name)), "event_id", "left")
+        ids = table.select("event_id", F.lit(True).alias(name))
+        published = salted_join(published, ids, ["event_id"], spread_by="run_id", salts=1, how="left")
     return (
         published.fillna(False, list(found))
         .where(~(F.col("in_ledger") & F.col("in_raw")))

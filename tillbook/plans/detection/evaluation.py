@@ -27,20 +27,23 @@ _LOOKBACK = BASELINE_MINUTES * MINUTE
 def with_scenario_baseline(cases: DataFrame, history: DataFrame) -> DataFrame:
     """Each case with the summary of its own history in the hour before it.
 
-    The join is on scenario and clock hour, so even one very long history is spread over many tasks.
+    The join is on scenario and clock hour, so even one very long history is spread over many tasks. It is
+    an inner join, whose crowded hours adaptive execution can split; cases without history are added after it.
     """
     hour = ticks("window_start", _LOOKBACK)
-    wanted = cases.select(
-        F.struct(*cases.columns).alias("case"), F.explode(F.array(hour - 1, hour)).alias("hour")
-    )
+    packed = cases.select(F.struct(*cases.columns).alias("case"), F.array(hour - 1, hour).alias("hours"))
     before_case = (
         (F.col("scenario_id") == F.col("case.scenario_id"))
         & (hour == F.col("hour"))
         & (F.col("window_start") >= shifted("case.window_start", -_LOOKBACK))
         & (F.col("window_start") < F.col("case.window_start"))
     )
-    case_columns = [F.col("case")[name].alias(name) for name in cases.columns]
-    return wanted.join(history, before_case, "left").groupBy(*case_columns).agg(*baseline_summary())
+    return (
+        history.join(packed.select("case", F.explode("hours").alias("hour")), before_case)
+        .unionByName(packed.select("case"), allowMissingColumns=True)
+        .groupBy(*(F.col("case")[name].alias(name) for name in cases.columns))
+        .agg(*baseline_summary())
+    )
 
 
 def label_of_detector() -> Column:

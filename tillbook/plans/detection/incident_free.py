@@ -10,11 +10,11 @@ the result is exact however long the chains of dependence are.
 
 import math
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from operator import add, sub
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import spike_rules
@@ -24,24 +24,31 @@ from tillbook.operators.minutes import CATEGORY, MINUTE_KEY, OVERALL, SERIES, mi
 from tillbook.operators.spikes import in_overlapping_blocks
 from tillbook.sources.datasets import read_table
 from tillbook.sources.scratch import checkpointed
-from tillbook.sources.tables import MINUTE_DELTAS
+from tillbook.sources.tables import MINUTE_DELTAS, Table
 
-# A task holds one block at a time: at most 6,480 minute rows, however many orders they stand for.
+# With its warm-up a block has at most 6,480 minute rows, however many orders they stand for.
 BLOCK_MINUTES = 4 * DAY // MINUTE
 WARM_UP_MINUTES = DAY // MINUTE // 2
 
 _BLOCK_KEY = [*SERIES, "detector", "block"]
 _CHECK_KEY = [*SERIES, "detector", "minute"]
 _INPUT = [*_BLOCK_KEY, "minute", "at_home", "order_count", "failed_order_count", "completed_revenue"]
-_FINDINGS = (
-    "flagged boolean, baseline_windows bigint, baseline_orders bigint, baseline_failures bigint, "
-    "baseline_paise double, baseline_variance double"
-)
-
-
-def _block_walker() -> Callable[[pa.Table], pa.Table]:
-    """The walk through one block. It is self-contained, so executors need not have this package."""
-    names = [finding.split()[0] for finding in _FINDINGS.split(",")]
+_WALKED = ["minute", "order_count", "failed_order_count", "paise", "settled", "detector", "opens_block"]
+_FINDINGS = {
+    "flagged": "boolean",
+    "baseline_windows": "bigint",
+    "baseline_orders": "bigint",
+    "baseline_failures": "bigint",
+    "baseline_paise": "double",
+    "baseline_variance": "double",
+}
+
+
+def _block_walker() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The walk through sorted blocks. It is self-contained, so executors need not have this package.
+
+    A minute and a baseline are both five exact sums: minutes, orders, failures, paise and squared paise.
+    """
     lookback, paise_per_rupee = spike_rules.BASELINE_MINUTES, spike_rules.PAISE_PER_RUPEE
     min_windows, min_orders = spike_rules.MIN_BASELINE_WINDOWS, spike_rules.MIN_BASELINE_ORDERS
     min_current, sigmas = spike_rules.MIN_CURRENT_ORDERS, spike_rules.SIGMAS
@@ -59,31 +66,42 @@ def _block_walker() -> Callable[[pa.Table], pa.Table]:
         limit = max(paise * factor, paise + math.sqrt(windows * squares - paise * paise) * sigmas)
         return paise > 0 and revenue / paise_per_rupee > limit / (windows * paise_per_rupee)
 
-    def walk(block: pa.Table) -> pa.Table:
-        block, detector = block.sort_by("minute"), block["detector"][0].as_py()
-        needed = block.select(["minute", "order_count", "failed_order_count", "paise", "settled"]).to_pydict()
-        counted, baseline, found = deque(), (0, 0, 0, 0, 0), []
-        for minute, current, failed, revenue, settled in zip(*needed.values()):
-            while counted and counted[0][0] < minute - lookback:
-                baseline = tuple(map(sub, baseline, counted.popleft()[1]))
-            own = (1, current, failed, int(revenue), int(revenue) ** 2)
-            flagged = exceeds(detector, own, baseline) if settled is None else settled
-            windows, orders, failures, paise, squares = baseline
-            variance = (windows * squares - paise * paise) / max(windows, 1) ** 2
-            found.append((flagged, windows, orders, failures, float(paise), variance))
-            if not flagged:
-                counted.append((minute, own))
-                baseline = tuple(map(add, baseline, own))
-        return pa.table([*block.columns, *map(pa.array, zip(*found))], [*block.column_names, *names])
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = (0, 0, 0, 0, 0)
+        counted, baseline = deque(), nothing
+        for batch in batches:
+            rows, found = zip(*batch.select(_WALKED).to_pydict().values()), []
+            for minute, current, failed, revenue, settled, detector, opens_block in rows:
+                if opens_block:
+                    counted, baseline = deque(), nothing
+                while counted and counted[0][0] < minute - lookback:
+                    baseline = tuple(map(sub, baseline, counted.popleft()[1]))
+                own = (1, current, failed, int(revenue), int(revenue) ** 2)
+                flagged = exceeds(detector, own, baseline) if settled is None else settled
+                windows, orders, failures, paise, squares = baseline
+                variance = (windows * squares - paise * paise) / max(windows, 1) ** 2
+                found.append((flagged, windows, orders, failures, float(paise), variance))
+                if not flagged:
+                    counted.append((minute, own))
+                    baseline = tuple(map(add, baseline, own))
+            yield pa.record_batch([*batch.columns, *map(pa.array, zip(*found))], [*batch.column_names, *_FINDINGS])
 
     return walk
 
 
 def _walked(blocks: DataFrame) -> DataFrame:
-    """Each row with its reduced baseline and ``flagged``, which is ``settled`` wherever that is not null."""
-    rows = blocks.select(*_INPUT, "settled", spike_rules.revenue_paise().alias("paise"))
-    grouped = spread(rows, *_BLOCK_KEY).groupBy(*_BLOCK_KEY)
-    return grouped.applyInArrow(_block_walker(), f"{rows.schema.toDDL()}, {_FINDINGS}").drop("settled", "paise")
+    """Each row with its reduced baseline and ``flagged``, which is ``settled`` wherever that is not null.
+
+    Spark sorts the blocks and streams them through the walk, which remembers no more than an hour.
+    """
+    opens_block = F.row_number().over(Window.partitionBy(*_BLOCK_KEY).orderBy("minute")) == 1
+    rows = (
+        spread(blocks.select(*_INPUT, "settled"), *_BLOCK_KEY)
+        .withColumns({"paise": spike_rules.revenue_paise(), "opens_block": opens_block})
+        .sortWithinPartitions(*_BLOCK_KEY, "minute")
+    )
+    schema = Table("walked_minutes", {**dict(rows.dtypes), **_FINDINGS}).schema
+    return rows.mapInArrow(_block_walker(), schema).select(*_INPUT, *_FINDINGS)
 
 
 def _consistent_walk(blocks: DataFrame, block_minutes: int) -> DataFrame:

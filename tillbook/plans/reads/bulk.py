@@ -7,6 +7,7 @@ from tillbook.functions.clock import MINUTE, floor_to, shifted
 from tillbook.functions.iso_time import zoned_minute
 from tillbook.functions.order_rules import first_failed_rule
 from tillbook.operators.decode import computed_once
+from tillbook.operators.joins import salted_join
 from tillbook.operators.minutes import DIMENSIONS, OVERALL
 from tillbook.operators.periods import totals_over_periods
 from tillbook.plans.reads.metrics import read_metrics
@@ -51,18 +52,23 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 
 
 def summarise_requests(requests: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The metrics that each acceptable request asks for. One without a value gets its whole dimension."""
+    """The metrics that each acceptable request asks for. One without a value gets its whole dimension.
+
+    Callers tend to ask the same, so each distinct question is answered once and then handed to all who asked it.
+    """
     # A dimension's name holds no colon, so a whole dimension and its values never share a scope.
     one_value = F.concat("dimension", F.lit(":"), "dimension_value")
-    periods = (
+    asked = (
         resolve_requests(requests)
         .where(F.col("problem").isNull())
         .select("request_id", F.coalesce(one_value, "dimension").alias("scope"), "period_start", "period_end")
     )
     scopes = F.when(F.col("dimension") == OVERALL, F.array("dimension")).otherwise(F.array("dimension", one_value))
     scoped = deltas.withColumn("scope", F.explode(scopes))
-    answers = totals_over_periods(periods, scoped, "period_start", "period_end", on=["scope"])
-    return answers.select("request_id", *read_metrics())
+    questions = asked.drop("request_id").distinct()
+    answers = totals_over_periods(questions, scoped, "period_start", "period_end", on=["scope"])
+    answered = salted_join(asked, answers, questions.columns, spread_by="request_id", salts=1, how="left")
+    return answered.select("request_id", *read_metrics())
 
 
 def read_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
