@@ -225,6 +225,8 @@ def test_probes_find_their_other_half_across_a_restart(spark, tmp_path, store, c
         ("b", 180.0, "visible"),
         ("c", 2.0, "visible"),
     ]
+    assert "RocksDB" in Path(checkpoint, "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def steady_traffic_then_a_spike():

@@ -34,7 +34,9 @@ MAX_ROWS_PER_FILE = 4_000_000
 MAX_SEGMENTS = 16
 
 # Were each input task to feed thousands of lanes, the shuffle would consist of countless tiny blocks.
+# The next task starts a prime number of lanes further on, so that tasks take turns on any number of lanes.
 _LANES_PER_TASK = 64
+_LANE_STEP = 67
 
 _LAST_STAMP = "_last_stamp"
 _STAMP_SPACING_MILLIS = 1000
@@ -57,7 +59,7 @@ def segment_count(size: int, lanes: int, batch_rows: int | None = None) -> int:
 
 def _lane(table: Table, lanes: int) -> Column:
     """A row's lane. It depends on the input partition too, so masses of identical rows are spread as well."""
-    first_of_task = F.spark_partition_id().cast("bigint") * (_LANES_PER_TASK + 1)
+    first_of_task = F.spark_partition_id().cast("bigint") * _LANE_STEP
     return (first_of_task + F.pmod(F.hash(*table.columns), _LANES_PER_TASK)) % lanes
 
 

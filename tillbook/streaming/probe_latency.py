@@ -32,13 +32,14 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @contextmanager
 def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be restored right after."""
-    before = spark.conf.get(_STATE_PROVIDER)
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    """Choose RocksDB unless the session has made a choice. A query copies the settings when it starts."""
+    chosen = spark.conf.get(_STATE_PROVIDER, None)
+    spark.conf.set(_STATE_PROVIDER, chosen or _ROCKSDB)
     try:
         yield
     finally:
-        spark.conf.set(_STATE_PROVIDER, before)
+        if not chosen:
+            spark.conf.unset(_STATE_PROVIDER)
 
 
 def match_probes(sends: DataFrame, sightings: DataFrame) -> DataFrame:
