@@ -17,8 +17,6 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
