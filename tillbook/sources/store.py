@@ -42,7 +42,7 @@ def _read(spark: SparkSession, table: Table, folders: Collection[str]) -> DataFr
 
 
 def days_of(table: Table, rows: DataFrame) -> set[str]:
-    """The dates under which ``table`` files ``rows``."""
+    """The dates under which ``table`` files ``rows``. Only one value per calendar day leaves Spark."""
     return {row[0] for row in rows.select(table.day().cast("string")).distinct().collect()}
 
 
