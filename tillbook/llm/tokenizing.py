@@ -1,12 +1,13 @@
 """Encoding whole texts with a ``tokenizers`` file, without encoding any common word twice.
 
-Most tokenizers never let a token reach from a word into the white space after it. The encoding of a whole text
-is then exactly that of its words, each with the space before it, laid end to end. A few words make up most of
-any corpus, so looking them up is several times faster than running the tokenizer over every occurrence.
+Most tokenizers never let a token reach from a word into the white space or punctuation after it. The encoding of
+a whole text is then exactly that of its words, each with the space before it, laid end to end. A few words make up
+most of any corpus, so looking them up is several times faster than running the tokenizer over every occurrence.
 """
 
 import itertools
 import os
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -17,17 +18,19 @@ from tokenizers import Tokenizer
 from tillbook.llm.arrays import bounds_of, ranges
 from tillbook.llm.texts import NOT_WHITESPACE, Texts
 
-# About 80 MB for each Python worker. The common words come early, so nothing is ever evicted.
-MAX_REMEMBERED_WORDS = 500_000
+# About 140 MB for each Python worker. The common words come early, so nothing is ever evicted.
+MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_LENGTH = 32
 
 # The library's encodings are large objects, so only this many exist at a time.
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 256
 
 # The last byte but one of the white space characters beyond ASCII.
 _BEFORE_LAST_BYTE_OF_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+_LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
+_PUNCTUATION = bytes(byte in b",.;:!?" for byte in range(256))
 
-_PROBE = "It's  a\tprobe:\n\n 12 3 naïve ΟΔΟΣ 東京, é ́x  y　\n(z) 'll\r\nthe end. "
+_PROBE = "It's  a\tprobe:\n\n 12 3 naïve ΟΔΟΣ 東京, e\u0301 \u0301x\xa0 y\u3000\n(z) 'll\r\nwww.the end?! "
 
 
 class Tokens(NamedTuple):
@@ -48,17 +51,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
-    """Where a text ends, or ASCII white space follows something that certainly is no white space."""
+    """Where a text ends, punctuation follows a letter, or ASCII white space follows what certainly is none."""
     in_word = texts.marks(NOT_WHITESPACE)
     ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
     beyond_ascii = ends[texts.codes[ends - 1] > 127]
     is_cut = np.zeros(len(in_word) + 1, bool)
+    is_cut[1:-1] = texts.marks(_LETTERS)[:-1] & texts.marks(_PUNCTUATION)[1:]
     is_cut[ends] = True
     is_cut[beyond_ascii[np.isin(texts.codes[beyond_ascii - 2], _BEFORE_LAST_BYTE_OF_SPACE)]] = False
     is_cut[texts.bounds] = True
     return np.flatnonzero(is_cut)
 
 
+def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
+    text = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = Texts.of(pa.array([text]), ending="")
+    words = [probe.buffer[start:end].decode() for start, end in itertools.pairwise(_word_cuts(probe))]
+    whole, *parts = (tokenizer.encode(piece, add_special_tokens=False).ids for piece in [text, *words])
+    return whole == list(itertools.chain(*parts))
+
+
 class Encoder:
     """A tokenizer for use in tasks. No special tokens are added, and nothing is truncated or padded.
 
@@ -71,17 +83,15 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if by_word:
-            probe = Texts.of(pa.array([_PROBE]), ending="")
-            words = [probe.buffer[start:end].decode() for start, end in itertools.pairwise(_word_cuts(probe))]
-            whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *words])
-            if whole != list(itertools.chain(*parts)):
-                raise ValueError(f"the tokens of {path} depend on neighbouring words")
+        if by_word and not _encodes_words_alone(tokenizer):
+            raise ValueError(f"the tokens of {path} depend on neighbouring words")
         self._by_word = by_word
         self._shared = spark.sparkContext.broadcast((tokenizer, {False: {}, True: {}}))
 
     def _packed(self, pieces: list[str], with_offsets: bool) -> list[bytes]:
         """Each piece's tokens as 32-bit integers: the id, and then start and end if they are wanted."""
+        # Spark runs a task on every core already, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, memories = self._shared.value
         remembered = memories[with_offsets]
         packed = list(map(remembered.get, pieces))
@@ -93,7 +103,7 @@ class Encoder:
                 numbers = encoding.ids
                 if with_offsets:
                     numbers = [number for token, span in zip(numbers, encoding.offsets) for number in (token, *span)]
-                packed[index] = np.array(numbers, np.uint32).tobytes()
+                packed[index] = array("I", numbers).tobytes()
                 if len(remembered) < MAX_REMEMBERED_WORDS and len(pieces[index]) <= MAX_REMEMBERED_LENGTH:
                     remembered[pieces[index]] = packed[index]
         return packed
