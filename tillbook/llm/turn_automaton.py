@@ -71,7 +71,7 @@ class Automaton:
     def _move(state: str, role: str, costs: RepairCosts) -> Move:
         between = _fewest_between(state, role)
         opening = Move(np.inf) if between is None else Move(costs.insert * len(between), between)
-        return min(opening, Move(costs.merge, merged=True)) if state == role else opening
+        return min(opening, Move(costs.merge, merged=True)) if state == role != START else opening
 
 
 def chained(prices: Iterable[np.ndarray]) -> np.ndarray:
