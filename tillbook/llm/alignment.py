@@ -1,6 +1,6 @@
 """Verifying a candidate pair of excerpts: which of their parts really are alike."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,28 +14,27 @@ class SimilarRun(NamedTuple):
     similarity: float
 
 
-def _matches(own: Sequence[int], source: Sequence[int], shift: int) -> Iterator[tuple[int, int]]:
-    """Each shared shingle's place in both, continuing the last alignment where the source has it repeatedly."""
-    places = dict(zip(reversed(source), reversed(range(len(source)))))
-    for place, shingle in enumerate(own):
-        if shingle in places:
-            if not (0 <= place + shift < len(source) and source[place + shift] == shingle):
-                shift = places[shingle] - place
-            yield place, place + shift
+def _matches(own: np.ndarray, source: np.ndarray, shift: int) -> np.ndarray:
+    """Each shared shingle's place in both: the expected one if the source has it there, and else its first."""
+    distinct, first_places = np.unique(source, return_index=True)
+    expected = np.clip(np.arange(len(own)) + shift, 0, len(source) - 1)
+    places = np.where(source[expected] == own, expected, first_places.take(np.searchsorted(distinct, own), mode="clip"))
+    shared = np.flatnonzero(source[places] == own)
+    return np.column_stack([shared, places[shared]])
 
 
 def similar_runs(
-    own: list[int], source: list[int], shift: int, width: int, min_similarity: float
+    own: np.ndarray, source: np.ndarray, shift: int, width: int, min_similarity: float
 ) -> Iterator[SimilarRun]:
     """Runs of at least ``width`` shingles on both sides whose sets have that Jaccard similarity.
 
     ``own[i]`` is expected near ``source[i + shift]``. A run begins and ends with a shared shingle. One that
     is too unlike its source, or has a gap of over half a ``width``, is split at its widest gap and tried again.
     """
-    if len(own) >= width and shift >= 0 and own == source[shift : shift + len(own)]:
+    if len(own) >= width and shift >= 0 and np.array_equal(own, source[shift : shift + len(own)]):
         yield SimilarRun(0, len(own), shift, shift + len(own), 1.0)
         return
-    pending = [np.array(list(_matches(own, source, shift)))]
+    pending = [_matches(own, source, shift)]
     while pending:
         matches = pending.pop()
         if len(matches) < 2 or matches[-1, 0] + 1 - matches[0, 0] < width:
@@ -43,7 +42,7 @@ def similar_runs(
         (start, source_start), (end, source_end) = matches.min(axis=0).tolist(), (matches.max(axis=0) + 1).tolist()
         gaps = np.abs(np.diff(matches, axis=0))
         if source_end - source_start >= width and gaps[:, 0].max() <= width // 2 + 1:
-            here, there = set(own[start:end]), set(source[source_start:source_end])
+            here, there = set(own[start:end].tolist()), set(source[source_start:source_end].tolist())
             similarity = len(here & there) / len(here | there)
             if similarity >= min_similarity:
                 yield SimilarRun(start, end, source_start, source_end, similarity)

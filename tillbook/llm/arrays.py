@@ -44,6 +44,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The ascending positions that lie in at least one of the ranges. Ends are exclusive."""
+    is_covered = np.zeros(ends.max(initial=0), bool)
+    is_covered[ranges(starts, np.maximum(ends - starts, 0))] = True
+    return np.flatnonzero(is_covered)
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of every sequence of integers or booleans; 0 for an empty one."""
     return np.diff(bounds_of(values)[bounds])

@@ -7,12 +7,13 @@ A *stretch* is a run of ``min_words`` words, named by its first word, and its to
    million documents share gives a million links, not all their pairs.
 3. The intervals of a document's linked windows are intersected across the hash functions. Where enough of them
    meet, the shingles are cut out as an excerpt.
-4. Candidates are verified on the excerpts: by Jaccard similarity against each document that a window links to,
-   and, where all min-hashes are shared, by grouping the stretches on their content. The latter reaches the
-   holders that are not the first, so no verbatim repeat is ever missed.
+4. Each excerpt is verified by Jaccard similarity against the documents that enough of its windows link to.
+5. The first holder of a min-hash may have only a piece of a passage. So where a later holder's stretches share all
+   their min-hashes and remain unexplained, those of all its holders are grouped by content. No verbatim repeat is
+   ever missed.
 
-A near repeat is found if enough of its min-hashes agree and its source is the first holder of one of them. With
-two of five, that fails for under 1% of the shortest, least similar passages.
+A near repeat is found if its source is the first holder of enough of its min-hashes. With two of five, chance alone
+hides under 1% of the shortest, least similar passages.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import documents as docs
 from tillbook.llm.alignment import SimilarRun, similar_runs
-from tillbook.llm.arrays import bounds_of, lists, mixed, pattern_hashes, ranges
+from tillbook.llm.arrays import bounds_of, covered, lists, mixed, pattern_hashes, ranges
 from tillbook.llm.compact_windows import compact_windows
 from tillbook.llm.shuffles import Stored, interim_tables, join_group_facts
 from tillbook.llm.texts import Texts
@@ -36,7 +37,7 @@ _WINDOWS = "doc_id bigint, signature bigint, position int, leads boolean, functi
 _EXCERPTS = (
     f"{docs.KEY}, start int, shingles array<bigint>, "
     "links array<struct<source_id: bigint, shift: int, first: int, last: int>>, "
-    "fully_shared array<struct<first: int, last: int>>"
+    "blocks array<struct<min_hash: bigint, first: int, last: int>>, contents array<array<bigint>>"
 )
 _PASSAGES = f"{docs.KEY}, source_id bigint, start int, end int, source_start int, source_end int, similarity double"
 
@@ -67,19 +68,22 @@ def _shingles(column: pa.Array, search: PassageSearch) -> tuple[np.ndarray, np.n
     return shingles, words.bounds[:-1], words.bounds[1:] - search.shingle_words + 1
 
 
+def _min_hashes(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, function: int) -> tuple:
+    """For each compact window: its min-hash, the function, its centre, and its first and last stretch."""
+    hashes = mixed(shingles, function)
+    windows = compact_windows(hashes, starts, ends, width)
+    first = np.maximum(windows.starts, windows.centres - width + 1)
+    last = np.minimum(windows.centres, windows.ends - width)
+    return mixed(hashes[windows.centres]), np.full(len(first), function), windows.centres, first, last
+
+
 def _windows(batch: pa.RecordBatch, search: PassageSearch) -> dict:
     """The min-hash at ``position`` is that of the stretch ``back`` words earlier and of ``span`` more.
 
     Of a text's windows with the same signature, one ``leads``: it is the one that other documents link to.
     """
     shingles, starts, ends = _shingles(batch["text"], search)
-    found = []
-    for function in range(search.hash_functions):
-        hashes = mixed(shingles, function)
-        windows = compact_windows(hashes, starts, ends, search.width)
-        first = np.maximum(windows.starts, windows.centres - search.width + 1)
-        last = np.minimum(windows.centres, windows.ends - search.width)
-        found.append((mixed(hashes[windows.centres]), np.full(len(first), function), windows.centres, first, last))
+    found = [_min_hashes(shingles, starts, ends, search.width, function) for function in range(search.hash_functions)]
     signatures, functions, centres, first, last = map(np.concatenate, zip(*found))
     rows = np.searchsorted(starts, centres, "right") - 1
     leads = np.zeros(len(rows), bool)
@@ -137,32 +141,60 @@ def _regions(windows: DataFrame, search: PassageSearch) -> DataFrame:
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
+            F.count("*").alias("n_windows"),
             F.bool_or(enough >= F.col("first")).alias("is_candidate"),
-            F.collect_set(F.when(every >= F.col("first"), F.struct("first", every.alias("last")))).alias("in_all"),
+            F.collect_list(F.when(every >= F.col("first"), F.struct("first", every.alias("last")))).alias("in_all"),
         )
+        .withColumn("n_windows", F.sum("n_windows").over(Window.partitionBy("doc_id", "region", "source_id")))
     )
-    link = F.when(F.col("source_id") < F.col("doc_id"), F.struct("source_id", "shift", "first", "last"))
+    is_wanted = (F.col("source_id") < F.col("doc_id")) & (F.col("n_windows") >= search.min_shared_hashes)
+    link = F.when(is_wanted, F.struct("source_id", "shift", "first", "last"))
     regions = links.groupBy("doc_id", "region").agg(
         F.bool_or("is_candidate").alias("is_candidate"),
         F.struct(
             F.min("first").alias("start"),
             (F.max("last") + search.width).alias("end"),
             F.collect_list(link).alias("links"),
-            F.array_distinct(F.flatten(F.collect_list("in_all"))).alias("fully_shared"),
+            F.flatten(F.collect_list("in_all")).alias("fully_shared"),
         ).alias("found"),
     )
-    return regions.where("is_candidate").groupBy("doc_id").agg(F.collect_list("found").alias("regions"))
+    return regions.where("is_candidate").groupBy("doc_id").agg(F.sort_array(F.collect_list("found")).alias("regions"))
+
+
+def _blocks(stretches: np.ndarray, shingled: tuple, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """Cut ascending stretches into runs of neighbours with one min-hash; return the bounds and those min-hashes."""
+    signatures, _, _, first, last = _min_hashes(*shingled, search.width, function=0)
+    order = np.argsort(first)
+    windows = order[np.searchsorted(last[order], stretches)]
+    openings = np.flatnonzero((np.diff(stretches, prepend=-2) > 1) | (np.diff(windows, prepend=-1) != 0))
+    return np.append(openings, len(stretches)), signatures[windows[openings]].view(np.int64)
 
 
 def _excerpts(batch: pa.RecordBatch, search: PassageSearch) -> dict:
-    shingles, starts, ends = _shingles(batch["text"], search)
+    """Each region's shingles, and its fully shared stretches in ``blocks`` with a hash of each one's content."""
+    shingles, starts, ends = shingled = _shingles(batch["text"], search)
     regions, rows = batch["regions"].flatten(), batch["regions"].value_parent_indices().to_numpy()
-    first = starts[rows] + regions.field("start").to_numpy()
-    lengths = np.maximum(np.minimum(starts[rows] + regions.field("end").to_numpy(), ends[rows]) - first, 0)
+    region_starts = np.minimum(starts[rows] + regions.field("start").to_numpy(), np.maximum(starts, ends)[rows])
+    lengths = np.maximum(np.minimum(starts[rows] + regions.field("end").to_numpy(), ends[rows]) - region_starts, 0)
+
+    shared = regions.field("fully_shared")
+    shared_rows = rows[shared.value_parent_indices().to_numpy()]
+    first, last = (starts[shared_rows] + shared.flatten().field(name).to_numpy() for name in ("first", "last"))
+    stretches = covered(first, np.minimum(last, ends[shared_rows] - search.width) + 1)
+    bounds, min_hashes = _blocks(stretches, shingled, search)
+    first, last = stretches[bounds[:-1]], stretches[bounds[1:] - 1]
+    origins = starts[np.searchsorted(starts, first, "right") - 1]
+    blocks = {"min_hash": min_hashes, "first": np.int32(first - origins), "last": np.int32(last - origins)}
+    covering = [*range(0, search.width - 1, search.shingle_words), search.width - 1]
+    contents = pattern_hashes(mixed(shingles), covering)[stretches].view(np.int64)
+    by_region = np.append(np.searchsorted(first, region_starts), len(first))
     return {
         "key": batch["key"].take(rows),
-        "shingles": lists(shingles[ranges(first, lengths)].view(np.int64), bounds_of(lengths)),
-        **{name: regions.field(name) for name in ("start", "links", "fully_shared")},
+        "start": regions.field("start"),
+        "shingles": lists(shingles[ranges(region_starts, lengths)].view(np.int64), bounds_of(lengths)),
+        "links": regions.field("links"),
+        "blocks": lists(pa.record_batch(blocks).to_struct_array(), by_region),
+        "contents": lists(lists(contents, bounds), by_region),
     }
 
 
@@ -176,7 +208,7 @@ def _verified(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Itera
         rows, runs = [], []
         places = zip(*(batch[name].to_pylist() for name in ("first", "source_first", "shift")))
         for row, (first, source_first, shift) in enumerate(places):
-            own, source = (batch[side][row].values.to_numpy().tolist() for side in ("own", "source"))
+            own, source = (batch[side][row].values.to_numpy() for side in ("own", "source"))
             for run in similar_runs(own, source, first + shift - source_first, search.width, search.min_similarity):
                 tail = search.shingle_words - 1
                 rows.append(row)
@@ -209,15 +241,25 @@ def _similar_passages(excerpts: DataFrame, search: PassageSearch) -> DataFrame:
     return pairs.mapInArrow(partial(_verified, search=search), _PASSAGES)
 
 
-def _verbatim_passages(excerpts: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
-    """Link the stretches whose min-hashes are all shared by their content, and chain them into passages."""
-
-    def signed(position: Column) -> Column:
-        signature = F.xxhash64(_part(position, position + search.width))
-        return F.struct(position.alias("position"), signature.alias("signature"))
-
-    positions = F.flatten(F.transform("fully_shared", lambda run: F.sequence(run["first"], run["last"])))
-    stretches = stored(excerpts.select("key.*", F.inline(F.transform(positions, signed)), F.lit(True).alias("leads")))
+def _unsettled_min_hashes(excerpts: DataFrame, similar: DataFrame, search: PassageSearch) -> DataFrame:
+    """The min-hashes of the blocks that have an earlier holder and lie in none of the ``similar`` passages."""
+    blocks = excerpts.select("key", F.inline("blocks"))
+    spans = similar.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    end = F.col("last") + search.min_words
+    is_explained = F.exists("spans", lambda span: (span["start"] <= F.col("first")) & (end <= span["end"]))
+    last_unexplained = F.max(F.when(is_explained, None).otherwise(F.col("key.doc_id")))
+    holders = blocks.join(spans, "key", "left").groupBy("min_hash")
+    return holders.agg((last_unexplained > F.min("key.doc_id")).alias("is_open")).where("is_open").select("min_hash")
+
+
+def _verbatim_passages(excerpts: DataFrame, unsettled: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
+    """Link the stretches of the ``unsettled`` min-hashes by their content, and chain them into passages."""
+    blocks = excerpts.select("key", F.inline(F.arrays_zip("blocks", "contents"))).select("key", "blocks.*", "contents")
+    stretches = stored(
+        blocks.join(unsettled, "min_hash", "left_semi")
+        .select("key", "first", F.posexplode("contents").alias("step", "signature"))
+        .select("key.*", "signature", (F.col("first") + F.col("step")).alias("position"), F.lit(True).alias("leads"))
+    )
     repeats = _linked(stretches, stored).where(F.col("source_id") < F.col("doc_id"))
     alignment = ["doc_id", "text_hash", "source_id", "shift"]
     runs = _numbered_runs(repeats.withColumns(dict.fromkeys(("first", "last"), F.col("position"))), alignment, 1, "run")
@@ -240,11 +282,14 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     identified = documents.select(docs.doc_id(), "text").where(F.col("doc_id").isNotNull())
     with interim_tables(documents.sparkSession) as stored:
         windows = docs.map_texts(identified.select("doc_id", docs.text()), partial(_windows, search=search), _WINDOWS)
-        regions = stored(_regions(_linked(stored(windows), stored), search))
+        with interim_tables(documents.sparkSession) as briefly_stored:
+            regions = stored(_regions(_linked(briefly_stored(windows), briefly_stored), search))
         concerned = docs.one_per_key(docs.keyed(identified, docs.doc_id()).join(regions, "doc_id"), "doc_id", "key")
         texts = concerned.select("key", "regions", "row.text").withColumn("text", docs.text())
         excerpts = stored(docs.map_texts(texts, partial(_excerpts, search=search), _EXCERPTS))
-        passages = stored(_similar_passages(excerpts, search)).unionByName(_verbatim_passages(excerpts, search, stored))
+        similar = stored(_similar_passages(excerpts, search))
+        unsettled = stored(_unsettled_min_hashes(excerpts, similar, search))
+        passages = similar.unionByName(_verbatim_passages(excerpts, unsettled, search, stored))
         longest_first = ["start", F.desc("end"), F.desc("similarity"), "source_id", "source_start", "source_end"]
         earlier = Window.partitionBy("key").orderBy(*longest_first).rowsBetween(Window.unboundedPreceding, -1)
         is_inner = F.coalesce(F.col("end") <= F.max("end").over(earlier), F.lit(False))
@@ -257,7 +302,7 @@ def _cut(batch: pa.RecordBatch) -> dict:
     words = texts.words()
     passages, rows = batch["passages"].flatten(), batch["passages"].value_parent_indices().to_numpy()
     starts, ends = (words.bounds[rows] + passages.field(name).to_numpy() for name in ("start", "end"))
-    removed = np.unique(ranges(starts, ends - starts))
+    removed = covered(starts, ends)
     text_ends = texts.bounds[1:] - 1
     kept = np.ones(len(texts.buffer), bool)
     kept[text_ends] = False
