@@ -13,7 +13,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import documents as docs
@@ -29,7 +29,6 @@ HASH_SEED = 42
 KEY_BLOCKS = 3
 MAX_BUCKET = 32
 
-_ALL_BITS = 2**64 - 1
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -70,21 +69,25 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     return docs.map_texts(rows, partial(_fingerprinted, shingle_words=shingle_words), f"{docs.KEY}, fingerprint bigint")
 
 
-def _finer_masks(mask: int, max_distance: int) -> set[int]:
+def _finer_masks(mask: int, max_distance: int) -> list[int]:
     """Masks with more bits than ``mask``, such that close fingerprints that agree on it agree on one of them."""
     free = [1 << bit for bit in range(64) if not mask >> bit & 1]
     count = min(max_distance + KEY_BLOCKS, len(free))
     blocks = [sum(free[block::count]) for block in range(count)]
-    return {_ALL_BITS - sum(ignored) for ignored in itertools.combinations(blocks, max_distance)}
+    ignored = np.array([sum(chosen) for chosen in itertools.combinations(blocks, max_distance)], np.uint64)
+    return (~ignored).view(np.int64).tolist()
+
+
+def _in_buckets(members: DataFrame, masks: Column) -> DataFrame:
+    """Each fingerprint once for every one of its ``masks``, with the ``bits`` that it has there."""
+    masked = members.select(F.explode(masks.cast("array<bigint>")).alias("mask"), "fingerprint")
+    return masked.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _in_finer_buckets(members: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """Each fingerprint once for every refinement of its ``mask``. The table of refinements depends on no data."""
-    pairs = [(mask & _ALL_BITS, finer) for mask in masks for finer in _finer_masks(mask, max_distance)]
-    table = pa.table(list(np.array(pairs, np.uint64).view(np.int64).T), ["mask", "finer"])
-    refined = members.join(F.broadcast(members.sparkSession.createDataFrame(table)), "mask")
-    bits = F.col("fingerprint").bitwiseAND(F.col("finer"))
-    return refined.select(F.col("finer").alias("mask"), bits.alias("bits"), "fingerprint")
+    """The distance alone bounds the number of masks, to a thousand for two bits."""
+    table = pa.table({"mask": masks, "finer": [_finer_masks(mask, max_distance) for mask in masks]})
+    return _in_buckets(members.join(F.broadcast(members.sparkSession.createDataFrame(table)), "mask"), F.col("finer"))
 
 
 def close_pairs(distinct: DataFrame, stored: Stored, max_distance: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -92,7 +95,7 @@ def close_pairs(distinct: DataFrame, stored: Stored, max_distance: int, max_buck
     bucket = ["mask", "bits"]
     is_crowded = F.col("n_rows") > max(max_bucket, 2**max_distance)
     is_close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    members = _in_finer_buckets(distinct.select("fingerprint", F.lit(0).alias("mask")), [0], max_distance)
+    members = _in_buckets(distinct, F.lit(_finer_masks(0, max_distance)))
     found = []
     while True:
         sizes = stored(members.groupBy(*bucket).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
