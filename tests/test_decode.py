@@ -1,6 +1,7 @@
 """Decoding and validation. The payloads, also the corrupted ones, are made up for these tests."""
 
 import json
+import time
 from datetime import datetime
 from decimal import Decimal
 from random import Random
@@ -38,6 +39,8 @@ def test_anything_but_one_whole_object_decodes_to_nulls(spark):
     payloads += [whole + " x", whole + "}", whole + whole, f"{whole},{whole}", whole[:-1] + ",}"]
     payloads += [whole + "]", whole + ",null", whole + ",7", whole + ',"note":7', whole[:-1] + ',"note":[']
     payloads += [whole.replace("Kettle", "Ket\ntle"), whole.replace("100", "NaN")]
+    payloads += [whole + ",null] garbage", whole + ',{"timestamp":"#"}] x', whole[:-1] + ",1.5:2}"]
+    payloads += [whole.replace("100", number) for number in ("0100", "1.", ".5", "+1", "1e", "1.5.2", "- 1")]
     rows = records(decode_orders(frame(spark, MESSAGES, messages(*payloads))))
     assert len(rows) == len(payloads)
     assert {row[name] for row in rows for name in [*ORDER_FIELDS, "event_timestamp"]} == {None}
@@ -86,6 +89,24 @@ def test_amounts_are_rounded_half_up_and_never_overflow(spark):
     assert read == [amount and Decimal(amount) for amount in cases.values()]
 
 
+def test_amounts_are_plain_numbers_and_no_exponent_makes_them_slow(spark):
+    cases = {'"12,50"': None, '",1,,0,"': None, '" 1"': None, '"."': None, '"1e"': None, '"NaN"': None, "[1]": None}
+    cases |= {'"+.5"': "0.5", '"007."': "7", "5e-3": "0.01", "4.9E-3": "0", "-0": "0"}
+    cases |= {f"0.{'0' * 5000}125e5002": "12.5"}
+    extreme = {"1e20000000": None, "1e-20000000": "0", "0e20000000": "0", f"1e{'9' * 400}": None, "9" * 10**6: None}
+    cases |= extreme | {f'"{text}"': read for text, read in extreme.items()}
+    started = time.monotonic()
+    rows = decode_orders(frame(spark, MESSAGES, messages(*(f'{{"unit_price":{text},"city":"x"}}' for text in cases))))
+    read = [(row["unit_price"], row["city"]) for row in records(rows.orderBy("message_id"))]
+    assert read == [(amount and Decimal(amount), "x") for amount in cases.values()]
+    assert time.monotonic() - started < 20
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    texts = ["12345678901234567890.123", "1.50", "-0", "1E+2", "1e20000000", '[1.50,{"a":2e0,"b":"3.0"}]']
+    assert decoded(spark, [f'{{"note": "\\" 1.0,", "product": {text}}}' for text in texts], "product") == texts
+
+
 def test_iso_times_are_read_in_their_zone_or_else_in_utc(spark):
     cases = {
         "2026-03-15T12:00:30Z": "2026-03-15 12:00:30",

@@ -19,6 +19,17 @@ def test_new_and_retyped_fields_show_in_the_profile(spark):
     ]
 
 
+def test_a_payload_counts_once_per_field_and_kind_whatever_it_repeats(spark):
+    sent = ['{"a":1,"a":2}', '{"b":1e20000000,"n":{"x":1,"x":2}}', '{"c":"{","c":"true","c":true}']
+    assert values(field_profile(frame(spark, MESSAGES, messages(*sent))), "field", "kind", "message_count") == [
+        ("a", "number", 1),
+        ("b", "number", 1),
+        ("c", "boolean", 1),
+        ("c", "text", 1),
+        ("n", "object", 1),
+    ]
+
+
 def test_a_rejected_event_is_known_corrected_or_lost(spark):
     sent = [order(1, quantity=0), order(2), order(2, status="?"), order(3, product=None), order(3, quantity=0)]
     sent += [order(3), order(4, timestamp=""), order(5), order(6, event_id="unreadable")]

@@ -1,17 +1,26 @@
 """From raw messages to typed and validated orders. Works on streams as well as on tables."""
 
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import iso_time
+from tillbook.functions.amounts import AMOUNT, amount
 from tillbook.functions.order_rules import CHECKED_FIELDS, rejection
-from tillbook.sources.tables import ORDER_FIELDS, Table
+from tillbook.sources.tables import ORDER_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "payload_mark"
+
+# The rest of a JSON string after its opening quote. Nothing in these patterns backtracks.
+STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+
+# From the last match on: everything up to the next number outside a string, and that number if it is a whole value.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_NUMBER = rf'\G((?:"{STRING_REST}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -23,43 +32,72 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+@cache
+def _envelope() -> Column:
+    """The payload, with its numbers turned into marked strings, as the first of two elements of an array."""
+    marked_number = F.concat(F.lit('$1"'), _MARK, F.lit("$2"), _MARK, F.lit('"'))
+    quoted = F.regexp_replace("payload", F.lit(_NEXT_NUMBER), marked_number)
+    return F.concat(F.lit("["), quoted, F.lit(',{"timestamp":"'), _MARK, F.lit('"}]'))
+
+
 def parsed_objects(
     messages: DataFrame, name: str, data_type: str, is_complete: Callable[[Column], Column] = lambda _: F.lit(False)
 ) -> DataFrame:
-    """Add the payload as a struct or map of ``data_type``; null unless it is exactly one JSON object.
+    """Add the payload as a struct or map of strings; null unless it is exactly one JSON object.
 
-    ``from_json`` alone would ignore whatever follows the first object. So the payload is parsed as the
-    first of two array elements, of which the second, a null, comes next only if nothing else does. It
-    would also pass off a broken string as just an unreadable field, so the syntax is checked separately,
-    except for the objects of which ``is_complete`` says that no field was lost.
+    ``from_json`` alone would pass numbers through a double and ignore whatever follows the first object. Both are
+    prevented with a mark that no payload can contain, because it is made of its own hash. Each number is quoted
+    between two marks, and a closing object with the mark comes next only if nothing else does. ``from_json`` would
+    also pass off a broken string as just an unreadable field, so the syntax is checked separately, except for the
+    objects of which ``is_complete`` says that no field was lost.
     """
-    envelope = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    elements = F.filter(
-        F.from_json(envelope, f"array<{data_type}>", _STRICT_JSON),
-        lambda element: element.isNull() | is_complete(element) | (F.json_array_length(envelope) == 2),
-    )
-    intact = (F.size(name) == 2) & F.get(name, 1).isNull()
-    return computed_once(messages, name, elements).withColumn(name, F.when(intact, F.get(name, 0)))
+
+    def is_closing(element: Column) -> Column:
+        return element["timestamp"] == F.col(_MARK)
+
+    def if_sound(element: Column) -> Column:
+        return F.when(is_closing(element) | is_complete(element) | (F.json_array_length(_envelope()) == 2), element)
+
+    elements = F.transform(F.from_json(_envelope(), f"array<{data_type}>", _STRICT_JSON), if_sound)
+    marked = messages.withColumn(_MARK, F.concat(F.lit("#"), F.md5("payload"), F.lit("#")))
+    intact = (F.size(name) == 2) & is_closing(F.get(name, 1))
+    return computed_once(marked, name, elements).withColumn(name, F.when(intact, F.get(name, 0)))
+
+
+@cache
+def _written(name: str) -> Column:
+    """A field of the parsed ``order`` as it was written: a string's content, or any other value's JSON text."""
+    value, mark, quote = F.col("order")[name], F.col(_MARK), F.lit('"')
+    unquoted = F.replace(F.replace(value, F.concat(quote, mark)), F.concat(mark, quote))
+    text = F.when(value.startswith(mark), F.replace(value, mark)).when(value.contains(mark), unquoted).otherwise(value)
+    return (F.when(value.startswith(mark), text).try_cast("int") if name == "quantity" else text).alias(name)
+
+
+@cache
+def _amount(name: str) -> Column:
+    return amount(F.col(name)).alias(name)
 
 
 def decode_orders(
     messages: DataFrame,
     read_time: Callable[[str], Column] = iso_time.instant,
-    fields: Iterable[str] = tuple(ORDER_FIELDS),
+    fields: Sequence[str] = tuple(ORDER_FIELDS),
 ) -> DataFrame:
     """Add the typed order ``fields`` and ``event_timestamp`` to every message. Others are skipped unread.
 
     A field that is missing or unreadable is null. Unless the payload is exactly one JSON object, all are.
     """
-    wanted = {**{name: ORDER_FIELDS[name] for name in fields}, "timestamp": "string"}
+    wanted, amounts = [*fields, "timestamp"], [name for name in fields if ORDER_FIELDS[name] == AMOUNT]
     parsed = parsed_objects(
         messages,
         "order",
-        f"struct<{Table('payload', wanted).schema}>",
+        f"struct<{', '.join(f'{name}: string' for name in wanted)}>",
         lambda order: reduce(and_, (order[name].isNotNull() for name in wanted)),
     )
-    orders = parsed.select(*messages.columns, "order.*")
-    return computed_once(orders, "event_timestamp", read_time("timestamp")).drop("timestamp")
+    texts = computed_once(parsed, "order", F.struct(*map(_written, wanted))).select(*messages.columns, "order.*")
+    typed = computed_once(texts, "typed", F.struct(*map(_amount, amounts), read_time("timestamp").alias("instant")))
+    columns = (f"typed.{name}" if name in amounts else name for name in fields)
+    return typed.selectExpr(*messages.columns, *columns, "typed.instant AS event_timestamp")
 
 
 def checked_orders(messages: DataFrame, *also: str) -> DataFrame:

@@ -4,26 +4,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import seconds_between, utc_date
-from tillbook.operators.decode import checked_orders, is_valid, parsed_objects
+from tillbook.operators.decode import STRING_REST, checked_orders, is_valid, parsed_objects
 from tillbook.operators.identity import delivery_order
 from tillbook.sources.datasets import read_events, read_messages
 from tillbook.sources.tables import ORDER_FIELDS
 
-# The kinds of JSON value by the first character of their text. Any other begins a number.
-_JSON_KINDS = {'"': "text", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+# The kinds of JSON value by the first character of their text, strings being given an "s". Any other is a number.
+_JSON_KINDS = {"s": "text", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+_NEXT_STRING = rf'\G([^"]*+")({STRING_REST})'
 
 
-def _json_kind(value: Column) -> Column:
-    opening = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
-    return F.coalesce(*(F.when(opening == first, kind) for first, kind in _JSON_KINDS.items()), F.lit("number"))
+def _field_and_kind(entry: Column) -> Column:
+    opening = F.left(F.coalesce(entry["value"], F.lit("null")), F.lit(1))
+    kind = F.coalesce(*(F.when(opening == first, kind) for first, kind in _JSON_KINDS.items()), F.lit("number"))
+    return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("kind"))
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
-    """Per day, top-level field and kind of value: how many payloads have it, and from when until when."""
+    """Per day, top-level field and kind of value: how many payloads have it, and from when until when.
+
+    A payload that repeats a field counts once for each kind that it gives it. What nested values hold plays no part.
+    """
+    tagged = messages.withColumn("payload", F.regexp_replace("payload", _NEXT_STRING, "$1s$2"))
     return (
-        parsed_objects(messages, "fields", "map<string,variant>")
-        .select("received_at", F.explode("fields").alias("field", "value"))
-        .groupBy(utc_date("received_at").alias("received_date"), "field", _json_kind(F.col("value")).alias("kind"))
+        parsed_objects(tagged, "fields", "map<string,string>")
+        .select("received_at", F.inline(F.array_distinct(F.transform(F.map_entries("fields"), _field_and_kind))))
+        .groupBy(utc_date("received_at").alias("received_date"), "field", "kind")
         .agg(
             F.count("*").alias("message_count"),
             F.min("received_at").alias("first_received_at"),
