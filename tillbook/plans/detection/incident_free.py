@@ -11,6 +11,7 @@ the result is exact however long the chains of dependence are.
 import math
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import reduce
 from operator import add, sub
 
 import pyarrow as pa
@@ -104,34 +105,66 @@ def _walked(blocks: DataFrame) -> DataFrame:
     return rows.mapInArrow(_block_walker(), schema).select(*_INPUT, *_FINDINGS)
 
 
+def _settled_context(walked: DataFrame, block_minutes: int) -> DataFrame:
+    """Each block's rows of the hour before it, with the flag that their own blocks have ``settled`` on so far."""
+    in_hour_before = F.col("minute") >= F.col("block") * block_minutes - spike_rules.BASELINE_MINUTES
+    in_last_hour = F.col("minute") >= (F.col("block") + 1) * block_minutes - spike_rules.BASELINE_MINUTES
+    findings = walked.where(F.col("at_home") & in_last_hour).select(*_CHECK_KEY, F.col("flagged").alias("settled"))
+    return walked.where(~F.col("at_home") & in_hour_before).join(findings, _CHECK_KEY)
+
+
+def _misled_blocks(context: DataFrame) -> DataFrame:
+    return checkpointed(context.where(F.col("flagged") != F.col("settled")).select(*_BLOCK_KEY).distinct())
+
+
+def _with_repairs(walked: DataFrame, repairs: list[DataFrame]) -> DataFrame:
+    """Every block as its latest walk found it."""
+    walks = reduce(DataFrame.unionByName, (rows.withColumn("walk", F.lit(n)) for n, rows in enumerate(repairs)))
+    latest = walks.withColumn("latest", F.max("walk").over(Window.partitionBy(*_BLOCK_KEY))).where("walk = latest")
+    untouched = walked.join(walks.select(*_BLOCK_KEY).distinct(), _BLOCK_KEY, "left_anti")
+    return untouched.unionByName(latest.drop("walk", "latest"))
+
+
 def _consistent_walk(blocks: DataFrame, block_minutes: int) -> DataFrame:
-    """Every minute as its own block found it, once no block rests on a wrong guess any more."""
+    """Every minute as its own block found it, once no block rests on a wrong guess any more.
+
+    All that comes before a series' first misled block is settled, and stays out of the loop. Each repetition
+    writes only the blocks that it walks again.
+    """
     walked = checkpointed(_walked(blocks.withColumn("settled", F.lit(None).cast("boolean"))))
-    in_hour_before = F.col("minute") >= F.col("block") * block_minutes - spike_rules.BASELINE_MINUTES
-    while True:
-        own = walked.where("at_home")
-        guesses = walked.where(~F.col("at_home") & in_hour_before)
-        context = guesses.join(own.select(*_CHECK_KEY, F.col("flagged").alias("settled")), _CHECK_KEY)
-        misled = context.where(F.col("flagged") != F.col("settled")).select(*_BLOCK_KEY)
-        if not misled.count():
-            return own
-        corrected = own.unionByName(context, allowMissingColumns=True).join(misled, _BLOCK_KEY, "left_semi")
-        walked = checkpointed(walked.join(misled, _BLOCK_KEY, "left_anti").unionByName(_walked(corrected)))
+    misled = _misled_blocks(_settled_context(walked, block_minutes))
+    if misled.isEmpty():
+        return walked.where("at_home")
+    since = F.min("block") * block_minutes - spike_rules.BASELINE_MINUTES
+    starts = misled.groupBy(*SERIES, "detector").agg(since.alias("since"))
+    unsettled = checkpointed(walked.join(starts, [*SERIES, "detector"]).where("minute >= since").drop("since"))
+    context, repairs = _settled_context(unsettled, block_minutes), []
+    while not misled.isEmpty():
+        corrected = unsettled.where("at_home").unionByName(context, allowMissingColumns=True)
+        repairs.append(checkpointed(_walked(corrected.join(misled, _BLOCK_KEY, "left_semi"))))
+        context = _settled_context(_with_repairs(unsettled, repairs), block_minutes)
+        misled = _misled_blocks(context)
+    return _with_repairs(walked, repairs).where("at_home")
 
 
 def check_without_incidents(
     minutes: DataFrame, block_minutes: int = BLOCK_MINUTES, warm_up_minutes: int = WARM_UP_MINUTES
 ) -> DataFrame:
-    """Judge every minute row against those of the hour before that the same detector did not flag."""
+    """Judge every minute row against those of the hour before that the same detector did not flag.
+
+    A row is reported as flagged exactly if the walk kept it out of later baselines.
+    """
     if warm_up_minutes < spike_rules.BASELINE_MINUTES:
         raise ValueError("the warm-up must cover the baseline of a block's first minute")
     blocks = in_overlapping_blocks(minutes, block_minutes, warm_up_minutes)
     per_detector = blocks.withColumn("detector", F.explode(F.lit(list(spike_rules.DETECTORS))))
     is_failure = F.col("detector") == spike_rules.FAILURE_DETECTOR
+    evidence = F.when(is_failure, spike_rules.failure_verdict()).otherwise(spike_rules.revenue_verdict())
+    unflagged = F.when(evidence["threshold"].isNull(), spike_rules.INSUFFICIENT).otherwise(spike_rules.NORMAL)
     checks = _consistent_walk(per_detector, block_minutes).withColumns(
         {
             "window_start": from_ticks(F.col("minute"), MINUTE),
-            "verdict": F.when(is_failure, spike_rules.failure_verdict()).otherwise(spike_rules.revenue_verdict()),
+            "verdict": evidence.withField("status", F.when(F.col("flagged"), spike_rules.FLAGGED).otherwise(unflagged)),
             "baseline_windows": F.col("baseline_windows").cast("int"),
             "current_orders": F.col("order_count"),
         }
