@@ -8,7 +8,7 @@ from tillbook.functions.totals import or_zero
 from tillbook.operators.decode import checked_orders, is_valid
 from tillbook.operators.identity import CONTENT, accepted_versions, conflicting_deliveries
 from tillbook.sources.datasets import read_messages, read_table
-from tillbook.sources.scratch import checkpointed
+from tillbook.sources.scratch import cached, checkpointed
 from tillbook.sources.tables import LEDGER
 from tillbook.sources.topic import BATCH_INTERVAL
 
@@ -19,23 +19,20 @@ def batch_accounts(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     ``committed`` turns false at the first batch with a conflict. Only deliveries of disputed ids are
     compared one by one; duplicates are what the other classes leave.
     """
-    orders = checkpointed(
-        checked_orders(messages).select("message_id", "received_at", "rejection", "event_id", *CONTENT)
-    )
-    valid = orders.where(is_valid())
-    versions = checkpointed(accepted_versions(valid, ledger))
-    conflicting = conflicting_deliveries(valid, versions, versions.where("disputed").count())
-    tallies = (
-        orders.select("received_at", F.when(is_valid(), "valid").otherwise("rejected").alias("kind"))
-        .union(versions.where("is_new").select("received_at", F.lit("new")))
-        .union(conflicting.select("received_at", F.lit("conflicting")))
-    )
-    kinds = ("valid", "rejected", "new", "conflicting")
-    batches = checkpointed(
-        tallies.groupBy(floor_to("received_at", BATCH_INTERVAL).alias("batch_start")).agg(
-            *(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds)
+    orders = checked_orders(messages).select("message_id", "received_at", "rejection", "event_id", *CONTENT)
+    valid, kinds = orders.where(is_valid()), ("valid", "rejected", "new", "conflicting")
+    with cached(orders), cached(accepted_versions(valid, ledger)) as versions:
+        conflicting = conflicting_deliveries(valid, versions, versions.where("disputed").count())
+        tallies = (
+            orders.select("received_at", F.when(is_valid(), "valid").otherwise("rejected").alias("kind"))
+            .union(versions.where("is_new").select("received_at", F.lit("new")))
+            .union(conflicting.select("received_at", F.lit("conflicting")))
+        )
+        batches = checkpointed(
+            tallies.groupBy(floor_to("received_at", BATCH_INTERVAL).alias("batch_start")).agg(
+                *(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds)
+            )
         )
-    )
     stop = batches.where(F.col("conflicting_count") > 0).select(F.min("batch_start")).scalar()
     return batches.select(
         "batch_start",

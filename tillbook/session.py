@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The stages of one micro-batch outnumber the default of 100, so every trigger would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Checkpoint files go as soon as no DataFrame needs them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
