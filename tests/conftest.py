@@ -25,15 +25,21 @@ def spark():
     return session
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """The sample shop's tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +65,25 @@ def reports(tmp_path) -> str:
 @pytest.fixture
 def checkpoint(tmp_path) -> str:
     return str(tmp_path / "checkpoint")
+
+
+@pytest.fixture
+def lose_executors(spark):
+    """A local session has no executor to kill, so this makes it forget what the test's jobs have left behind."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, blocks = environment.mapOutputTracker(), environment.blockManager().master()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose() -> None:
+        for shuffle in shuffles() - earlier:
+            status = tracker.shuffleStatuses().get(shuffle)
+            if status.isDefined():
+                status.get().removeOutputsOnExecutor(environment.executorId())
+        tracker.incrementEpoch()
+        for cached in spark._jsc.getPersistentRDDs():
+            blocks.removeRdd(cached, True)
+
+    earlier = shuffles()
+    return lose
