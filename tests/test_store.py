@@ -1,15 +1,15 @@
 from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from tests.builders import DAY, NOON, append, delta, event, event_id, frame, values, write_tables
-from tillbook.sources import store as store_module
 from tillbook.sources.datasets import open_tables, read_table
 from tillbook.sources.files import SharedPath
 from tillbook.sources.scratch import new_workspace, shared_folder
 from tillbook.sources.store import ConcurrentWrite, Store
-from tillbook.sources.tables import ARCHIVE, LEDGER, MINUTE_DELTAS
+from tillbook.sources.tables import ARCHIVE, LEDGER, MINUTE_DELTAS, RAW_ORDERS
 
 
 def ids(snapshot, table=LEDGER):
@@ -28,13 +28,12 @@ def test_tables_become_visible_together_and_old_snapshots_stay(spark, store):
     assert (ids(before), ids(before, ARCHIVE)) == ([event_id(1)], [])
 
 
-def test_a_failed_transaction_leaves_only_an_unused_folder(spark, store):
+def test_a_failed_transaction_shows_nothing(spark, store):
     append(store, LEDGER, [event(1)])
     with pytest.raises(KeyboardInterrupt), store.transaction() as change:
         change.append(LEDGER, frame(spark, LEDGER, [event(2)]))
         raise KeyboardInterrupt
     assert ids(store.snapshot()) == [event_id(1)]
-    assert values(spark.read.parquet(*store.unused_folders()), "event_id") == [event_id(2)]
 
 
 def test_the_second_writer_of_a_table_is_refused(spark, store):
@@ -44,22 +43,32 @@ def test_the_second_writer_of_a_table_is_refused(spark, store):
     assert ids(store.snapshot()) == [event_id(1)]
 
 
-def test_writers_of_different_tables_keep_each_others_work(spark, store):
+def test_writers_of_different_groups_keep_each_others_work(spark, store):
     with store.transaction() as slower:
         slower.append(LEDGER, frame(spark, LEDGER, [event(1)]))
-        append(Store(spark, str(store.root)), ARCHIVE, [event(2)])
-    assert (ids(store.snapshot()), ids(store.snapshot(), ARCHIVE)) == ([event_id(1)], [event_id(2)])
+        append(Store(spark, str(store.root)), RAW_ORDERS, [{"event_id": event_id(2)}])
+    assert (ids(store.snapshot()), ids(store.snapshot(), RAW_ORDERS)) == ([event_id(1)], [event_id(2)])
+    with pytest.raises(ValueError, match="cannot change together"), store.transaction() as mixed:
+        mixed.assign(LEDGER, {})
+        mixed.assign(RAW_ORDERS, {})
 
 
-def test_no_commit_is_lost_when_many_race_for_the_same_version(spark, store):
+def test_exactly_one_of_many_racing_writers_commits(spark, store):
+    all_ready = Barrier(6)
+
     def commit(number):
-        with Store(spark, str(store.root)).transaction() as change:
-            change.marks[f"writer {number}"] = number
+        try:
+            with Store(spark, str(store.root)).transaction() as change:
+                change.assign(LEDGER, {})
+                change.marks["winner"] = number
+                all_ready.wait(60)
+        except ConcurrentWrite:
+            return None
+        return number
 
     with ThreadPoolExecutor(6) as pool:
-        list(pool.map(commit, range(18)))
-    assert sorted(store.snapshot().marks.values()) == list(range(18))
-    assert store.snapshot().version == 18
+        winners = set(pool.map(commit, range(6))) - {None}
+    assert (winners, store.snapshot().version) == ({store.snapshot().marks["winner"]}, 1)
 
 
 def test_replacing_some_days_leaves_the_folders_of_the_others(spark, store):
@@ -74,15 +83,13 @@ def test_replacing_some_days_leaves_the_folders_of_the_others(spark, store):
     assert values(after.read(MINUTE_DELTAS), "window_start", "order_count") == [(NOON, 5), (NOON + 2 * DAY, 1)]
     assert [before[folder] for folder in after.folders(MINUTE_DELTAS) if folder in before] == ["2026-03-17"]
     assert len(after.read(MINUTE_DELTAS, {"2026-03-17"}).inputFiles()) == 1
-    assert len(store.unused_folders()) == 2
 
 
-def test_appends_are_folded_without_losing_rows(store, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_AFTER", 2)
-    for number in range(5):
-        append(store, LEDGER, [event(number)])
-    assert ids(store.snapshot()) == [event_id(number) for number in range(5)]
-    assert len(store.snapshot().folders(LEDGER)) == 2
+def test_appending_nothing_makes_no_commit(store):
+    append(store, LEDGER, [event(1)])
+    before = store.snapshot()
+    append(store, LEDGER, [])
+    assert store.snapshot() == before
 
 
 def test_adopted_tables_are_neither_copied_nor_changed_nor_adopted_twice(spark, store, tmp_path):

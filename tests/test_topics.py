@@ -6,10 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import MINUTE, NOON, SECOND, frame, message, records, values
+from tillbook.sources import topic as topic_module
 from tillbook.sources.broker import BrokerTopic
 from tillbook.sources.files import SharedPath
 from tillbook.sources.tables import MESSAGES, Table
-from tillbook.sources.topic import MAX_ROWS_PER_FILE, MAX_SEGMENTS, FileTopic, segment_count, temporary_topic
+from tillbook.sources.topic import MIN_ROWS_PER_FILE, FileTopic, slice_number, temporary_topic
 from tillbook.streaming.runner import RunningStream
 
 KAFKA_RECORDS = Table(
@@ -40,25 +41,39 @@ def test_batches_come_in_time_order_and_never_split_an_interval(spark, tmp_path,
     assert topic.read().count() == 71
 
     sizes = [*map(len, batches), 1]
-    in_threes = batches_of(topic, f"{checkpoint}-new", segments_per_batch=3)
+    in_threes = batches_of(topic, f"{checkpoint}-new", slices_per_batch=3)
     assert list(map(len, in_threes)) == [sum(sizes[start : start + 3]) for start in range(0, len(sizes), 3)]
 
 
-def test_one_crowded_interval_is_spread_over_all_lanes(spark, tmp_path):
-    lanes = spark.sparkContext.defaultParallelism
-    sent = frame(spark, MESSAGES, [message(number, "x", NOON) for number in range(100 * lanes)])
-    files = FileTopic(spark, str(tmp_path)).publish(sent).read().groupBy("_metadata.file_path").count()
-    assert files.count() == lanes
-    assert all(row["count"] < 200 for row in records(files))
+def evenly_sent(spark, count: int, micros_apart: int, shuffled: bool = False):
+    """Messages in eight partitions, each of which holds one stretch of time unless they are ``shuffled``."""
+    number = F.col("id") * 7919 % count if shuffled else F.col("id")
+    columns = {name: F.lit(None).cast(kind) for name, kind in MESSAGES.fields.items()}
+    columns["received_at"] = F.timestamp_micros(number * micros_apart)
+    return spark.range(count, numPartitions=8).withColumns(columns)
 
 
-def test_copies_of_one_row_are_spread_over_lanes_and_stay_in_one_batch(spark, tmp_path, checkpoint):
-    lanes = spark.sparkContext.defaultParallelism
-    row = {**dict.fromkeys(MESSAGES.columns), **message(1, "x", NOON)}
-    copies = spark.range(10 * lanes, numPartitions=lanes).withColumns({name: F.lit(row[name]) for name in row})
+def test_one_crowded_interval_stays_in_one_batch_and_is_spread_over_all_cores(spark, tmp_path, checkpoint):
+    cores = spark.sparkContext.defaultParallelism
+    copies = evenly_sent(spark, cores * MIN_ROWS_PER_FILE, 0).coalesce(1)
     topic = FileTopic(spark, str(tmp_path / "topic")).publish(copies, batch_rows=3)
-    assert values(topic.read().groupBy("_metadata.file_path").count(), "count") == [10] * lanes
-    assert list(map(len, batches_of(topic, checkpoint))) == [10 * lanes]
+    assert values(topic.read().groupBy("_metadata.file_path").count(), "count") == [MIN_ROWS_PER_FILE] * cores
+    assert list(map(len, batches_of(topic, checkpoint))) == [cores * MIN_ROWS_PER_FILE]
+
+
+@pytest.mark.parametrize("batches", [2, 100])
+def test_batches_have_the_same_bound_however_large_the_backlog_is(spark, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr(topic_module, "ROWS_PER_CORE", 10)
+    bound = 10 * spark.sparkContext.defaultParallelism
+    topic = FileTopic(spark, str(tmp_path)).publish(evenly_sent(spark, 1, 0))
+    topic.publish(evenly_sent(spark, batches * bound, 10**6))
+    assert values(topic.read_latest().groupBy(slice_number()).count(), "count") == [bound] * batches
+
+
+@pytest.mark.parametrize(("shuffled", "files"), [(False, 12), (True, 5)])
+def test_only_rows_that_are_not_clustered_by_time_are_shuffled(spark, tmp_path, shuffled, files):
+    topic = FileTopic(spark, str(tmp_path)).publish(evenly_sent(spark, 400, 10**6, shuffled), batch_rows=80)
+    assert len(topic.read().inputFiles()) == files
 
 
 def test_a_publication_that_fails_leaves_nothing(spark, tmp_path):
@@ -70,13 +85,6 @@ def test_a_publication_that_fails_leaves_nothing(spark, tmp_path):
     assert topic.read().count() == topic.read_latest().count() == 9
 
 
-def test_a_backlog_gets_larger_segments_rather_than_more_until_its_files_are_full():
-    lanes = 4000
-    sizes = [0, 1, 10**9, 10**9 + 1, 10**11 + 7, MAX_SEGMENTS * lanes * MAX_ROWS_PER_FILE + 1]
-    assert [segment_count(size, lanes) for size in sizes] == [0, 1, 1, 2, MAX_SEGMENTS, MAX_SEGMENTS + 1]
-    assert segment_count(10**6, lanes, batch_rows=10_000) == 100
-
-
 def test_a_temporary_topic_is_removed_also_after_a_failure(spark):
     with pytest.raises(KeyError), temporary_topic(spark) as topic:
         files = topic.publish(frame(spark, MESSAGES, [message(1, "x", NOON)])).read().inputFiles()

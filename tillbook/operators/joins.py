@@ -44,8 +44,3 @@ def narrowed_to_batch(stored: DataFrame, batch: DataFrame, key: str, batch_rows:
         return stored
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("key_hash")))
     return stored.join(hashes, F.xxhash64(key) == F.col("key_hash"), "left_semi")
-
-
-def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str, batch_rows: int) -> DataFrame:
-    """The rows of a batch of ``batch_rows`` rows whose ``key`` is absent from ``stored``."""
-    return batch.join(narrowed_to_batch(stored.select(key), batch, key, batch_rows), key, "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import MINUTE, floor_to
-from tillbook.functions.totals import event_totals, summed_totals
+from tillbook.functions.totals import TOTALS, event_totals, summed_totals
 
 OVERALL, CATEGORY, PRODUCT = DIMENSIONS = ("all", "category", "product")
 SERIES = ("dimension", "dimension_value")
@@ -38,6 +38,15 @@ def as_deltas(minutes: DataFrame, batch_id: int, updated_at: datetime) -> DataFr
     return minutes.withColumns({"batch_id": F.lit(batch_id), "updated_at": F.lit(updated_at)})
 
 
+def negated(minutes: DataFrame) -> DataFrame:
+    """Minute rows that take their totals off again."""
+    return minutes.withColumns({name: -F.col(name) for name in TOTALS})
+
+
+def without_empty_minutes(minutes: DataFrame) -> DataFrame:
+    return minutes.where(F.greatest(*map(F.abs, TOTALS)) > 0)
+
+
 def sum_deltas(deltas: DataFrame, *keys: Column | str) -> DataFrame:
     """The four totals per ``keys``, with the ``batch_id`` and ``updated_at`` of the latest addition."""
     latest = [F.max(name).alias(name) for name in ("batch_id", "updated_at")]

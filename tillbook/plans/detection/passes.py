@@ -76,16 +76,19 @@ def record_passes(change: Transaction, computed: DataFrame, first: datetime, las
     return {"checks": checks, "flagged": flagged}
 
 
-def run_detector_pass(store: Store, now: datetime) -> dict[str, int]:
+def run_detector_pass(store: Store, now: datetime, committed_by: datetime | None = None) -> dict[str, int]:
     """Judge the minutes within the horizon of ``now`` on one snapshot of the minute table.
 
     Verdicts and heartbeat are committed together, also when there is nothing to judge, so a pass that
     fails leaves no trace and one that is repeated changes nothing. The ingest may run meanwhile.
+    With ``committed_by``, deltas that were updated later than that are left to the next pass.
     """
     first, last = horizon(now)
     history_start = first - BASELINE_MINUTES * MINUTE
     with store.transaction() as change:
         deltas = change.base.read(MINUTE_DELTAS, utc_days(history_start, last))
+        if committed_by:
+            deltas = deltas.where(F.col("updated_at") <= committed_by)
         minutes = overall_minutes(deltas.where(F.col("window_start").between(history_start, last)))
         checks = check_minutes(minutes).where(F.col("window_start") >= first)
         return record_passes(change, checks.withColumn("evaluated_at", F.lit(now)), now, now)

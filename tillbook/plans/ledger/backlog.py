@@ -1,6 +1,6 @@
 """Taking a whole backlog of messages into the ledger at once, and looking at what that would do."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.order_rules import failed_rules
@@ -11,6 +11,7 @@ from tillbook.operators.minutes import MINUTE_KEY, minute_rows, minute_totals
 from tillbook.plans.ledger.recording import record_events
 from tillbook.sources.datasets import Workspace, open_tables, read_messages, read_table
 from tillbook.sources.reports import Report
+from tillbook.sources.scratch import cached
 from tillbook.sources.store import Store
 from tillbook.sources.tables import LEDGER, MINUTE_DELTAS
 
@@ -21,15 +22,11 @@ def append_backlog(store: Store, messages: DataFrame, reports: str) -> Report:
     Delivery order plays no part, so an id whose deliveries disagree is withheld altogether.
     """
     report = Report(store.spark, reports, "backlog")
-    counts = Observation()
     with store.transaction() as change:
-        versions = accepted_versions(valid_orders(messages), change.base.read(LEDGER)).observe(
-            counts,
-            F.count_if(F.col("is_new") & ~F.col("disputed")).alias("accepted_events"),
-            F.count_if(F.col("is_new") & F.col("disputed")).alias("withheld_ids"),
-        )
-        report.rows = record_events(change, undisputed_new_events(versions))
-    return report.finish(**counts.get)
+        with cached(accepted_versions(valid_orders(messages), change.base.read(LEDGER)).where("is_new")) as new:
+            accepted, withheld = new.agg(F.count_if(~F.col("disputed")), F.count_if("disputed")).first()
+            report.rows = record_events(change, undisputed_new_events(new))
+    return report.finish(accepted_events=accepted, withheld_ids=withheld)
 
 
 def disputed_ids(messages: DataFrame, ledger: DataFrame) -> DataFrame:

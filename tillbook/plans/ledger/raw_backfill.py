@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.order_rules import rejection
@@ -12,6 +12,7 @@ from tillbook.plans import defaults
 from tillbook.plans.ledger.recording import record_events
 from tillbook.sources.datasets import Workspace, recorded_events
 from tillbook.sources.reports import Report
+from tillbook.sources.scratch import cached
 from tillbook.sources.store import Store
 from tillbook.sources.tables import LEDGER, MINUTE_DELTAS, RAW_ORDERS
 
@@ -22,20 +23,12 @@ def backfill_from_raw(store: Store, reports: str, local_until: datetime, utc_off
     Wall times before ``local_until`` were read off a clock ``utc_offset`` ahead of UTC; later ones are UTC.
     """
     report = Report(store.spark, reports, "raw_backfill")
-    counts = Observation()
     with store.transaction() as change:
-        candidates = (
-            change.base.read(RAW_ORDERS)
-            .join(recorded_events(change.base), "event_id", "left_anti")
-            .withColumn("rejection", rejection())
-            .observe(
-                counts,
-                F.count_if(is_valid()).alias("accepted_events"),
-                F.count("rejection").alias("rejected_candidates"),
-            )
-        )
-        report.rows = record_events(change, with_instants(candidates.where(is_valid()), local_until, utc_offset))
-    return report.finish(**counts.get)
+        unseen = change.base.read(RAW_ORDERS).join(recorded_events(change.base), "event_id", "left_anti")
+        with cached(unseen.select(*LEDGER.columns, rejection().alias("rejection"))) as candidates:
+            accepted, rejected = candidates.agg(F.count_if(is_valid()), F.count("rejection")).first()
+            report.rows = record_events(change, with_instants(candidates.where(is_valid()), local_until, utc_offset))
+    return report.finish(accepted_events=accepted, rejected_candidates=rejected)
 
 
 def raw_orders_backfill(

@@ -4,9 +4,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.joins import not_yet_stored
+from tillbook.operators.joins import narrowed_to_batch
 from tillbook.operators.minutes import as_deltas, minute_totals
-from tillbook.sources.store import Transaction
+from tillbook.sources.store import Snapshot, Transaction, days_of
 from tillbook.sources.tables import LEDGER, MINUTE_DELTAS, Table
 
 
@@ -15,20 +15,28 @@ def stamped(change: Transaction, minutes: DataFrame) -> DataFrame:
     return as_deltas(minutes, change.base.version + 1, datetime.now(timezone.utc))
 
 
+def keeps_minutes(stored: Snapshot) -> bool:
+    """A store that has a ledger but no minute table gets none: it would hold only a part of the events."""
+    return stored.has(MINUTE_DELTAS) or not stored.has(LEDGER)
+
+
 def record_events(change: Transaction, events: DataFrame) -> DataFrame:
     """Add events that the ledger lacks to it and to their minutes, and return them as written.
 
-    The deltas are computed from the written rows, so the two tables cannot disagree. A store that has
-    a ledger but no minute table gets none: it would hold only a part of the events.
+    The deltas are computed from the written rows, so the two tables cannot disagree.
     """
     written = change.append(LEDGER, events)
-    if change.base.has(MINUTE_DELTAS) or not change.base.has(LEDGER):
+    if keeps_minutes(change.base):
         change.append(MINUTE_DELTAS, stamped(change, minute_totals(written)))
     return written
 
 
 def set_aside(change: Transaction, table: Table, messages: DataFrame, count: int) -> None:
-    """Add ``count`` messages to a table of problem messages, except those that it has already."""
+    """Add ``count`` messages to a table of problem messages, except those that it has already.
+
+    A message that is replayed keeps its broker time, so only the days of these messages are searched.
+    """
     if change.base.has(table):
-        messages = not_yet_stored(messages, change.base.read(table), "message_id", count)
+        same_days = change.base.read(table, days_of(table, messages)).select("message_id")
+        messages = messages.join(narrowed_to_batch(same_days, messages, "message_id", count), "message_id", "left_anti")
     change.append(table, table.conform(messages).distinct())

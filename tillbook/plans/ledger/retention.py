@@ -1,6 +1,6 @@
 """Keeping the ledger bounded.
 
-Every batch is checked against the whole ledger, so its size sets the cost of ingestion. An old event
+Every live batch is looked up in an index of all its ids, whose scan grows with it. An old event
 may leave it only when the topic can no longer deliver its id, or a replay would count it again.
 """
 

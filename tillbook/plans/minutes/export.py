@@ -10,8 +10,9 @@ from tillbook.functions.clock import DAY, shifted, utc_date
 from tillbook.functions.totals import MONEY, TOTAL_TYPES, metrics
 from tillbook.operators.minutes import SERIES, sum_deltas
 from tillbook.plans import defaults
-from tillbook.sources.datasets import Workspace, read_table
-from tillbook.sources.store import Store
+from tillbook.sources.datasets import read_table
+from tillbook.sources.files import SharedPath
+from tillbook.sources.scratch import new_workspace
 from tillbook.sources.tables import MINUTE_DELTAS, Table
 
 DAILY_METRICS = Table(
@@ -25,9 +26,10 @@ DAILY_METRICS = Table(
         "failed_order_rate": "double",
         "revenue_change": MONEY,
     },
-    day=lambda: F.col("business_date"),
 )
 
+_FOLDER = "business_date="
+
 
 def daily_metrics(deltas: DataFrame, utc_offset: timedelta) -> DataFrame:
     """Each series' metrics per local date, and its revenue against the day before if that had any rows."""
@@ -38,9 +40,13 @@ def daily_metrics(deltas: DataFrame, utc_offset: timedelta) -> DataFrame:
 
 
 def export_daily_metrics(
-    deltas: DataFrame, export: Store, utc_offset: timedelta, dates: Collection[date] = ()
+    deltas: DataFrame, location: str, utc_offset: timedelta, dates: Collection[date] = ()
 ) -> DataFrame:
-    """Export the given business dates, replacing only them, or else all. Returns the rows as written."""
+    """Export the given business dates, replacing only them, or else all. Returns all that the export then holds.
+
+    Each date lies at ``business_date=DATE``, where any Parquet reader finds it once. An earlier export of a date
+    is not deleted but kept under ``_replaced``, which readers skip.
+    """
     if dates:
         shop_midnight = time(tzinfo=timezone(utc_offset))
         start = datetime.combine(min(dates), shop_midnight) - DAY
@@ -49,8 +55,19 @@ def export_daily_metrics(
         rows = rows.where(F.col("business_date").isin(*dates))
     else:
         rows = daily_metrics(deltas, utc_offset)
-    with export.transaction() as change:
-        return change.replace(DAILY_METRICS, rows, {day.isoformat() for day in dates} or None)
+    export = SharedPath(deltas.sparkSession, location)
+    replaced = export / f"_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    with (export / "_staging").temporary_folder() as folder:
+        staged = folder / "dates"
+        rows.hint("rebalance", "business_date").write.partitionBy("business_date").parquet(str(staged))
+        old, new = ({name for name in place.names() if name.startswith(_FOLDER)} for place in (export, staged))
+        for name in sorted({f"{_FOLDER}{day}" for day in dates} or old | new):
+            if name in old:
+                replaced.make_folder()
+                (export / name).rename(replaced / name)
+            if name in new:
+                (staged / name).rename(export / name)
+    return DAILY_METRICS.conform(deltas.sparkSession.read.schema(DAILY_METRICS.schema).parquet(location))
 
 
 def daily_metrics_export(
@@ -58,4 +75,4 @@ def daily_metrics_export(
 ) -> DataFrame:
     """The daily metrics of the whole history, as read back from their export."""
     deltas = read_table(spark, data_dir, MINUTE_DELTAS)
-    return export_daily_metrics(deltas, Workspace(spark, "daily-export").store, utc_offset)
+    return export_daily_metrics(deltas, new_workspace(spark, "daily-export"), utc_offset)

@@ -7,10 +7,12 @@ from tillbook.operators.decode import valid_orders
 from tillbook.operators.identity import CONTENT, first_deliveries
 from tillbook.operators.minutes import MINUTE_KEY, minute_rows, minute_totals
 from tillbook.plans.ledger.recording import stamped
-from tillbook.sources.datasets import Workspace, read_messages
-from tillbook.sources.store import Store, days_of
+from tillbook.sources.datasets import Workspace, changed_days, day_stamps, read_messages
+from tillbook.sources.store import Store
 from tillbook.sources.tables import MINUTE_DELTAS
 
+_MERGED = "merged_days"
+
 
 def rebuild_minutes(store: Store, messages: DataFrame) -> DataFrame:
     """Replace the minute table by that of ``messages`` alone, each id counted as first delivered."""
@@ -26,14 +28,14 @@ def minute_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_deltas(store: Store) -> DataFrame:
-    """Fold the appended deltas into one row per key, filed by day, and return the whole table.
+    """Fold the appended deltas into one row per key, and return the whole table.
 
     Only days that received deltas since the last merge are rewritten. Totals do not change.
     """
     with store.transaction() as change:
-        filed_before = any(change.base.folders(MINUTE_DELTAS).values())
-        days = days_of(MINUTE_DELTAS, change.base.read(MINUTE_DELTAS, days=())) if filed_before else None
+        days = changed_days(change.base, MINUTE_DELTAS, change.base.marks.get(_MERGED, {}))
         change.replace(MINUTE_DELTAS, minute_rows(change.base.read(MINUTE_DELTAS, days)), days)
+        change.marks[_MERGED] = day_stamps(change.result(), MINUTE_DELTAS)
     return change.result().read(MINUTE_DELTAS)
 
 

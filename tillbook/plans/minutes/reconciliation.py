@@ -78,10 +78,14 @@ def mismatches(events: DataFrame, deltas: DataFrame) -> DataFrame:
 
 
 def reconcile(stored: Snapshot, reports: str) -> Report:
-    """Write a report of all mismatching keys, which has passed only if there are none."""
+    """Write a report of all mismatching keys, which has passed only if there are none and no id counts twice.
+
+    An id that was archived and then sent again is in the ledger too, and in its minute twice.
+    """
     report = Report(stored.spark, reports, "reconciliation")
     wrong = report.save_rows(mismatches(recorded_events(stored), stored.read(MINUTE_DELTAS))).count()
-    return report.finish(passed=wrong == 0, mismatching_keys=wrong)
+    doubled = stored.read(LEDGER).join(stored.read(ARCHIVE), "event_id", "left_semi").count()
+    return report.finish(passed=not wrong and not doubled, mismatching_keys=wrong, ids_also_in_archive=doubled)
 
 
 def repair_minutes(store: Store) -> DataFrame:

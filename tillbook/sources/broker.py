@@ -5,13 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import MAX_BROADCAST_KEYS
+
 DEFAULT_BATCH_ROWS = 10_000
 
 _OFFSET_BITS = 48
 
 
 class BrokerTopic:
-    """``client_settings`` are further Kafka consumer properties, such as ``security.protocol``."""
+    """``client_settings`` are further Kafka consumer properties, such as ``security.protocol``.
+
+    ``batch_rows`` is held to the broadcast bound, within which no batch makes a job shuffle its stored table.
+    """
 
     def __init__(
         self,
@@ -24,7 +29,7 @@ class BrokerTopic:
         client = {f"kafka.{name}": value for name, value in (client_settings or {}).items()}
         source = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
         self._spark, self._options = spark, {**client, **source}
-        self._batch_rows = batch_rows or DEFAULT_BATCH_ROWS
+        self._batch_rows = min(batch_rows or DEFAULT_BATCH_ROWS, MAX_BROADCAST_KEYS)
 
     def read(self) -> DataFrame:
         """Everything that the topic retains."""

@@ -1,13 +1,14 @@
 """Reading the tables at a ``data_dir``, which is either a store or a plain folder of ``NAME.parquet``."""
 
-from collections.abc import Collection, Iterator, Sequence
+import zlib
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import SharedPath
 from tillbook.sources.scratch import new_workspace
-from tillbook.sources.store import Snapshot, Store
+from tillbook.sources.store import Manifest, Snapshot, Store
 from tillbook.sources.tables import (
     ARCHIVE,
     LEDGER,
@@ -18,7 +19,7 @@ from tillbook.sources.tables import (
     SCENARIO_HISTORY,
     Table,
 )
-from tillbook.sources.topic import MAX_SEGMENTS, FileTopic, temporary_topic
+from tillbook.sources.topic import FileTopic, temporary_topic
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -35,7 +36,7 @@ def open_tables(
     if not snapshot.version:
         paths = {table.name: _table_path(spark, data_dir, table) for table in (*required, *optional)}
         found = {name: {str(path): None} for name, path in paths.items() if path.exists()}
-        snapshot = Snapshot(spark, 0, found, {})
+        snapshot = Snapshot(spark, {data_dir: Manifest(tables=found)})
     for table in required:
         if not snapshot.has(table):
             raise FileNotFoundError(f"{data_dir} has no table {table.name}")
@@ -54,13 +55,18 @@ def recorded_events(snapshot: Snapshot) -> DataFrame:
     return ledger.unionByName(snapshot.read(ARCHIVE)) if snapshot.has(ARCHIVE) else ledger
 
 
-def gained_events(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The events that were accepted between two snapshots. Only folders that changed are read."""
+def day_stamps(stored: Snapshot, table: Table) -> dict[str, int]:
+    """A checksum of each day's folder names, which a job can keep to see later where ``table`` has changed."""
+    stamps: dict[str, int] = {}
+    for folder, day in sorted(stored.folders(table).items()):
+        stamps[day or ""] = zlib.crc32(folder.encode(), stamps.get(day or "", 0))
+    return stamps
 
-    def only_in(one: Snapshot, other: Snapshot) -> DataFrame:
-        return one.read_unshared(LEDGER, other).unionByName(one.read_unshared(ARCHIVE, other))
 
-    return only_in(after, before).join(only_in(before, after), "event_id", "left_anti")
+def changed_days(stored: Snapshot, table: Table, earlier: Mapping[str, int]) -> set[str] | None:
+    """The days whose stamps differ from ``earlier`` ones, or None, for all, if undated folders came or went."""
+    days = {day for day, _ in day_stamps(stored, table).items() ^ earlier.items()}
+    return None if "" in days else days
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +101,12 @@ def stream_table(
 ) -> DataFrame:
     """A table of a plain folder as a stream in no particular order.
 
-    By default a batch has a split per core, or more if the table would need over ``MAX_SEGMENTS`` batches.
+    By default a batch has a split per core, however large the table is. A file is never divided between batches.
     """
     path = _table_path(spark, data_dir, table)
     if not path.exists():
         raise FileNotFoundError(f"{data_dir} has no {table.name}.parquet to stream")
-    if batch_bytes is None:
-        batch_bytes = max(spark.sparkContext.defaultParallelism * BYTES_PER_TASK, path.size().bytes // MAX_SEGMENTS)
+    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * BYTES_PER_TASK
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{table.name}}}.parquet")

@@ -1,9 +1,8 @@
 """Parquet tables that change together.
 
-A writer saves new folders that nobody reads yet and then publishes a numbered manifest, which lists
-the folders of every table, with one rename. Readers take the newest manifest, so they see all of a
-commit or none of it, and what they see never changes under them. Replaced folders are only dropped
-from the list; no data is ever deleted or overwritten.
+Spark writes new folders that nobody reads yet. One rename then publishes a numbered manifest, which lists the
+current folders of a group of tables. Readers take the newest manifest, so they see all of a commit or none of it.
+A second writer of the group finds its number taken and is refused. No published data is deleted or overwritten.
 
 The file system must rename folders atomically, as HDFS and POSIX file systems do.
 """
@@ -12,33 +11,34 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.sources.files import SharedPath
 from tillbook.sources.tables import Table
 
-_MANIFEST = "manifest.json"
+# The column in which a table's files hold the 64-bit hash of its key.
+KEY_HASH = "key_hash"
 
-# This many appends are rewritten as one folder, and as many of those again as one, three times at most.
-FOLD_AFTER = 24
-_MAX_FOLDS = 3
+_MANIFEST = "manifest.json"
 
 # The folders of one table, each with the ISO date of its rows or None if they may be of any date.
 Folders = Mapping[str, str | None]
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another writer changed one of the same tables first. Nothing was committed."""
+    """Another writer of the same group of tables committed first. Nothing was committed."""
 
 
 def _covering(folders: Folders, days: Collection[str] | None) -> list[str]:
     return [folder for folder, day in folders.items() if days is None or day is None or day in days]
 
 
-def _read(spark: SparkSession, table: Table, folders: Collection[str]) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(*folders) if folders else table.empty(spark)
+def read_places(spark: SparkSession, table: Table, places: Collection[str]) -> DataFrame:
+    """The rows of a table in some of its folders or files."""
+    return spark.read.schema(table.schema).parquet(*places) if places else table.empty(spark)
 
 
 def days_of(table: Table, rows: DataFrame) -> set[str]:
@@ -46,14 +46,35 @@ def days_of(table: Table, rows: DataFrame) -> set[str]:
     return {row[0] for row in rows.select(table.day().cast("string")).distinct().collect()}
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """What one commit left of a group of tables. ``marks`` are small values committed along with the rows."""
+
+    version: int = 0
+    writer: str = ""
+    tables: Mapping[str, Folders] = field(default_factory=dict)
+    marks: Mapping[str, object] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables as one commit left them. ``marks`` are small values committed along with the rows."""
+    """The tables as the latest commit of each group left them."""
 
     spark: SparkSession
-    version: int
-    tables: Mapping[str, Folders]
-    marks: Mapping[str, int | str]
+    groups: Mapping[str, Manifest]
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return sum(manifest.version for manifest in self.groups.values())
+
+    @property
+    def tables(self) -> dict[str, Folders]:
+        return {name: folders for manifest in self.groups.values() for name, folders in manifest.tables.items()}
+
+    @property
+    def marks(self) -> dict:
+        return {name: value for manifest in self.groups.values() for name, value in manifest.marks.items()}
 
     def has(self, table: Table) -> bool:
         return table.name in self.tables
@@ -65,143 +86,107 @@ class Snapshot:
         """A table, empty if it was never written.
 
         With ``days``, folders that hold only other dates are not even listed. Rows of other dates
-        still come along where they share a folder with the wanted ones.
+        still come along from adopted folders, which are not filed by day.
         """
-        return _read(self.spark, table, _covering(self.folders(table), days))
-
-    def read_unshared(self, table: Table, other: "Snapshot") -> DataFrame:
-        """A table without the folders that ``other`` has too. Two snapshots can differ only in these rows."""
-        return _read(self.spark, table, sorted(self.folders(table).keys() - other.folders(table).keys()))
+        return read_places(self.spark, table, _covering(self.folders(table), days))
 
 
 class Transaction:
-    """Changes on top of the snapshot ``base``, invisible until the store commits them."""
+    """Changes to one group of tables on top of the snapshot ``base``, invisible until the store commits them."""
 
     def __init__(self, base: Snapshot, root: SharedPath):
         self.base = base
-        self.id = f"{base.version + 1:010}-{uuid.uuid4().hex}"
-        self.tables: dict[str, Folders] = {}
-        self.marks: dict[str, int | str] = {}
+        self.id = uuid.uuid4().hex
+        self.group: str | None = None
+        self.marks: dict[str, object] = {}
+        self._tables: dict[str, Folders] = {}
         self._root = root
-        self._writes = 0
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table and return them as written.
-
-        Earlier appends are folded together on the way, so that an endless stream leaves a few large
-        files rather than small ones for every batch.
-        """
-        return self._append(table, rows, folds=0, in_place_of=())
+        """Add ``rows`` to a table and return them as written."""
+        return self._write(table, rows, in_place_of=set())
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
         """Put ``rows`` in the place of all that ``read(table, days)`` gives; return them as written."""
-        folder = self._new_folder(table)
-        if table.day is None:
-            table.conform(rows).write.parquet(folder)
-            written = {folder: None}
-        else:
-            # Rebalancing gathers a quiet day in one file and splits a busy day over many tasks.
-            dated = table.conform(rows).withColumn("day", table.day()).hint("rebalance", "day")
-            dated.write.partitionBy("day").parquet(folder)
-            names = SharedPath(self.base.spark, folder).names()
-            written = {f"{folder}/{name}": name.removeprefix("day=") for name in names}
-        return self._swap(table, set(_covering(self.result().folders(table), days)), written)
+        return self._write(table, rows, set(_covering(self.result().folders(table), days)))
+
+    def assign(self, table: Table, folders: Folders) -> None:
+        """Let a table consist of existing folders."""
+        if self.group not in (None, table.commit_group):
+            raise ValueError(f"{table.name} cannot change together with the tables of {self.group}")
+        self.group, self._tables[table.name] = table.commit_group, folders
 
     def result(self) -> Snapshot:
         """``base`` with the changes made so far."""
-        base = self.base
-        return Snapshot(base.spark, base.version, {**base.tables, **self.tables}, {**base.marks, **self.marks})
-
-    def _append(self, table: Table, rows: DataFrame, folds: int, in_place_of: Collection[str]) -> DataFrame:
-        suffix = f"-fold{folds}"
-        folder = self._new_folder(table) + suffix
-        table.conform(rows).write.parquet(folder)
-        written = self._swap(table, in_place_of, {folder: None})
-        peers = [path for path in self.tables[table.name] if path.endswith(suffix)]
-        if len(peers) >= FOLD_AFTER and folds < _MAX_FOLDS:
-            self._append(table, _read(self.base.spark, table, peers).hint("rebalance"), folds + 1, peers)
-        return written
-
-    def _swap(self, table: Table, old: Collection[str], new: Folders) -> DataFrame:
-        kept = {path: day for path, day in self.result().folders(table).items() if path not in old}
-        self.tables[table.name] = {**kept, **new}
-        return _read(self.base.spark, table, new)
-
-    def _new_folder(self, table: Table) -> str:
-        self._writes += 1
-        return f"{self._root}/data/{table.name}/{self.id}-{self._writes}"
+        old = self.base.groups.get(self.group, Manifest())
+        new = Manifest(old.version + 1, self.id, {**old.tables, **self._tables}, {**old.marks, **self.marks})
+        if self.group is None or (new.tables, new.marks) == (old.tables, old.marks):
+            return self.base
+        return Snapshot(self.base.spark, {**self.base.groups, self.group: new})
+
+    def _write(self, table: Table, rows: DataFrame, in_place_of: set[str]) -> DataFrame:
+        folder = self._root / f"data/{table.name}/{self.base.version + 1:010}-{uuid.uuid4().hex}"
+        rows = table.conform(rows)
+        if table.key:
+            rows = rows.withColumn(KEY_HASH, F.xxhash64(table.key))
+        if table.day is None:
+            rows.write.parquet(str(folder))
+            written = {str(folder): None}
+        else:
+            # Rebalancing gathers a quiet day in one file and splits a busy day over many tasks.
+            rows.withColumn("day", table.day()).hint("rebalance", "day").write.partitionBy("day").parquet(str(folder))
+            written = {f"{folder}/{name}": name.removeprefix("day=") for name in folder.names()}
+        kept = {path: day for path, day in self.result().folders(table).items() if path not in in_place_of}
+        self.assign(table, {**kept, **written})
+        return read_places(self.base.spark, table, written)
 
 
 class Store:
-    """The tables under one location. Writers of different tables may run side by side."""
+    """The tables under one location. Each group of them takes one writer at a time, whatever the others do."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = SharedPath(spark, location)
-        self._versions = self.root / "versions"
-        self._seen = 0
+        self._manifests = self.root / "manifests"
+        self._seen: dict[str, Manifest] = {}
 
     def adopt(self, source: Snapshot, *tables: Table) -> "Store":
         """Start those of ``tables`` that the store lacks as they are in ``source``.
 
         Their files are listed, not copied, so they must stay in place. They are never changed.
         """
-        with self.transaction() as change:
-            for table in tables:
-                if source.has(table) and not change.base.has(table):
-                    change.tables[table.name] = source.folders(table)
+        for group in {table.commit_group for table in tables}:
+            with self.transaction() as change:
+                for table in tables:
+                    if table.commit_group == group and source.has(table) and not change.base.has(table):
+                        change.assign(table, source.folders(table))
         return self
 
     def snapshot(self) -> Snapshot:
-        """The tables as the latest commit left them."""
-        self._seen = self._versions.last_number(at_least=self._seen)
-        return self.snapshot_at(self._seen)
-
-    def snapshot_at(self, version: int) -> Snapshot:
-        manifest = self._manifest(version) if version else {"tables": {}, "marks": {}}
-        return Snapshot(self.spark, version, manifest["tables"], manifest["marks"])
+        groups = {}
+        for group in self._manifests.names():
+            seen = self._seen.get(group, Manifest())
+            latest = (self._manifests / group).last_number(at_least=seen.version)
+            groups[group] = seen if latest == seen.version else self._manifest(group, latest)
+        self._seen = groups
+        return Snapshot(self.spark, groups)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit what the block writes, or nothing if it raises."""
+        """Commit what the block writes, or nothing if it raises or changes nothing."""
         change = Transaction(self.snapshot(), self.root)
         yield change
-        if change.tables or change.marks:
+        if change.result() is not change.base:
             self.commit(change)
 
     def commit(self, change: Transaction) -> None:
-        """Publish ``change`` on top of whatever other writers have done to other tables meanwhile."""
-        while True:
-            latest = self.snapshot()
-            for name in change.tables:
-                if latest.tables.get(name) != change.base.tables.get(name):
-                    raise ConcurrentWrite(f"{name} in {self.root} was changed by another writer")
-            manifest = {
-                "transaction": change.id,
-                "tables": {**latest.tables, **change.tables},
-                "marks": {**latest.marks, **change.marks},
-            }
-            if self._publish(latest.version + 1, manifest):
-                return
-
-    def unused_folders(self) -> list[str]:
-        """Replaced and never committed data, for an operator to remove while no job is running."""
-        used = {folder for folders in self.snapshot().tables.values() for folder in folders}
-        unused = []
-        for table in (self.root / "data").names():
-            for name in (self.root / f"data/{table}").names():
-                write = self.root / f"data/{table}/{name}"
-                days = [f"{write}/{part}" for part in write.names() if part.startswith("day=")]
-                unused += [folder for folder in days or [str(write)] if folder not in used]
-        return unused
-
-    def _publish(self, version: int, manifest: dict) -> bool:
-        """Whether this manifest became ``version``. A draft that comes second lands inside the first."""
-        draft = self.root / f"drafts/{uuid.uuid4().hex}"
-        (draft / _MANIFEST).create(json.dumps(manifest, indent=1))
-        self._versions.make_folder()
-        draft.rename(self._versions.numbered(version))
-        return self._manifest(version)["transaction"] == manifest["transaction"]
-
-    def _manifest(self, version: int) -> dict:
-        return json.loads((self._versions.numbered(version) / _MANIFEST).read_text())
+        """Publish ``change``. A draft whose number is taken lands inside the winner's folder, where none reads it."""
+        manifest, versions = change.result().groups[change.group], self._manifests / change.group
+        draft = versions / f"_draft-{change.id}"
+        (draft / _MANIFEST).create(json.dumps(asdict(manifest), indent=1))
+        draft.rename(versions.numbered(manifest.version))
+        if self._manifest(change.group, manifest.version).writer != change.id:
+            raise ConcurrentWrite(f"{change.group} in {self.root} was changed by another writer")
+
+    def _manifest(self, group: str, version: int) -> Manifest:
+        return Manifest(**json.loads(((self._manifests / group).numbered(version) / _MANIFEST).read_text()))

@@ -4,20 +4,33 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.functions.clock import utc_date
+from tillbook.functions.amounts import AMOUNT
+from tillbook.functions.clock import EPOCH, utc_date
 from tillbook.functions.totals import MONEY, TOTAL_TYPES
 
-AMOUNT = "decimal(12,2)"
+# The groups of tables that change together, named for the jobs that write them.
+INGEST, LANDING, DETECTOR = "ingest", "landing", "detector"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A name and its columns. ``day`` gives the date under which a store files a row."""
+    """A name and its columns.
+
+    In a store, ``day`` gives the date under which a row is filed, ``key`` is the column by which rows are looked
+    up, and the tables of one ``group`` are committed together.
+    """
 
     name: str
     fields: Mapping[str, str]
     day: Callable[[], Column] | None = None
+    key: str | None = None
+    group: str | None = None
+
+    @property
+    def commit_group(self) -> str:
+        return self.group or self.name
 
     @property
     def columns(self) -> list[str]:
@@ -41,6 +54,19 @@ def window_day() -> Column:
     return utc_date("window_start")
 
 
+def received_day() -> Column:
+    return utc_date("received_at")
+
+
+def _event_day() -> Column:
+    return utc_date("event_timestamp")
+
+
+def _wall_day() -> Column:
+    """Raw orders without a time are filed under the first day of 1970."""
+    return F.coalesce(F.col("event_timestamp").cast("date"), F.lit(EPOCH.date()))
+
+
 # The fields of an order apart from its time, which each ingestion path reads in its own way.
 ORDER_FIELDS = {
     "event_id": "string",
@@ -79,9 +105,24 @@ LEDGER = Table(
         "status": "string",
         "total_amount": AMOUNT,
     },
+    day=_event_day,
+    key="event_id",
+    group=INGEST,
 )
 
-ARCHIVE = Table("archived_events", LEDGER.fields)
+ARCHIVE = Table("archived_events", LEDGER.fields, day=_event_day, group=INGEST)
+
+# The version of an event that operators chose: that of a message or, without one, that which came first.
+DECISIONS = Table(
+    "conflict_decisions",
+    {"decision_id": "bigint", "event_id": "string", "message_id": "bigint", "decided_at": "timestamp"},
+)
+
+# The decision that counts for each settled id, with the version that came first and the one chosen.
+_VERSION = f"struct<{', '.join(f'{name}: {kind}' for name, kind in LEDGER.fields.items() if name != LEDGER.key)}>"
+APPLIED_DECISIONS = Table(
+    "applied_decisions", {**DECISIONS.fields, "original": _VERSION, "chosen": _VERSION}, group=INGEST
+)
 
 MINUTE_DELTAS = Table(
     "minute_deltas",
@@ -94,9 +135,12 @@ MINUTE_DELTAS = Table(
         "updated_at": "timestamp",
     },
     day=window_day,
+    group=INGEST,
 )
 
-RAW_ORDERS = Table("landed_orders", {**ORDER_FIELDS, "event_timestamp": "timestamp_ntz"})
+RAW_ORDERS = Table(
+    "landed_orders", {**ORDER_FIELDS, "event_timestamp": "timestamp_ntz"}, day=_wall_day, key="event_id", group=LANDING
+)
 
 QUARANTINE = Table(
     "quarantined_messages",
@@ -108,10 +152,12 @@ QUARANTINE = Table(
         "received_at": "timestamp",
         "payload": "string",
     },
+    day=received_day,
+    group=INGEST,
 )
 
 # Messages that the raw order table cannot hold. The reason is the first column that does not fit.
-UNSTORABLE = Table("unstorable_messages", QUARANTINE.fields)
+UNSTORABLE = Table("unstorable_messages", QUARANTINE.fields, day=received_day, group=LANDING)
 
 CHECKS = Table(
     "anomaly_checks",
@@ -132,11 +178,13 @@ CHECKS = Table(
         "evaluated_at": "timestamp",
     },
     day=window_day,
+    group=DETECTOR,
 )
 
 HEARTBEAT = Table(
     "detector_status",
     {"singleton": "boolean", "last_successful_run": "timestamp", "detector_version": "string"},
+    group=DETECTOR,
 )
 
 PROBE_SENDS = Table(
@@ -198,4 +246,5 @@ INPUT_TABLES = (
     SCENARIO_CASES,
     SCENARIO_HISTORY,
     READ_REQUESTS,
+    DECISIONS,
 )

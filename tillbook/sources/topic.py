@@ -1,66 +1,69 @@
-"""A folder of Parquet files that Spark's file stream reads in time order, where there is no broker.
+"""Rows staged as Parquet in slices of time, so that they can be streamed in order where there is no broker.
 
-Rows are published in segments that cover whole ten-second intervals. A segment has the same number
-of files as every other, one per lane, and a stream takes that many files per trigger, oldest first.
-So a micro-batch holds whole segments: batches follow each other in time, none splits an interval,
-and even a single crowded interval is written and read by many lanes in parallel.
+Spark's file stream cannot keep the files of one folder in one batch. So it follows a one-line notice for each
+slice, and a micro-batch reads the folders that its notices name. Batches follow each other in time and none splits
+a ten-second interval, yet each is written and read by any number of tasks.
 """
 
-import json
 import math
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import Protocol
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import ticks
+from tillbook.functions.clock import floor_div, ticks
 from tillbook.sources.files import SharedPath
 from tillbook.sources.scratch import temporary_folder
 from tillbook.sources.tables import MESSAGES, Table
 
 BATCH_INTERVAL = timedelta(seconds=10)
 
-# Unless a publisher asks for another size, the files of a full segment hold between these numbers of rows.
-MIN_ROWS_PER_FILE = 250_000
-MAX_ROWS_PER_FILE = 4_000_000
+ROWS_PER_CORE = 250_000
+MIN_ROWS_PER_FILE = 1000
 
-# Every batch is compared with all that the batches before it have stored. So that the work of a backlog
-# stays in proportion to its size, it is cut into larger segments rather than into more than this many.
-MAX_SEGMENTS = 16
+# A slice's number is this many times that of its publication, plus its place in it.
+_PUBLICATION_STEP = 10**9
 
-# Were each input task to feed thousands of lanes, the shuffle would consist of countless tiny blocks.
-# The next task starts a prime number of lanes further on, so that tasks take turns on any number of lanes.
-_LANES_PER_TASK = 64
-_LANE_STEP = 67
+# A file stream takes files in the order of their modification times, which tick as coarsely as this.
+_CLOCK_TICK_SECONDS = 0.011
 
-_LAST_STAMP = "_last_stamp"
-_STAMP_SPACING_MILLIS = 1000
-_LISTED_BATCHES = 100
 
+def default_batch_rows(spark: SparkSession) -> int:
+    """The bound of a micro-batch. It follows the size of the cluster, and never that of the data."""
+    return spark.sparkContext.defaultParallelism * ROWS_PER_CORE
 
-class Topic(Protocol):
-    """What the jobs need of a source of messages."""
 
-    def read(self) -> DataFrame: ...
+def slice_number() -> Column:
+    """For rows that are read from a topic: the slice that holds them."""
+    return F.regexp_extract("_metadata.file_path", r"/slice=(\d+)/[^/]+$", 1).cast("bigint")
+
+
+class SliceStream:
+    """A topic as the source of one streaming query. ``current`` are the slices of the batch being delivered."""
 
-    def read_stream(self) -> DataFrame: ...
+    def __init__(self, topic: "FileTopic", notices: DataFrame, slices_per_batch: int):
+        self.topic, self.notices, self.slices_per_batch = topic, notices, slices_per_batch
+        self.current: list[int] = []
 
+    def rows_of(self, notices: DataFrame) -> DataFrame:
+        self.current = sorted(int(notice.value) for notice in notices.collect())
+        return self.topic.read_slices(self.current, notices.sparkSession)
 
-def segment_count(size: int, lanes: int, batch_rows: int | None = None) -> int:
-    """Into how many segments a publication of ``size`` rows is to be cut."""
-    rows_per_file = min(max(size / MAX_SEGMENTS / lanes, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
-    return math.ceil(size / (batch_rows or lanes * math.ceil(rows_per_file)))
 
+Source = DataFrame | SliceStream
 
-def _lane(table: Table, lanes: int) -> Column:
-    """A row's lane. It depends on the input partition too, so masses of identical rows are spread as well."""
-    first_of_task = F.spark_partition_id().cast("bigint") * _LANE_STEP
-    return (first_of_task + F.pmod(F.hash(*table.columns), _LANES_PER_TASK)) % lanes
+
+class Topic(Protocol):
+    """What the jobs need of a source of messages."""
+
+    def read(self) -> DataFrame: ...
+
+    def read_stream(self) -> Source: ...
 
 
 class FileTopic:
@@ -70,87 +73,76 @@ class FileTopic:
         self._spark, self._table, self._time_column = spark, table, time_column
         self._root = SharedPath(spark, location)
         self._publications = self._root / "publications"
-        self._settings = self._root / "topic.json"
 
     def publish(self, rows: DataFrame, batch_rows: int | None = None) -> "FileTopic":
-        """Queue all of ``rows`` or none behind what was published before, in segments of about ``batch_rows``.
+        """Queue all of ``rows`` or none behind what was published before.
 
-        The first publication fixes the number of lanes: one per core, or more if its rows need them.
+        A slice has fewer than ``batch_rows`` rows apart from those of its last interval, which stays whole.
         """
-        size = rows.count()
-        if not self._settings.exists():
-            needed = math.ceil(size / MAX_SEGMENTS / MAX_ROWS_PER_FILE)
-            self._publications.make_folder()
-            self._settings.create(json.dumps({"lanes": max(self._spark.sparkContext.defaultParallelism, needed)}))
-        lanes = self._lanes()
-        numbered, segments = self._with_segment(self._table.conform(rows), segment_count(size, lanes, batch_rows))
-        file_number = (F.col("segment") * lanes + _lane(self._table, lanes)).cast("int")
-        files = numbered.repartitionById(segments * lanes, file_number).select(*self._table.columns)
+        size, batch_rows = rows.count(), batch_rows or default_batch_rows(self._spark)
+        publication = self._publications.last_number() + 1
+        starts = self._slice_starts(rows, batch_rows) if size > batch_rows else []
+        numbers = range(publication * _PUBLICATION_STEP, publication * _PUBLICATION_STEP + max(len(starts), 1))
+        rows_per_file = math.ceil(min(size, batch_rows) / self._spark.sparkContext.defaultParallelism)
         with self._root.temporary_folder() as folder:
-            files.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/files")
-            self._release(folder / "files", segments, lanes)
+            staged = folder / "staged"
+            writer = self._with_slice(self._table.conform(rows), starts, numbers[0]).write.partitionBy("slice")
+            writer.option("maxRecordsPerFile", max(rows_per_file, MIN_ROWS_PER_FILE)).parquet(f"{staged}/rows")
+            for number in numbers:
+                (staged / f"rows/slice={number}").make_folder()
+                (staged / f"notices/{number}").create(str(number))
+                time.sleep(_CLOCK_TICK_SECONDS)
+            self._publications.make_folder()
+            staged.rename(self._publications.numbered(publication))
         return self
 
+    def slices(self, first: int = 0) -> list[int]:
+        """The numbers of the published slices from ``first`` on, in order."""
+        self._check_exists()
+        known = first // _PUBLICATION_STEP
+        publications = range(max(known, 1), self._publications.last_number(at_least=known) + 1)
+        notices = (self._publications.numbered(publication) / "notices" for publication in publications)
+        return sorted(number for folder in notices for number in map(int, folder.names()) if number >= first)
+
+    def read_slices(self, numbers: Sequence[int], spark: SparkSession | None = None) -> DataFrame:
+        folders = [f"{self._publications}/{number // _PUBLICATION_STEP:010}/rows/slice={number}" for number in numbers]
+        return (spark or self._spark).read.schema(self._table.schema).parquet(*folders)
+
     def read(self) -> DataFrame:
         """Everything that the topic holds."""
-        return self._read(self._publications)
+        return self.read_slices(self.slices())
 
     def read_latest(self) -> DataFrame:
         """The rows of the latest publication."""
-        return self._read(self._publications.numbered(self._publications.last_number()))
-
-    def read_stream(self, segments_per_batch: int = 1) -> DataFrame:
-        """The topic from its earliest row. Taking several segments at once suits many small publications."""
-        files = self._lanes() * segments_per_batch
-        reader = self._spark.readStream.schema(self._table.schema).options(
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=files,
-            # A cached listing that ended within a segment would cut that batch short.
-            maxCachedFiles=files * _LISTED_BATCHES,
-        )
-        return reader.parquet(str(self._publications))
-
-    def _read(self, folder: SharedPath) -> DataFrame:
+        return self.read_slices(self.slices(self._publications.last_number() * _PUBLICATION_STEP))
+
+    def read_stream(self, slices_per_batch: int = 1) -> SliceStream:
+        """The topic from its earliest row. Taking several slices at once suits many small publications."""
         self._check_exists()
-        return self._spark.read.schema(self._table.schema).parquet(str(folder), recursiveFileLookup=True)
+        reader = self._spark.readStream.option("maxFilesPerTrigger", slices_per_batch)
+        return SliceStream(self, reader.text(f"{self._publications}/*/notices"), slices_per_batch)
 
     def _check_exists(self) -> None:
-        if not self._settings.exists():
+        if not self._publications.exists():
             raise FileNotFoundError(f"nothing was ever published to {self._root}")
 
-    def _lanes(self) -> int:
-        self._check_exists()
-        return json.loads(self._settings.read_text())["lanes"]
-
-    def _with_segment(self, rows: DataFrame, wanted: int) -> tuple[DataFrame, int]:
-        """Number the rows' ``segment`` in time order, about ``wanted`` equal ones, and say how many there are."""
-        if wanted <= 1:
-            return rows.withColumn("segment", F.lit(0)), 1
-        timed = rows.withColumn("interval", ticks(self._time_column, BATCH_INTERVAL))
-        shares = [number / wanted for number in range(wanted)]
-        starts = sorted(set(timed.approxQuantile("interval", shares, 0.05 / wanted)))
-        if len(starts) == 1:
-            return self._with_segment(rows, 1)
-        cutter = Bucketizer(splits=[-math.inf, *starts[1:], math.inf], inputCol="interval", outputCol="segment")
-        return cutter.transform(timed), len(starts)
-
-    def _release(self, folder: SharedPath, segments: int, lanes: int) -> None:
-        """Show the files that Spark wrote as ``part-NUMBER-…``, after filling up the lanes that got no row.
-
-        A file stream orders files by modification time, so each segment is stamped later than the one before.
-        """
-        previous = self._publications.last_number()
-        stamp = time.time_ns() // 1_000_000
-        if previous:
-            stamp = max(stamp, int((self._publications.numbered(previous) / _LAST_STAMP).read_text()))
-        written = {int(name.split("-")[1]): name for name in folder.names()}
-        for number in range(segments * lanes):
-            file = folder / written.get(number, f"empty-{number}")
-            if number not in written:
-                file.create()
-            file.set_modified(stamp + (number // lanes + 1) * _STAMP_SPACING_MILLIS)
-        (folder / _LAST_STAMP).create(str(stamp + segments * _STAMP_SPACING_MILLIS))
-        folder.rename(self._publications.numbered(previous + 1))
+    def _slice_starts(self, rows: DataFrame, batch_rows: int) -> list[int]:
+        """The first interval of each slice. The window sees a count per interval, 8,640 a day at any traffic."""
+        intervals = rows.groupBy(ticks(self._time_column, BATCH_INTERVAL).alias("interval")).count()
+        before = F.sum("count").over(Window.orderBy("interval")) - F.col("count")
+        slices = intervals.withColumn("slice", floor_div(before, batch_rows)).groupBy("slice").agg(F.min("interval"))
+        return sorted(start for _, start in slices.collect())
+
+    def _with_slice(self, rows: DataFrame, starts: list[int], first_number: int) -> DataFrame:
+        """Rows that are clustered by time stay where they are. Others are shuffled, to avoid countless small files."""
+        if len(starts) <= 1:
+            return rows.withColumn("slice", F.lit(first_number))
+        cutter = Bucketizer(splits=[-math.inf, *starts[1:], math.inf], inputCol="interval", outputCol="slice")
+        cut = cutter.transform(rows.withColumn("interval", ticks(self._time_column, BATCH_INTERVAL))).drop("interval")
+        sliced = cut.withColumn("slice", F.col("slice").cast("bigint") + first_number)
+        shares = sliced.select(F.spark_partition_id().alias("task"), "slice").distinct()
+        pieces, tasks = shares.agg(F.count("*"), F.count_distinct("task")).first()
+        return sliced if pieces <= 2 * (tasks + len(starts)) else sliced.hint("rebalance", "slice")
 
 
 @contextmanager

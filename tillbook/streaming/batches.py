@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.decode import checked_orders, is_valid
+from tillbook.operators.decode import checked_orders, is_valid, valid_orders
 from tillbook.operators.identity import CONTENT, accepted_versions, conflicting_deliveries
-from tillbook.operators.joins import narrowed_to_batch
 from tillbook.sources.scratch import cached
+from tillbook.sources.store import Snapshot, Transaction
+from tillbook.sources.tables import APPLIED_DECISIONS, LEDGER
+from tillbook.sources.topic import Source
+from tillbook.streaming.known_rows import KnownRows
 
 
 @dataclass(frozen=True)
@@ -35,14 +38,27 @@ class ExaminedBatch:
         return self.versions.where("is_new")
 
 
+def known_events(source: Source | None = None) -> KnownRows:
+    """The ledger lookups for a stream that records the first valid delivery of every id."""
+    return KnownRows(LEDGER, valid_orders, CONTENT, source)
+
+
+def _settled(versions: DataFrame, stored: Snapshot) -> DataFrame:
+    """An id on which operators have decided is disputed no more."""
+    if not stored.has(APPLIED_DECISIONS):
+        return versions
+    decided = versions.join(stored.read(APPLIED_DECISIONS).select("event_id", "decision_id"), "event_id", "left")
+    return decided.withColumn("disputed", F.col("disputed") & F.col("decision_id").isNull()).drop("decision_id")
+
+
 @contextmanager
-def examined(messages: DataFrame, ledger: DataFrame) -> Iterator[ExaminedBatch]:
+def examined(messages: DataFrame, change: Transaction, known: KnownRows | None = None) -> Iterator[ExaminedBatch]:
     """The batch, cached for the length of a block."""
     deliveries = checked_orders(messages).select("message_id", "received_at", "rejection", "event_id", *CONTENT)
     with cached(deliveries):
         size, rejected = deliveries.agg(F.count("*"), F.count("rejection")).first()
         orders = deliveries.where(is_valid())
-        known = narrowed_to_batch(ledger, orders, "event_id", size - rejected)
-        with cached(accepted_versions(orders, known)) as versions:
+        ledger = (known or known_events()).of_batch(change, orders, size - rejected)
+        with cached(_settled(accepted_versions(orders, ledger), change.base)) as versions:
             new, disputed = versions.agg(F.count_if("is_new"), F.count_if("disputed")).first()
             yield ExaminedBatch(deliveries, versions, size, rejected, new, disputed)

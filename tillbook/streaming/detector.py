@@ -6,10 +6,14 @@ whether the stream runs live or catches up on a backlog; in a backlog, all passe
 computed side by side in one plan.
 """
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +24,20 @@ from tillbook.operators.spikes import check_minutes
 from tillbook.plans import defaults
 from tillbook.plans.detection.passes import record_passes, run_detector_pass
 from tillbook.sources.datasets import Workspace, read_table
-from tillbook.sources.store import Store, Transaction
-from tillbook.sources.tables import CHECKS, MINUTE_DELTAS, Table
-from tillbook.sources.topic import temporary_topic
-from tillbook.streaming.runner import RunningStream
+from tillbook.sources.store import ConcurrentWrite, Store, Transaction
+from tillbook.sources.tables import CHECKS, DETECTOR, MINUTE_DELTAS, Table
+from tillbook.sources.topic import Source, temporary_topic
+from tillbook.streaming.runner import RunningStream, claim_batch
+
+log = logging.getLogger(__name__)
 
 LIVE_INTERVAL = timedelta(seconds=30)
 
 # The overall deltas that a pass still to come may need.
-RECENT_DELTAS = Table("detector_deltas", MINUTE_DELTAS.fields)
+RECENT_DELTAS = Table("detector_deltas", MINUTE_DELTAS.fields, group=DETECTOR)
+
+# Errors of the file system reach Python as any of these, depending on whether Spark or the store meets them.
+_STORAGE_ERRORS = (OSError, ConcurrentWrite, PySparkException, Py4JJavaError)
 
 _PASSES_DONE = "detector_passes_done"
 _STREAM_CLOCK = "detector_stream_clock"
@@ -37,10 +46,32 @@ _STREAM_CLOCK = "detector_stream_clock"
 _NEEDED_FOR = REVISION_HORIZON + BASELINE_MINUTES * MINUTE + MINUTE
 
 
-def start_live_detector(store: Store, checkpoint: str, every: timedelta = LIVE_INTERVAL) -> RunningStream:
-    """Run a pass over the store's minute table at every trigger, so the heartbeat goes on in an idle shop too."""
+def start_live_detector(
+    store: Store,
+    checkpoint: str,
+    every: timedelta = LIVE_INTERVAL,
+    clock: Callable[[], datetime | None] = partial(datetime.now, timezone.utc),
+    on_attempt: Callable[[datetime, bool], object] = lambda now, succeeded: None,
+) -> RunningStream:
+    """Run a pass over the store's minute table at every trigger, so the heartbeat goes on in an idle shop too.
+
+    A pass that meets a storage error is logged and changes nothing. The heartbeat then ages until a later pass
+    succeeds, which catches up because it judges the whole day anyway. No pass is made while ``clock`` gives None.
+    """
+
+    def attempt(beat: DataFrame, number: int) -> None:
+        if (now := clock()) is None:
+            return
+        try:
+            run_detector_pass(store, now, committed_by=now)
+        except _STORAGE_ERRORS:
+            log.exception("the detector pass at %s failed; the next follows as usual", now.isoformat())
+            on_attempt(now, False)
+        else:
+            on_attempt(now, True)
+
     beats = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return RunningStream(beats, lambda *_: run_detector_pass(store, datetime.now(timezone.utc)), checkpoint, every)
+    return RunningStream(beats, attempt, checkpoint, every)
 
 
 @dataclass(frozen=True)
@@ -84,14 +115,14 @@ def _run_due_passes(change: Transaction, deltas: DataFrame, times: PassTimes, un
 def detect_batch(store: Store, times: PassTimes, deltas: DataFrame, batch_id: int = 0) -> None:
     """Take in a batch of deltas and run the passes that lie before its newest one.
 
-    Batches come in order of ``updated_at`` and never divide equal times, so one that is not newer than
-    what the store has seen is a replay.
+    A replayed batch is known by its id. Every delta of a new one counts, however old, in all passes still to come.
     """
     with store.transaction() as change:
         arrived = of_dimension(deltas, OVERALL)
-        if _STREAM_CLOCK in change.base.marks:
-            arrived = arrived.where(F.unix_micros("updated_at") > change.base.marks[_STREAM_CLOCK])
-        newest = arrived.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+        if not claim_batch(change, DETECTOR, batch_id):
+            return
+        clock = F.lit(change.base.marks.get(_STREAM_CLOCK))
+        newest = arrived.agg(F.greatest(F.max(F.unix_micros("updated_at")), clock)).first()[0]
         if newest is None:
             return
         change.marks[_STREAM_CLOCK] = newest
@@ -102,9 +133,12 @@ def detect_batch(store: Store, times: PassTimes, deltas: DataFrame, batch_id: in
 
 
 def start_detector(
-    deltas: DataFrame, store: Store, checkpoint: str, times: PassTimes, every: timedelta | None = None
+    deltas: Source, store: Store, checkpoint: str, times: PassTimes, every: timedelta | None = None
 ) -> RunningStream:
-    """Keep verdicts and heartbeat up to date from a stream of deltas in order of ``updated_at``."""
+    """Keep verdicts and heartbeat up to date from a stream of deltas in order of ``updated_at``.
+
+    The deltas taken in belong to the checkpoint, so a store refuses a stream with another one.
+    """
     return RunningStream(deltas, partial(detect_batch, store, times), checkpoint, every)
 
 

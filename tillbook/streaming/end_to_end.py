@@ -1,6 +1,7 @@
 """The whole system behind one entry point: messages to raw table, ledger, minute metrics and verdicts."""
 
 import json
+from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
 
@@ -17,37 +18,54 @@ from tillbook.plans.reads.metrics import summary
 from tillbook.plans.reads.parameters import Period
 from tillbook.sources.datasets import Workspace, recorded_events, replayed_messages
 from tillbook.sources.reports import Report, as_json, single_values
+from tillbook.sources.scratch import cached
 from tillbook.sources.store import Snapshot, Store
-from tillbook.sources.tables import CHECKS, MINUTE_DELTAS, RAW_ORDERS
+from tillbook.sources.tables import CHECKS, LEDGER, MINUTE_DELTAS, RAW_ORDERS
 from tillbook.sources.topic import Topic
-from tillbook.streaming.ingest import drain_topic, stopping_conflict
+from tillbook.streaming.ingest import BatchOutcome, drain_topic, stopping_conflict
 from tillbook.streaming.landing import start_landing
 
 
+def drain_both_paths(
+    topic: Topic, store: Store, checkpoints: str, on_landed: Callable[[int], object] | None = None
+) -> list[BatchOutcome]:
+    """Land and ingest the topic side by side, each from its own checkpoint. A conflict stops only the ingest."""
+    landing = start_landing(topic.read_stream(), store, f"{checkpoints}/landing", on_batch=on_landed)
+    try:
+        batches = drain_topic(topic, store, f"{checkpoints}/ingest")
+        landing.wait()
+    finally:
+        landing.stop()
+    return batches
+
+
+def _revenue_by_missing_event(stored: Snapshot) -> DataFrame:
+    """The ledger's revenue in one pass: a row for each ``event`` that the raw table lacks, and one for all others."""
+    landed = stored.read(RAW_ORDERS).select("event_id", F.lit(True).alias("landed"))
+    missing = F.when(F.col("landed").isNull(), F.struct(*LEDGER.columns)).alias("event")
+    events = recorded_events(stored).join(landed, "event_id", "left")
+    return events.groupBy(missing).agg(money_sum(completed_amount()).alias("revenue"))
+
+
 def run_system(topic: Topic, store: Store, checkpoints: str, reports: str, now: datetime) -> Report:
-    """Land and ingest the topic side by side, run a detector pass at ``now`` and check the outcome.
+    """Land and ingest the topic, run a detector pass at ``now`` and check the outcome.
 
     The report passes if ledger and minute table hold the same revenue. Its rows are the accepted events
     that the raw table lacks, such as those with a name too long for it. A second run changes nothing.
     """
     report = Report(store.spark, reports, "run")
-    landing = start_landing(topic.read_stream(), store, f"{checkpoints}/landing")
-    try:
-        batches = drain_topic(topic, store, f"{checkpoints}/ingest")
-        detector = run_detector_pass(store, now)
-        landing.wait()
-    finally:
-        landing.stop()
+    batches = drain_both_paths(topic, store, checkpoints)
+    detector = run_detector_pass(store, now)
 
-    stored = store.snapshot()
-    events, deltas = recorded_events(stored), stored.read(MINUTE_DELTAS)
-    not_landed = report.save_rows(events.join(stored.read(RAW_ORDERS), "event_id", "left_anti"))
-    missing, ledger_revenue, minute_revenue, last_day = single_values(
-        not_landed.select(F.count("*")),
-        events.select(money_sum(completed_amount())),
-        of_dimension(deltas, OVERALL).select(money_sum("completed_revenue")),
-        summary(deltas, Period.resolve(now=now)).select(as_json()),
-    )
+    stored, period = store.snapshot(), Period.resolve(now=now)
+    with cached(_revenue_by_missing_event(stored)) as revenues:
+        not_landed = report.save_rows(revenues.where(F.col("event").isNotNull()).select("event.*"))
+        missing, ledger_revenue, minute_revenue, last_day = single_values(
+            not_landed.select(F.count("*")),
+            revenues.select(money_sum("revenue")),
+            of_dimension(stored.read(MINUTE_DELTAS), OVERALL).select(money_sum("completed_revenue")),
+            summary(stored.read(MINUTE_DELTAS, period.days), period).select(as_json()),
+        )
     conflict = stopping_conflict(batches)
     return report.finish(
         passed=ledger_revenue == minute_revenue,

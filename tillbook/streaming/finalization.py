@@ -1,8 +1,12 @@
 """Minute totals that are published once and never change, with late events accounted for separately.
 
-Whether an event is late depends on its own broker time. A watermark would instead make it depend on
-how the messages happen to fall into batches, and would drop the late ones without a trace. The source
-must deliver in order of broker time, as a file topic does.
+Whether an event is late depends on its own broker time. A watermark would instead make it depend on how the
+messages happen to fall into batches, and would drop the late ones without a trace.
+
+A broker keeps its order only within a partition, so a minute is closed when the slowest partition has passed its
+deadline. A partition that lags the newest message by more than ``IDLE_AFTER`` counts as idle and is not waited for,
+and until the stream has run that long, there may be partitions that it has not heard from yet. Should an idle
+partition deliver an event for a closed minute after all, that event goes to the side output as well.
 """
 
 from datetime import timedelta
@@ -11,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import MINUTE, floor_to, shifted
+from tillbook.functions.clock import MICROSECOND, MINUTE, floor_to, shifted
 from tillbook.functions.spike_rules import SETTLING_TIME
 from tillbook.functions.totals import (
     TOTAL_TYPES,
@@ -22,53 +26,88 @@ from tillbook.functions.totals import (
 )
 from tillbook.operators.decode import valid_orders
 from tillbook.operators.identity import CONTENT, first_deliveries
-from tillbook.operators.joins import not_yet_stored
 from tillbook.sources.datasets import Workspace, replayed_messages
 from tillbook.sources.scratch import cached
-from tillbook.sources.store import Snapshot, Store
-from tillbook.sources.tables import LEDGER, Table
+from tillbook.sources.store import Snapshot, Store, Transaction
+from tillbook.sources.tables import LEDGER, Table, received_day
+from tillbook.sources.topic import Source
+from tillbook.streaming.known_rows import KnownRows
 from tillbook.streaming.runner import RunningStream
 
-COUNTED_IDS = Table("counted_ids", {"event_id": "string"})
-OPEN_MINUTES = Table("open_minutes", {"window_start": "timestamp", **TOTAL_TYPES})
-FINAL_MINUTES = Table("final_minutes", OPEN_MINUTES.fields)
-LATE_EVENTS = Table("late_events", {**LEDGER.fields, "window_start": "timestamp", "received_at": "timestamp"})
+IDLE_AFTER = timedelta(minutes=10)
+
+_table = partial(Table, group="finalization")
+COUNTED_IDS = _table("counted_ids", {"event_id": "string", "received_at": "timestamp"}, received_day, key="event_id")
+OPEN_MINUTES = _table("open_minutes", {"window_start": "timestamp", **TOTAL_TYPES})
+FINAL_MINUTES = _table("final_minutes", OPEN_MINUTES.fields)
+LATE_EVENTS = _table("late_events", {**LEDGER.fields, "window_start": "timestamp", "received_at": "timestamp"})
+
+# The newest broker time of each partition, in microseconds. The row without an id stands for the unheard ones.
+PARTITION_PROGRESS = _table("partition_progress", {"partition_id": "bigint", "reached": "bigint"})
+
+_CLOSED_BEFORE = "minutes_closed_before"
+_NEVER = -(2**63)
 
 
 def _deadline() -> Column:
     return shifted("window_start", SETTLING_TIME)
 
 
-def finalize_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> None:
-    """Count a batch's unseen events, and publish the minutes whose deadline the batch has passed."""
+def _is_on_time() -> Column:
+    return F.col("received_at") <= _deadline()
+
+
+def _slowest_progress(change: Transaction, messages: DataFrame) -> int:
+    """Save how far each partition has come, and return the least of that among those that are not idle."""
+    seen = messages.select("partition_id", F.unix_micros("received_at").alias("reached"))
+    reached, is_unheard = F.col("reached"), F.col("partition_id").isNull()
+    progress = change.replace(
+        PARTITION_PROGRESS,
+        change.base.read(PARTITION_PROGRESS)
+        .unionByName(seen.withColumn("partition_id", F.explode(F.array("partition_id", F.lit(None)))))
+        .groupBy("partition_id")
+        .agg(F.when(is_unheard, F.min(reached)).otherwise(F.max(reached)).alias("reached")),
+    )
+    active = progress.where(reached >= progress.select(F.max(reached)).scalar() - IDLE_AFTER // MICROSECOND)
+    return active.agg(F.coalesce(F.min(reached), F.lit(_NEVER))).first()[0]
+
+
+def finalize_batch(store: Store, messages: DataFrame, batch_id: int = 0, known: KnownRows | None = None) -> None:
+    """Count a batch's unseen events, and publish the minutes whose deadline all active partitions have passed."""
     events = first_deliveries(valid_orders(messages), *CONTENT, "received_at")
     with store.transaction() as change, cached(events):
-        size, newest = events.agg(F.count("*"), F.max(F.unix_micros("received_at"))).first()
-        if not size:
-            return
-        unseen = not_yet_stored(events, change.base.read(COUNTED_IDS), "event_id", size)
+        closed_before = change.base.marks.get(_CLOSED_BEFORE, _NEVER)
+        change.marks[_CLOSED_BEFORE] = max(closed_before, _slowest_progress(change, messages))
+        counted = (known or KnownRows(COUNTED_IDS, valid_orders)).of_batch(change, events, events.count())
+        unseen = events.join(counted, "event_id", "left_anti")
         with cached(unseen.withColumn("window_start", floor_to("event_timestamp", MINUTE))) as new:
-            on_time = F.col("received_at") <= _deadline()
+            makes_it = _is_on_time() & (F.unix_micros(_deadline()) >= closed_before)
             change.append(COUNTED_IDS, new)
-            change.append(LATE_EVENTS, new.where(~on_time))
-            added = new.where(on_time).groupBy("window_start").agg(*event_totals())
+            change.append(LATE_EVENTS, new.where(~makes_it))
+            added = new.where(makes_it).groupBy("window_start").agg(*event_totals())
             minutes = added.unionByName(change.base.read(OPEN_MINUTES)).groupBy("window_start").agg(*summed_totals())
-            closed = F.unix_micros(_deadline()) < newest
+            closed = F.unix_micros(_deadline()) < change.marks[_CLOSED_BEFORE]
             change.append(FINAL_MINUTES, minutes.where(closed))
             change.replace(OPEN_MINUTES, minutes.where(~closed))
 
 
 def start_finalization(
-    messages: DataFrame, store: Store, checkpoint: str, every: timedelta | None = None
+    messages: Source, store: Store, checkpoint: str, every: timedelta | None = None
 ) -> RunningStream:
-    return RunningStream(messages, partial(finalize_batch, store), checkpoint, every)
+    known = KnownRows(COUNTED_IDS, valid_orders, source=messages)
+    return RunningStream(messages, partial(finalize_batch, store, known=known), checkpoint, every, on_end=known.close)
 
 
 def minute_accounts(stored: Snapshot) -> DataFrame:
-    """Every minute, final or still open, with its on-time totals and what came too late for them."""
-    minutes = stored.read(FINAL_MINUTES).unionByName(stored.read(OPEN_MINUTES))
+    """Every minute, final or still open, with its on-time totals and what came too late for them.
+
+    An on-time event that an idle partition held back counts as on time here, though the published row lacks it.
+    """
+    set_aside = stored.read(LATE_EVENTS)
+    held_back = set_aside.where(_is_on_time()).groupBy("window_start").agg(*event_totals())
+    minutes = stored.read(FINAL_MINUTES).unionByName(stored.read(OPEN_MINUTES)).unionByName(held_back)
     return (
-        minutes.unionByName(stored.read(LATE_EVENTS), allowMissingColumns=True)
+        minutes.unionByName(set_aside.where(~_is_on_time()), allowMissingColumns=True)
         .groupBy("window_start")
         .agg(
             *summed_totals(),

@@ -19,8 +19,9 @@ from tillbook.plans.ledger.recording import record_events
 from tillbook.sources.datasets import Workspace, replayed_messages
 from tillbook.sources.store import Store
 from tillbook.sources.tables import LEDGER, MINUTE_DELTAS
-from tillbook.sources.topic import BATCH_INTERVAL, Topic
-from tillbook.streaming.batches import examined
+from tillbook.sources.topic import BATCH_INTERVAL, Source, Topic
+from tillbook.streaming.batches import examined, known_events
+from tillbook.streaming.known_rows import KnownRows
 from tillbook.streaming.runner import RunningStream
 
 log = logging.getLogger(__name__)
@@ -52,9 +53,9 @@ def _first_conflict(conflicting: DataFrame) -> PayloadConflict:
     return PayloadConflict(first.event_id, first.message_id, EPOCH + first.interval * BATCH_INTERVAL)
 
 
-def ingest_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> BatchOutcome:
+def ingest_batch(store: Store, messages: DataFrame, batch_id: int = 0, known: KnownRows | None = None) -> BatchOutcome:
     """Commit the new events of a batch, up to its first conflict, to ledger and minute table together."""
-    with store.transaction() as change, examined(messages, change.base.read(LEDGER)) as batch:
+    with store.transaction() as change, examined(messages, change, known) as batch:
         new, accepted, conflict = batch.new_events(), batch.new_count, None
         if batch.disputed_count:
             conflict = _first_conflict(batch.conflicting())
@@ -67,7 +68,7 @@ def ingest_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> BatchO
 
 
 def start_ingest(
-    messages: DataFrame,
+    messages: Source,
     store: Store,
     checkpoint: str,
     every: timedelta | None = None,
@@ -78,15 +79,16 @@ def start_ingest(
     Waiting for it raises ``PayloadConflict`` if one ended it. The batch of a conflict is not
     checkpointed, so a restart meets the same conflict and stops again.
     """
+    known = known_events(messages)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        outcome = ingest_batch(store, batch, batch_id)
+        outcome = ingest_batch(store, batch, batch_id, known)
         if on_batch:
             on_batch(outcome)
         if outcome.conflict:
             raise outcome.conflict
 
-    return RunningStream(messages, commit, checkpoint, every)
+    return RunningStream(messages, commit, checkpoint, every, on_end=known.close)
 
 
 def drain_topic(topic: Topic, store: Store, checkpoint: str) -> list[BatchOutcome]:

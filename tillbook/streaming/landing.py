@@ -1,8 +1,8 @@
 """The second ingestion path: every order as it was sent, without business rules, first write winning."""
 
 import logging
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,40 +11,66 @@ from tillbook.functions.iso_time import wall_time
 from tillbook.functions.order_rules import first_failed_rule, storage_rules
 from tillbook.operators.decode import decode_orders
 from tillbook.operators.identity import first_deliveries
-from tillbook.operators.joins import narrowed_to_batch
 from tillbook.plans.ledger.recording import set_aside
 from tillbook.sources.datasets import Workspace, replayed_messages
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Store
 from tillbook.sources.tables import RAW_ORDERS, UNSTORABLE
+from tillbook.sources.topic import Source
+from tillbook.streaming.known_rows import KnownRows
 from tillbook.streaming.runner import RunningStream
 
 log = logging.getLogger(__name__)
 
 
-def land_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> None:
-    """Append the first delivery of each unseen id, and keep what cannot be stored for the operator."""
-    storable = F.col("reason").isNull()
-    decoded = (
+def _raw_orders(messages: DataFrame) -> DataFrame:
+    """Decoded messages with the ``reason`` why they cannot be stored, if any. Only those keep their payload."""
+    return (
         decode_orders(messages.drop("message_key"), wall_time)
         .withColumns({"reason": first_failed_rule(storage_rules()), "event_id": F.lower("event_id")})
-        .withColumn("payload", F.when(~storable, F.col("payload")))
+        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     )
-    with store.transaction() as change, cached(decoded):
+
+
+def _landed_ids(source: Source | None = None) -> KnownRows:
+    return KnownRows(RAW_ORDERS, lambda messages: _raw_orders(messages).where("reason IS NULL"), source=source)
+
+
+def land_batch(store: Store, messages: DataFrame, batch_id: int = 0, known: KnownRows | None = None) -> None:
+    """Append the first delivery of each unseen id, and keep what cannot be stored for the operator.
+
+    A batch without anything new adds no folder to the tables and makes no commit.
+    """
+    with store.transaction() as change, cached(_raw_orders(messages)) as decoded:
         size, unstorable = decoded.agg(F.count("*"), F.count("reason")).first()
-        firsts = first_deliveries(decoded.where(storable), *RAW_ORDERS.columns[1:])
-        landed = narrowed_to_batch(change.base.read(RAW_ORDERS), decoded.where(storable), "event_id", size)
+        storable = decoded.where("reason IS NULL")
+        landed = (known or _landed_ids()).of_batch(change, storable, size - unstorable)
+        firsts = first_deliveries(storable, *RAW_ORDERS.columns[1:])
         change.append(RAW_ORDERS, firsts.join(landed, "event_id", "left_anti"))
         if unstorable:
-            set_aside(change, UNSTORABLE, decoded.where(~storable), unstorable)
+            set_aside(change, UNSTORABLE, decoded.where("reason IS NOT NULL"), unstorable)
     log.info("batch %d: %d messages, %d unstorable", batch_id, size, unstorable)
 
 
 def start_landing(
-    messages: DataFrame, store: Store, checkpoint: str, every: timedelta | None = None
+    messages: Source,
+    store: Store,
+    checkpoint: str,
+    every: timedelta | None = None,
+    on_batch: Callable[[int], object] | None = None,
 ) -> RunningStream:
-    """Land a stream of messages. With a checkpoint of its own it may share a store with the ingest."""
-    return RunningStream(messages, partial(land_batch, store), checkpoint, every)
+    """Land a stream of messages. With a checkpoint of its own it may share a store with the ingest.
+
+    ``on_batch`` gets the id of each batch after it is saved, and before the checkpoint records that.
+    """
+    known = _landed_ids(messages)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        land_batch(store, batch, batch_id, known)
+        if on_batch:
+            on_batch(batch_id)
+
+    return RunningStream(messages, commit, checkpoint, every, on_end=known.close)
 
 
 def raw_order_landing(spark: SparkSession, data_dir: str, *, batch_rows: int | None = None) -> DataFrame:

@@ -1,20 +1,16 @@
 """Following each probe event from its send to its first sighting, as both arrive.
 
-The two streams meet in one stateful aggregation that keeps a row per event, so either side may come
-first and by any margin, and a restart takes the unmatched ones from the checkpoint. As no row ever
-expires, the state lives in RocksDB rather than on the heap. Each batch appends the events that it
-changed to a durable table, in which an event's latest row is the valid one.
+The stream keeps no state. Each batch appends the earliest send and sighting that it has of every event, and a
+reader takes the earliest of those. So either side may come first and by any margin, and a batch that is
+delivered twice changes nothing.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import seconds_between
-from tillbook.plans.audit.latency import probe_events
 from tillbook.sources.datasets import Workspace, stream_table
 from tillbook.sources.store import Snapshot, Store
 from tillbook.sources.tables import PROBE_SENDS, PROBE_SIGHTINGS, Table
@@ -22,53 +18,36 @@ from tillbook.streaming.runner import RunningStream
 
 TIMEOUT_SECONDS = 180
 
-_KEY = {"run_id": "bigint", "event_id": "string"}
-_PROGRESS = {"sent_at": "timestamp", "observed_at": "timestamp", "latency_seconds": "double", "outcome": "string"}
-PROBE_UPDATES = Table("probe_updates", {**_KEY, **_PROGRESS, "version": "bigint"})
+PROBE_UPDATES = Table(
+    "probe_updates", {"run_id": "bigint", "event_id": "string", "sent_at": "timestamp", "observed_at": "timestamp"}
+)
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-@contextmanager
-def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB unless the session has made a choice. A query copies the settings when it starts."""
-    chosen = spark.conf.get(_STATE_PROVIDER, None)
-    spark.conf.set(_STATE_PROVIDER, chosen or _ROCKSDB)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_PROVIDER)
-
-
-def match_probes(sends: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Every sent event with its latency so far: visible, timed out, or lost while it has no sighting."""
-    latency = F.col("latency_seconds")
-    outcome = F.when(latency.isNull(), "lost").when(latency > TIMEOUT_SECONDS, "timed_out").otherwise("visible")
-    return (
-        probe_events(sends, sightings)
-        .withColumn("latency_seconds", seconds_between("sent_at", "observed_at"))
-        .withColumn("outcome", outcome)
-        .select(*_KEY, *_PROGRESS)
-    )
+def _earliest(probes: DataFrame) -> DataFrame:
+    times = (F.min(name).alias(name) for name in ("sent_at", "observed_at"))
+    return probes.groupBy("run_id", F.lower("event_id").alias("event_id")).agg(*times)
 
 
 def start_probe_matching(
     sends: DataFrame, sightings: DataFrame, store: Store, checkpoint: str, every: timedelta | None = None
 ) -> RunningStream:
-    def save(updates: DataFrame, batch_id: int) -> None:
+    def save(probes: DataFrame, batch_id: int) -> None:
         with store.transaction() as change:
-            change.append(PROBE_UPDATES, updates.withColumn("version", F.lit(change.base.version + 1)))
+            change.append(PROBE_UPDATES, _earliest(probes))
 
-    with _state_in_rocksdb(sends.sparkSession):
-        return RunningStream(match_probes(sends, sightings), save, checkpoint, every, output_mode="update")
+    return RunningStream(sends.unionByName(sightings, allowMissingColumns=True), save, checkpoint, every)
 
 
 def probe_outcomes(stored: Snapshot) -> DataFrame:
-    """The latest row of every event."""
-    latest = F.max_by(F.struct(*_PROGRESS), "version").alias("latest")
-    return stored.read(PROBE_UPDATES).groupBy(*_KEY).agg(latest).select(*_KEY, "latest.*")
+    """Every sent event with its latency so far: visible, timed out, or lost while it has no sighting."""
+    latency = F.col("latency_seconds")
+    outcome = F.when(latency.isNull(), "lost").when(latency > TIMEOUT_SECONDS, "timed_out").otherwise("visible")
+    return (
+        _earliest(stored.read(PROBE_UPDATES))
+        .where(F.col("sent_at").isNotNull())
+        .withColumn("latency_seconds", seconds_between("sent_at", "observed_at"))
+        .withColumn("outcome", outcome)
+    )
 
 
 def stream_probe_latency(spark: SparkSession, data_dir: str, *, batch_bytes: int | None = None) -> DataFrame:

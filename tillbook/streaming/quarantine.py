@@ -13,7 +13,9 @@ from tillbook.sources.datasets import Workspace, replayed_messages
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Store
 from tillbook.sources.tables import LEDGER, QUARANTINE
-from tillbook.streaming.batches import examined
+from tillbook.sources.topic import Source
+from tillbook.streaming.batches import examined, known_events
+from tillbook.streaming.known_rows import KnownRows
 from tillbook.streaming.runner import RunningStream
 
 log = logging.getLogger(__name__)
@@ -21,13 +23,13 @@ log = logging.getLogger(__name__)
 CONFLICT = "conflict"
 
 
-def quarantine_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> None:
+def quarantine_batch(store: Store, messages: DataFrame, batch_id: int = 0, known: KnownRows | None = None) -> None:
     """Commit a batch's new events together with its problem messages.
 
     An invalid message's reason is the first rule that it fails. In a conflict the accepted version stays.
     Payloads are most of a batch's bytes and few are wanted, so they are read again rather than cached.
     """
-    with store.transaction() as change, examined(messages, change.base.read(LEDGER)) as batch:
+    with store.transaction() as change, examined(messages, change, known) as batch:
         if batch.new_count or not change.base.has(LEDGER):
             record_events(change, batch.new_events())
         faulty = batch.rejected().unionByName(batch.conflicting()) if batch.disputed_count else batch.rejected()
@@ -40,10 +42,11 @@ def quarantine_batch(store: Store, messages: DataFrame, batch_id: int = 0) -> No
 
 
 def start_quarantining_ingest(
-    messages: DataFrame, store: Store, checkpoint: str, every: timedelta | None = None
+    messages: Source, store: Store, checkpoint: str, every: timedelta | None = None
 ) -> RunningStream:
     """Ingest a stream of messages past all faults. Run it in place of the strict ingest, not beside it."""
-    return RunningStream(messages, partial(quarantine_batch, store), checkpoint, every)
+    known = known_events(messages)
+    return RunningStream(messages, partial(quarantine_batch, store, known=known), checkpoint, every, on_end=known.close)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, *, batch_rows: int | None = None) -> DataFrame:

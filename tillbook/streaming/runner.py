@@ -6,6 +6,9 @@ from datetime import timedelta
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tillbook.sources.store import Transaction
+from tillbook.sources.topic import SliceStream, Source
+
 BatchSink = Callable[[DataFrame, int], object]
 
 # Without it a cached batch keeps every shuffle partition, and the smallest one writes that many files.
@@ -13,19 +16,23 @@ _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartition
 
 
 class RunningStream:
-    """A started query. With ``every`` it triggers until stopped; without, it drains its source and ends."""
+    """A started query. With ``every`` it triggers until stopped; without, it drains its source and ends.
+
+    ``on_end`` is called when waiting for the query or stopping it finds that it is over.
+    """
 
     def __init__(
         self,
-        rows: DataFrame,
+        source: Source,
         sink: BatchSink,
         checkpoint: str,
         every: timedelta | None = None,
-        output_mode: str = "append",
+        on_end: Callable[[], object] = lambda: None,
     ):
-        self._sink = sink
+        self._source, self._sink, self._on_end = source, sink, on_end
         self._failure: Exception | None = None
-        writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+        rows = source.notices if isinstance(source, SliceStream) else source
+        writer = rows.writeStream.option("checkpointLocation", checkpoint)
         if every is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -40,15 +47,35 @@ class RunningStream:
             if self._failure is None:
                 raise
             raise self._failure from None
+        finally:
+            if not self.query.isActive:
+                self._on_end()
 
     def stop(self) -> None:
         self.query.stop()
+        self._on_end()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         # A batch belongs to the stream's own copy of the session, so the caller's stays as it is.
         batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
         try:
-            self._sink(batch, batch_id)
+            self._sink(self._source.rows_of(batch) if isinstance(self._source, SliceStream) else batch, batch_id)
         except Exception as failure:
             self._failure = failure
             raise
+
+
+def claim_source(change: Transaction, job: str, source: str) -> None:
+    """Note what feeds a job's sums. They do not show what they hold, so a second source would count it again."""
+    if change.base.marks.get(f"{job}_source", source) != source:
+        raise RuntimeError(f"{job} was built from another source or with another checkpoint")
+    change.marks[f"{job}_source"] = source
+
+
+def claim_batch(change: Transaction, job: str, batch_id: int) -> bool:
+    """Whether the batch being delivered is new to ``job``, by its query's id and its own. If so, note it as taken."""
+    claim_source(change, job, change.base.spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+    if batch_id <= change.base.marks.get(f"{job}_batch", -1):
+        return False
+    change.marks[f"{job}_batch"] = batch_id
+    return True

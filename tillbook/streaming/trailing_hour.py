@@ -4,19 +4,20 @@ No event is too late, so no window could ever leave Spark's state store. The dur
 instead: a batch adds to the windows that it touches, and only their days are rewritten.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import floor_to
+from tillbook.functions.clock import DAY, floor_to
 from tillbook.functions.totals import TOTAL_TYPES, TOTALS, event_totals, metrics, summed_totals
-from tillbook.sources.datasets import Workspace, gained_events, stream_table
+from tillbook.operators.minutes import CATEGORY, of_dimension, sum_deltas
+from tillbook.sources.datasets import Workspace, changed_days, day_stamps, stream_table
 from tillbook.sources.scratch import cached
-from tillbook.sources.store import Store, Transaction, days_of
-from tillbook.sources.tables import LEDGER, Table, window_day
-from tillbook.streaming.runner import RunningStream
+from tillbook.sources.store import Store, days_of
+from tillbook.sources.tables import LEDGER, MINUTE_DELTAS, Table, window_day
+from tillbook.streaming.runner import RunningStream, claim_batch, claim_source
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 5
@@ -25,48 +26,49 @@ TRAILING_HOURS = Table(
     "trailing_hours", {"window_start": "timestamp", "category": "string", **TOTAL_TYPES}, day=window_day
 )
 
-_SOURCE = "trailing_hours_source"
-_POSITION = "trailing_hours_position"
+_REFRESHED = "trailing_hours_refreshed_days"
 
 
-def sliding_totals(events: DataFrame) -> DataFrame:
-    """What events add to each window. They are summed per slide first, and only the sums are repeated."""
-    slide = floor_to("event_timestamp", timedelta(minutes=SLIDE_MINUTES)).alias("slide")
-    window = F.window("slide", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
-    slides = events.groupBy(slide, "category").agg(*event_totals())
-    return slides.select(window["start"].alias("window_start"), "category", *TOTALS)
+def _slide(instant: str) -> Column:
+    return floor_to(instant, timedelta(minutes=SLIDE_MINUTES)).alias("slide")
 
 
-def _check_source(change: Transaction, source: str) -> None:
-    """Sums do not show what they hold, so a second source of events would count everything again."""
-    if change.base.marks.get(_SOURCE, source) != source:
-        raise RuntimeError(f"{TRAILING_HOURS.name} was built from another source or with another checkpoint")
+def sliding_totals(slides: DataFrame) -> DataFrame:
+    """What the totals of each ``slide`` and category add to each window. Only sums are repeated, never events."""
+    window = F.window("slide", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
+    return slides.select(window["start"].alias("window_start"), "category", *TOTALS)
 
 
-def _add(change: Transaction, events: DataFrame, source: str, position: int) -> None:
-    """Add events to the stored windows, and commit with them how far their source has been read."""
-    with cached(sliding_totals(events)) as added:
-        days = days_of(TRAILING_HOURS, added)
-        touched = change.base.read(TRAILING_HOURS, days).unionByName(added)
-        change.replace(TRAILING_HOURS, touched.groupBy("window_start", "category").agg(*summed_totals()), days)
-    change.marks.update({_SOURCE: source, _POSITION: position})
+def _summed(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_start", "category").agg(*summed_totals())
 
 
 def add_batch(store: Store, events: DataFrame, batch_id: int) -> None:
     """Add a stream's batch to the stored windows unless it is in them already."""
-    stream = events.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    with store.transaction() as change:
-        _check_source(change, stream)
-        if batch_id > change.base.marks.get(_POSITION, -1):
-            _add(change, events, stream, batch_id)
+    slides = events.groupBy(_slide("event_timestamp"), "category").agg(*event_totals())
+    with store.transaction() as change, cached(sliding_totals(slides)) as added:
+        if claim_batch(change, TRAILING_HOURS.name, batch_id):
+            days = days_of(TRAILING_HOURS, added)
+            change.replace(TRAILING_HOURS, _summed(change.base.read(TRAILING_HOURS, days).unionByName(added)), days)
+
+
+def _with_neighbours(days: set[str] | None, step: int) -> set[str] | None:
+    return days and days | {(date.fromisoformat(day) + step * DAY).isoformat() for day in days}
 
 
 def refresh_trailing_hours(store: Store) -> None:
-    """Add what the store's own ledger has gained since the last refresh. The ingest may run meanwhile."""
+    """Work the windows out again from the store's own minute table, where that has changed since the last refresh.
+
+    A day's last windows reach into the next. The ingest may run meanwhile.
+    """
     with store.transaction() as change:
-        _check_source(change, LEDGER.name)
-        counted = store.snapshot_at(change.base.marks.get(_POSITION, 0))
-        _add(change, gained_events(counted, change.base), LEDGER.name, change.base.version)
+        claim_source(change, TRAILING_HOURS.name, MINUTE_DELTAS.name)
+        days = _with_neighbours(changed_days(change.base, MINUTE_DELTAS, change.base.marks.get(_REFRESHED, {})), -1)
+        minutes = of_dimension(change.base.read(MINUTE_DELTAS, _with_neighbours(days, 1)), CATEGORY)
+        slides = sum_deltas(minutes, _slide("window_start"), F.col("dimension_value").alias("category"))
+        is_wanted = F.lit(True) if days is None else window_day().cast("string").isin(*days)
+        change.replace(TRAILING_HOURS, _summed(sliding_totals(slides).where(is_wanted)), days)
+        change.marks[_REFRESHED] = day_stamps(change.base, MINUTE_DELTAS)
 
 
 def start_trailing_hours(
