@@ -173,14 +173,38 @@ def _requests(rng: Random) -> list[dict]:
     ]
 
 
+def _decisions(sent: list[dict]) -> list[dict]:
+    """They settle the first two conflicts in several attempts each, and leave the last one open."""
+
+    def carrying(payload: dict) -> int:
+        return next(row["message_id"] for row in sent if row["payload"] == json.dumps(payload))
+
+    made = [
+        (event_id(4001), None, NOON),
+        (event_id(4001).upper(), carrying(order(4001, status="failed")), NOON),
+        (event_id(4001), carrying(order(4000)), NOON + DAY),
+        (event_id(0), carrying(order(0)), NOON + SECOND),
+        (event_id(0), None, NOON),
+        (f" {event_id(1000)}", None, NOON),
+        (event_id(1000), carrying(order(1000, status="Completed")), NOON),
+        (event_id(5), None, NOON),
+        (event_id(6), -1, NOON),
+        (event_id(9999), None, NOON),
+    ]
+    columns = ("decision_id", "event_id", "message_id", "decided_at")
+    return [dict(zip(columns, (number, *decision))) for number, decision in enumerate(made)]
+
+
 def awkward_tables(seed: int = 7) -> dict[tables.Table, list[dict]]:
     rng = Random(seed)
     ledger = [_event(rng, number) for number in range(60)]
     sends, sightings = _probes(rng)
     cases, history = _scenarios(rng)
     heartbeat = {"singleton": True, "last_successful_run": NOON - 90 * SECOND, "detector_version": "statistical-v1"}
+    sent = _messages(rng, ledger)
     return {
-        tables.MESSAGES: _messages(rng, ledger),
+        tables.MESSAGES: sent,
+        tables.DECISIONS: _decisions(sent),
         tables.LEDGER: ledger,
         tables.MINUTE_DELTAS: _deltas(rng, ledger),
         tables.RAW_ORDERS: _raw_orders(rng, ledger),

@@ -61,6 +61,7 @@ def test_every_other_job_runs_from_the_command_line(run, awkward_dir):
         f"publish {tables} --topic {{0}}/topic": 0,
         f"run {STREAM} --checkpoint {{0}}/run {reports} {NOW}": 0,
         f"land {STREAM} --checkpoint {{0}}/run/landing": 0,
+        f"resolve {STREAM} {tables} --checkpoint {{0}}/run/ingest {reports}": 1,
         f"finalize {STREAM} --checkpoint {{0}}/final": 0,
         f"trailing-hours {tables} --store {{0}}/store --checkpoint {{0}}/hours": 0,
         f"match-probes {tables} --store {{0}}/store --checkpoint {{0}}/probes": 0,
@@ -68,6 +69,7 @@ def test_every_other_job_runs_from_the_command_line(run, awkward_dir):
         f"backfill --store {{0}}/store {reports}": 0,
         f"archive {STREAM} --cutoff 2026-03-12T12:00Z": 0,
         "merge --store {0}/store": 0,
+        f"compact --store {{0}}/store {reports}": 0,
         f"reconcile --tables {{0}}/store {reports}": 0,
         f"dashboard --tables {{0}}/store {NOW}": 0,
         f"chart --tables {{0}}/store {NOW}": 0,
@@ -78,7 +80,7 @@ def test_every_other_job_runs_from_the_command_line(run, awkward_dir):
         "trailing-hours --tables {0}/nowhere --store {0}/store --checkpoint {0}/none": 2,
     }
     assert {line: run(line)[0] for line in statuses} == statuses
-    stored = json.loads(run("folders --store {0}/store")[1])["tables"]
+    stored = json.loads(run("folders --store {0}/store")[1])
     assert {"archived_events", "final_minutes", "probe_updates", "trailing_hours"} <= set(stored)
 
 

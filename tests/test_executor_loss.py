@@ -8,28 +8,6 @@ from tillbook.sources.store import Transaction
 from tillbook.sqltext import statement
 
 
-@pytest.fixture
-def lose_executors(spark):
-    """A local session has no executor to kill, so this makes it forget what the test's jobs have left behind."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    tracker, blocks = environment.mapOutputTracker(), environment.blockManager().master()
-
-    def shuffles() -> set[int]:
-        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
-
-    def lose() -> None:
-        for shuffle in shuffles() - earlier:
-            status = tracker.shuffleStatuses().get(shuffle)
-            if status.isDefined():
-                status.get().removeOutputsOnExecutor(environment.executorId())
-        tracker.incrementEpoch()
-        for cached in spark._jsc.getPersistentRDDs():
-            blocks.removeRdd(cached, True)
-
-    earlier = shuffles()
-    return lose
-
-
 def test_a_loss_makes_spark_compute_rows_again(spark, lose_executors):
     drawn = spark.range(4).selectExpr("reflect('java.util.UUID', 'randomUUID')").repartition(2).persist()
     first = set(drawn.collect())
@@ -43,6 +21,7 @@ def test_a_loss_makes_spark_compute_rows_again(spark, lose_executors):
     "name",
     [
         "category_outcome_mix",
+        "conflict_resolution",
         "ingest_batch_log",
         "ledger_retention",
         "minute_table_repair",

@@ -10,15 +10,15 @@ from tillbook.functions.totals import TOTALS, metrics, summed_totals
 from tillbook.operators import joins
 from tillbook.operators.minutes import overall_minutes
 from tillbook.plans.minutes.reconciliation import mismatches
-from tillbook.sources import store as store_module
 from tillbook.sources.datasets import Workspace
 from tillbook.sources.store import Store
 from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
 from tillbook.sources.topic import FileTopic
 from tillbook.sqltext import statement
-from tillbook.streaming import batches, ingest
-from tillbook.streaming.drills import CommitRefused, UncommittableStore, rehearse_recovery
+from tillbook.streaming import batches, ingest, known_rows
+from tillbook.streaming.drills import CommitRefused, UncommittableStore, commit_failure_retry
 from tillbook.streaming.ingest import PayloadConflict, drain_topic, ingest_batch, order_stream_ingest, start_ingest
+from tillbook.streaming.recovery import rehearse_recovery, rehearse_two_path_recovery
 
 FIRST_ORDERS = [
     order(1, event_id=event_id(1).upper()),
@@ -94,7 +94,7 @@ def test_a_restart_resumes_and_a_lost_checkpoint_rereads_without_effect(spark, t
 def test_a_batch_that_fails_before_its_commit_shows_nothing_and_is_retried(spark, topic, store, checkpoint):
     with pytest.raises(CommitRefused):
         drain_topic(topic, UncommittableStore(spark, str(store.root)), checkpoint)
-    assert len(store.unused_folders()) == 2
+    assert (store.root / "data").names() == [LEDGER.name, MINUTE_DELTAS.name]
     assert (ledger_ids(store), minutes(store)) == ([], {})
     assert [(batch.batch_id, batch.accepted) for batch in drain_topic(topic, store, checkpoint)] == [(0, 3)]
 
@@ -145,9 +145,7 @@ def test_batch_sizes_do_not_change_the_minute_table(spark, awkward_dir):
     assert_same_rows(in_small_batches, duckdb_rows(awkward_dir, statement("order_stream_ingest")))
 
 
-@pytest.mark.parametrize("fold_after", [store_module.FOLD_AFTER, 2])
-def test_the_recovery_drill_passes_on_a_backlog_that_was_delivered_twice(spark, monkeypatch, fold_after):
-    monkeypatch.setattr(store_module, "FOLD_AFTER", fold_after)
+def test_the_recovery_drill_passes_on_a_backlog_that_was_delivered_twice(spark):
     backlog = later(spark, *[*FIRST_ORDERS, LATE_ORDER] * 2)
     report = rehearse_recovery(Workspace(spark, "test"), frame(spark, MESSAGES, messages(*FIRST_ORDERS)), backlog)
     assert report.passed
@@ -164,8 +162,24 @@ def test_the_recovery_drill_fails_if_minutes_do_not_follow_the_ledger(spark, mon
 
 
 def test_the_recovery_drill_fails_if_known_events_are_recorded_again(spark, monkeypatch):
-    monkeypatch.setattr(batches, "narrowed_to_batch", lambda ledger, *_: ledger.limit(0))
+    monkeypatch.setattr(known_rows, "stored_matches", lambda *_: LEDGER.empty(spark))
     before_crash = frame(spark, MESSAGES, messages(*FIRST_ORDERS))
     report = rehearse_recovery(Workspace(spark, "test"), before_crash, later(spark, *FIRST_ORDERS))
     assert not report.passed
     assert (report.summary["expected"]["order_count"], report.summary["recovered"]["order_count"]) == (0, 3)
+
+
+@pytest.mark.parametrize(("city", "raw_rows"), [("Lumik", 1), ("x" * 101, 0)])
+def test_the_drill_of_both_paths_passes_only_with_every_event_in_both_tables(spark, city, raw_rows):
+    backlog = later(spark, *[order(2, status="failed"), {**LATE_ORDER, "city": city}] * 2)
+    before_crash = frame(spark, MESSAGES, messages(*FIRST_ORDERS))
+    report = rehearse_two_path_recovery(Workspace(spark, "test"), before_crash, backlog)
+    expected = [(event_id(2), 0, 1, 1, 0, True), (event_id(5), 600, 1, raw_rows, 600, raw_rows == 1)]
+    assert values(report.rows, *report.rows.columns) == expected
+    assert (report.passed, report.summary["ledger_revenue"]) == (raw_rows == 1, 600)
+    assert report.summary["landing_repeated_its_crashed_batch"] and report.summary["ingest_resumed_at_batch"] == 1
+
+
+def test_the_commit_drill_says_when_there_was_no_commit_to_fail(spark, empty_dir, caplog):
+    commit_failure_retry(spark, empty_dir)
+    assert "no failure was injected" in caplog.text

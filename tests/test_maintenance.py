@@ -3,6 +3,8 @@
 import json
 from datetime import date, datetime
 
+import pytest
+
 from tests.builders import (
     DAY,
     HOUR,
@@ -19,16 +21,19 @@ from tests.builders import (
     records,
     values,
 )
+from tillbook.operators.minutes import minute_rows
 from tillbook.plans.audit.arrival import verify_runs
 from tillbook.plans.audit.latency import report_latency
 from tillbook.plans.ledger.backlog import append_backlog
+from tillbook.plans.ledger.compaction import compact_store
 from tillbook.plans.ledger.raw_backfill import backfill_from_raw
 from tillbook.plans.ledger.recording import record_events
 from tillbook.plans.ledger.retention import archive_old_events
-from tillbook.plans.minutes.export import DAILY_METRICS, export_daily_metrics
+from tillbook.plans.minutes.export import export_daily_metrics
 from tillbook.plans.minutes.rebuild import merge_deltas, rebuild_minutes
 from tillbook.plans.minutes.reconciliation import reconcile, repair_minutes
 from tillbook.sources.tables import ARCHIVE, LEDGER, MESSAGES, MINUTE_DELTAS, PROBE_SENDS, PROBE_SIGHTINGS, RAW_ORDERS
+from tillbook.streaming.drills import CommitRefused, UncommittableStore
 
 SHOP_OFFSET = 5.5 * HOUR
 LOCAL_UNTIL = datetime(2026, 3, 5)
@@ -74,6 +79,32 @@ def test_retention_keeps_every_event_in_exactly_one_place(spark, store, reports)
     assert backfill_from_raw(store, reports, LOCAL_UNTIL, SHOP_OFFSET).summary["accepted_events"] == 0
 
 
+def test_reconciliation_fails_on_an_archived_id_that_was_accepted_again(spark, store, reports):
+    record(store, event(1))
+    archive_old_events(store, MESSAGES.empty(spark), NOON + DAY)
+    record(store, event(1))
+    summary = reconcile(store.snapshot(), reports).summary
+    assert (summary["result"], summary["mismatching_keys"], summary["ids_also_in_archive"]) == ("failed", 0, 1)
+
+
+def test_compaction_leaves_a_file_per_day_and_all_content_even_if_it_is_interrupted(spark, store, reports):
+    def content():
+        stored = store.snapshot()
+        return [values(rows, *rows.columns) for rows in (stored.read(LEDGER), minute_rows(stored.read(MINUTE_DELTAS)))]
+
+    for number, days_back in enumerate([0, 0, 0, 1]):
+        record(store, event(number, NOON - days_back * DAY))
+    before, untouched = content(), store.snapshot().read(LEDGER, {"2026-03-14"}).inputFiles()
+    with pytest.raises(CommitRefused):
+        compact_store(UncommittableStore(spark, str(store.root), iter([False, True]).__next__), reports)
+    assert content() == before
+
+    sizes = compact_store(store, reports).summary["tables"]
+    files = {name: (size["before"]["files"], size["after"]["files"]) for name, size in sizes.items()}
+    assert files == {LEDGER.name: (2, 2), MINUTE_DELTAS.name: (4, 2)}
+    assert (content(), store.snapshot().read(LEDGER, {"2026-03-14"}).inputFiles()) == (before, untouched)
+
+
 def test_rebuilding_the_minute_table_replaces_it(spark, store):
     sent = frame(spark, MESSAGES, messages(order(1), order(1, status="failed")))
     for _ in range(2):
@@ -110,15 +141,15 @@ def test_reconciliation_finds_exactly_the_damage_and_repair_removes_it(store, re
     assert untouched == [right]
 
 
-def test_an_export_reads_back_exactly_and_replaces_only_the_dates_asked_for(spark, store):
+def test_an_export_reads_back_exactly_and_replaces_only_the_dates_asked_for(spark, tmp_path):
     names = ["", " ", 'say "hi", twice', "two\r\nlines", "\\N", "null"]
     amount = "9999999999999999999.99"
 
     def export(orders, dates=()):
         last_minutes = [NOON + day * DAY + 6.5 * HOUR - MINUTE for day in range(3)]
         rows = [delta(minute, orders, 1, amount, 0, dimension_value=name) for minute in last_minutes for name in names]
-        export_daily_metrics(frame(spark, MINUTE_DELTAS, rows), store, SHOP_OFFSET, dates)
-        return {day: folder for folder, day in store.snapshot().folders(DAILY_METRICS).items()}
+        export_daily_metrics(frame(spark, MINUTE_DELTAS, rows), str(tmp_path), SHOP_OFFSET, dates)
+        return {file.parent.name[-10:]: str(file) for file in tmp_path.glob("business_date=*/*.parquet")}
 
     first, second = export(orders=1), export(orders=2, dates=[date(2026, 3, 16)])
     assert sorted(second) == ["2026-03-15", "2026-03-16", "2026-03-17"]
@@ -127,6 +158,7 @@ def test_an_export_reads_back_exactly_and_replaces_only_the_dates_asked_for(spar
     assert sorted(row["dimension_value"] for row in rows) == sorted(names)
     figures = {(row["order_count"], str(row["completed_revenue"]), row["revenue_change"]) for row in rows}
     assert figures == {(2, amount, 0)}
+    assert values(spark.read.parquet(str(tmp_path)).groupBy("business_date").count(), "count") == [len(names)] * 3
 
 
 def test_the_latency_report_fails_the_runs_that_lost_events(spark, reports):

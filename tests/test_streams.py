@@ -45,14 +45,17 @@ from tillbook.sqltext import statement
 from tillbook.streaming.detector import (
     RECENT_DELTAS,
     PassTimes,
+    finish_passes,
     start_detector,
     start_live_detector,
     stream_detector_passes,
 )
+from tillbook.streaming.drills import UncommittableStore
 from tillbook.streaming.end_to_end import judged_minutes, run_system
 from tillbook.streaming.finalization import (
     FINAL_MINUTES,
     LATE_EVENTS,
+    finalize_batch,
     minute_accounts,
     start_finalization,
     stream_minute_finalization,
@@ -140,6 +143,49 @@ def test_a_minute_is_published_once_after_its_deadline_and_never_changes(spark,
     assert values(minute_accounts(store.snapshot()), "order_count", "late_order_count", "late_revenue") == [(2, 1, 200)]
 
 
+def test_a_minute_waits_for_the_slowest_partition_but_not_for_an_idle_one(spark, store):
+    def after(number, partition, minutes):
+        sent = {**message(number, order(number), NOON + minutes * MINUTE), "partition_id": partition}
+        finalize_batch(store, frame(spark, MESSAGES, [sent]))
+        return values(store.snapshot().read(FINAL_MINUTES), "window_start", "order_count")
+
+    assert after(1, partition=0, minutes=1) == after(2, partition=0, minutes=5) == []
+    assert after(3, partition=1, minutes=2) == after(4, partition=0, minutes=12) == []
+    assert after(5, partition=1, minutes=4) == after(6, partition=2, minutes=1) == [(NOON, 2)]
+    assert values(store.snapshot().read(LATE_EVENTS), "event_id") == list(map(event_id, (2, 4, 5, 6)))
+    assert values(minute_accounts(store.snapshot()), "order_count", "late_order_count") == [(3, 3)]
+
+
+def test_deltas_of_a_new_batch_count_even_if_they_are_no_newer(spark, tmp_path, store, checkpoint):
+    deltas = FileTopic(spark, str(tmp_path / "deltas"), MINUTE_DELTAS, "updated_at")
+    times = PassTimes(NOON + 5 * MINUTE, HOUR)
+    for orders, committed in ((5, NOON + MINUTE), (7, NOON + MINUTE), (11, NOON + SECOND)):
+        deltas.publish(frame(spark, MINUTE_DELTAS, [delta(NOON, orders, 0, 0, 0, updated_at=committed)]))
+    start_detector(deltas.read_stream(), store, checkpoint, times).wait()
+    finish_passes(store, times, times.first)
+    assert values(store.snapshot().read(CHECKS), "current_orders") == [23, 23]
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        start_detector(deltas.read_stream(), store, f"{checkpoint}-new", times).wait()
+
+
+def test_the_live_detector_logs_a_failed_pass_and_beats_again_by_itself(spark, store, checkpoint, caplog):
+    attempts = []
+    failing_once = UncommittableStore(spark, str(store.root), is_down=lambda: not attempts)
+
+    def note(now, succeeded):
+        attempts.append((succeeded, store.snapshot().has(HEARTBEAT)))
+
+    detector = start_live_detector(failing_once, checkpoint, SECOND, lambda: NOON if len(attempts) < 2 else None, note)
+    try:
+        deadline = time.monotonic() + 180
+        while len(attempts) < 2 and time.monotonic() < deadline:
+            detector.wait(0.2)
+    finally:
+        detector.stop()
+    assert attempts == [(False, False), (True, True)]
+    assert "injected failure" in caplog.text
+
+
 def test_the_running_detector_keeps_first_flags_across_a_stop(spark, tmp_path, store, checkpoint):
     deltas = FileTopic(spark, str(tmp_path / "deltas"), MINUTE_DELTAS, "updated_at")
     times = PassTimes(NOON + 5 * MINUTE, HOUR)
@@ -209,6 +255,14 @@ def test_sliding_hours_follow_a_stores_ledger_also_when_events_move_to_the_archi
     assert after(4) == [4] * 12
 
 
+def test_a_refresh_of_sliding_hours_reaches_across_midnight(spark, store):
+    for number, placed in enumerate(["2026-03-15T00:10Z", "2026-03-14T23:50Z", "2026-03-15T00:00Z"]):
+        ingest_batch(store, frame(spark, MESSAGES, messages(order(number, timestamp=placed))))
+        refresh_trailing_hours(store)
+    windows = values(store.snapshot().read(TRAILING_HOURS), "window_start", "order_count")
+    assert [orders for _, orders in windows] == [1, 1, 2, 2, *[3] * 8, 2, 2, 1, 1]
+
+
 def test_probes_find_their_other_half_across_a_restart(spark, tmp_path, store, checkpoint):
     def after(sent, seen):
         sends = [{"run_id": 1, "event_id": name, "sent_at": NOON} for name in sent]
@@ -225,8 +279,7 @@ def test_probes_find_their_other_half_across_a_restart(spark, tmp_path, store, c
         ("b", 180.0, "visible"),
         ("c", 2.0, "visible"),
     ]
-    assert "RocksDB" in Path(checkpoint, "offsets", "0").read_text()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert not Path(checkpoint, "state").exists()
 
 
 def steady_traffic_then_a_spike():

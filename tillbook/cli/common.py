@@ -46,7 +46,7 @@ _OPTIONS = {
     ),
     "checkpoint": dict(required=True, help="location of the stream's checkpoint"),
     "reports": dict(required=True, help="location under which the report is written"),
-    "batch-rows": dict(type=int, help="messages per micro-batch of a Kafka topic, or per published segment"),
+    "batch-rows": dict(type=int, help="messages per micro-batch of a Kafka topic, or per published slice"),
     "now": dict(type=zoned_time, help="ISO time to use instead of the clock"),
     "cutoff": dict(type=zoned_time, required=True, help="ISO time before which events count as old"),
     "output": dict(required=True, help="location to write to"),

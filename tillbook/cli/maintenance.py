@@ -8,14 +8,17 @@ from pyspark.sql import SparkSession
 from tillbook.cli.common import TOPIC_OPTIONS, CommandGroup, print_report, print_rows, topic_of
 from tillbook.plans import defaults
 from tillbook.plans.ledger.backlog import append_backlog
+from tillbook.plans.ledger.compaction import STREAMED_TABLES, compact_store
 from tillbook.plans.ledger.raw_backfill import backfill_from_raw
 from tillbook.plans.ledger.retention import archive_old_events
-from tillbook.plans.minutes.export import DAILY_METRICS, export_daily_metrics
+from tillbook.plans.minutes.export import export_daily_metrics
 from tillbook.plans.minutes.rebuild import merge_deltas, rebuild_minutes
 from tillbook.plans.minutes.reconciliation import repair_minutes
 from tillbook.sources.datasets import open_tables, read_table
 from tillbook.sources.store import Store
 from tillbook.sources.tables import INPUT_TABLES, MESSAGES, MINUTE_DELTAS
+from tillbook.streaming.finalization import COUNTED_IDS, FINAL_MINUTES, LATE_EVENTS
+from tillbook.streaming.probe_latency import PROBE_UPDATES
 from tillbook.streaming.trailing_hour import refresh_trailing_hours
 
 command = CommandGroup()
@@ -56,15 +59,22 @@ def backfill(spark, args):
     return print_report(backfill_from_raw(store, args.reports, defaults.LOCAL_STAMPS_UNTIL, defaults.SHOP_UTC_OFFSET))
 
 
+@command("store", "reports")
+def compact(spark, args):
+    """rewrite the small files that streams have left, changing no content"""
+    tables = (*STREAMED_TABLES, COUNTED_IDS, FINAL_MINUTES, LATE_EVENTS, PROBE_UPDATES)
+    return print_report(compact_store(_existing_store(spark, args), args.reports, tables))
+
+
 @command("store")
 def merge(spark, args):
-    """fold appended minute deltas into one row per key, filed by day"""
+    """fold appended minute deltas into one row per key"""
     merge_deltas(_existing_store(spark, args))
 
 
 @command("store")
 def refresh_hours(spark, args):
-    """add what the ledger has gained to each category's sliding hour"""
+    """bring each category's sliding hours in line with the minute table"""
     refresh_trailing_hours(_existing_store(spark, args))
 
 
@@ -89,15 +99,12 @@ def archive(spark, args):
 
 @command("tables", "output", "date")
 def export(spark, args):
-    """export daily metrics, and list the current folder of each business date"""
-    deltas, exported = read_table(spark, args.tables, MINUTE_DELTAS), Store(spark, args.output)
-    export_daily_metrics(deltas, exported, defaults.SHOP_UTC_OFFSET, args.date)
-    by_date = {day: folder for folder, day in exported.snapshot().folders(DAILY_METRICS).items()}
-    print(json.dumps(by_date, indent=2, sort_keys=True))
+    """export daily metrics as one Parquet folder per business date"""
+    deltas = read_table(spark, args.tables, MINUTE_DELTAS)
+    export_daily_metrics(deltas, args.output, defaults.SHOP_UTC_OFFSET, args.date)
 
 
 @command("store")
 def folders(spark, args):
-    """list the folders of each table, and those that are no longer used"""
-    store = _existing_store(spark, args)
-    print(json.dumps({"tables": store.snapshot().tables, "unused": store.unused_folders()}, indent=2))
+    """list the current folders of each table"""
+    print(json.dumps(_existing_store(spark, args).snapshot().tables, indent=2))

@@ -4,14 +4,14 @@ import json
 from argparse import Namespace
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from tillbook.cli.common import TOPIC_OPTIONS, CommandGroup, now_of, print_report, topic_of
 from tillbook.plans.detection.passes import run_detector_pass
 from tillbook.sources.datasets import read_table, stream_table
 from tillbook.sources.store import Store
-from tillbook.sources.tables import LEDGER, MESSAGES, PROBE_SENDS, PROBE_SIGHTINGS
-from tillbook.sources.topic import FileTopic
+from tillbook.sources.tables import DECISIONS, LEDGER, MESSAGES, PROBE_SENDS, PROBE_SIGHTINGS
+from tillbook.sources.topic import FileTopic, Source
 from tillbook.streaming.detector import start_live_detector
 from tillbook.streaming.end_to_end import run_system
 from tillbook.streaming.finalization import start_finalization
@@ -19,6 +19,7 @@ from tillbook.streaming.ingest import start_ingest
 from tillbook.streaming.landing import start_landing
 from tillbook.streaming.probe_latency import start_probe_matching
 from tillbook.streaming.quarantine import start_quarantining_ingest
+from tillbook.streaming.resolution import resolve_and_resume
 from tillbook.streaming.runner import RunningStream
 from tillbook.streaming.trailing_hour import start_trailing_hours
 
@@ -27,8 +28,8 @@ command = CommandGroup()
 _SINK_OPTIONS = ("store", "checkpoint", "follow")
 
 
-def _stream(start: Callable[..., RunningStream], args: Namespace, *sources: DataFrame) -> None:
-    start(*sources, Store(sources[0].sparkSession, args.store), args.checkpoint, args.follow).wait()
+def _stream(spark: SparkSession, start: Callable[..., RunningStream], args: Namespace, *sources: Source) -> None:
+    start(*sources, Store(spark, args.store), args.checkpoint, args.follow).wait()
 
 
 @command(*TOPIC_OPTIONS, "store", "checkpoint", "reports", "now")
@@ -47,38 +48,45 @@ def publish(spark, args):
 @command(*TOPIC_OPTIONS, *_SINK_OPTIONS)
 def ingest(spark, args):
     """stream messages into ledger and minute table, stopping at a conflict"""
-    _stream(start_ingest, args, topic_of(spark, args).read_stream())
+    _stream(spark, start_ingest, args, topic_of(spark, args).read_stream())
+
+
+@command(*TOPIC_OPTIONS, "tables", "store", "checkpoint", "reports")
+def resolve(spark, args):
+    """apply the conflict_decisions among the tables, and resume the stopped ingest from its checkpoint"""
+    decisions, store = read_table(spark, args.tables, DECISIONS), Store(spark, args.store)
+    return print_report(resolve_and_resume(decisions, topic_of(spark, args), store, args.checkpoint, args.reports))
 
 
 @command(*TOPIC_OPTIONS, *_SINK_OPTIONS)
 def quarantine(spark, args):
     """ingest without stopping, keeping invalid and conflicting messages aside"""
-    _stream(start_quarantining_ingest, args, topic_of(spark, args).read_stream())
+    _stream(spark, start_quarantining_ingest, args, topic_of(spark, args).read_stream())
 
 
 @command(*TOPIC_OPTIONS, *_SINK_OPTIONS)
 def land(spark, args):
     """stream messages into the raw order table"""
-    _stream(start_landing, args, topic_of(spark, args).read_stream())
+    _stream(spark, start_landing, args, topic_of(spark, args).read_stream())
 
 
 @command(*TOPIC_OPTIONS, *_SINK_OPTIONS)
 def finalize(spark, args):
     """stream messages into minute totals that never change, with late events kept apart"""
-    _stream(start_finalization, args, topic_of(spark, args).read_stream())
+    _stream(spark, start_finalization, args, topic_of(spark, args).read_stream())
 
 
 @command("tables", *_SINK_OPTIONS)
 def trailing_hours(spark, args):
     """stream accepted events into each category's sliding hour"""
-    _stream(start_trailing_hours, args, stream_table(spark, args.tables, LEDGER))
+    _stream(spark, start_trailing_hours, args, stream_table(spark, args.tables, LEDGER))
 
 
 @command("tables", *_SINK_OPTIONS)
 def match_probes(spark, args):
     """stream sends and sightings into the latency of each event"""
     sources = (stream_table(spark, args.tables, table) for table in (PROBE_SENDS, PROBE_SIGHTINGS))
-    _stream(start_probe_matching, args, *sources)
+    _stream(spark, start_probe_matching, args, *sources)
 
 
 @command("store", "now")

@@ -24,6 +24,10 @@ FIRST_PASS = datetime.fromisoformat("2026-03-05T11:50+00:00")
 LAST_PASS = datetime.fromisoformat("2026-03-15T23:50+00:00")
 PASS_INTERVAL = timedelta(hours=12)
 
+# The live detector's drill: its first attempt, and the first and last of those that fail.
+FIRST_ATTEMPT = datetime.fromisoformat("2026-03-15T11:55+00:00")
+STORAGE_OUTAGE = (datetime.fromisoformat("2026-03-15T11:56:30+00:00"), datetime.fromisoformat("2026-03-15T11:58+00:00"))
+
 # Where each model's training data ends and its held-out data begins. The last is a wall time.
 CLASSIFIER_SPLIT = datetime.fromisoformat("2026-03-12T00:00+00:00")
 FORECAST_CUTOFF = datetime.fromisoformat("2026-03-14T12:00+00:00")

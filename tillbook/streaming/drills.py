@@ -1,22 +1,30 @@
-"""Rehearsals of what can go wrong with the ingest: a crash, a lost checkpoint, a failed commit."""
+"""Rehearsals of what interrupts the running jobs: a lost checkpoint, failed commits, a pause for compaction."""
 
-from contextlib import suppress
-from datetime import datetime
+import logging
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import floor_moment
-from tillbook.functions.totals import TOTALS, completed_amount, event_totals, money_sum, or_zero, summed_totals
-from tillbook.operators.decode import valid_orders
-from tillbook.operators.minutes import MINUTE_KEY, OVERALL, minute_rows, minute_totals, of_dimension
+from tillbook.functions.clock import floor_moment, seconds_between, utc_date
+from tillbook.functions.spike_rules import DETECTOR_VERSION, FLAGGED, INSUFFICIENT
+from tillbook.functions.totals import TOTALS, completed_amount, money_sum, or_zero, summed_totals
+from tillbook.operators.minutes import OVERALL, of_dimension
 from tillbook.plans import defaults
-from tillbook.sources.datasets import Workspace, gained_events, read_table, replayed_messages
-from tillbook.sources.reports import Report, single_values
+from tillbook.plans.ledger.compaction import compact_store
+from tillbook.plans.reads.anomalies import DETECTOR_STALE_AFTER
+from tillbook.sources.datasets import Workspace, read_table, replayed_messages
+from tillbook.sources.reports import Report
 from tillbook.sources.store import Snapshot, Store, Transaction
-from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
+from tillbook.sources.tables import CHECKS, HEARTBEAT, LEDGER, MESSAGES, MINUTE_DELTAS, RAW_ORDERS
 from tillbook.sources.topic import BATCH_INTERVAL, Topic, temporary_topic
-from tillbook.streaming.ingest import PayloadConflict, drain_topic, stopping_conflict
+from tillbook.streaming.detector import LIVE_INTERVAL, PassTimes, start_live_detector
+from tillbook.streaming.end_to_end import drain_both_paths
+from tillbook.streaming.ingest import drain_topic
+
+log = logging.getLogger(__name__)
 
 
 class CommitRefused(OSError):
@@ -24,10 +32,16 @@ class CommitRefused(OSError):
 
 
 class UncommittableStore(Store):
-    """A store on which a transaction writes all its data and then fails."""
+    """A store on which a transaction writes all its data and then fails, as long as it ``is_down``."""
+
+    def __init__(self, spark: SparkSession, location: str, is_down: Callable[[], bool] = lambda: True):
+        super().__init__(spark, location)
+        self._is_down = is_down
 
     def commit(self, change: Transaction) -> None:
-        raise CommitRefused(f"injected failure before the commit of {change.id}")
+        if self._is_down():
+            raise CommitRefused(f"injected failure before the commit of {change.id}")
+        super().commit(change)
 
 
 def split_at_outage(messages: DataFrame, outage: datetime) -> tuple[DataFrame, DataFrame]:
@@ -36,55 +50,6 @@ def split_at_outage(messages: DataFrame, outage: datetime) -> tuple[DataFrame, D
     return messages.where(earlier), messages.where(~earlier)
 
 
-def _unexplained_growth(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The minute keys whose totals changed by anything else than the events that the ledger gained."""
-    replaced = before.read_unshared(MINUTE_DELTAS, after).select(*MINUTE_KEY, *TOTALS)
-    accounted = replaced.unionByName(minute_totals(gained_events(before, after)))
-    taken_off = accounted.withColumns({name: -F.col(name) for name in TOTALS})
-    rest = minute_rows(after.read_unshared(MINUTE_DELTAS, before).unionByName(taken_off, allowMissingColumns=True))
-    return rest.where(F.greatest(*map(F.abs, TOTALS)) > 0)
-
-
-def _due_events(backlog: DataFrame, conflict: PayloadConflict | None, ledger: DataFrame) -> DataFrame:
-    """The events that a backlog should add to ``ledger``, worked out apart from the ingest."""
-    in_time = backlog.where(F.col("received_at") < conflict.stopped_at) if conflict else backlog
-    events = valid_orders(in_time).select("event_id", "status", "total_amount").distinct()
-    return events.join(ledger, "event_id", "left_anti")
-
-
-def rehearse_recovery(
-    work: Workspace, before_crash: DataFrame, backlog: DataFrame, batch_rows: int | None = None
-) -> Report:
-    """Ingest some messages, let ``backlog`` queue up while the stream is down, and restart it.
-
-    Passes if the restart read nothing but the backlog, the ledger gained the count and completed revenue
-    of the backlog's distinct new events, and every minute row grew by exactly the events gained.
-    """
-    report = Report(work.spark, work.reports, "recovery")
-    totals = F.struct(*event_totals())
-    with temporary_topic(work.spark) as topic:
-        first_run = drain_topic(topic.publish(before_crash, batch_rows), work.store, work.checkpoint)
-        at_crash = work.store.snapshot()
-        restart = drain_topic(topic.publish(backlog, batch_rows), work.store, work.checkpoint)
-        after, conflict = work.store.snapshot(), stopping_conflict(restart)
-        expected, recovered, wrong_minutes = single_values(
-            _due_events(topic.read_latest(), conflict, at_crash.read(LEDGER)).select(totals),
-            gained_events(at_crash, after).select(totals),
-            _unexplained_growth(at_crash, after).select(F.count("*")),
-        )
-    finished_before = {outcome.batch_id for outcome in first_run if not outcome.conflict}
-    resumed = not any(outcome.batch_id in finished_before for outcome in restart)
-    return report.finish(
-        passed=resumed and recovered == expected and not wrong_minutes,
-        resumed_from_checkpoint=resumed,
-        messages_after_restart=sum(outcome.messages for outcome in restart),
-        expected=expected.asDict(),
-        recovered=recovered.asDict(),
-        mismatching_minute_keys=wrong_minutes,
-        stopped_by=conflict and str(conflict),
-    )
-
-
 def replay_after_checkpoint_loss(
     spark: SparkSession, data_dir: str, *, batch_rows: int | None = None
 ) -> DataFrame:
@@ -125,15 +90,101 @@ def commit_failure_retry(
     outage: datetime = defaults.OUTAGE_START,
     batch_rows: int | None = None,
 ) -> DataFrame:
-    """What readers see before a batch fails between its writes and its commit, after it, and after a retry."""
+    """What readers see before a batch fails between its writes and its commit, after it, and after a retry.
+
+    If nothing new follows the outage, there is no commit to fail. A warning and the drill's report then say so.
+    """
     work = Workspace(spark, "commit-failure").starting_from(data_dir, LEDGER, MINUTE_DELTAS)
     earlier, rest = split_at_outage(read_table(spark, data_dir, MESSAGES), outage)
+    report = Report(spark, work.reports, "commit_failure")
     with temporary_topic(spark) as topic:
         drain_topic(topic.publish(earlier, batch_rows), work.store, work.checkpoint)
         before = _balance("before", work.store.snapshot())
-        with suppress(CommitRefused):
-            failing = UncommittableStore(spark, str(work.store.root))
+        failing, failure = UncommittableStore(spark, str(work.store.root)), None
+        try:
             drain_topic(topic.publish(rest, batch_rows), failing, work.checkpoint)
+            log.warning("no failure was injected, because no batch after the outage had anything to commit")
+        except CommitRefused as refusal:
+            failure = str(refusal)
+            log.info("%s", failure)
         after_failure = _balance("after_failure", work.store.snapshot())
         drain_topic(topic, work.store, work.checkpoint)
+    report.finish(passed=failure is not None, injected_failure=failure)
     return before.unionByName(after_failure).unionByName(_balance("after_retry", work.store.snapshot()))
+
+
+def _detector_state(pass_time: datetime, succeeded: bool, stored: Snapshot) -> DataFrame:
+    checks = stored.read(CHECKS).where(F.col("detector_version") == DETECTOR_VERSION)
+    attempt = {"pass_time": F.lit(pass_time), "succeeded": F.lit(succeeded)}
+    rows = (checks, stored.read(HEARTBEAT), stored.spark.range(1, numPartitions=1))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), rows).withColumns(attempt)
+
+
+def detector_outage_retry(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    times: PassTimes = PassTimes(defaults.FIRST_ATTEMPT, LIVE_INTERVAL, defaults.STORED_UNTIL),
+    outage: tuple[datetime, datetime] = defaults.STORAGE_OUTAGE,
+) -> DataFrame:
+    """Heartbeat and check counts after each attempt of one live detector, whose commits fail during ``outage``.
+
+    The detector's clock jumps from one of the ``times`` to the next, so nothing is waited for.
+    """
+    work = Workspace(spark, "detector-outage").starting_from(data_dir, MINUTE_DELTAS, CHECKS, HEARTBEAT)
+    attempts, states = times.count_until(times.last), []
+
+    def clock() -> datetime | None:
+        return times.time_of(len(states)) if len(states) < attempts else None
+
+    def note(now: datetime, succeeded: bool) -> None:
+        states.append(_detector_state(now, succeeded, work.store.snapshot()))
+
+    failing = UncommittableStore(spark, str(work.store.root), lambda: outage[0] <= clock() <= outage[1])
+    detector = start_live_detector(failing, work.checkpoint, timedelta(0), clock, note)
+    try:
+        while clock():
+            detector.wait(0.05)
+    finally:
+        detector.stop()
+    heartbeat = F.max("last_successful_run")
+    is_stale = F.coalesce(seconds_between(heartbeat, "pass_time") > DETECTOR_STALE_AFTER, F.lit(True))
+    return reduce(DataFrame.unionByName, states).groupBy("pass_time", "succeeded").agg(
+        heartbeat.alias("last_successful_run"),
+        is_stale.alias("detector_stale"),
+        F.count("status").alias("checked_count"),
+        F.count_if(F.col("status") == INSUFFICIENT).alias("insufficient_count"),
+        F.count_if(F.col("status") == FLAGGED).alias("flagged_count"),
+        F.count_if(F.col("first_flagged_at") == F.col("pass_time")).alias("newly_flagged_count"),
+        F.max("window_start").alias("latest_minute"),
+    )
+
+
+def _daily_totals(stage: str, stored: Snapshot) -> DataFrame:
+    orders = (F.lit(1).alias("order_count"), completed_amount().alias("completed_revenue"))
+    tables = [
+        stored.read(LEDGER).select(F.lit("ledger"), utc_date("event_timestamp"), *orders),
+        stored.read(RAW_ORDERS).select(F.lit("raw"), F.col("event_timestamp").cast("date"), *orders),
+        of_dimension(stored.read(MINUTE_DELTAS), OVERALL).select(
+            F.lit("minutes"), utc_date("window_start"), "order_count", "completed_revenue"
+        ),
+    ]
+    rows = reduce(DataFrame.union, tables).toDF("table_name", "event_date", "orders", "revenue")
+    return rows.groupBy(F.lit(stage).alias("stage"), "table_name", "event_date").agg(
+        F.sum("orders").alias("order_count"), money_sum("revenue").alias("completed_revenue")
+    )
+
+
+def store_compaction(
+    spark: SparkSession, data_dir: str, *, pause: datetime = defaults.OUTAGE_START, batch_rows: int | None = None
+) -> DataFrame:
+    """Each table's daily totals when both streams pause, once the store is compacted, and after they have resumed."""
+    work = Workspace(spark, "compaction").starting_from(data_dir, LEDGER, MINUTE_DELTAS, RAW_ORDERS)
+    earlier, rest = split_at_outage(read_table(spark, data_dir, MESSAGES), pause)
+    with temporary_topic(spark) as topic:
+        drain_both_paths(topic.publish(earlier, batch_rows), work.store, work.checkpoint)
+        before = _daily_totals("before", work.store.snapshot())
+        compact_store(work.store, work.reports)
+        compacted = _daily_totals("compacted", work.store.snapshot())
+        drain_both_paths(topic.publish(rest, batch_rows), work.store, work.checkpoint)
+    return before.unionByName(compacted).unionByName(_daily_totals("resumed", work.store.snapshot()))
