@@ -72,8 +72,16 @@ class Template:
         return re.sub(self.markers, lambda marker: f"{marker[0][0]} {marker[0][1:]}", content)
 
 
+def _long_bands(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The bands of the conversations with over ``part_turns`` rows, and for a crowded one its number of ``pieces``."""
+    bands, pieces = turns.groupBy("conversation", "band").count(), F.ceil(F.col("count") / part_turns)
+    is_long = F.sum("count").over(Window.partitionBy("conversation")) > part_turns
+    marked = bands.withColumns({"is_long": is_long, "pieces": F.when(pieces > _CROWDED_FACTOR, pieces)})
+    return checkpointed(marked.where("is_long").drop("count"))
+
+
 def _placed_turns(conversations: DataFrame, part_turns: int) -> DataFrame:
-    """Turns with the ``place`` of their part, which is a band of turn numbers.
+    """Turns with the ``place`` of their part, which for a conversation that ``is_long`` is a band of turn numbers.
 
     Where ties crowd a band, each of its numbers is divided further by ranges of the hash that orders the ties.
     """
@@ -88,11 +96,10 @@ def _placed_turns(conversations: DataFrame, part_turns: int) -> DataFrame:
     speaking_order = F.array_position(F.lit(["system", "user", "assistant", "tool", UNKNOWN]), F.col("role")) - 1
     tie = (speaking_order + F.shiftrightunsigned(F.xxhash64("text"), 16) / 2.0**48) / (len(ROLES) + 1)
     turns = turns.withColumns({"band": F.floor(F.col("turn") / part_turns), "tie": tie})
-    bands = turns.groupBy("conversation", "band").agg(F.ceil(F.count("*") / part_turns).alias("pieces"))
-    crowded = broadcast_if_small(checkpointed(bands.where(F.col("pieces") > _CROWDED_FACTOR)))
+    banded = turns.join(broadcast_if_small(_long_bands(turns, part_turns)), ["conversation", "band"], "left")
     piece = F.floor(F.col("tie") * F.col("pieces") * (len(ROLES) + 1))
-    place = F.struct("band", F.when(piece.isNotNull(), F.col("turn")).alias("turn"), piece.alias("piece"))
-    return turns.join(crowded, ["conversation", "band"], "left").withColumn("place", place)
+    band, turn = F.when(F.col("is_long"), F.col("band")), F.when(piece.isNotNull(), F.col("turn"))
+    return banded.withColumn("place", F.struct(band.alias("band"), turn.alias("turn"), piece.alias("piece")))
 
 
 def _parts(turns: DataFrame, *fields: str) -> DataFrame:
@@ -115,12 +122,10 @@ def _linked(parts: pa.Table, automaton: Automaton) -> pa.Table:
 
 
 def _states_between_parts(turns: DataFrame, automaton: Automaton) -> DataFrame:
-    """Only conversations of several parts get rows here, and only their roles are shuffled for it."""
+    """Only long conversations get rows here, and only their roles are shuffled for it."""
     conversation = Window.partitionBy("conversation")
-    outlines = _parts(turns, "role").select(*_PART_KEY, F.col("turns.role").alias("roles"))
-    several = outlines.groupBy("conversation").count().where(F.col("count") > 1).select("conversation")
-    long_ones = outlines.join(broadcast_if_small(checkpointed(several)), "conversation", "left_semi")
-    priced = long_ones.mapInArrow(partial(_priced, automaton=automaton), f"{_PART}, prices array<double>")
+    outlines = _parts(turns.where("is_long"), "role").select(*_PART_KEY, F.col("turns.role").alias("roles"))
+    priced = outlines.mapInArrow(partial(_priced, automaton=automaton), f"{_PART}, prices array<double>")
     numbered = priced.withColumn("part", F.row_number().over(conversation.orderBy("place")).cast("bigint") - 1)
     schema = f"{_PART}, part bigint, entry int, exit int"
     return numbered.groupBy("conversation").applyInArrow(lambda parts: _linked(parts, automaton), schema)
@@ -194,10 +199,10 @@ def format_chats(
     """Repair and render rows of ``conv_id``, ``turn``, ``role`` and ``text``. No turn's text is ever dropped.
 
     A legal conversation has an optional system message, then the user's; the assistant answers the user or a tool
-    and has the last word. The result has a row per ``conv_id`` and ``part``, which is only 0 if all turns are
-    numbered from 0 to below ``part_turns``; the ``text`` of the parts, in order, is the conversation. A row also
-    has the ``roles`` of the messages that it opens, the ``assistant_spans`` to train on, in code points, the
-    number of each kind of edit, and their ``cost``.
+    and has the last word. The result has a row per ``conv_id`` and ``part``, counted from 0. Only a conversation of
+    over ``part_turns`` rows has several, whose ``text`` in order is the whole. A row also has the ``roles`` of the
+    messages that it opens, the ``assistant_spans`` to train on, in code points, the number of each kind of edit,
+    and their ``cost``.
 
     Repeated rows count once. Turns with one number are ordered by role and then by a hash of their text, and those
     without a number come last. A null or unfamiliar role is given the one that fits best, a null text is empty,
