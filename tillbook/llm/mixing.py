@@ -6,6 +6,7 @@ a document goes with the block in which it begins, and each shard is shuffled on
 on ids and sizes; texts move only when the mix is written out.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -86,13 +87,14 @@ def _draws(rows: DataFrame, sources: DataFrame, mixing: Mixing) -> DataFrame:
 def plan_mix(documents: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) -> MixPlan:
     """Plan a mix of ``documents`` by their ``source``, for which ``weights`` has a ``weight``.
 
-    Sizes count words, the runs between ASCII white space. Null is one more source. A source without a positive
-    weight gets nothing, and repeated weights add up. Texts without words are never taken. Every row is a document
-    of its own, whether its id is null or repeated. The same rows and seed always give the same plan.
+    Sizes count words, the runs between ASCII white space. Null is one more source. A source without a positive,
+    finite weight gets nothing, and repeated weights add up. Texts without words are never taken. Every row is a
+    document of its own, whether its id is null or repeated. The same rows and seed always give the same plan.
     """
     texts = documents.select(docs.key(), _stream(), docs.text())
     sized = checkpointed(docs.map_texts(texts, _sized, f"{docs.KEY}, stream bigint, size bigint"))
-    given = weights.where(F.col("weight") > 0).groupBy(_stream()).agg(F.sum("weight").cast("double").alias("weight"))
+    weight = F.col("weight").cast("double")
+    given = weights.where((weight > 0) & (weight < math.inf)).groupBy(_stream()).agg(F.sum(weight).alias("weight"))
     sizes = sized.groupBy("stream").agg(F.count("*").alias("n_rows"), F.sum("size").alias("source_size"))
     sources = _with_targets(checkpointed(sizes.join(given, "stream", "left").fillna({"weight": 0.0})), mixing)
 
