@@ -78,6 +78,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_odd_rows_on_both_sides(spark, odd_documents, monkeypatch, broadcast_rows):
     monkeypatch.setattr("tillbook.llm.shuffles.MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", broadcast_rows)
     quoted, unnamed = (" ".join(odd_rows()[row]["text"].split()[5:25]) for row in (7, -1))
     items = [(1, None), (2, ""), (3, quoted), (3, quoted), (None, unnamed)]
     benchmark, expected = spark.createDataFrame(items, ITEMS), flags_by_brute_force(odd_rows(), items)

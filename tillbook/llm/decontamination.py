@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import documents as docs
 from tillbook.llm.arrays import GOLDEN, mixed, pattern_hashes, rows_as_lists
+from tillbook.llm.shuffles import broadcast_if_small
 from tillbook.llm.texts import Texts
 from tillbook.sources.scratch import checkpointed
 
 # The filter has between 2^17 and 2^22 slots of eight bytes, so it never exceeds 32 MiB.
 MIN_FILTER_BITS, MAX_FILTER_BITS = 17, 22
 
+# With their contexts, this many seeds take about 50 MB.
+MAX_BROADCAST_SEEDS = 200_000
+
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 _SEEDS = f"{docs.KEY}, seed bigint, position int, n_words int, context array<bigint>"
@@ -142,13 +146,13 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, matching: Mat
     """Verified overlaps around hits: the document's ``key``, the ``item_id``, and ``start`` and ``end`` in words.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Words are the runs of letters and digits, in lower
-    case. Neighbouring hits give overlapping rows. Both sides of the join are shuffled afresh, so adaptive
-    execution can split the seeds of a passage that very many documents quote.
+    case. Neighbouring hits give overlapping rows. A small benchmark is broadcast. With a large one both sides are
+    shuffled afresh, so adaptive execution can split the seeds of a passage that very many documents quote.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").select(docs.key(), docs.text())
     item_seeds = checkpointed(docs.map_texts(items, partial(_seeded, matching=matching), _SEEDS))
     seeded = partial(_seeded, matching=matching, seed_filter=_seed_filter(item_seeds))
-    wanted = item_seeds.select(
+    wanted = broadcast_if_small(item_seeds, MAX_BROADCAST_SEEDS).select(
         "seed",
         F.col("key.doc_id").alias("item_id"),
         F.least("n_words", F.lit(matching.window)).alias("length"),
