@@ -33,7 +33,7 @@ def groups_by_brute_force(rows: list[dict]) -> list[tuple]:
 def test_the_sample_corpus_is_grouped_as_by_comparing_all_pairs(spark, shop_dir):
     expected = groups_by_brute_force(stored_rows(shop_dir))
     assert tuples(simhash_groups(spark, shop_dir), "*") == expected
-    assert len({group for _, _, group in expected}) < len({bits for _, bits, _ in expected})
+    assert len({group for _, _, group in expected}) < len(expected)
 
 
 def test_a_text_that_drifts_word_by_word_is_linked_through_its_versions(spark):
@@ -43,7 +43,9 @@ def test_a_text_that_drifts_word_by_word_is_linked_through_its_versions(spark):
         words[place] = "changed"
         texts.append(" ".join(words))
     rows = numbered(rng.sample(texts, len(texts)))
-    assert tuples(near_duplicate_groups(documents(spark, rows)), "*") == groups_by_brute_force(rows)
+    expected = groups_by_brute_force(rows)
+    assert tuples(near_duplicate_groups(documents(spark, rows)), "*") == expected
+    assert len({group for _, _, group in expected}) < len({bits for _, bits, _ in expected}) / 2
 
 
 @pytest.mark.parametrize(("distance", "max_bucket"), [(0, 32), (1, 2), (2, 32), (2, 4), (3, 32)])
