@@ -18,7 +18,7 @@ from tillbook.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, token_f
 from tillbook.llm.token_files import TokenFile, read_token_files, write_token_files
 from tillbook.llm.tokenizing import Encoder, tokenizer_file
 
-FRAGMENTS = [*"aZ7'.,é\u0301Σİ東😀\0\x1c \t\n\r\x85\xa0\u1680\u2003\u2028\u205f\u3000", "'s", "  ", "the"]
+FRAGMENTS = [*"aZ7'.,éΣİ東😀\0\x1c \t\n\r\x85\xa0\u1680\u2003\u2028\u205f\u3000", "'s", "  ", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,10 @@ def test_an_outlier_is_patched_in_and_does_not_widen_its_block():
 
 
 @pytest.mark.parametrize("name", [TRAINING_TOKENIZER, COUNTING_TOKENIZER])
-@pytest.mark.parametrize(("by_word", "more"), [(True, []), (True, ["<|endoftext|>", "<|EndOfText|>"]), (False, [])])
+@pytest.mark.parametrize(
+    ("by_word", "more"),
+    [(True, []), (True, ["<|endoftext|>", "<|EndOfText|>"]), (True, ["\u0301", "J\u030c"]), (False, [])],
+)
 def test_ids_and_offsets_are_those_of_the_whole_text(spark, name, by_word, more):
     tokenizer, shared = Tokenizer.from_file(tokenizer_file(name)), Encoder(spark, tokenizer_file(name), by_word)
     rng = Random(1)

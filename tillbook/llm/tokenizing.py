@@ -7,7 +7,6 @@ most of any corpus, so looking them up is several times faster than running the
 
 import itertools
 import os
-from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -22,14 +21,17 @@ from tillbook.llm.texts import NOT_WHITESPACE, Texts
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_LENGTH = 32
 
-# The library's encodings are large objects, so only this many exist at a time.
-_PIECES_PER_CALL = 256
+_WORDS_PER_CALL = 512
 
 # The last byte but one of the white space characters beyond ASCII.
 _BEFORE_LAST_BYTE_OF_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 _LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
+_FOLDED = bytes(range(256)).lower().replace(b"\n", b" ")
 _PUNCTUATION = bytes(byte in b",.;:!?" for byte in range(256))
 
+# The first byte of the common accents, some of which compose with a small letter but not with its capital.
+_COMBINING_MARK = b"\xcc"
+
 _PROBE = "It's  a\tprobe:\n\n 12 3 naïve ΟΔΟΣ 東京, e\u0301 \u0301x\xa0 y\u3000\n(z) 'll\r\nwww.the end?! "
 
 
@@ -71,6 +73,19 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     return whole == list(itertools.chain(*parts))
 
 
+def _encoded(tokenizer: Tokenizer, pieces: list[str], width: int) -> list[bytes]:
+    """Encode pieces as one text. Each gets its tokens as 32-bit integers: the first ``width`` of id, start and end."""
+    encoding = tokenizer.encode("".join(pieces), add_special_tokens=False)
+    origins = bounds_of(list(map(len, pieces)))[:-1]
+    offsets = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
+    bounds = np.append(np.searchsorted(offsets[:, 0], origins), len(offsets))
+    tokens = np.array(encoding.ids, np.uint32)
+    if width > 1:
+        tokens = np.column_stack([tokens, np.uint32(offsets - np.repeat(origins, np.diff(bounds))[:, None])])
+    packed = tokens.tobytes()
+    return [packed[start:end] for start, end in itertools.pairwise((4 * width * bounds).tolist())]
+
+
 class Encoder:
     """A tokenizer for use in tasks. No special tokens are added, and nothing is truncated or padded.
 
@@ -86,37 +101,46 @@ class Encoder:
         if by_word and not _encodes_words_alone(tokenizer):
             raise ValueError(f"the tokens of {path} depend on neighbouring words")
         self._by_word = by_word
-        self._shared = spark.sparkContext.broadcast((tokenizer, {False: {}, True: {}}))
-
-    def _packed(self, pieces: list[str], with_offsets: bool) -> list[bytes]:
-        """Each piece's tokens as 32-bit integers: the id, and then start and end if they are wanted."""
-        # Spark runs a task on every core already, so the library's own threads would only get in each other's way.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        folded_probe = _PROBE.encode().translate(_FOLDED).decode()
+        self._may_fold = by_word and tokenizer.encode(_PROBE).ids == tokenizer.encode(folded_probe).ids
+        special = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._case_sensitive = [*special, _COMBINING_MARK]
+        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+
+    def _folded(self, texts: Texts) -> Texts:
+        """Fewer distinct words for a tokenizer that ignores case and line breaks, unless case can matter after all."""
+        if not self._may_fold:
+            return texts
+        folded = texts.buffer.translate(_FOLDED)
+        return texts if any(part in folded for part in self._case_sensitive) else texts._replace(buffer=folded)
+
+    def _packed(self, pieces: list[str], width: int) -> list[bytes]:
+        """The tokens of distinct pieces. Unknown words that stay apart when they are joined are encoded together."""
         tokenizer, memories = self._shared.value
-        remembered = memories[with_offsets]
+        remembered = memories.setdefault(width, {})
         packed = list(map(remembered.get, pieces))
-        encode = tokenizer.encode_batch if with_offsets else tokenizer.encode_batch_fast
-        unknown = [index for index, tokens in enumerate(packed) if tokens is None]
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            indexes = unknown[first : first + _PIECES_PER_CALL]
-            for index, encoding in zip(indexes, encode([pieces[index] for index in indexes], add_special_tokens=False)):
-                numbers = encoding.ids
-                if with_offsets:
-                    numbers = [number for token, span in zip(numbers, encoding.offsets) for number in (token, *span)]
-                packed[index] = array("I", numbers).tobytes()
+        joinable, groups = [], []
+        for index in [index for index, tokens in enumerate(packed) if tokens is None]:
+            if self._by_word and pieces[index][0] in " \n" and not pieces[index][-1].isspace():
+                joinable.append(index)
+            else:
+                groups.append([index])
+        groups += [joinable[first : first + _WORDS_PER_CALL] for first in range(0, len(joinable), _WORDS_PER_CALL)]
+        for indexes in groups:
+            for index, tokens in zip(indexes, _encoded(tokenizer, [pieces[index] for index in indexes], width)):
+                packed[index] = tokens
                 if len(remembered) < MAX_REMEMBERED_WORDS and len(pieces[index]) <= MAX_REMEMBERED_LENGTH:
-                    remembered[pieces[index]] = packed[index]
+                    remembered[pieces[index]] = tokens
         return packed
 
     def encode(self, column: pa.Array, with_offsets: bool = False) -> Tokens:
         """The tokens of every text of a column without nulls."""
-        texts = Texts.of(column, ending="")
+        texts = self._folded(Texts.of(column, ending=""))
         cuts = _word_cuts(texts) if self._by_word else np.unique(texts.bounds)
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(np.int32(cuts)), pa.py_buffer(texts.buffer))
-        distinct = pieces.dictionary_encode()
-        packed = self._packed(distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), with_offsets)
+        distinct, width = pieces.dictionary_encode(), 3 if with_offsets else 1
+        packed = self._packed(distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), width)
 
-        width = 3 if with_offsets else 1
         known = np.frombuffer(b"".join(packed), np.uint32).reshape(-1, width)
         known_counts = np.fromiter(map(len, packed), np.int64, len(packed)) // (4 * width)
         which = distinct.indices.to_numpy()
