@@ -79,7 +79,8 @@ def _draws(rows: DataFrame, sources: DataFrame, mixing: Mixing) -> DataFrame:
         .withColumns({"words": words, "block": F.floor(start / mixing.block_words)})
     )
     quotas = sources.select("stream", F.ceil(quota / mixing.block_words).alias("n_blocks"))
-    dealt = taken.join(deal_blocks(quotas, mixing.shard_blocks, mixing.seed), ["stream", "block"])
+    # Spark takes the blocks for as few as the sources that they come from, and would broadcast them.
+    dealt = taken.join(deal_blocks(quotas, mixing.shard_blocks, mixing.seed).hint("merge"), ["stream", "block"])
     place = F.xxhash64("stream", start, F.lit(mixing.seed))
     return dealt.select("key", "stream", "offset", "size", "words", "shard", place.alias("place"))
 
