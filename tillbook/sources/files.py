@@ -78,9 +78,6 @@ class SharedPath:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path, epoch_millis, -1)
-
     def rename(self, target: "SharedPath") -> None:
         """Rename in one step. As with ``mv``, an existing target folder receives this path inside it."""
         if not self._fs.rename(self._path, target._path):
