@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import AMOUNT
-from tillbook.functions.totals import TOTALS, completed_amount, event_totals, money_sum, or_zero
+from tillbook.functions.totals import completed_amount, event_totals, money_sum, or_zero
 from tillbook.operators.decode import valid_orders
 from tillbook.operators.identity import first_deliveries
 from tillbook.operators.minutes import minute_rows, minute_totals, negated, without_empty_minutes
