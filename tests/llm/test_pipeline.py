@@ -65,6 +65,15 @@ def test_a_run_that_loses_its_executors_after_every_write_gives_the_same(
     assert sorted(path.name for path in tmp_path.iterdir()) == ["index", "tokens"]
 
 
+@pytest.mark.parametrize(("stage", "shuffles"), [(corpus_pipeline.deduplicate, 1), (corpus_pipeline.mix_sources, 2)])
+def test_texts_are_shuffled_no_more_often_than_a_stage_needs(spark, shop_dir, capsys, stage, shuffles):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stage(large, read_corpus_table(large, shop_dir), shop_dir).explain()
+    above_the_texts = capsys.readouterr().out.partition("FileScan")[0]
+    assert above_the_texts.count("Exchange") == shuffles
+
+
 def test_odd_rows_pass_through_all_stages(spark, odd_documents, tmp_path):
     spark.createDataFrame([(None, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, "la " * 13)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from tillbook.llm.shuffles import broadcast_if_small
 from tillbook.sources.scratch import checkpointed
 
-KEY = "key struct<doc_id: bigint, text_hash: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+KEY = f"key {_KEY_TYPE}"
 
 # Arrays with an entry per word or byte of this much text stay near the processor's cache.
 SLICE_BYTES = 1 << 20
@@ -29,8 +30,11 @@ def text() -> Column:
 
 
 def key() -> Column:
-    """What tells documents apart even if an id is null or used twice. It is never null itself."""
-    return F.struct(doc_id(), F.xxhash64(F.col("text").cast("string")).alias("text_hash")).alias("key")
+    """What tells documents apart even if an id is null or used twice. It is never null itself.
+
+    It has exactly the type of a stored key, with nullable fields, or a join would cast it and shuffle anew.
+    """
+    return F.struct(doc_id(), F.xxhash64(F.col("text").cast("string"))).cast(_KEY_TYPE).alias("key")
 
 
 def keyed(documents: DataFrame, *more: Column) -> DataFrame:

@@ -147,4 +147,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of every group, with all its columns: that with the smallest id, null being the largest."""
     kept = _grouped_keys(documents, shingle_words, max_distance).where(F.col("key") == F.col("first"))
-    return docs.one_per_key(docs.keyed(documents).join(kept.select("key"), "key", "left_semi"), "key").select("row.*")
+    return docs.one_per_key(docs.keyed(documents), "key").join(kept.select("key").distinct(), "key").select("row.*")
