@@ -8,7 +8,7 @@ import regex
 from tests.builders import values
 from tests.llm.corpus import documents, in_any_order, made_up_words, numbered, odd_rows, prose, stored_rows, tuples
 from tillbook.llm import decontamination
-from tillbook.llm.decontamination import Matching, drop_contaminated, flag_contamination
+from tillbook.llm.decontamination import Matching, benchmark_overlaps, drop_contaminated, flag_contamination
 from tillbook.llm.queries import benchmark_contamination
 
 ITEMS = "item_id bigint, text string"
@@ -54,9 +54,10 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert values(flags, "doc_id", "contaminated") == list(enumerate(len(places) < 3 for places in changes))
 
 
-@pytest.mark.parametrize("filter_bits", [decontamination.MAX_FILTER_BITS, 1])
-def test_damaged_quotations_are_flagged_as_by_brute_force_even_with_a_full_filter(spark, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
+@pytest.mark.parametrize("limits", [{}, {"MAX_FILTER_BITS": 1}, {"MAX_CONTEXTS": 0}])
+def test_damaged_quotations_are_flagged_as_by_brute_force_with_a_full_filter_or_finer_seeds(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(decontamination, name, limit)
     rng = Random(5)
     items = [made_up_words(rng, count) for count in (6, 7, 12, 13, 14, 40, 40)]
 
@@ -70,6 +71,19 @@ def test_damaged_quotations_are_flagged_as_by_brute_force_even_with_a_full_filte
     assert tuples(flags, "*") == flags_by_brute_force(rows, listed)
 
 
+def test_a_template_that_all_items_share_does_not_multiply_the_hits(spark):
+    template = [f"shared{number}" for number in range(16)]
+    texts = [template, template[-9:] + ["a7", "b7", "other", "d7"], template[-9:] + ["a7", "b8", "c9", "d10"]]
+    rows, span_counts = numbered(map(" ".join, texts)), set()
+    for size in (610, 700):
+        items = [(item, " ".join([*template, *(f"{word}{item}" for word in "abcd")])) for item in range(size)]
+        benchmark = spark.createDataFrame(items, ITEMS)
+        span_counts.add(benchmark_overlaps(documents(spark, rows), benchmark).spans.count())
+    expected = flags_by_brute_force(rows, items)
+    assert tuples(flag_contamination(documents(spark, rows), benchmark), "*") == expected
+    assert ([len(found) for *_, found in expected], len(span_counts)) == ([700, 1, 0], 1)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         Matching(masks=("11111111",))

@@ -5,11 +5,17 @@ substitutions fall in a window, one mask fits between them: no overlap is missed
 the benchmark's, and each hit is verified word by word on the few words around it, which travel with the seed.
 A Bloom filter of bounded size spares nearly all training seeds the join. A benchmark that is too large for the
 filter only makes the join larger.
+
+Items often share a template, and a hit is never paired with each of them. Seeds with the same words around them
+are verified once. A seed that has very many different surroundings is replaced, on both sides, by finer ones that
+spell out every possible overlap. So the work for a hit has a bound that does not depend on the benchmark.
 """
 
 import itertools
+import json
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +36,9 @@ MIN_FILTER_BITS, MAX_FILTER_BITS = 17, 22
 # With their contexts, this many seeds take about 50 MB.
 MAX_BROADCAST_SEEDS = 200_000
 
+# Beyond this, trying the 588 finer masks of the default matching costs less than verifying every context of a seed.
+MAX_CONTEXTS = 600
+
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 _SEEDS = f"{docs.KEY}, seed bigint, position int, n_words int, context array<bigint>"
@@ -63,6 +72,16 @@ class Matching:
         return self.window - min(map(len, self.masks))
 
 
+class Overlaps(NamedTuple):
+    """``spans`` has a document's ``key``, a ``start`` and an ``end`` in words, and the ``item_set`` quoted there.
+
+    ``item_sets`` has a row for each ``item_id`` of each ``item_set``.
+    """
+
+    spans: DataFrame
+    item_sets: DataFrame
+
+
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, counts in enumerate(mask) if counts == "1"]
 
@@ -142,27 +161,70 @@ def _verified_starts(matching: Matching) -> Column:
     return F.flatten(F.transform(F.array(faults), starts_among))
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Verified overlaps around hits: the document's ``key``, the ``item_id``, and ``start`` and ``end`` in words.
+def _finer_masks(matching: Matching) -> Column:
+    """Every way in which an overlap can lie in a context: its ``start``, its ``length`` and the words that agree."""
+    lengths = range(matching.window - matching.reach, matching.window + 1)
+    masks = [
+        {"start": start, "length": length, "offsets": offsets}
+        for start, length in itertools.product(range(matching.reach + 1), lengths)
+        for offsets in itertools.combinations(
+            range(start, start + length), length - matching.substitutions * (length == matching.window)
+        )
+    ]
+    return F.from_json(F.lit(json.dumps(masks)), "array<struct<start: int, length: int, offsets: array<int>>>")
+
+
+def _refined(seeds: DataFrame, crowded: DataFrame, matching: Matching) -> DataFrame:
+    """Replace each ``crowded`` seed by those of the finer masks that fit its context. Others get no ``mask``."""
+    mask = F.col("mask")
+    masked = seeds.join(crowded, "seed", "left").withColumn(
+        "mask", F.explode_outer(F.when(F.col("n_contexts").isNotNull(), _finer_masks(matching)))
+    )
+    fits = mask.isNull() | ~F.array_contains(F.slice("context", mask["start"] + 1, mask["length"]), 0)
+    finer = F.xxhash64(mask, F.transform(mask["offsets"], lambda offset: F.get("context", offset)))
+    return masked.where(fits).withColumn("seed", F.when(mask.isNull(), F.col("seed")).otherwise(finer))
+
+
+def _seed_index(item_seeds: DataFrame, crowded: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """One entry for all seeds that verify alike, with a digest of their ``item_set``; and the items of each set."""
+    is_finer = F.col("mask").isNotNull()
+    seeds = (
+        _refined(item_seeds, crowded, matching)
+        .where(~is_finer | (F.col("mask.length") == F.col("length")))
+        .withColumn("entry", F.xxhash64("seed", "length", F.when(~is_finer, F.col("context"))))
+    )
+    members = checkpointed(seeds.groupBy("entry", "seed", "length", "item_id").agg(F.min("context").alias("context")))
+    entries = checkpointed(
+        members.groupBy("entry", "seed", "length").agg(
+            F.min("context").alias("item_context"), F.bit_xor(F.xxhash64("item_id")).alias("item_set")
+        )
+    )
+    item_sets = members.join(entries.select("entry", "item_set"), "entry").select("item_set", "item_id").distinct()
+    return entries.drop("entry"), item_sets
+
+
+def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> Overlaps:
+    """The verified overlaps around all hits.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Words are the runs of letters and digits, in lower
     case. Neighbouring hits give overlapping rows. A small benchmark is broadcast. With a large one both sides are
     shuffled afresh, so adaptive execution can split the seeds of a passage that very many documents quote.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").select(docs.key(), docs.text())
-    item_seeds = checkpointed(docs.map_texts(items, partial(_seeded, matching=matching), _SEEDS))
-    seeded = partial(_seeded, matching=matching, seed_filter=_seed_filter(item_seeds))
-    wanted = broadcast_if_small(item_seeds, MAX_BROADCAST_SEEDS).select(
-        "seed",
-        F.col("key.doc_id").alias("item_id"),
-        F.least("n_words", F.lit(matching.window)).alias("length"),
-        F.col("context").alias("item_context"),
+    item_seeds = checkpointed(docs.map_texts(items, partial(_seeded, matching=matching), _SEEDS)).withColumns(
+        {"item_id": F.col("key.doc_id"), "length": F.least("n_words", F.lit(matching.window))}
     )
-    hits = docs.map_texts(documents.select(docs.key(), docs.text()), seeded, _SEEDS).join(wanted, "seed")
+    contexts = item_seeds.groupBy("seed").agg(F.count_distinct(F.xxhash64("length", "context")).alias("n_contexts"))
+    crowded = broadcast_if_small(checkpointed(contexts.where(F.col("n_contexts") > MAX_CONTEXTS)))
+    entries, item_sets = _seed_index(item_seeds, crowded, matching)
+
+    seeded = partial(_seeded, matching=matching, seed_filter=_seed_filter(item_seeds))
+    seeds = _refined(docs.map_texts(documents.select(docs.key(), docs.text()), seeded, _SEEDS), crowded, matching)
+    hits = seeds.join(broadcast_if_small(entries, MAX_BROADCAST_SEEDS), "seed")
     checked = hits.withColumn("starts", F.explode(F.array(_verified_starts(matching)))).where(F.size("starts") > 0)
     origin = F.col("position") - matching.reach
     start, end = origin + F.array_min("starts"), origin + F.array_max("starts") + F.col("length")
-    return checked.select("key", "item_id", start.alias("start"), end.alias("end"))
+    return Overlaps(checked.select("key", "item_set", start.alias("start"), end.alias("end")), item_sets)
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -173,11 +235,15 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     """
     earlier = Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
+    spans, item_sets = benchmark_overlaps(documents, benchmark, matching)
     found = (
-        benchmark_overlaps(documents, benchmark, matching)
-        .withColumn("new_words", new_words)
-        .groupBy("key")
-        .agg(F.sum("new_words").alias("words"), F.sort_array(F.collect_set("item_id")).alias("items"))
+        spans.withColumn("new_words", new_words)
+        .groupBy("key", "item_set")
+        .agg(F.sum("new_words").alias("words"))
+        .withColumn("words", F.sum("words").over(Window.partitionBy("key")))
+        .join(broadcast_if_small(checkpointed(item_sets)), "item_set")
+        .groupBy("key", "words")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
     return (
         documents.select(docs.key())
@@ -193,4 +259,4 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns and repeats."""
-    return docs.without(documents, benchmark_overlaps(documents, benchmark, matching).select("key").distinct())
+    return docs.without(documents, benchmark_overlaps(documents, benchmark, matching).spans.select("key").distinct())
