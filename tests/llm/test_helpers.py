@@ -15,7 +15,7 @@ from tests.llm.corpus import tuples, words_of
 from tillbook.llm import chat_format, decontamination, passages, secret_scan, token_counts, token_files
 from tillbook.llm import documents as docs
 from tillbook.llm.components import connected_components
-from tillbook.llm.shuffles import interim_tables, join_group_facts, with_offsets
+from tillbook.llm.shuffles import interim_tables, join_group_facts, join_salting_hot_keys, with_offsets
 from tillbook.llm.texts import Texts
 from tillbook.sources.files import SharedPath
 
@@ -52,6 +52,16 @@ def test_rows_get_their_facts_and_a_hot_key_stays_spread(spark, monkeypatch, hot
         assert max(values(joined.where("k = -1").groupBy(F.spark_partition_id()).count(), "count")) == 100
 
 
+def test_a_salted_join_loses_no_pair_and_divides_a_hot_key_without_adaptive_execution(spark):
+    fixed = spark.newSession()
+    fixed.conf.set("spark.sql.adaptive.enabled", False)
+    rows = fixed.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
+    lookup = fixed.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (3, "d"), (None, "e")], "k bigint, v string")
+    joined = join_salting_hot_keys(rows, lookup, "k", rows.groupBy("k").agg(F.count("*").alias("n_rows")), F.col("id"))
+    assert tuples(joined, "id", "v") == tuples(rows.join(lookup, "k"), "id", "v")
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 5000
+
+
 def test_offsets_run_through_the_buckets_of_each_group(spark):
     rows = spark.range(40).selectExpr("id", "id % 2 AS g", "id DIV 7 AS b", "id AS size")
     expected = [(number, sum(range(number % 2, number, 2))) for number in range(40)]

@@ -29,7 +29,7 @@ from tillbook.llm import documents as docs
 from tillbook.llm.alignment import SimilarRun, similar_runs
 from tillbook.llm.arrays import bounds_of, covered, lists, mixed, pattern_hashes, ranges
 from tillbook.llm.compact_windows import compact_windows
-from tillbook.llm.shuffles import Stored, interim_tables, join_group_facts
+from tillbook.llm.shuffles import Stored, interim_tables, join_group_facts, join_salting_hot_keys
 from tillbook.llm.texts import Texts
 from tillbook.sources.scratch import checkpointed
 
@@ -219,10 +219,10 @@ def _verified(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Itera
             yield pa.record_batch(columns, ["key", "source_id", *SimilarRun._fields])
 
 
-def _similar_passages(excerpts: DataFrame, search: PassageSearch) -> DataFrame:
+def _similar_passages(excerpts: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
     """Lay each link's shingles beside those of its source, with some room for inserted words, and compare.
 
-    Both sides are shuffled afresh, so adaptive execution can split the links to a much-copied source.
+    The links to a much-copied source are divided among many tasks, each with a copy of its excerpts.
     """
     first, end, room = F.col("first"), F.col("last") + search.width, search.width // 2
     with_shingles = F.transform(
@@ -230,10 +230,12 @@ def _similar_passages(excerpts: DataFrame, search: PassageSearch) -> DataFrame:
     )
     links = excerpts.select("key", F.inline(with_shingles))
     sources = excerpts.select(F.col("key.doc_id").alias("source_id"), "start", "shingles")
+    linked = excerpts.select(F.explode("links.source_id").alias("source_id"))
+    sizes = stored(linked.groupBy("source_id").agg(F.count("*").alias("n_rows")))
     source_first = F.greatest(first + F.col("shift") - room, F.col("start"))
     source_end = F.least(end + F.col("shift") + room, F.col("start") + F.size("shingles"))
     pairs = (
-        links.join(sources, "source_id")
+        join_salting_hot_keys(links, sources, "source_id", sizes, F.struct("key", "first", "shift"))
         .where(source_end - source_first >= search.width)
         .withColumns({"source_first": source_first, "source": _part(source_first, source_end)})
         .select("key", "source_id", "first", "source_first", "shift", "own", "source")
@@ -287,7 +289,7 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
         concerned = docs.one_per_key(docs.keyed(identified, docs.doc_id()).join(regions, "doc_id"), "doc_id", "key")
         texts = concerned.select("key", "regions", "row.text").withColumn("text", docs.text())
         excerpts = stored(docs.map_texts(texts, partial(_excerpts, search=search), _EXCERPTS))
-        similar = stored(_similar_passages(excerpts, search))
+        similar = stored(_similar_passages(excerpts, search, stored))
         unsettled = stored(_unsettled_min_hashes(excerpts, similar, search))
         passages = similar.unionByName(_verbatim_passages(excerpts, unsettled, search, stored))
         longest_first = ["start", F.desc("end"), F.desc("similarity"), "source_id", "source_start", "source_end"]

@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import temporary_folder
@@ -12,6 +12,7 @@ from tillbook.sources.scratch import temporary_folder
 # Rows of a few numbers each: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 MAX_HOT_KEYS = 20_000
+MIN_ROWS_PER_SALT = 100
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -59,6 +60,23 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how
     return rows.join(F.broadcast(hot), list(keys)).unionByName(ordinary.join(facts.where(~is_hot), list(keys), how))
 
 
+def join_salting_hot_keys(
+    rows: DataFrame, lookup: DataFrame, key: str, sizes: DataFrame, spread_by: Column
+) -> DataFrame:
+    """An inner join to a ``lookup`` whose rows are too wide to broadcast. The stored ``sizes`` count ``n_rows`` by key.
+
+    The ``rows`` of a key are divided by ``spread_by`` into shares of about one ``MAX_HOT_KEYS``-th of all rows, and
+    only the lookup rows of such keys are repeated. Those keys cannot be more than ``MAX_HOT_KEYS``.
+    """
+    counted = sizes.agg(F.sum("n_rows")).first()[0] or 0
+    share = max(counted // MAX_HOT_KEYS, MIN_ROWS_PER_SALT)
+    hot = F.broadcast(sizes.where(F.col("n_rows") > share).select(key, F.ceil(F.col("n_rows") / share).alias("salt")))
+    salts = F.coalesce("salt", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = lookup.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [key, "salt"]).drop("salt")
+
+
 def with_offsets(rows: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], size: str) -> DataFrame:
     """Add ``offset``, the sum of ``size`` over the group's earlier rows, by ``bucket`` and then ``order``.
 
