@@ -12,11 +12,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import documents as docs
+from tillbook.llm import xxh64
 from tillbook.llm.arrays import bounds_of, owners, ranges
 from tillbook.llm.components import connected_components
 from tillbook.llm.shuffles import Stored, interim_tables, join_group_facts
@@ -43,9 +43,7 @@ def _shingle_hashes(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.nd
     counts = words.counts - widths + 1
     first = ranges(words.bounds[:-1], counts)
     starts, ends = word_starts[first], word_starts[first + np.repeat(widths, counts)] - 1
-    digest = xxhash.xxh64_intdigest
-    hashes = [digest(joined[start:end], HASH_SEED) for start, end in zip(starts.tolist(), ends.tolist())]
-    return np.array(hashes, np.uint64), bounds_of(counts)
+    return xxh64.digests(joined, starts, ends, HASH_SEED), bounds_of(counts)
 
 
 def _fingerprinted(batch: pa.RecordBatch, shingle_words: int) -> dict:
