@@ -7,13 +7,13 @@ A *stretch* is a run of ``min_words`` words, named by its first word, and its to
    million documents share gives a million links, not all their pairs.
 3. The intervals of a document's linked windows are intersected across the hash functions. Where enough of them
    meet, the shingles are cut out as an excerpt.
-4. Each excerpt is verified by Jaccard similarity against the documents that enough of its windows link to.
+4. Each excerpt is verified by Jaccard similarity against every earlier document that one of its windows links to.
 5. The first holder of a min-hash may have only a piece of a passage. So where a later holder's stretches share all
    their min-hashes and remain unexplained, those of all its holders are grouped by content. No verbatim repeat is
    ever missed.
 
-A near repeat is found if its source is the first holder of enough of its min-hashes. With two of five, chance alone
-hides under 1% of the shortest, least similar passages.
+A near repeat is found if enough of its min-hashes agree and its source is the first holder of one of them. With two
+of five, chance alone hides under 1% of the shortest, least similar passages.
 """
 
 from collections.abc import Iterator
@@ -141,14 +141,11 @@ def _regions(windows: DataFrame, search: PassageSearch) -> DataFrame:
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            F.count("*").alias("n_windows"),
             F.bool_or(enough >= F.col("first")).alias("is_candidate"),
             F.collect_list(F.when(every >= F.col("first"), F.struct("first", every.alias("last")))).alias("in_all"),
         )
-        .withColumn("n_windows", F.sum("n_windows").over(Window.partitionBy("doc_id", "region", "source_id")))
     )
-    is_wanted = (F.col("source_id") < F.col("doc_id")) & (F.col("n_windows") >= search.min_shared_hashes)
-    link = F.when(is_wanted, F.struct("source_id", "shift", "first", "last"))
+    link = F.when(F.col("source_id") < F.col("doc_id"), F.struct("source_id", "shift", "first", "last"))
     regions = links.groupBy("doc_id", "region").agg(
         F.bool_or("is_candidate").alias("is_candidate"),
         F.struct(
