@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillbook.llm.arrays import bounds_of
+
 
 class SimilarRun(NamedTuple):
     start: int
@@ -23,29 +25,81 @@ def _matches(own: np.ndarray, source: np.ndarray, shift: int) -> np.ndarray:
     return np.column_stack([shared, places[shared]])
 
 
+def unshared_before(shingles: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
+    """For every position and the end, how many different shingles before it are not shared."""
+    unshared = np.flatnonzero(~is_shared)
+    is_new = np.zeros(len(shingles), bool)
+    is_new[unshared[np.unique(shingles[unshared], return_index=True)[1]]] = True
+    return bounds_of(is_new)
+
+
+def _scored(own: np.ndarray, source: np.ndarray, start: int, end: int, first: int, stop: int) -> SimilarRun:
+    here, there = set(own[start:end].tolist()), set(source[first:stop].tolist())
+    shared = len(here & there)
+    return SimilarRun(start, end, first, stop, shared / (len(here) + len(there) - shared))
+
+
+def _equal_runs(own: np.ndarray, source: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """Start and end, here and in the source, of the unbroken runs under every shift that one of the matches has."""
+    found = []
+    for shift in np.unique(matches[:, 1] - matches[:, 0]):
+        start, end = max(matches[0, 0], -shift), min(matches[-1, 0] + 1, len(source) - shift)
+        is_equal = own[start:end] == source[start + shift : end + shift]
+        edges = np.flatnonzero(np.diff(is_equal, prepend=False, append=False)).reshape(-1, 2) + start
+        found.append(np.hstack([edges, edges + shift]))
+    runs = np.vstack(found)
+    return runs[np.argsort(runs[:, 0], kind="stable")]
+
+
+def _similar_parts(
+    own: np.ndarray, source: np.ndarray, matches: np.ndarray, width: int, min_similarity: float
+) -> Iterator[SimilarRun]:
+    """From the start of each equal run, the longest similar run, unless an earlier one reaches as far.
+
+    Adding a shingle to both sides never lowers their similarity, so no similar run need begin or end inside an
+    equal one. The source's side lies between the same two equal runs or, for reordered text, around all between
+    them. Sets are compared only where running counts, which can only overrate the similarity, allow it.
+    """
+    runs = _equal_runs(own, source, matches)
+    is_shared = np.zeros(len(own), bool)
+    is_shared[matches[:, 0]] = True
+    shared, only_here = bounds_of(is_shared), unshared_before(own, is_shared)
+    only_there = unshared_before(source, np.isin(source, own[is_shared]))
+    reached = 0
+    for number, (start, _, first, _) in enumerate(runs.tolist()):
+        ends = np.append(runs[:, 1], runs[number:, 1])
+        firsts = np.append(np.full(len(runs), first), np.minimum.accumulate(runs[number:, 2]))
+        stops = np.append(runs[:, 3], np.maximum.accumulate(runs[number:, 3]))
+        is_long = (ends >= max(start + width, reached + 1)) & (stops - firsts >= width)
+        ends, firsts, stops = ends[is_long], firsts[is_long], stops[is_long]
+        common = shared[ends] - shared[start]
+        others = only_here[ends] - only_here[start] + only_there[stops] - only_there[firsts]
+        possible = np.column_stack([ends, firsts, stops])[common / (common + others) >= min_similarity]
+        for bounds in sorted(set(map(tuple, possible.tolist())), reverse=True):
+            if (run := _scored(own, source, start, *bounds)).similarity >= min_similarity:
+                reached = run.end
+                yield run
+                break
+
+
 def similar_runs(
     own: np.ndarray, source: np.ndarray, shift: int, width: int, min_similarity: float
 ) -> Iterator[SimilarRun]:
     """Runs of at least ``width`` shingles on both sides whose sets have that Jaccard similarity.
 
-    ``own[i]`` is expected near ``source[i + shift]``. A run begins and ends with a shared shingle. One that
-    is too unlike its source, or has a gap of over half a ``width``, is split at its widest gap and tried again.
+    ``own[i]`` is expected near ``source[i + shift]``. A run begins and ends with a shared shingle and has no gap
+    of over half a ``width``. The runs may overlap, and together they cover all such runs.
     """
     if len(own) >= width and shift >= 0 and np.array_equal(own, source[shift : shift + len(own)]):
         yield SimilarRun(0, len(own), shift, shift + len(own), 1.0)
         return
-    pending = [_matches(own, source, shift)]
-    while pending:
-        matches = pending.pop()
+    found = _matches(own, source, shift)
+    for matches in np.split(found, np.flatnonzero(np.diff(found[:, 0]) > width // 2 + 1) + 1):
         if len(matches) < 2 or matches[-1, 0] + 1 - matches[0, 0] < width:
             continue
-        (start, source_start), (end, source_end) = matches.min(axis=0).tolist(), (matches.max(axis=0) + 1).tolist()
-        gaps = np.abs(np.diff(matches, axis=0))
-        if source_end - source_start >= width and gaps[:, 0].max() <= width // 2 + 1:
-            here, there = set(own[start:end].tolist()), set(source[source_start:source_end].tolist())
-            similarity = len(here & there) / len(here | there)
-            if similarity >= min_similarity:
-                yield SimilarRun(start, end, source_start, source_end, similarity)
-                continue
-        widest = np.flatnonzero(gaps.max(axis=1) == gaps.max())
-        pending += np.split(matches, [widest[len(widest) // 2] + 1])
+        (start, first), (end, stop) = matches.min(axis=0).tolist(), (matches.max(axis=0) + 1).tolist()
+        whole = _scored(own, source, start, end, first, stop)
+        if stop - first >= width and whole.similarity >= min_similarity:
+            yield whole
+        else:
+            yield from _similar_parts(own, source, matches, width, min_similarity)
