@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tillbook.llm.alignment import SimilarRun, similar_runs
+from tillbook.llm.prefix_filter import may_be_similar, rarest_probes
 
 
 def shingled(words: list[int]) -> list[int]:
@@ -52,3 +53,17 @@ def test_the_runs_cover_every_similar_window_of_a_copy_with_scattered_edits(edit
             assert min(len(here), len(there)) >= 46 and run.similarity == jaccard(here, there) >= 0.8
             places.update(range(run.start, run.end))
         assert places >= similar_places(own, source)
+
+
+def test_a_source_holds_one_of_the_probes_however_common_its_shingles_are():
+    rng = np.random.default_rng(1)
+    source = np.array(shingled(list(range(150))))
+    for _ in range(200):
+        own = np.array(shingled([word + 1000 * (rng.random() < 0.03) for word in range(150)]))
+        is_shared = np.isin(own, source)
+        counts = np.where(is_shared, rng.integers(2, 1000, len(own)), rng.integers(3, size=len(own)))
+        for run in similar_runs(own, source, 0, 46, 0.8):
+            is_open = (counts > 0) & (np.arange(len(own)) >= run.end - 1)
+            assert may_be_similar(own, counts > 0, 46, 0.8, is_open)[run.start : run.end].all()
+            assert may_be_similar(source, np.isin(source, own), 46, 0.8)[run.source_start : run.source_end].all()
+            assert is_shared[rarest_probes(own, counts, is_open, 46, 0.8)].any()

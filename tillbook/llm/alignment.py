@@ -25,12 +25,13 @@ def _matches(own: np.ndarray, source: np.ndarray, shift: int) -> np.ndarray:
     return np.column_stack([shared, places[shared]])
 
 
-def unshared_before(shingles: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
-    """For every position and the end, how many different shingles before it are not shared."""
-    unshared = np.flatnonzero(~is_shared)
-    is_new = np.zeros(len(shingles), bool)
-    is_new[unshared[np.unique(shingles[unshared], return_index=True)[1]]] = True
-    return bounds_of(is_new)
+def _previous(shingles: np.ndarray) -> np.ndarray:
+    """For every shingle, its last place before, or -1."""
+    order = np.argsort(shingles, kind="stable")
+    again = np.flatnonzero(shingles[order[1:]] == shingles[order[:-1]])
+    previous = np.full(len(shingles), -1)
+    previous[order[again + 1]] = order[again]
+    return previous
 
 
 def _scored(own: np.ndarray, source: np.ndarray, start: int, end: int, first: int, stop: int) -> SimilarRun:
@@ -63,19 +64,22 @@ def _similar_parts(
     runs = _equal_runs(own, source, matches)
     is_shared = np.zeros(len(own), bool)
     is_shared[matches[:, 0]] = True
-    shared, only_here = bounds_of(is_shared), unshared_before(own, is_shared)
-    only_there = unshared_before(source, np.isin(source, own[is_shared]))
-    reached = 0
+    is_foreign, previous, source_previous = ~np.isin(source, own[is_shared]), _previous(own), _previous(source)
+    reached, last_end = 0, matches[-1, 0] + 1
     for number, (start, _, first, _) in enumerate(runs.tolist()):
-        ends = np.append(runs[:, 1], runs[number:, 1])
-        firsts = np.append(np.full(len(runs), first), np.minimum.accumulate(runs[number:, 2]))
-        stops = np.append(runs[:, 3], np.maximum.accumulate(runs[number:, 3]))
-        is_long = (ends >= max(start + width, reached + 1)) & (stops - firsts >= width)
+        if (least_end := max(start + width, reached + 1)) > last_end:
+            return
+        ends = np.concatenate([runs[:, 1], runs[number:, 1]])
+        firsts = np.concatenate([np.full(len(runs), first), np.minimum.accumulate(runs[number:, 2])])
+        stops = np.concatenate([runs[:, 3], np.maximum.accumulate(runs[number:, 3])])
+        is_long = (ends >= least_end) & (stops - firsts >= width)
         ends, firsts, stops = ends[is_long], firsts[is_long], stops[is_long]
-        common = shared[ends] - shared[start]
-        others = only_here[ends] - only_here[start] + only_there[stops] - only_there[firsts]
-        possible = np.column_stack([ends, firsts, stops])[common / (common + others) >= min_similarity]
-        for bounds in sorted(set(map(tuple, possible.tolist())), reverse=True):
+        is_new = previous[start:last_end] < start
+        common = (is_new & is_shared[start:last_end]).cumsum()[ends - start - 1]
+        foreign = ((source_previous[first:] < first) & is_foreign[first:]).cumsum()[stops - first - 1]
+        is_possible = common / (is_new.cumsum()[ends - start - 1] + foreign) >= min_similarity
+        possible = zip(*(column[is_possible].tolist() for column in (ends, firsts, stops)))
+        for bounds in sorted(set(possible), reverse=True):
             if (run := _scored(own, source, start, *bounds)).similarity >= min_similarity:
                 reached = run.end
                 yield run

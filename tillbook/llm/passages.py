@@ -11,8 +11,10 @@ A *stretch* is a run of ``min_words`` words, named by its first word, and its to
 5. The first holder of a min-hash may have only a piece of a passage. So where a later holder's stretches share all
    their min-hashes and remain unexplained, those of all its holders are grouped by content. No verbatim repeat is
    ever missed.
+6. Shingles that an earlier excerpt has and that are still not cut are *open*. The runs around them are verified
+   against all earlier holders that could be similar, which are those of their rarest shingles.
 
-A near repeat is found if enough of its min-hashes agree and its source is the first holder of one of them. With two
+A near repeat is found if enough of its min-hashes agree with those of its source, whoever else holds them. With two
 of five, chance alone hides under 1% of the shortest, least similar passages.
 """
 
@@ -24,12 +26,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.llm import documents as docs
 from tillbook.llm.alignment import SimilarRun, similar_runs
 from tillbook.llm.arrays import bounds_of, covered, lists, mixed, pattern_hashes, ranges
 from tillbook.llm.compact_windows import compact_windows
-from tillbook.llm.shuffles import Stored, interim_tables, join_group_facts, join_salting_hot_keys
+from tillbook.llm.prefix_filter import may_be_similar, rarest_probes, spans_of
+from tillbook.llm.shuffles import Stored, broadcast_if_small, interim_tables, join_group_facts, join_salting_hot_keys
 from tillbook.llm.texts import Texts
 from tillbook.sources.scratch import checkpointed
 
@@ -39,8 +44,12 @@ _EXCERPTS = (
     "links array<struct<source_id: bigint, shift: int, first: int, last: int>>, "
     "blocks array<struct<min_hash: bigint, first: int, last: int>>, contents array<array<bigint>>"
 )
+_SPANS = f"{docs.KEY}, start int, shingles array<bigint>, content bigint, places array<int>, open array<boolean>"
 _PASSAGES = f"{docs.KEY}, source_id bigint, start int, end int, source_start int, source_end int, similarity double"
 
+# About a second of verifying.
+_PAIRS_PER_TILE = 2500
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -272,6 +281,161 @@ def _verbatim_passages(excerpts: DataFrame, unsettled: DataFrame, search: Passag
     )
 
 
+def _shared_shingles(excerpts: DataFrame, stored: Stored) -> DataFrame:
+    """Per excerpt, the places of the shingles that other documents' excerpts have too, and how common those are."""
+    held = excerpts.select("key.doc_id", "excerpt", F.posexplode("shingles").alias("place", "shingle"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("n_rows"), F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    )
+    shared = stored(holders.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
+    facts = F.struct("place", "n_rows", (F.col("source_id") < F.col("doc_id")).alias("is_repeat"))
+    return join_group_facts(held, shared, ["shingle"]).groupBy("excerpt").agg(F.collect_list(facts).alias("shared"))
+
+
+def _content(shingles: np.ndarray, is_shared: np.ndarray) -> int:
+    """A hash that is equal for spans that differ only in shingles which no other document has."""
+    masked = shingles.copy()
+    _, first_places, kinds = np.unique(shingles[~is_shared], return_index=True, return_inverse=True)
+    masked[~is_shared] = first_places[kinds]
+    return int(mixed(masked.view(np.uint64) ^ mixed(np.arange(len(masked), dtype=np.uint64))).view(np.int64).sum())
+
+
+def _spans(batches: Iterator[pa.RecordBatch], search: PassageSearch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The parts of excerpts that could be a source or, with ``open`` shingles, a copy; and ``places`` to link by."""
+    limits = search.width, search.min_similarity
+    for batch in batches:
+        shared = batch["shared"].flatten()
+        bounds = bounds_of(batch["shared"].value_lengths().to_numpy())
+        facts = [shared.field(name).to_numpy(zero_copy_only=False) for name in ("place", "n_rows", "is_repeat")]
+        spans = []
+        for row, (key, origin, cuts) in enumerate(zip(*(batch[name].to_pylist() for name in ("key", "start", "cuts")))):
+            shingles = batch["shingles"][row].values.to_numpy()
+            places, n_rows, is_repeat = (fact[bounds[row] : bounds[row + 1]] for fact in facts)
+            is_shared, counts = np.zeros(len(shingles), bool), np.zeros(len(shingles), np.int64)
+            is_shared[places], counts[places] = True, n_rows * is_repeat
+            sources = spans_of(may_be_similar(shingles, is_shared, *limits))
+            for start, end in sources:
+                part, is_linked = shingles[start:end], is_shared[start:end]
+                distinct = np.unique(part, return_index=True)[1]
+                linked = distinct[is_linked[distinct]]
+                spans.append((key, origin + start, part, _content(part, is_linked), linked, None))
+            is_open = counts > 0
+            for cut in cuts or []:
+                is_open[max(cut["start"] - origin, 0) : max(cut["end"] - search.shingle_words + 1 - origin, 0)] = False
+            if sources and is_open.any():
+                for start, end in spans_of(may_be_similar(shingles, counts > 0, *limits, is_open)):
+                    part, is_wanted = shingles[start:end], is_open[start:end]
+                    probes = rarest_probes(part, counts[start:end], is_wanted, *limits)
+                    spans.append((key, origin + start, part, None, probes, is_wanted))
+        if spans:
+            yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*spans))), schema)
+
+
+def _possible_spans(excerpts: DataFrame, found: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
+    """The possible sources, and the possible copies that the ``found`` passages leave unexplained."""
+    with interim_tables(excerpts.sparkSession) as briefly_stored:
+        shared = stored(_shared_shingles(excerpts, briefly_stored))
+    cuts = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    marked = excerpts.drop("shingles").join(cuts, "key", "left").join(shared, "excerpt")
+    spans = partial(_spans, search=search, schema=to_arrow_schema(StructType.fromDDL(_SPANS)))
+    return marked.join(excerpts.select("excerpt", "shingles"), "excerpt").mapInArrow(spans, _SPANS)
+
+
+def _probed_links(copies: DataFrame, sources: DataFrame, stored: Stored) -> DataFrame:
+    """Each ``copy`` with every earlier ``span`` that has one of its probes. Of equal contents, the first will do."""
+    listed = F.inline(
+        F.transform("places", lambda at: F.struct(at.alias("at"), F.get("shingles", at).alias("shingle")))
+    )
+    probes = stored(copies.select("copy", listed).withColumnRenamed("at", "own_at"))
+    wanted = broadcast_if_small(stored(probes.select("shingle").distinct()))
+    firsts = stored(sources.groupBy("content").agg(F.min("span").alias("span")).select("span"))
+    folded = sources.join(broadcast_if_small(firsts), "span", "left_semi")
+    holders = stored(folded.select("span", listed).join(wanted, "shingle", "left_semi"))
+    sizes = stored(holders.groupBy("shingle").agg(F.count("*").alias("n_rows")))
+    return (
+        join_salting_hot_keys(holders, probes, "shingle", sizes, F.col("span"))
+        .where(F.col("span.key.doc_id") < F.col("copy.key.doc_id"))
+        .groupBy("copy", "span")
+        .agg(F.min_by(F.col("at") - F.col("own_at"), "own_at").alias("shift"))
+    )
+
+
+def _tiled(links: DataFrame, stored: Stored) -> DataFrame:
+    """Give each link a ``tile``. The links of copies with one first source are cut into a square of such tiles."""
+    families = stored(links.groupBy("copy").agg(F.min("span.key.doc_id").alias("family"), F.count("*").alias("n_rows")))
+    sides = families.groupBy("family").agg(F.ceil(F.sqrt(F.sum("n_rows") / _PAIRS_PER_TILE)).alias("side"))
+    tile = F.xxhash64("family", *(F.pmod(F.xxhash64(name), F.col("side")) for name in ("copy", "span")))
+    sized = join_group_facts(links, stored(families.join(sides, "family")), ["copy"])
+    return sized.select(*links.columns, tile.alias("tile"))
+
+
+def _closing_passages(copy: dict, own: np.ndarray, sources: dict, search: PassageSearch) -> Iterator[tuple]:
+    """Try a copy's sources in turn, until it has no open shingle left or no source is untried."""
+    limits, tail = (search.width, search.min_similarity), search.shingle_words - 1
+    is_open = np.array(copy["open"])
+    for link in copy["links"]:
+        source_id, source_first, source, ordered = sources[link["name"]]
+        is_shared = ordered.take(ordered.searchsorted(own), mode="clip") == own
+        if not (is_shared & is_open).any():
+            continue
+        for start, end in spans_of(may_be_similar(own, is_shared, *limits, is_open)):
+            for run in similar_runs(own[start:end], source, start + link["shift"], *limits):
+                is_open[start + run.start : start + run.end] = False
+                here = copy["start"] + start + run.start, copy["start"] + start + run.end + tail
+                there = source_first + run.source_start, source_first + run.source_end + tail
+                yield copy["key"], source_id, *here, *there, run.similarity
+        if not is_open.any():
+            return
+
+
+def _verified_tiles(
+    batches: Iterator[pa.RecordBatch], search: PassageSearch, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The rows come tile by tile, the sources before the copies."""
+    tile, sources = None, {}
+    for batch in batches:
+        passages = []
+        for row, cell in zip(batch.drop_columns("shingles").to_pylist(), batch["shingles"]):
+            shingles = cell.values.to_numpy().copy()
+            if row["tile"] != tile:
+                tile, sources = row["tile"], {}
+            if row["links"] is None:
+                sources[row["name"]] = row["key"]["doc_id"], row["start"], shingles, np.sort(shingles)
+            else:
+                passages += _closing_passages(row, shingles, sources, search)
+        if passages:
+            yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*passages))), schema)
+
+
+def _remaining_passages(spans: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
+    """Verify each unexplained copy against all its possible sources. Shingles travel once a tile, not once a pair."""
+    copies = spans.where(F.col("open").isNotNull()).withColumn("copy", F.struct("key", "start"))
+    sources = spans.where(F.col("open").isNull()).withColumn("span", F.struct("key", "start"))
+    links = stored(_tiled(stored(_probed_links(copies, sources, stored)), stored))
+    name = F.xxhash64("span").alias("name")
+    earliest_first = F.sort_array(F.collect_list(F.struct("span.key.doc_id", name, "shift")))
+    own = links.groupBy("tile", "copy").agg(earliest_first.alias("links")).join(copies.hint("merge"), "copy")
+    others = links.select("tile", "span", name).distinct().join(sources.hint("merge"), "span")
+    rows = own.unionByName(others, allowMissingColumns=True).drop("copy", "span", "content", "places")
+    verify = partial(_verified_tiles, search=search, schema=to_arrow_schema(StructType.fromDDL(_PASSAGES)))
+    in_order = rows.repartition("tile").sortWithinPartitions("tile", F.col("links").isNotNull())
+    return in_order.mapInArrow(verify, _PASSAGES)
+
+
+def _first_passages(identified: DataFrame, search: PassageSearch, stored: Stored) -> tuple[DataFrame, DataFrame]:
+    """The excerpts, and the passages that they share with first holders or repeat verbatim."""
+    windows = docs.map_texts(identified.select("doc_id", docs.text()), partial(_windows, search=search), _WINDOWS)
+    with interim_tables(identified.sparkSession) as briefly_stored:
+        regions = stored(_regions(_linked(briefly_stored(windows), briefly_stored), search))
+    concerned = docs.one_per_key(docs.keyed(identified, docs.doc_id()).join(regions, "doc_id"), "doc_id", "key")
+    texts = concerned.select("key", "regions", "row.text").withColumn("text", docs.text())
+    excerpts = stored(docs.map_texts(texts, partial(_excerpts, search=search), _EXCERPTS))
+    similar = stored(_similar_passages(excerpts, search, stored))
+    unsettled = stored(_unsettled_min_hashes(excerpts, similar, search))
+    passages = similar.unionByName(_verbatim_passages(excerpts, unsettled, search, stored))
+    return excerpts.select(F.xxhash64("key", "start").alias("excerpt"), "key", "start", "shingles"), passages
+
+
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The verified passages: ``key``, ``start``, ``end``, ``source_id``, ``source_start``, ``source_end``.
 
@@ -279,16 +443,14 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     case. ``similarity`` is that of the two shingle sets. A passage that lies within another is left out.
     """
     identified = documents.select(docs.doc_id(), "text").where(F.col("doc_id").isNotNull())
-    with interim_tables(documents.sparkSession) as stored:
-        windows = docs.map_texts(identified.select("doc_id", docs.text()), partial(_windows, search=search), _WINDOWS)
-        with interim_tables(documents.sparkSession) as briefly_stored:
-            regions = stored(_regions(_linked(briefly_stored(windows), briefly_stored), search))
-        concerned = docs.one_per_key(docs.keyed(identified, docs.doc_id()).join(regions, "doc_id"), "doc_id", "key")
-        texts = concerned.select("key", "regions", "row.text").withColumn("text", docs.text())
-        excerpts = stored(docs.map_texts(texts, partial(_excerpts, search=search), _EXCERPTS))
-        similar = stored(_similar_passages(excerpts, search, stored))
-        unsettled = stored(_unsettled_min_hashes(excerpts, similar, search))
-        passages = similar.unionByName(_verbatim_passages(excerpts, unsettled, search, stored))
+    spark = documents.sparkSession
+    with interim_tables(spark) as stored:
+        with interim_tables(spark) as stored_for_spans:
+            with interim_tables(spark) as briefly_stored:
+                excerpts, found = _first_passages(identified, search, briefly_stored)
+                excerpts, found = stored_for_spans(excerpts), stored(found)
+            spans = stored(_possible_spans(excerpts, found, search, stored_for_spans))
+        passages = found.unionByName(stored(_remaining_passages(spans, search, stored)))
         longest_first = ["start", F.desc("end"), F.desc("similarity"), "source_id", "source_start", "source_end"]
         earlier = Window.partitionBy("key").orderBy(*longest_first).rowsBetween(Window.unboundedPreceding, -1)
         is_inner = F.coalesce(F.col("end") <= F.max("end").over(earlier), F.lit(False))
