@@ -4,8 +4,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from tillbook.llm.alignment import SimilarRun, similar_runs
-from tillbook.llm.prefix_filter import may_be_similar, rarest_probes
+from tillbook.llm import alignment
+from tillbook.llm.alignment import SimilarRun, similar_runs, similar_runs_by_sets
+from tillbook.llm.ordered_runs import SourceIndex, possible_chains, similar_chains
+from tillbook.llm.prefix_filter import may_be_similar, rarest_probes, spans_of
 
 
 def shingled(words: list[int]) -> list[int]:
@@ -67,3 +69,46 @@ def test_a_source_holds_one_of_the_probes_however_common_its_shingles_are():
             assert may_be_similar(own, counts > 0, 46, 0.8, is_open)[run.start : run.end].all()
             assert may_be_similar(source, np.isin(source, own), 46, 0.8)[run.source_start : run.source_end].all()
             assert is_shared[rarest_probes(own, counts, is_open, 46, 0.8)].any()
+
+
+def test_an_edited_copy_is_verified_without_building_any_set(monkeypatch):
+    monkeypatch.delattr(alignment, "_scored")
+    source = list(range(500))
+    own = [-word if word % 100 == 50 else word for word in source]
+    runs = similar_runs(np.array(shingled(own)), np.array(shingled(source)), 0, 46, 0.8)
+    assert list(runs) == [SimilarRun(0, 496, 0, 496, 471 / 521)]
+
+
+def edited_copy(rng: Random) -> np.ndarray:
+    """Made up for the test: one text with words dropped, replaced, inserted, repeated or moved."""
+    words = list(range(300))
+    for _ in range(rng.randrange(12)):
+        at = rng.randrange(len(words))
+        words[at : at + rng.choice([0, 1, 1, 20])] = rng.sample(range(10**3, 10**6), rng.choice([0, 1, 20]))
+    if rng.random() < 0.2:
+        words = rng.choice([words[100:] + words[:100], words[:100] + words[80:]])
+    return np.array(shingled(words))
+
+
+def test_equal_runs_give_what_comparing_the_sets_gives():
+    rng, ways = Random(2), set()
+    sources = [edited_copy(rng) for _ in range(25)]
+    index = SourceIndex(sources)
+    for own in (edited_copy(rng) for _ in range(25)):
+        is_open = np.array([rng.random() < 0.02 for _ in own])
+        for source, runs in zip(sources, index.ordered_runs(own), strict=True):
+            ways.add(runs is None)
+            expected = list(similar_runs_by_sets(own, source, 0, 46, 0.8))
+            assert list(similar_runs(own, source, 0, 46, 0.8)) == expected
+            if runs is not None:
+                assert list(similar_chains(runs, 46, 0.8)) == expected
+                spans = [[chain[0][0], chain[-1][1]] for chain in possible_chains(runs, bytearray(is_open), 46, 0.8)]
+                assert spans == spans_of(may_be_similar(own, np.isin(own, source), 46, 0.8, is_open))
+    assert ways == {False, True}
+
+
+def test_texts_that_share_only_a_repeated_line_are_not_aligned(monkeypatch):
+    monkeypatch.delattr(alignment, "_matches")
+    line = list(range(12))
+    own, source = (np.array(shingled([*line, *range(n, n + 9), *line, *range(n + 9, n + 18), *line])) for n in (20, 50))
+    assert list(similar_runs(own, source, 0, 46, 0.8)) == []

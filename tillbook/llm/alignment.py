@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillbook.llm.arrays import bounds_of
+from tillbook.llm.ordered_runs import SourceIndex, similar_chains
+from tillbook.llm.prefix_filter import share_enough
 
 
 class SimilarRun(NamedTuple):
@@ -96,7 +97,18 @@ def similar_runs(
     """
     if len(own) >= width and shift >= 0 and np.array_equal(own, source[shift : shift + len(own)]):
         yield SimilarRun(0, len(own), shift, shift + len(own), 1.0)
+    elif not share_enough(own, source, width, min_similarity):
         return
+    elif (runs := SourceIndex([source]).ordered_runs(own)[0]) is not None:
+        yield from map(SimilarRun._make, similar_chains(runs, width, min_similarity))
+    else:
+        yield from similar_runs_by_sets(own, source, shift, width, min_similarity)
+
+
+def similar_runs_by_sets(
+    own: np.ndarray, source: np.ndarray, shift: int, width: int, min_similarity: float
+) -> Iterator[SimilarRun]:
+    """The way of ``similar_runs`` for texts that are reordered or repeat themselves."""
     found = _matches(own, source, shift)
     for matches in np.split(found, np.flatnonzero(np.diff(found[:, 0]) > width // 2 + 1) + 1):
         if len(matches) < 2 or matches[-1, 0] + 1 - matches[0, 0] < width:

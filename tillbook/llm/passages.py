@@ -33,6 +33,7 @@ from tillbook.llm import documents as docs
 from tillbook.llm.alignment import SimilarRun, similar_runs
 from tillbook.llm.arrays import bounds_of, covered, lists, mixed, pattern_hashes, ranges
 from tillbook.llm.compact_windows import compact_windows
+from tillbook.llm.ordered_runs import SourceIndex, possible_chains, similar_chains
 from tillbook.llm.prefix_filter import may_be_similar, rarest_probes, spans_of
 from tillbook.llm.shuffles import Stored, broadcast_if_small, interim_tables, join_group_facts, join_salting_hot_keys
 from tillbook.llm.texts import Texts
@@ -369,22 +370,36 @@ def _tiled(links: DataFrame, stored: Stored) -> DataFrame:
     return sized.select(*links.columns, tile.alias("tile"))
 
 
-def _closing_passages(copy: dict, own: np.ndarray, sources: dict, search: PassageSearch) -> Iterator[tuple]:
+def _runs_around_open(
+    own: np.ndarray, source: np.ndarray, shift: int, is_open: np.ndarray, search: PassageSearch
+) -> Iterator[SimilarRun]:
+    """The similar runs in those spans of a copy in which the source has an open shingle and enough others."""
+    limits, ordered = (search.width, search.min_similarity), np.sort(source)
+    is_shared = ordered.take(ordered.searchsorted(own), mode="clip") == own
+    if (is_shared & is_open).any():
+        for start, end in spans_of(may_be_similar(own, is_shared, *limits, is_open)):
+            for run in similar_runs(own[start:end], source, start + shift, *limits):
+                yield run._replace(start=start + run.start, end=start + run.end)
+
+
+def _closing_passages(
+    copy: dict, own: np.ndarray, sources: dict, index: SourceIndex, search: PassageSearch
+) -> Iterator[tuple]:
     """Try a copy's sources in turn, until it has no open shingle left or no source is untried."""
     limits, tail = (search.width, search.min_similarity), search.shingle_words - 1
-    is_open = np.array(copy["open"])
+    is_open, equal_runs = bytearray(copy["open"]), dict(zip(sources, index.ordered_runs(own)))
     for link in copy["links"]:
-        source_id, source_first, source, ordered = sources[link["name"]]
-        is_shared = ordered.take(ordered.searchsorted(own), mode="clip") == own
-        if not (is_shared & is_open).any():
-            continue
-        for start, end in spans_of(may_be_similar(own, is_shared, *limits, is_open)):
-            for run in similar_runs(own[start:end], source, start + link["shift"], *limits):
-                is_open[start + run.start : start + run.end] = False
-                here = copy["start"] + start + run.start, copy["start"] + start + run.end + tail
-                there = source_first + run.source_start, source_first + run.source_end + tail
-                yield copy["key"], source_id, *here, *there, run.similarity
-        if not is_open.any():
+        source_id, source_first, source = sources[link["name"]]
+        if (runs := equal_runs[link["name"]]) is None:
+            found = _runs_around_open(own, source, link["shift"], np.frombuffer(is_open, bool), search)
+        else:
+            found = (run for chain in possible_chains(runs, is_open, *limits) for run in similar_chains(chain, *limits))
+        for start, end, source_start, source_end, similarity in found:
+            is_open[start:end] = bytes(end - start)
+            here = copy["start"] + start, copy["start"] + end + tail
+            there = source_first + source_start, source_first + source_end + tail
+            yield copy["key"], source_id, *here, *there, similarity
+        if 1 not in is_open:
             return
 
 
@@ -392,17 +407,18 @@ def _verified_tiles(
     batches: Iterator[pa.RecordBatch], search: PassageSearch, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """The rows come tile by tile, the sources before the copies."""
-    tile, sources = None, {}
+    tile, sources, index = None, {}, None
     for batch in batches:
         passages = []
         for row, cell in zip(batch.drop_columns("shingles").to_pylist(), batch["shingles"]):
             shingles = cell.values.to_numpy().copy()
             if row["tile"] != tile:
-                tile, sources = row["tile"], {}
+                tile, sources, index = row["tile"], {}, None
             if row["links"] is None:
-                sources[row["name"]] = row["key"]["doc_id"], row["start"], shingles, np.sort(shingles)
+                sources[row["name"]] = row["key"]["doc_id"], row["start"], shingles
             else:
-                passages += _closing_passages(row, shingles, sources, search)
+                index = index or SourceIndex([source for _, _, source in sources.values()])
+                passages += _closing_passages(row, shingles, sources, index, search)
         if passages:
             yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*passages))), schema)
 

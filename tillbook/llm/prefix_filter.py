@@ -4,12 +4,14 @@ Two runs have a Jaccard similarity of 0.8 only if each has four fifths of its sh
 too many shingles that nobody else has needs no search, and any other shares one of its rarest with its source.
 """
 
+from operator import sub
+
 import numpy as np
 
 from tillbook.llm.arrays import bounds_of
 
 # Rounding must not exclude a run that lies exactly on the threshold.
-_TOLERANCE = 1e-6
+TOLERANCE = 1e-6
 
 
 def spans_of(is_inside: np.ndarray) -> list[list[int]]:
@@ -44,7 +46,7 @@ def may_be_similar(
         barriers = np.cumsum(np.diff(places, prepend=0) > width // 2 + 1) * (len(shingles) + 1)
         before, after = before - barriers, after - barriers
     best_from_the_end = np.maximum.accumulate(after[::-1])
-    ends = places[len(places) - 1 - np.searchsorted(best_from_the_end, before - _TOLERANCE)] + 1
+    ends = places[len(places) - 1 - np.searchsorted(best_from_the_end, before - TOLERANCE)] + 1
     is_run = ends - places >= width
     if is_open is not None:
         open_before = bounds_of(is_open & is_shared)
@@ -70,3 +72,16 @@ def rarest_probes(
         is_left &= ~np.isin(shingles, shingles[taken])
     every_open = np.flatnonzero(is_open)[np.unique(shingles[is_open], return_index=True)[1]]
     return min(every_open, np.concatenate(probes), key=lambda chosen: counts[chosen].sum())
+
+
+def share_enough(own: np.ndarray, source: np.ndarray, width: int, min_similarity: float) -> bool:
+    """Whether each side has ``width`` shingles in a row whose unshared ones all the shared ones could outweigh."""
+    sides = own.tolist(), source.tolist()
+    common = set(sides[0]).intersection(sides[1])
+    allowed = int(len(common) * (1 - min_similarity) / max(min_similarity, TOLERANCE) + TOLERANCE)
+    for side in sides:
+        unshared = {shingle: place for place, shingle in enumerate(side) if shingle not in common}
+        places = [-1, *sorted(unshared.values()), len(side)]
+        if len(unshared) > allowed and max(map(sub, places[allowed + 1 :], places)) <= width:
+            return False
+    return True
