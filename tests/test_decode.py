@@ -1,6 +1,7 @@
 """Decoding and validation. The payloads, also the corrupted ones, are made up for these tests."""
 
 import json
+import re
 import time
 from datetime import datetime
 from decimal import Decimal
@@ -148,3 +149,16 @@ def test_a_rejection_names_the_first_failed_rule(spark):
     ]
     found = decoded(spark, [payload for payload, _ in cases], "rejection", checked_orders)
     assert found == [rule for _, rule in cases]
+
+
+def test_numbers_are_exact_under_any_key_and_texts_are_never_taken_for_numbers(spark):
+    cases = {'{"city" : 1.50}': "1.50", '{"city":{"a b ":1.50}}': '{"a b ":1.50}', '{"city":\f1.50}': None}
+    cases |= {'{"city":": 1.50, x"}': ": 1.50, x", r'{"city":"a\": 1.50, x"}': 'a": 1.50, x'}
+    cases |= {'{"city":"`7`"}': "`7`", r'{"city":"\u00607\u0060"}': "`7`"}
+    cases |= {'{"city":"x"},{"timestamp":"`"}]': None}
+    assert decoded(spark, cases, "city") == list(cases.values())
+
+
+def test_the_generated_methods_are_small_enough_for_the_jit_compiler(spark, capsys):
+    decode_orders(frame(spark, MESSAGES, messages(order(1)))).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -15,6 +15,9 @@ from tillbook.sources.tables import ORDER_FIELDS
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARK = "payload_mark"
 
+# The mark of the payloads that hold this character in neither of its two spellings.
+_SHORT_MARK, _ESCAPED_SHORT_MARK = "`", r"\u0060"
+
 # The rest of a JSON string after its opening quote. Nothing in these patterns backtracks.
 STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 
@@ -22,6 +25,11 @@ STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_NUMBER = rf'\G((?:"{STRING_REST}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
 
+# A quote after a word character can only close a string. So a number under such a key is known to lie outside all
+# strings without walking through them. Any other number stands in an array or after another kind of colon.
+_KEYED_NUMBER = rf'":(?<=\w":)(\s*+)({_NUMBER})(?=\s*+[,}}\]])'
+_OTHER_NUMBER = rf':(?<!\w":)\s*+{_NUMBER}\s*+[,}}\]]'
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column such that later filters use its result.
@@ -32,11 +40,20 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+@cache
+def _mark() -> Column:
+    """A text that the payload does not hold: one rare character, or else its own hash."""
+    is_taken = F.col("payload").contains(_SHORT_MARK) | F.col("payload").contains(_ESCAPED_SHORT_MARK)
+    return F.when(is_taken, F.concat(F.lit("#"), F.md5("payload"), F.lit("#"))).otherwise(_SHORT_MARK)
+
+
 @cache
 def _envelope() -> Column:
     """The payload, with its numbers turned into marked strings, as the first of two elements of an array."""
     marked_number = F.concat(F.lit('$1"'), _MARK, F.lit("$2"), _MARK, F.lit('"'))
-    quoted = F.regexp_replace("payload", F.lit(_NEXT_NUMBER), marked_number)
+    walked = F.regexp_replace("payload", F.lit(_NEXT_NUMBER), marked_number)
+    keyed = F.regexp_replace("payload", F.lit(_KEYED_NUMBER), F.concat(F.lit('":'), marked_number))
+    quoted = F.when(F.col("payload").contains("[") | F.col("payload").rlike(_OTHER_NUMBER), walked).otherwise(keyed)
     return F.concat(F.lit("["), quoted, F.lit(',{"timestamp":"'), _MARK, F.lit('"}]'))
 
 
@@ -46,7 +63,7 @@ def parsed_objects(
     """Add the payload as a struct or map of strings; null unless it is exactly one JSON object.
 
     ``from_json`` alone would pass numbers through a double and ignore whatever follows the first object. Both are
-    prevented with a mark that no payload can contain, because it is made of its own hash. Each number is quoted
+    prevented with a mark that is chosen so that the payload does not contain it. Each number is quoted
     between two marks, and a closing object with the mark comes next only if nothing else does. ``from_json`` would
     also pass off a broken string as just an unreadable field, so the syntax is checked separately, except for the
     objects of which ``is_complete`` says that no field was lost.
@@ -59,23 +76,31 @@ def parsed_objects(
         return F.when(is_closing(element) | is_complete(element) | (F.json_array_length(_envelope()) == 2), element)
 
     elements = F.transform(F.from_json(_envelope(), f"array<{data_type}>", _STRICT_JSON), if_sound)
-    marked = messages.withColumn(_MARK, F.concat(F.lit("#"), F.md5("payload"), F.lit("#")))
+    marked = messages.withColumn(_MARK, _mark())
     intact = (F.size(name) == 2) & is_closing(F.get(name, 1))
     return computed_once(marked, name, elements).withColumn(name, F.when(intact, F.get(name, 0)))
 
 
-@cache
-def _written(name: str) -> Column:
-    """A field of the parsed ``order`` as it was written: a string's content, or any other value's JSON text."""
-    value, mark, quote = F.col("order")[name], F.col(_MARK), F.lit('"')
+def _written(value: Column) -> Column:
+    """A parsed value as it was written: a string's content, or any other value's JSON text."""
+    mark, quote = F.col(_MARK), F.lit('"')
     unquoted = F.replace(F.replace(value, F.concat(quote, mark)), F.concat(mark, quote))
-    text = F.when(value.startswith(mark), F.replace(value, mark)).when(value.contains(mark), unquoted).otherwise(value)
-    return (F.when(value.startswith(mark), text).try_cast("int") if name == "quantity" else text).alias(name)
+    return F.when(~value.contains(mark), value).when(value.startswith(mark), F.replace(value, mark)).otherwise(unquoted)
+
+
+@cache
+def _texts(*names: str) -> Column:
+    """Fields of the parsed ``order`` as they were written. A quantity counts only if it was a number."""
+    values = {name: F.col("order")[name] for name in names}
+    if "quantity" in values:
+        values["quantity"] = F.when(values["quantity"].startswith(F.col(_MARK)), values["quantity"])
+    return F.transform(F.array(*values.values()), _written)
 
 
 @cache
-def _amount(name: str) -> Column:
-    return amount(F.col(name)).alias(name)
+def _amounts(*names: str) -> Column:
+    """One function over an array. A copy of it for each name makes a method that is too large for the JIT compiler."""
+    return F.transform(F.array(*names), amount).alias("amounts")
 
 
 def decode_orders(
@@ -94,9 +119,12 @@ def decode_orders(
         f"struct<{', '.join(f'{name}: string' for name in wanted)}>",
         lambda order: reduce(and_, (order[name].isNotNull() for name in wanted)),
     )
-    texts = computed_once(parsed, "order", F.struct(*map(_written, wanted))).select(*messages.columns, "order.*")
-    typed = computed_once(texts, "typed", F.struct(*map(_amount, amounts), read_time("timestamp").alias("instant")))
-    columns = (f"typed.{name}" if name in amounts else name for name in fields)
+    named = (f"texts[{place}] AS {name}" for place, name in enumerate(wanted))
+    texts = computed_once(parsed, "texts", _texts(*wanted)).selectExpr(*messages.columns, *named)
+    typed = computed_once(texts, "typed", F.struct(_amounts(*amounts), read_time("timestamp").alias("instant")))
+    read = {name: f"typed.amounts[{place}]" for place, name in enumerate(amounts)}
+    read["quantity"] = "try_cast(quantity AS int)"
+    columns = (f"{read.get(name, name)} AS {name}" for name in fields)
     return typed.selectExpr(*messages.columns, *columns, "typed.instant AS event_timestamp")
 
 
