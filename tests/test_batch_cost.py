@@ -1,5 +1,6 @@
 """What a micro-batch and a read cost must not follow the size of all that is stored."""
 
+import json
 import re
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, MINUTE, NOON, append, event, event_id, frame, messages, order, values
 from tillbook.operators import joins
+from tillbook.operators.decode import valid_orders
 from tillbook.operators.identity import accepted_versions
 from tillbook.plans.detection.passes import run_detector_pass
 from tillbook.plans.reads.metrics import period_summary
@@ -93,3 +95,37 @@ def test_reads_and_detector_passes_open_only_their_own_days_without_any_merge(sp
     monkeypatch.setattr(Snapshot, "read", lambda *given: opened.setdefault(given[1], read(*given)))
     run_detector_pass(store, NOON + 5 * MINUTE)
     assert days_in(opened[MINUTE_DELTAS].inputFiles()) == {"2026-03-14", "2026-03-15"}
+
+
+def noting_decoded(monkeypatch, module) -> list[int]:
+    """The ids of the messages that ``module`` gives to ``valid_orders`` from now on."""
+    decoded = []
+
+    def noted(sent):
+        decoded.extend(values(sent, "message_id"))
+        return valid_orders(sent)
+
+    monkeypatch.setattr(module, "valid_orders", noted)
+    return decoded
+
+
+def test_only_ids_that_come_in_several_slices_are_decoded_ahead(spark, tmp_path, store, checkpoint, monkeypatch):
+    decoded = noting_decoded(monkeypatch, batches)
+    append(store, LEDGER, [event(1)])
+    outcomes = drain_topic(slice_by_slice(spark, tmp_path, *map(order, [2, 1, 3, 2])), store, checkpoint)
+    assert ([batch.accepted for batch in outcomes], decoded) == ([1, 0, 1, 0], [0, 3])
+
+
+def test_a_backlog_knows_an_id_however_it_is_spelt_and_whoever_mentions_it(spark, tmp_path, store, checkpoint):
+    # Made up for the test: a key and an id with escaped letters, and an order that quotes another's id.
+    escaped = json.dumps(order(1, note="100%")).replace("event_id", "\\u0065vent_id").replace("abc", "\\u0041Bc")
+    quoting = {"replaces": {"event_id": event_id(3)}, **order(2)}
+    outcomes = drain_topic(slice_by_slice(spark, tmp_path, order(1), escaped, quoting, order(3)), store, checkpoint)
+    assert [(batch.accepted, batch.rejected) for batch in outcomes] == [(1, 0), (0, 0), (1, 0), (1, 0)]
+
+
+def test_a_sieve_keeps_all_its_keys_and_few_others_in_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 128)
+    sieve = joins.sieve_of(spark.range(500), F.xxhash64("id"))
+    passed = values(joins.sieved(spark.range(5000), F.xxhash64("id"), sieve), "id")
+    assert passed[:500] == list(range(500)) and len(passed) < 900 and sieve.count() <= 128

@@ -30,6 +30,9 @@ _NEXT_NUMBER = rf'\G((?:"{STRING_REST}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
 _KEYED_NUMBER = rf'":(?<=\w":)(\s*+)({_NUMBER})(?=\s*+[,}}\]])'
 _OTHER_NUMBER = rf':(?<!\w":)\s*+{_NUMBER}\s*+[,}}\]]'
 
+_MENTIONED_ID = r'event_id"\s*+:\s*+"([-\p{XDigit}]{36})'
+_ESCAPED_ASCII = r"\\u00([2-7]\p{XDigit})"
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column such that later filters use its result.
@@ -144,3 +147,20 @@ def is_valid() -> Column:
 def valid_orders(messages: DataFrame, *also: str) -> DataFrame:
     """The ``checked_orders`` that pass all rules, one row per delivery."""
     return checked_orders(messages, *also).where(is_valid()).drop("rejection")
+
+
+def with_mentioned_ids(messages: DataFrame) -> DataFrame:
+    """A row for each ``mentioned_id`` of each message, in lower case, found at a fraction of the cost of decoding.
+
+    A message's decoded id is always among them if it is a UUID, also if it or its key is spelt with escapes.
+    Others come from nested or repeated keys and from broken payloads.
+    """
+    payload = F.col("payload")
+    unescaped = F.url_decode(F.regexp_replace(F.replace(payload, F.lit("%")), _ESCAPED_ASCII, "%$1"))
+    found = F.regexp_extract_all(F.when(payload.contains(r"\u00"), unescaped).otherwise(payload), F.lit(_MENTIONED_ID))
+    return messages.withColumn("mentioned_id", F.explode(found)).withColumn("mentioned_id", F.lower("mentioned_id"))
+
+
+def of_mentioned_id(orders: DataFrame) -> DataFrame:
+    """Those decoded rows of ``with_mentioned_ids`` whose own id is the mentioned one."""
+    return orders.where(F.col("event_id") == F.col("mentioned_id")).drop("mentioned_id")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
@@ -10,6 +10,9 @@ SALTS = 32
 # Two million 64-bit hashes make a broadcast of some tens of megabytes, however long the keys are.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The 64-bit words of a sieve. Of the keys that it does not hold, it lets through 1.5% for each million that it does.
+SIEVE_WORDS = 1 << 20
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that each turn into much work over all cores.
@@ -44,3 +47,21 @@ def narrowed_to_batch(stored: DataFrame, batch: DataFrame, key: str, batch_rows:
         return stored
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("key_hash")))
     return stored.join(hashes, F.xxhash64(key) == F.col("key_hash"), "left_semi")
+
+
+def _word_and_bit(hashed: Column) -> tuple[Column, Column]:
+    return F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS), F.pmod(hashed, 64).cast("int")
+
+
+def sieve_of(rows: DataFrame, hashed: Column) -> DataFrame:
+    """A bitmap of any number of 64-bit hashes, in at most ``SIEVE_WORDS`` rows."""
+    word, bit = _word_and_bit(hashed)
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    return rows.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
+
+
+def sieved(rows: DataFrame, hashed: Column, sieve: DataFrame) -> DataFrame:
+    """At least those ``rows`` whose hash is in ``sieve``, without a shuffle. Rows with one hash pass or fail alike."""
+    word, bit = _word_and_bit(hashed)
+    is_set = (word == F.col("sieve_word")) & (F.bit_get("sieve_bits", bit) == 1)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")

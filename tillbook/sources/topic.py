@@ -40,7 +40,7 @@ def default_batch_rows(spark: SparkSession) -> int:
 
 def slice_number() -> Column:
     """For rows that are read from a topic: the slice that holds them."""
-    return F.regexp_extract("_metadata.file_path", r"/slice=(\d+)/[^/]+$", 1).cast("bigint")
+    return F.substring_index(F.substring_index("_metadata.file_path", "/slice=", -1), "/", 1).cast("bigint")
 
 
 class SliceStream:

@@ -4,6 +4,9 @@ Ids are random, so no order of the table lets a batch skip much of it. A stream
 each batch up in the table's narrow index. For a backlog, that would make the work grow with the square of its
 size. So a backlog is joined to the table once, and the matches are filed by the slice that will ask for them. The
 same pass finds the ids that an earlier slice will have added by then. Each batch reads only its own matches.
+
+That pass shuffles only the hashes of the ids that the payloads mention. Content moves only for the ids that match,
+and only the messages of ids that come in several slices are decoded ahead of their batch.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators import joins
+from tillbook.operators.decode import of_mentioned_id, with_mentioned_ids
 from tillbook.operators.identity import delivery_order
 from tillbook.sources.lookup import stored_matches
 from tillbook.sources.scratch import cached, temporary_folder
@@ -20,9 +24,12 @@ from tillbook.sources.store import Snapshot, Transaction, read_places
 from tillbook.sources.tables import Table
 from tillbook.sources.topic import SliceStream, Source, slice_number
 
-# Looking ahead decodes the backlog a second time, which does not pay for this many batches or fewer.
+# Looking ahead scans the backlog twice more, which does not pay for this many batches or fewer.
 MAX_SEPARATE_LOOKUPS = 3
 
+# In the place of a slice's number: stored before all of them.
+_STORED = 0
+
 
 class KnownRows:
     """The lookups of one stream that adds to ``table`` the first delivery of every id among its ``candidates``.
@@ -71,15 +78,32 @@ class KnownRows:
 
     def _look_ahead(self, stored: Snapshot, backlog: list[int]) -> None:
         """File each id's content, and the slice ``since`` which the table has it, under every later slice with it."""
-        key, content = self._table.key, F.struct(*self._columns)
-        orders = self._candidates(self._stream.topic.read_slices(backlog).withColumn("slice", slice_number()))
+        messages = self._stream.topic.read_slices(backlog).withColumn("slice", slice_number())
+        mentions, key, hashed = with_mentioned_ids(messages), self._table.key, F.col("hash")
         folder = self._files.enter_context(temporary_folder(stored.spark)) / "matches"
-        with cached(orders.groupBy(key, "slice").agg(F.min_by(content, delivery_order()).alias("content"))) as firsts:
-            held = stored_matches(stored, self._table, firsts, firsts.count())
-            held = held.select(key, F.struct(F.lit(0).cast("bigint").alias("slice"), content.alias("content")))
-            origin = F.coalesce("held", F.min(F.struct("slice", "content")).over(Window.partitionBy(key)))
-            found = firsts.join(held.toDF(key, "held"), key, "left").select("slice", origin.alias("origin"))
-            matches = found.select("slice", "origin.content.*", F.col("origin.slice").alias("since"))
-            matches.where("since < slice").hint("rebalance", "slice").write.partitionBy("slice").parquet(str(folder))
+        with cached(mentions.select(F.xxhash64("mentioned_id").alias("hash"), "slice")) as asked:
+            held = stored_matches(stored, self._table, mentions.select(F.col("mentioned_id").alias(key)), asked.count())
+            held = held.select(*self._columns, F.lit(_STORED).cast("bigint").alias("since"))
+            with cached(_recurring(asked.union(held.select(F.xxhash64(key), "since")))) as recurring:
+                sieve, resent = (joins.sieve_of(ids, hashed) for ids in (recurring, recurring.where("is_resent")))
+                origins = joins.sieved(held, F.xxhash64(key), sieve).unionByName(self._added(mentions, held, resent))
+                matches = origins.join(joins.sieved(asked, hashed, sieve).distinct(), F.xxhash64(key) == hashed)
+                due = matches.where("since < slice").drop("hash").hint("rebalance", "slice")
+                due.write.partitionBy("slice").parquet(str(folder))
         self._folders = {int(name.removeprefix("slice=")): f"{folder}/{name}" for name in folder.names()}
         self._covered_until = backlog[-1]
+
+    def _added(self, mentions: DataFrame, held: DataFrame, sieve: DataFrame) -> DataFrame:
+        """The rows that the backlog will add for the ids in ``sieve``, and the slice ``since`` which each is there."""
+        key = self._table.key
+        orders = of_mentioned_id(self._candidates(joins.sieved(mentions, F.xxhash64("mentioned_id"), sieve)))
+        first = F.min_by(F.struct(*self._columns, F.col("slice").alias("since")), F.struct("slice", delivery_order()))
+        firsts = orders.groupBy(key).agg(first.alias("first")).select("first.*")
+        return firsts.join(joins.sieved(held.select(key), F.xxhash64(key), sieve), key, "left_anti")
+
+
+def _recurring(sightings: DataFrame) -> DataFrame:
+    """Each ``hash`` that a slice shares with the table or, if it ``is_resent``, with another slice."""
+    last, first_sent = F.max("slice"), F.min(F.nullif("slice", F.lit(_STORED)))
+    facts = (F.min("slice") < last).alias("recurs"), (first_sent < last).alias("is_resent")
+    return sightings.groupBy("hash").agg(*facts).where("recurs").drop("recurs")
