@@ -119,3 +119,11 @@ def test_a_broker_topic_is_read_from_its_start_in_bounded_batches(spark):
     first, second = records(read)
     assert (first["message_key"], first["payload"], second["payload"]) == ("Kettle", "café", None)
     assert first["message_id"] != second["message_id"]
+
+
+def test_publishing_sorts_no_payloads_and_leaves_the_session_as_it_was(spark, tmp_path):
+    FileTopic(spark, str(tmp_path)).publish(evenly_sent(spark, 400, 10**6), batch_rows=80)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

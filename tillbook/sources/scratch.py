@@ -11,6 +11,9 @@ from tillbook.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Options for writing Parquet. Unlike the default codec, this one halves hexadecimal ids.
+COMPACT_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import floor_div, ticks
 from tillbook.sources.files import SharedPath
-from tillbook.sources.scratch import temporary_folder
+from tillbook.sources.scratch import COMPACT_FILES, temporary_folder
 from tillbook.sources.tables import MESSAGES, Table
 
 BATCH_INTERVAL = timedelta(seconds=10)
@@ -32,6 +32,9 @@ _PUBLICATION_STEP = 10**9
 # A file stream takes files in the order of their modification times, which tick as coarsely as this.
 _CLOCK_TICK_SECONDS = 0.011
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 16
+
 
 def default_batch_rows(spark: SparkSession) -> int:
     """The bound of a micro-batch. It follows the size of the cluster, and never that of the data."""
@@ -43,6 +46,17 @@ def slice_number() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_path", "/slice=", -1), "/", 1).cast("bigint")
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of a few slices, where it would else sort, and spill, all its rows."""
+    usual = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, usual)
+
+
 class SliceStream:
     """A topic as the source of one streaming query. ``current`` are the slices of the batch being delivered."""
 
@@ -87,7 +101,9 @@ class FileTopic:
         with self._root.temporary_folder() as folder:
             staged = folder / "staged"
             writer = self._with_slice(self._table.conform(rows), starts, numbers[0]).write.partitionBy("slice")
-            writer.option("maxRecordsPerFile", max(rows_per_file, MIN_ROWS_PER_FILE)).parquet(f"{staged}/rows")
+            writer = writer.options(maxRecordsPerFile=max(rows_per_file, MIN_ROWS_PER_FILE), **COMPACT_FILES)
+            with _unsorted_writes(rows.sparkSession):
+                writer.parquet(f"{staged}/rows")
             for number in numbers:
                 (staged / f"rows/slice={number}").make_folder()
                 (staged / f"notices/{number}").create(str(number))

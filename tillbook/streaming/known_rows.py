@@ -19,7 +19,7 @@ from tillbook.operators import joins
 from tillbook.operators.decode import of_mentioned_id, with_mentioned_ids
 from tillbook.operators.identity import delivery_order
 from tillbook.sources.lookup import stored_matches
-from tillbook.sources.scratch import cached, temporary_folder
+from tillbook.sources.scratch import COMPACT_FILES, cached, temporary_folder
 from tillbook.sources.store import Snapshot, Transaction, read_places
 from tillbook.sources.tables import Table
 from tillbook.sources.topic import SliceStream, Source, slice_number
@@ -89,7 +89,7 @@ class KnownRows:
                 origins = joins.sieved(held, F.xxhash64(key), sieve).unionByName(self._added(mentions, held, resent))
                 matches = origins.join(joins.sieved(asked, hashed, sieve).distinct(), F.xxhash64(key) == hashed)
                 due = matches.where("since < slice").drop("hash").hint("rebalance", "slice")
-                due.write.partitionBy("slice").parquet(str(folder))
+                due.write.options(**COMPACT_FILES).partitionBy("slice").parquet(str(folder))
         self._folders = {int(name.removeprefix("slice=")): f"{folder}/{name}" for name in folder.names()}
         self._covered_until = backlog[-1]
 
