@@ -127,3 +127,11 @@ def test_publishing_sorts_no_payloads_and_leaves_the_session_as_it_was(spark, tm
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_large_file_of_a_slice_can_be_divided_between_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic_module, "MIN_ROWS_PER_FILE", 150_000)
+    sent = evenly_sent(spark, 150_000, 1).withColumn("payload", F.sha2(F.col("received_at").cast("string"), 512))
+    read = FileTopic(spark, str(tmp_path)).publish(sent.coalesce(1)).read()
+    assert len(read.inputFiles()) == 1
+    assert max(values(read.groupBy(F.spark_partition_id()).count(), "count")) < 150_000

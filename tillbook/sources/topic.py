@@ -26,6 +26,9 @@ BATCH_INTERVAL = timedelta(seconds=10)
 ROWS_PER_CORE = 250_000
 MIN_ROWS_PER_FILE = 1000
 
+# A task reads whole row groups, so only small ones divide a batch evenly. They also bound what an open file buffers.
+ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 # A slice's number is this many times that of its publication, plus its place in it.
 _PUBLICATION_STEP = 10**9
 
@@ -103,7 +106,7 @@ class FileTopic:
             writer = self._with_slice(self._table.conform(rows), starts, numbers[0]).write.partitionBy("slice")
             writer = writer.options(maxRecordsPerFile=max(rows_per_file, MIN_ROWS_PER_FILE), **COMPACT_FILES)
             with _unsorted_writes(rows.sparkSession):
-                writer.parquet(f"{staged}/rows")
+                writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{staged}/rows")
             for number in numbers:
                 (staged / f"rows/slice={number}").make_folder()
                 (staged / f"notices/{number}").create(str(number))
