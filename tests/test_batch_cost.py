@@ -11,12 +11,13 @@ from tillbook.operators import joins
 from tillbook.operators.decode import valid_orders
 from tillbook.operators.identity import accepted_versions
 from tillbook.plans.detection.passes import run_detector_pass
+from tillbook.plans.ledger import decisions
 from tillbook.plans.reads.metrics import period_summary
 from tillbook.plans.reads.parameters import Period
 from tillbook.sources.files import SharedPath
 from tillbook.sources.lookup import stored_matches
 from tillbook.sources.store import Snapshot, Store
-from tillbook.sources.tables import LEDGER, MESSAGES, MINUTE_DELTAS
+from tillbook.sources.tables import DECISIONS, LEDGER, MESSAGES, MINUTE_DELTAS
 from tillbook.sources.topic import FileTopic
 from tillbook.streaming import batches, known_rows
 from tillbook.streaming.ingest import drain_topic, ingest_batch, start_ingest
@@ -129,3 +130,11 @@ def test_a_sieve_keeps_all_its_keys_and_few_others_in_a_bounded_size(spark, monk
     sieve = joins.sieve_of(spark.range(500), F.xxhash64("id"))
     passed = values(joins.sieved(spark.range(5000), F.xxhash64("id"), sieve), "id")
     assert passed[:500] == list(range(500)) and len(passed) < 900 and sieve.count() <= 128
+
+
+def test_applying_decisions_decodes_only_the_messages_of_their_ids(spark, store, reports, monkeypatch):
+    decoded = noting_decoded(monkeypatch, decisions)
+    sent = frame(spark, MESSAGES, messages(order(1), order(2), order(1, status="failed"), order(3)))
+    choice = {"decision_id": 1, "event_id": event_id(1).upper(), "message_id": 2, "decided_at": NOON}
+    decisions.apply_decisions(store, frame(spark, DECISIONS, [choice]), sent, reports)
+    assert (values(store.snapshot().read(LEDGER), "status"), decoded) == (["failed"], [0, 2])

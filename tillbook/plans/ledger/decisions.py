@@ -7,7 +7,7 @@ in the store, and the ingest no longer stops at their ids, whatever is sent or r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.decode import valid_orders
+from tillbook.operators.decode import of_mentioned_id, valid_orders, with_mentioned_ids
 from tillbook.operators.identity import CONTENT, delivery_order
 from tillbook.operators.joins import narrowed_to_batch
 from tillbook.operators.minutes import minute_rows, minute_totals, negated, without_empty_minutes
@@ -73,7 +73,9 @@ def apply_decisions(store: Store, decisions: DataFrame, messages: DataFrame, rep
     report = Report(store.spark, reports, "decisions")
     decisions = DECISIONS.conform(decisions).withColumn("event_id", F.lower("event_id"))
     count = decisions.count()
-    concerned = narrowed_to_batch(valid_orders(messages).drop("payload"), decisions, "event_id", count)
+    decided_ids = decisions.select(F.col("event_id").alias("mentioned_id"))
+    mentions = narrowed_to_batch(with_mentioned_ids(messages), decided_ids, "mentioned_id", count)
+    concerned = of_mentioned_id(valid_orders(mentions)).drop("payload")
     with store.transaction() as change, cached(concerned) as orders:
         applied = change.base.read(APPLIED_DECISIONS)
         ledger = stored_matches(change.base, LEDGER, decisions, count)
