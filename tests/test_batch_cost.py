@@ -138,3 +138,10 @@ def test_applying_decisions_decodes_only_the_messages_of_their_ids(spark, store,
     choice = {"decision_id": 1, "event_id": event_id(1).upper(), "message_id": 2, "decided_at": NOON}
     decisions.apply_decisions(store, frame(spark, DECISIONS, [choice]), sent, reports)
     assert (values(store.snapshot().read(LEDGER), "status"), decoded) == (["failed"], [0, 2])
+
+
+def test_a_stored_event_takes_fewer_bytes_than_the_text_of_its_id(spark, store):
+    events = spark.range(50_000).crossJoin(frame(spark, LEDGER, [event(1)])).withColumn("event_id", F.expr("uuid()"))
+    with store.transaction() as change:
+        change.append(LEDGER, events)
+    assert store.root.size().bytes < 50_000 * len(event_id(1))

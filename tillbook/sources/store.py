@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.sources.files import SharedPath
+from tillbook.sources.scratch import COMPACT_FILES
 from tillbook.sources.tables import Table
 
 # The column in which a table's files hold the 64-bit hash of its key.
@@ -130,11 +131,12 @@ class Transaction:
         if table.key:
             rows = rows.withColumn(KEY_HASH, F.xxhash64(table.key))
         if table.day is None:
-            rows.write.parquet(str(folder))
+            rows.write.options(**COMPACT_FILES).parquet(str(folder))
             written = {str(folder): None}
         else:
             # Rebalancing gathers a quiet day in one file and splits a busy day over many tasks.
-            rows.withColumn("day", table.day()).hint("rebalance", "day").write.partitionBy("day").parquet(str(folder))
+            by_day = rows.withColumn("day", table.day()).hint("rebalance", "day")
+            by_day.write.options(**COMPACT_FILES).partitionBy("day").parquet(str(folder))
             written = {f"{folder}/{name}": name.removeprefix("day=") for name in folder.names()}
         kept = {path: day for path, day in self.result().folders(table).items() if path not in in_place_of}
         self.assign(table, {**kept, **written})
