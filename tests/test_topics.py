@@ -135,3 +135,10 @@ def test_a_large_file_of_a_slice_can_be_divided_between_tasks(spark, tmp_path, m
     read = FileTopic(spark, str(tmp_path)).publish(sent.coalesce(1)).read()
     assert len(read.inputFiles()) == 1
     assert max(values(read.groupBy(F.spark_partition_id()).count(), "count")) < 150_000
+
+
+def test_only_the_stream_caches_its_batches_uncompressed(spark, tmp_path, checkpoint):
+    setting, seen = "spark.sql.inMemoryColumnarStorage.compressed", []
+    source = FileTopic(spark, str(tmp_path / "topic")).publish(evenly_sent(spark, 1, 0)).read_stream()
+    RunningStream(source, lambda batch, _: seen.append(batch.sparkSession.conf.get(setting)), checkpoint).wait()
+    assert (seen, spark.conf.get(setting)) == (["false"], "true")

@@ -14,6 +14,9 @@ BatchSink = Callable[[DataFrame, int], object]
 # Without it a cached batch keeps every shuffle partition, and the smallest one writes that many files.
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# A batch is bounded and cached only briefly, so trying out encodings for each of its columns does not pay.
+_COMPRESS_CACHED_ROWS = "spark.sql.inMemoryColumnarStorage.compressed"
+
 
 class RunningStream:
     """A started query. With ``every`` it triggers until stopped; without, it drains its source and ends.
@@ -58,6 +61,7 @@ class RunningStream:
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         # A batch belongs to the stream's own copy of the session, so the caller's stays as it is.
         batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
+        batch.sparkSession.conf.set(_COMPRESS_CACHED_ROWS, False)
         try:
             self._sink(self._source.rows_of(batch) if isinstance(self._source, SliceStream) else batch, batch_id)
         except Exception as failure:
