@@ -142,3 +142,11 @@ def test_only_the_stream_caches_its_batches_uncompressed(spark, tmp_path, checkp
     source = FileTopic(spark, str(tmp_path / "topic")).publish(evenly_sent(spark, 1, 0)).read_stream()
     RunningStream(source, lambda batch, _: seen.append(batch.sparkSession.conf.get(setting)), checkpoint).wait()
     assert (seen, spark.conf.get(setting)) == (["false"], "true")
+
+
+def test_a_large_batch_is_read_in_several_tasks_a_core(spark, tmp_path, checkpoint):
+    session, tasks = spark.newSession(), []
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    source = FileTopic(session, str(tmp_path / "topic")).publish(evenly_sent(session, 8000, 1)).read_stream()
+    RunningStream(source, lambda batch, _: tasks.append(batch.rdd.getNumPartitions()), checkpoint).wait()
+    assert tasks[0] >= 3 * spark.sparkContext.defaultParallelism

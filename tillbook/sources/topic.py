@@ -8,7 +8,7 @@ a ten-second interval, yet each is written and read by any number of tasks.
 import math
 import time
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import timedelta
 from typing import Protocol
 
@@ -35,8 +35,10 @@ _PUBLICATION_STEP = 10**9
 # A file stream takes files in the order of their modification times, which tick as coarsely as this.
 _CLOCK_TICK_SECONDS = 0.011
 
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_MAX_OPEN_FILES = 16
+# A task keeps a file open for each of a few slices, where it would else sort, and spill, all its rows.
+_UNSORTED_WRITES = "spark.sql.maxConcurrentOutputFileWriters", 16
+
+_TASKS_PER_CORE = 4
 
 
 def default_batch_rows(spark: SparkSession) -> int:
@@ -50,14 +52,24 @@ def slice_number() -> Column:
 
 
 @contextmanager
-def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let a task keep a file open for each of a few slices, where it would else sort, and spill, all its rows."""
-    usual = spark.conf.get(_OPEN_FILES_SETTING)
-    spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    usual = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_OPEN_FILES_SETTING, usual)
+        if usual is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, usual)
+
+
+def short_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block that decodes messages: read files in several tasks a core.
+
+    Spark aims at one a core and often makes one more, for which all other cores then wait as long again.
+    """
+    return _setting(spark, "spark.sql.files.minPartitionNum", _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 class SliceStream:
@@ -105,7 +117,7 @@ class FileTopic:
             staged = folder / "staged"
             writer = self._with_slice(self._table.conform(rows), starts, numbers[0]).write.partitionBy("slice")
             writer = writer.options(maxRecordsPerFile=max(rows_per_file, MIN_ROWS_PER_FILE), **COMPACT_FILES)
-            with _unsorted_writes(rows.sparkSession):
+            with _setting(rows.sparkSession, *_UNSORTED_WRITES):
                 writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{staged}/rows")
             for number in numbers:
                 (staged / f"rows/slice={number}").make_folder()

@@ -16,7 +16,7 @@ from tillbook.sources.reports import Report, single_values
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Snapshot, read_places
 from tillbook.sources.tables import LEDGER, MINUTE_DELTAS, RAW_ORDERS, Table
-from tillbook.sources.topic import temporary_topic
+from tillbook.sources.topic import short_tasks, temporary_topic
 from tillbook.streaming.end_to_end import drain_both_paths
 from tillbook.streaming.ingest import drain_topic, stopping_conflict
 
@@ -46,7 +46,7 @@ def rehearse_recovery(
     """
     report = Report(work.spark, work.reports, "recovery")
     totals = F.struct(*event_totals())
-    with temporary_topic(work.spark) as topic:
+    with temporary_topic(work.spark) as topic, short_tasks(work.spark):
         first_run = drain_topic(topic.publish(before_crash, batch_rows), work.store, work.checkpoint)
         at_crash = work.store.snapshot()
         restart = drain_topic(topic.publish(backlog, batch_rows), work.store, work.checkpoint)
@@ -101,7 +101,7 @@ def rehearse_two_path_recovery(
     for each valid event of the backlog, and passes only if all are in both tables once, with the revenue sent.
     """
     report, landed = Report(work.spark, work.reports, "two_path_recovery"), []
-    with temporary_topic(work.spark) as topic:
+    with temporary_topic(work.spark) as topic, short_tasks(work.spark):
         last_batch = len(topic.publish(before_crash, batch_rows).slices()) - 1
 
         def crash(batch_id: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tillbook.sources.store import Transaction
-from tillbook.sources.topic import SliceStream, Source
+from tillbook.sources.topic import SliceStream, Source, short_tasks
 
 BatchSink = Callable[[DataFrame, int], object]
 
@@ -63,7 +63,8 @@ class RunningStream:
         batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
         batch.sparkSession.conf.set(_COMPRESS_CACHED_ROWS, False)
         try:
-            self._sink(self._source.rows_of(batch) if isinstance(self._source, SliceStream) else batch, batch_id)
+            with short_tasks(batch.sparkSession):
+                self._sink(self._source.rows_of(batch) if isinstance(self._source, SliceStream) else batch, batch_id)
         except Exception as failure:
             self._failure = failure
             raise
