@@ -30,19 +30,40 @@ class SourceIndex:
         self._origins, places = bounds_of(lengths + 1), order + holders
         is_first = np.ones(len(order), bool)
         is_first[1:] = (shingles[1:] != shingles[:-1]) | (holders[1:] != holders[:-1])
-        self._shingles, self._places = shingles[is_first], places[is_first]
+        self._shingles, self._places, self._holders = shingles[is_first], places[is_first], holders[is_first]
         again = np.flatnonzero(~is_first)
         self._repeats = np.sort(places[np.concatenate([again - 1, again])])
 
-    def ordered_runs(self, own: np.ndarray) -> list[EqualRuns | None]:
-        """For each source its equal runs with ``own``, or None if they are reordered or a shingle is repeated."""
+    def _entries(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the index has these shingles, one after the other, and how many sources have each."""
+        lowest = self._shingles.searchsorted(shingles)
+        counts = self._shingles.searchsorted(shingles, "right") - lowest
+        return ranges(lowest, counts), counts
+
+    def shifts(self, own: np.ndarray, probes: np.ndarray, count: int) -> dict[int, int]:
+        """Those of the first ``count`` sources that have one of ``own[probes]``, with the shift of the first such."""
+        probes = np.sort(probes)
+        entries, counts = self._entries(own[probes])
+        holders, firsts = np.unique(self._holders[entries], return_index=True)
+        shifts = self._places[entries[firsts]] - self._origins[holders] - probes.repeat(counts)[firsts]
+        return dict(zip(holders[holders < count].tolist(), shifts.tolist()))
+
+    def ordered_runs(self, own: np.ndarray, among: Sequence[int] | None = None) -> list[EqualRuns | None]:
+        """For each source its equal runs with ``own``, or None if they are reordered or a shingle is repeated.
+
+        With ``among``, the sources of other numbers are not looked at.
+        """
         order = own.argsort()
         ordered = own[order]
         if (ordered[1:] == ordered[:-1]).any():
             return [None] * (len(self._origins) - 1)
-        lowest = self._shingles.searchsorted(ordered)
-        counts = self._shingles.searchsorted(ordered, "right") - lowest
-        matches = np.sort(self._places[ranges(lowest, counts)] << _HALF | order.repeat(counts))
+        entries, counts = self._entries(ordered)
+        matches = self._places[entries] << _HALF | order.repeat(counts)
+        if among is not None:
+            is_wanted = np.zeros(len(self._origins), bool)
+            is_wanted[among] = True
+            matches = matches[is_wanted[self._holders[entries]]]
+        matches.sort()
         is_edge = np.ones(len(matches) + 1, bool)
         is_edge[1:-1] = matches[1:] - matches[:-1] != (1 << _HALF) + 1
         edges = np.flatnonzero(is_edge)

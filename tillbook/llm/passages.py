@@ -12,15 +12,18 @@ A *stretch* is a run of ``min_words`` words, named by its first word, and its to
    their min-hashes and remain unexplained, those of all its holders are grouped by content. No verbatim repeat is
    ever missed.
 6. Shingles that an earlier excerpt has and that are still not cut are *open*. The runs around them are verified
-   against all earlier holders that could be similar, which are those of their rarest shingles.
+   against all earlier holders that could be similar, which are those of their rarest shingles. Spark pairs blocks
+   of related copies with blocks of holders; the pairs of their members exist only in the task that compares them.
 
 A near repeat is found if enough of its min-hashes agree with those of its source, whoever else holds them. With two
 of five, chance alone hides under 1% of the shortest, least similar passages.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -45,11 +48,11 @@ _EXCERPTS = (
     "links array<struct<source_id: bigint, shift: int, first: int, last: int>>, "
     "blocks array<struct<min_hash: bigint, first: int, last: int>>, contents array<array<bigint>>"
 )
-_SPANS = f"{docs.KEY}, start int, shingles array<bigint>, content bigint, places array<int>, open array<boolean>"
+_SPANS = f"{docs.KEY}, start int, shingles array<bigint>, content bigint, places array<int>, open binary"
 _PASSAGES = f"{docs.KEY}, source_id bigint, start int, end int, source_start int, source_end int, similarity double"
 
 # About a second of verifying.
-_PAIRS_PER_TILE = 2500
+_PAIRS_PER_TILE = 40_000
 
 
 @dataclass(frozen=True)
@@ -283,14 +286,21 @@ def _verbatim_passages(excerpts: DataFrame, unsettled: DataFrame, search: Passag
 
 
 def _shared_shingles(excerpts: DataFrame, stored: Stored) -> DataFrame:
-    """Per excerpt, the places of the shingles that other documents' excerpts have too, and how common those are."""
+    """Per excerpt, the places of the shingles that other documents' excerpts have too, as the ``bits`` of words.
+
+    A shingle occurs about ``2 ** level`` times. Its ``level`` is 0 in the first document that has it.
+    """
     held = excerpts.select("key.doc_id", "excerpt", F.posexplode("shingles").alias("place", "shingle"))
     holders = held.groupBy("shingle").agg(
         F.count("*").alias("n_rows"), F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     )
     shared = stored(holders.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
-    facts = F.struct("place", "n_rows", (F.col("source_id") < F.col("doc_id")).alias("is_repeat"))
-    return join_group_facts(held, shared, ["shingle"]).groupBy("excerpt").agg(F.collect_list(facts).alias("shared"))
+    level = F.when(F.col("source_id") < F.col("doc_id"), F.log2("n_rows").cast("int")).otherwise(0).alias("level")
+    # The join scatters an excerpt's places over all tasks, so there is nothing to combine before they are gathered.
+    places = join_group_facts(held, shared, ["shingle"]).select("excerpt", "place", level).repartition("excerpt")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place") % 64)
+    words = places.groupBy("excerpt", F.shiftright("place", 6).alias("word"), "level").agg(F.bit_or(bit).alias("bits"))
+    return words.groupBy("excerpt").agg(F.collect_list(F.struct("word", "level", "bits")).alias("shared"))
 
 
 def _content(shingles: np.ndarray, is_shared: np.ndarray) -> int:
@@ -302,24 +312,24 @@ def _content(shingles: np.ndarray, is_shared: np.ndarray) -> int:
 
 
 def _spans(batches: Iterator[pa.RecordBatch], search: PassageSearch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The parts of excerpts that could be a source or, with ``open`` shingles, a copy; and ``places`` to link by."""
+    """The parts of excerpts that could be a source or, with ``open`` shingles, a copy with probes at ``places``."""
     limits = search.width, search.min_similarity
     for batch in batches:
         shared = batch["shared"].flatten()
         bounds = bounds_of(batch["shared"].value_lengths().to_numpy())
-        facts = [shared.field(name).to_numpy(zero_copy_only=False) for name in ("place", "n_rows", "is_repeat")]
+        facts = [shared.field(name).to_numpy().astype("<i8") for name in ("word", "level", "bits")]
         spans = []
         for row, (key, origin, cuts) in enumerate(zip(*(batch[name].to_pylist() for name in ("key", "start", "cuts")))):
             shingles = batch["shingles"][row].values.to_numpy()
-            places, n_rows, is_repeat = (fact[bounds[row] : bounds[row + 1]] for fact in facts)
+            words, levels, bits = (fact[bounds[row] : bounds[row + 1]] for fact in facts)
+            entries, offsets = np.unpackbits(bits.view(np.uint8), bitorder="little").reshape(-1, 64).nonzero()
+            places = words[entries] * 64 + offsets
             is_shared, counts = np.zeros(len(shingles), bool), np.zeros(len(shingles), np.int64)
-            is_shared[places], counts[places] = True, n_rows * is_repeat
+            is_shared[places], counts[places] = True, ((levels > 0) << levels)[entries]
             sources = spans_of(may_be_similar(shingles, is_shared, *limits))
             for start, end in sources:
-                part, is_linked = shingles[start:end], is_shared[start:end]
-                distinct = np.unique(part, return_index=True)[1]
-                linked = distinct[is_linked[distinct]]
-                spans.append((key, origin + start, part, _content(part, is_linked), linked, None))
+                part = shingles[start:end]
+                spans.append((key, origin + start, part, _content(part, is_shared[start:end]), None, None))
             is_open = counts > 0
             for cut in cuts or []:
                 is_open[max(cut["start"] - origin, 0) : max(cut["end"] - search.shingle_words + 1 - origin, 0)] = False
@@ -327,7 +337,7 @@ def _spans(batches: Iterator[pa.RecordBatch], search: PassageSearch, schema: pa.
                 for start, end in spans_of(may_be_similar(shingles, counts > 0, *limits, is_open)):
                     part, is_wanted = shingles[start:end], is_open[start:end]
                     probes = rarest_probes(part, counts[start:end], is_wanted, *limits)
-                    spans.append((key, origin + start, part, None, probes, is_wanted))
+                    spans.append((key, origin + start, part, None, probes, is_wanted.tobytes()))
         if spans:
             yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*spans))), schema)
 
@@ -342,32 +352,65 @@ def _possible_spans(excerpts: DataFrame, found: DataFrame, search: PassageSearch
     return marked.join(excerpts.select("excerpt", "shingles"), "excerpt").mapInArrow(spans, _SPANS)
 
 
-def _probed_links(copies: DataFrame, sources: DataFrame, stored: Stored) -> DataFrame:
-    """Each ``copy`` with every earlier ``span`` that has one of its probes. Of equal contents, the first will do."""
-    listed = F.inline(
-        F.transform("places", lambda at: F.struct(at.alias("at"), F.get("shingles", at).alias("shingle")))
-    )
-    probes = stored(copies.select("copy", listed).withColumnRenamed("at", "own_at"))
+def _probes_and_holders(copies: DataFrame, sources: DataFrame, stored: Stored) -> DataFrame:
+    """A row for each probe of a copy and for each source that has it. Of equal sources, the first will do."""
+    probed = F.explode(F.transform("places", lambda at: F.get("shingles", at)))
+    probes = stored(copies.select("name", "key.doc_id", probed.alias("shingle"), F.lit(True).alias("is_copy")))
     wanted = broadcast_if_small(stored(probes.select("shingle").distinct()))
-    firsts = stored(sources.groupBy("content").agg(F.min("span").alias("span")).select("span"))
-    folded = sources.join(broadcast_if_small(firsts), "span", "left_semi")
-    holders = stored(folded.select("span", listed).join(wanted, "shingle", "left_semi"))
-    sizes = stored(holders.groupBy("shingle").agg(F.count("*").alias("n_rows")))
-    return (
-        join_salting_hot_keys(holders, probes, "shingle", sizes, F.col("span"))
-        .where(F.col("span.key.doc_id") < F.col("copy.key.doc_id"))
-        .groupBy("copy", "span")
-        .agg(F.min_by(F.col("at") - F.col("own_at"), "own_at").alias("shift"))
-    )
+    first = F.min_by("name", F.struct("key", "start")).alias("name")
+    firsts = broadcast_if_small(stored(sources.groupBy("content").agg(first).select("name")))
+    folded = sources.join(firsts, "name", "left_semi")
+    held = folded.select("name", "key.doc_id", F.explode("shingles").alias("shingle"))
+    return probes.unionByName(stored(held.join(wanted, "shingle", "left_semi").withColumn("is_copy", F.lit(False))))
+
 
+def _shares() -> Column:
+    """Into how many parts ``n_rows`` spans are divided for each to fit one side of a tile."""
+    return F.ceil(F.col("n_rows") / isqrt(_PAIRS_PER_TILE))
 
-def _tiled(links: DataFrame, stored: Stored) -> DataFrame:
-    """Give each link a ``tile``. The links of copies with one first source are cut into a square of such tiles."""
-    families = stored(links.groupBy("copy").agg(F.min("span.key.doc_id").alias("family"), F.count("*").alias("n_rows")))
-    sides = families.groupBy("family").agg(F.ceil(F.sqrt(F.sum("n_rows") / _PAIRS_PER_TILE)).alias("side"))
-    tile = F.xxhash64("family", *(F.pmod(F.xxhash64(name), F.col("side")) for name in ("copy", "span")))
-    sized = join_group_facts(links, stored(families.join(sides, "family")), ["copy"])
-    return sized.select(*links.columns, tile.alias("tile"))
+
+def _in_blocks(listed: DataFrame, sizes: DataFrame, stored: Stored) -> DataFrame:
+    """Put each span, with its ``listed`` shingles, in a ``block`` of those with the same first holder.
+
+    A source is in one block for each ``level`` of commonness, so that a rarer probe does not fetch all the holders of
+    a common passage. For the shingles whose holders fit one tile, it is a block of its own.
+    """
+    level = F.when(F.col("is_copy"), -1).when(_shares() > 1, F.floor(F.log2("n_rows") / 2))
+    spans = (
+        join_group_facts(listed, sizes, ["shingle"])
+        .groupBy("name", "doc_id", "is_copy", level.alias("level"))
+        .agg(F.min("first_id").alias("first_id"), F.collect_list("shingle").alias("shingles"))
+    )
+    family = F.when(F.col("level").isNull(), F.col("name")).otherwise(F.xxhash64("level", "first_id"))
+    members = stored(spans.select("name", "doc_id", "is_copy", "shingles", family.alias("family")))
+    families = stored(members.groupBy("family").agg(F.count("*").alias("n_rows")))
+    block = F.xxhash64("family", F.pmod("name", _shares())).alias("block")
+    return join_group_facts(members, families, ["family"]).select("name", "doc_id", "is_copy", "shingles", block)
+
+
+def _probed_sources(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each ``block`` of copies, the ``name`` of at least every earlier source that has one of its probes."""
+    copies, sources = members.where("is_copy"), members.where("NOT is_copy").withColumnRenamed("block", "holders")
+    shingle = F.explode("shingles")
+    asked = copies.withColumn("shingle", shingle).groupBy("shingle", "block").agg(F.max("doc_id").alias("last_id"))
+    held = sources.withColumn("shingle", shingle).groupBy("shingle", "holders").agg(F.min("doc_id").alias("first_id"))
+    met = join_salting_hot_keys(held, asked, "shingle", sizes, F.col("holders")).where("first_id < last_id")
+    wanted = met.groupBy("block", "holders").agg(F.max("last_id").alias("last_id"))
+    named = wanted.join(sources.select("holders", "name", "doc_id").hint("merge"), "holders")
+    return named.where("doc_id < last_id").select("block", "name").distinct()
+
+
+def _tiles(listed: DataFrame, stored: Stored) -> tuple[DataFrame, DataFrame]:
+    """The names of the copies and of the sources in each ``tile``: a block of copies with a share of its sources."""
+    sizes = stored(listed.groupBy("shingle").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id")))
+    members = stored(_in_blocks(listed, sizes, stored))
+    probed = stored(_probed_sources(members, sizes))
+    blocks = stored(probed.groupBy("block").agg(F.count("*").alias("n_rows")))
+    every_share, own_share = F.explode(F.sequence(F.lit(0), _shares() - 1)), F.pmod(F.xxhash64("name"), _shares())
+    copies = members.where("is_copy").join(blocks.hint("merge"), "block").withColumn("share", every_share)
+    sources = join_group_facts(probed, blocks, ["block"]).withColumn("share", own_share)
+    tile = F.xxhash64("block", "share").alias("tile")
+    return copies.select("name", tile), sources.select("name", tile)
 
 
 def _runs_around_open(
@@ -376,22 +419,27 @@ def _runs_around_open(
     """The similar runs in those spans of a copy in which the source has an open shingle and enough others."""
     limits, ordered = (search.width, search.min_similarity), np.sort(source)
     is_shared = ordered.take(ordered.searchsorted(own), mode="clip") == own
-    if (is_shared & is_open).any():
+    places = np.flatnonzero(is_shared)
+    if is_open[places].any() and places[-1] + 1 - places[0] >= search.width:
         for start, end in spans_of(may_be_similar(own, is_shared, *limits, is_open)):
             for run in similar_runs(own[start:end], source, start + shift, *limits):
                 yield run._replace(start=start + run.start, end=start + run.end)
 
 
 def _closing_passages(
-    copy: dict, own: np.ndarray, sources: dict, index: SourceIndex, search: PassageSearch
+    copy: dict, own: np.ndarray, sources: list[tuple], index: SourceIndex, search: PassageSearch
 ) -> Iterator[tuple]:
-    """Try a copy's sources in turn, until it has no open shingle left or no source is untried."""
+    """Try the earlier holders of a copy's probes in turn, until it has no open shingle left or none is untried."""
     limits, tail = (search.width, search.min_similarity), search.shingle_words - 1
-    is_open, equal_runs = bytearray(copy["open"]), dict(zip(sources, index.ordered_runs(own)))
-    for link in copy["links"]:
-        source_id, source_first, source = sources[link["name"]]
-        if (runs := equal_runs[link["name"]]) is None:
-            found = _runs_around_open(own, source, link["shift"], np.frombuffer(is_open, bool), search)
+    earlier = bisect_left(sources, (copy["key"]["doc_id"],))
+    shifts = index.shifts(own, np.array(copy["places"], np.int64), earlier)
+    if not shifts:
+        return
+    is_open, equal_runs = bytearray(copy["open"]), index.ordered_runs(own, list(shifts))
+    for number, shift in shifts.items():
+        source_id, source_first, source = sources[number]
+        if (runs := equal_runs[number]) is None:
+            found = _runs_around_open(own, source, shift, np.frombuffer(is_open, bool), search)
         else:
             found = (run for chain in possible_chains(runs, is_open, *limits) for run in similar_chains(chain, *limits))
         for start, end, source_start, source_end, similarity in found:
@@ -406,18 +454,18 @@ def _closing_passages(
 def _verified_tiles(
     batches: Iterator[pa.RecordBatch], search: PassageSearch, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """The rows come tile by tile, the sources before the copies."""
-    tile, sources, index = None, {}, None
+    """The rows come tile by tile, the sources in the order of their ids and before the copies."""
+    tile, sources, index = None, [], None
     for batch in batches:
         passages = []
         for row, cell in zip(batch.drop_columns("shingles").to_pylist(), batch["shingles"]):
             shingles = cell.values.to_numpy().copy()
             if row["tile"] != tile:
-                tile, sources, index = row["tile"], {}, None
-            if row["links"] is None:
-                sources[row["name"]] = row["key"]["doc_id"], row["start"], shingles
-            else:
-                index = index or SourceIndex([source for _, _, source in sources.values()])
+                tile, sources, index = row["tile"], [], None
+            if row["open"] is None:
+                sources.append((row["key"]["doc_id"], row["start"], shingles))
+            elif sources:
+                index = index or SourceIndex([source for _, _, source in sources])
                 passages += _closing_passages(row, shingles, sources, index, search)
         if passages:
             yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*passages))), schema)
@@ -425,16 +473,12 @@ def _verified_tiles(
 
 def _remaining_passages(spans: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
     """Verify each unexplained copy against all its possible sources. Shingles travel once a tile, not once a pair."""
-    copies = spans.where(F.col("open").isNotNull()).withColumn("copy", F.struct("key", "start"))
-    sources = spans.where(F.col("open").isNull()).withColumn("span", F.struct("key", "start"))
-    links = stored(_tiled(stored(_probed_links(copies, sources, stored)), stored))
-    name = F.xxhash64("span").alias("name")
-    earliest_first = F.sort_array(F.collect_list(F.struct("span.key.doc_id", name, "shift")))
-    own = links.groupBy("tile", "copy").agg(earliest_first.alias("links")).join(copies.hint("merge"), "copy")
-    others = links.select("tile", "span", name).distinct().join(sources.hint("merge"), "span")
-    rows = own.unionByName(others, allowMissingColumns=True).drop("copy", "span", "content", "places")
+    named, is_copy = spans.withColumn("name", F.xxhash64("key", "start")), F.col("open").isNotNull()
+    copies, sources = named.where(is_copy), named.where(~is_copy)
+    own, others = _tiles(_probes_and_holders(copies, sources, stored), stored)
+    rows = own.join(copies.hint("merge"), "name").unionByName(others.join(sources.hint("merge"), "name"))
     verify = partial(_verified_tiles, search=search, schema=to_arrow_schema(StructType.fromDDL(_PASSAGES)))
-    in_order = rows.repartition("tile").sortWithinPartitions("tile", F.col("links").isNotNull())
+    in_order = rows.drop("content").repartition("tile").sortWithinPartitions("tile", is_copy, "key.doc_id", "name")
     return in_order.mapInArrow(verify, _PASSAGES)
 
 

@@ -16,7 +16,8 @@ TOLERANCE = 1e-6
 
 def spans_of(is_inside: np.ndarray) -> list[list[int]]:
     """The start and exclusive end of each run of true values."""
-    return np.flatnonzero(np.diff(is_inside, prepend=False, append=False)).reshape(-1, 2).tolist()
+    padded = np.concatenate([[False], is_inside, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
 
 
 def _unshared_before(shingles: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
@@ -40,6 +41,8 @@ def may_be_similar(
     one of those, and no gap of over half a ``width``.
     """
     places = np.flatnonzero(is_shared)
+    if len(places) == len(shingles):
+        return np.full(len(shingles), len(shingles) >= width and (is_open is None or is_open.any()))
     surplus = (1 - min_similarity) * bounds_of(is_shared) - min_similarity * _unshared_before(shingles, is_shared)
     before, after = surplus[places], surplus[places + 1]
     if is_open is not None:
