@@ -7,9 +7,11 @@ from datetime import datetime
 from decimal import Decimal
 from random import Random
 
-from tests.builders import event_id, frame, messages, order, records, utc
+from pyspark.sql import functions as F
+
+from tests.builders import event_id, frame, messages, order, records, utc, values
 from tillbook.functions.iso_time import wall_time
-from tillbook.operators.decode import checked_orders, decode_orders, valid_orders
+from tillbook.operators.decode import checked_orders, decode_orders, parsed_objects, valid_orders
 from tillbook.plans.orders.metrics import order_metrics
 from tillbook.sources.tables import MESSAGES, ORDER_FIELDS
 
@@ -162,3 +164,27 @@ def test_numbers_are_exact_under_any_key_and_texts_are_never_taken_for_numbers(s
 def test_the_generated_methods_are_small_enough_for_the_jit_compiler(spark, capsys):
     decode_orders(frame(spark, MESSAGES, messages(order(1)))).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_only_unusual_payloads_go_through_the_parser(spark, monkeypatch):
+    parsed = []
+
+    def noted(rows, *arguments):
+        parsed.extend(values(rows.where("payload IS NOT NULL"), "message_id"))
+        return parsed_objects(rows, *arguments)
+
+    monkeypatch.setattr("tillbook.operators.decode.parsed_objects", noted)
+    reordered = json.dumps(order(1, city="東京", note=None, tip=1.5), sort_keys=True, indent=1, ensure_ascii=False)
+    payloads = [order(1), reordered, order(1, note={"status": "lost"}), order(1, product='a "b"')]
+    assert (decoded(spark, payloads, "rejection", checked_orders), parsed) == ([None] * 4, [2, 3])
+
+
+def test_flat_payloads_are_read_just_as_the_parser_reads_them(spark, monkeypatch):
+    rng = Random(5)
+    whole = json.dumps(order(1, unit_price=99.995, city="Lumik", note=None, tip=-1e-7))
+    again = [f'{whole[:-1]}, "{key}": {value}}}' for key in order(1) for value in ("null", '""', '"3"', "3", "true")]
+    payloads = [*again, "\x1f".join("12345678"), *(damaged(rng, whole) for _ in range(4000))]
+    sent = frame(spark, MESSAGES, messages(*payloads))
+    read = records(checked_orders(sent).orderBy("message_id"))
+    monkeypatch.setattr("tillbook.operators.decode._flat_values", lambda *_: F.col("payload"))
+    assert read == records(checked_orders(sent).orderBy("message_id"))

@@ -30,6 +30,12 @@ _NEXT_NUMBER = rf'\G((?:"{STRING_REST}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
 _KEYED_NUMBER = rf'":(?<=\w":)(\s*+)({_NUMBER})(?=\s*+[,}}\]])'
 _OTHER_NUMBER = rf':(?<!\w":)\s*+{_NUMBER}\s*+[,}}\]]'
 
+# A character that stands for itself in a JSON string. Java tests a list of characters faster than a range.
+_LITERAL = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(0x20)) + "]"
+_ANY_STRING = rf'"{_LITERAL}*(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_LITERAL}*)*+"'
+_SPACE = r"[ \t\n\r]*"
+_SEPARATOR = "\x1f"
+
 _MENTIONED_ID = r'event_id"\s*+:\s*+"([-\p{XDigit}]{36})'
 _ESCAPED_ASCII = r"\\u00([2-7]\p{XDigit})"
 
@@ -100,6 +106,36 @@ def _texts(*names: str) -> Column:
     return F.transform(F.array(*values.values()), _written)
 
 
+@cache
+def _flat_values(*names: str) -> Column:
+    """The joined values of ``names`` if the payload is a flat object, and else the payload itself.
+
+    Such an object is checked and read in one pass, provided that these fields have their types and no escapes.
+    Its keys may come in any order, the last of equal ones counts, and a missing one gives an empty value.
+    """
+    text, number = f'"({_LITERAL}+)"', f"({_NUMBER})"
+    members = {name: text if ORDER_FIELDS.get(name, "string") == "string" else number for name in names}
+    members[rf'(?!(?:{"|".join(names)})")\w{{1,99}}+'] = f"(?:{_ANY_STRING}|{_NUMBER}|null|true|false)"
+    member = "|".join(f'{key}"{_SPACE}:{_SPACE}{value}' for key, value in members.items())
+    flat_object = rf'\A{_SPACE}\{{{_SPACE}(?:"(?:{member}){_SPACE}(?:,{_SPACE}(?=")|(?=\}})))++\}}{_SPACE}\z'
+    return F.regexp_replace("payload", flat_object, _SEPARATOR.join(f"${group + 1}" for group in range(len(names))))
+
+
+def _with_texts(messages: DataFrame, *names: str) -> DataFrame:
+    """Add the array ``texts`` with these fields as they were written. Only unusual payloads go through the parser."""
+    joined = computed_once(messages, "flat", _flat_values(*names))
+    flat = computed_once(joined, "flat", F.when(F.col("flat") != F.col("payload"), F.split("flat", _SEPARATOR)))
+    is_read = ~F.array_contains("flat", "")
+    parsed = parsed_objects(
+        flat.withColumns({"whole_payload": F.col("payload"), "payload": F.when(is_read, None).otherwise(flat.payload)}),
+        "order",
+        f"struct<{', '.join(f'{name}: string' for name in names)}>",
+        lambda order: reduce(and_, (order[name].isNotNull() for name in names)),
+    )
+    texts = computed_once(parsed, "texts", F.when(is_read, F.col("flat")).otherwise(_texts(*names)))
+    return texts.withColumn("payload", F.col("whole_payload"))
+
+
 @cache
 def _amounts(*names: str) -> Column:
     """One function over an array. A copy of it for each name makes a method that is too large for the JIT compiler."""
@@ -116,14 +152,8 @@ def decode_orders(
     A field that is missing or unreadable is null. Unless the payload is exactly one JSON object, all are.
     """
     wanted, amounts = [*fields, "timestamp"], [name for name in fields if ORDER_FIELDS[name] == AMOUNT]
-    parsed = parsed_objects(
-        messages,
-        "order",
-        f"struct<{', '.join(f'{name}: string' for name in wanted)}>",
-        lambda order: reduce(and_, (order[name].isNotNull() for name in wanted)),
-    )
     named = (f"texts[{place}] AS {name}" for place, name in enumerate(wanted))
-    texts = computed_once(parsed, "texts", _texts(*wanted)).selectExpr(*messages.columns, *named)
+    texts = _with_texts(messages, *wanted).selectExpr(*messages.columns, *named)
     typed = computed_once(texts, "typed", F.struct(_amounts(*amounts), read_time("timestamp").alias("instant")))
     read = {name: f"typed.amounts[{place}]" for place, name in enumerate(amounts)}
     read["quantity"] = "try_cast(quantity AS int)"

@@ -37,7 +37,8 @@ def quarantine_batch(store: Store, messages: DataFrame, batch_id: int = 0, known
             problems = reasons.count()
             if problems:
                 originals = narrowed_to_batch(messages, reasons, "message_id", problems)
-                set_aside(change, QUARANTINE, originals.join(reasons.distinct(), "message_id"), problems)
+                with cached(originals.join(reasons.distinct(), "message_id")) as explained:
+                    set_aside(change, QUARANTINE, explained, problems)
     log.info("batch %d: %d messages, %d quarantined, %d accepted", batch_id, batch.size, problems, batch.new_count)
 
 
