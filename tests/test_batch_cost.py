@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, MINUTE, NOON, append, event, event_id, frame, messages, order, values
 from tillbook.operators import joins
-from tillbook.operators.decode import valid_orders
+from tillbook.operators.decode import valid_orders, with_mentioned_ids
 from tillbook.operators.identity import accepted_versions
 from tillbook.plans.detection.passes import run_detector_pass
 from tillbook.plans.ledger import decisions
@@ -117,6 +117,18 @@ def test_only_ids_that_come_in_several_slices_are_decoded_ahead(spark, tmp_path,
     assert ([batch.accepted for batch in outcomes], decoded) == ([1, 0, 1, 0], [0, 3])
 
 
+def test_only_resent_messages_are_searched_for_ids_again(spark, tmp_path, store, checkpoint, monkeypatch):
+    searched = []
+
+    def noted(sent):
+        searched.append(values(sent, "message_id"))
+        return with_mentioned_ids(sent)
+
+    monkeypatch.setattr(known_rows, "with_mentioned_ids", noted)
+    outcomes = drain_topic(slice_by_slice(spark, tmp_path, *map(order, [2, 1, 3, 2])), store, checkpoint)
+    assert ([batch.accepted for batch in outcomes], searched) == ([1, 1, 1, 0], [[0, 1, 2, 3], [0, 3]])
+
+
 def test_a_backlog_knows_an_id_however_it_is_spelt_and_whoever_mentions_it(spark, tmp_path, store, checkpoint):
     # Made up for the test: a key and an id with escaped letters, and an order that quotes another's id.
     escaped = json.dumps(order(1, note="100%")).replace("event_id", "\\u0065vent_id").replace("abc", "\\u0041Bc")

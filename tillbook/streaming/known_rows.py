@@ -81,12 +81,14 @@ class KnownRows:
         messages = self._stream.topic.read_slices(backlog).withColumn("slice", slice_number())
         mentions, key, hashed = with_mentioned_ids(messages), self._table.key, F.col("hash")
         folder = self._files.enter_context(temporary_folder(stored.spark)) / "matches"
-        with cached(mentions.select(F.xxhash64("mentioned_id").alias("hash"), "slice")) as asked:
+        with cached(mentions.select(F.xxhash64("mentioned_id").alias("hash"), "slice", "message_id")) as seen:
+            asked = seen.drop("message_id")
             held = stored_matches(stored, self._table, mentions.select(F.col("mentioned_id").alias(key)), asked.count())
             held = held.select(*self._columns, F.lit(_STORED).cast("bigint").alias("since"))
             with cached(_recurring(asked.union(held.select(F.xxhash64(key), "since")))) as recurring:
                 sieve, resent = (joins.sieve_of(ids, hashed) for ids in (recurring, recurring.where("is_resent")))
-                origins = joins.sieved(held, F.xxhash64(key), sieve).unionByName(self._added(mentions, held, resent))
+                added = self._added(_mentions_in(messages, joins.sieved(seen, hashed, resent)), held, resent)
+                origins = joins.sieved(held, F.xxhash64(key), sieve).unionByName(added)
                 matches = origins.join(joins.sieved(asked, hashed, sieve).distinct(), F.xxhash64(key) == hashed)
                 due = matches.where("since < slice").drop("hash").hint("rebalance", "slice")
                 due.write.options(**COMPACT_FILES).partitionBy("slice").parquet(str(folder))
@@ -102,6 +104,12 @@ class KnownRows:
         return firsts.join(joins.sieved(held.select(key), F.xxhash64(key), sieve), key, "left_anti")
 
 
+def _mentions_in(messages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The mentions of at least the messages with a ``wanted`` id. Most other payloads are not searched."""
+    hashed = F.xxhash64("message_id")
+    return with_mentioned_ids(joins.sieved(messages, hashed, joins.sieve_of(wanted, hashed)))
+
+
 def _recurring(sightings: DataFrame) -> DataFrame:
     """Each ``hash`` that a slice shares with the table or, if it ``is_resent``, with another slice."""
     last, first_sent = F.max("slice"), F.min(F.nullif("slice", F.lit(_STORED)))
