@@ -7,7 +7,7 @@ an event that is retried without end reaches the shuffle as one row per task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import MAX_BROADCAST_KEYS, SALTS, narrowed_to_batch, salted_join
+from tillbook.operators.joins import MAX_BROADCAST_KEYS, SALTS, narrowed_to_batch, salted_join, sieve_of, sieved
 
 # What the ledger records about an event. Deliveries that differ in anything else are the same version.
 CONTENT = ("event_timestamp", "product", "category", "status", "total_amount")
@@ -49,6 +49,17 @@ def accepted_versions(orders: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def sieved_versions(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``accepted_versions`` of many cached orders. Of an id that is new and comes once, only a hash is shuffled."""
+    hashed = F.xxhash64("event_id")
+    sightings = orders.select(hashed.alias("hash")).union(ledger.select(hashed))
+    recurring = sieve_of(sightings.groupBy("hash").count().where("count > 1"), F.col("hash"))
+    lone = sieved(orders, hashed, recurring, "left_anti").select(
+        "event_id", *CONTENT, "received_at", F.lit(True).alias("is_new"), F.lit(False).alias("disputed")
+    )
+    return lone.unionByName(accepted_versions(sieved(orders, hashed, recurring), ledger))
+
+
 def conflicting_deliveries(orders: DataFrame, versions: DataFrame, disputed_ids: int) -> DataFrame:
     """The deliveries whose content differs from their id's row in ``accepted_versions``.
 

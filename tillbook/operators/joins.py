@@ -60,8 +60,11 @@ def sieve_of(rows: DataFrame, hashed: Column) -> DataFrame:
     return rows.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
 
 
-def sieved(rows: DataFrame, hashed: Column, sieve: DataFrame) -> DataFrame:
-    """At least those ``rows`` whose hash is in ``sieve``, without a shuffle. Rows with one hash pass or fail alike."""
+def sieved(rows: DataFrame, hashed: Column, sieve: DataFrame, how: str = "left_semi") -> DataFrame:
+    """At least those ``rows`` whose hash is in ``sieve``, without a shuffle. Rows with one hash pass or fail alike.
+
+    With ``left_anti``, all the other rows.
+    """
     word, bit = _word_and_bit(hashed)
     is_set = (word == F.col("sieve_word")) & (F.bit_get("sieve_bits", bit) == 1)
-    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+    return rows.join(F.broadcast(sieve), is_set, how)

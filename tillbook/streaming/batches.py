@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.decode import checked_orders, is_valid, valid_orders
-from tillbook.operators.identity import CONTENT, accepted_versions, conflicting_deliveries
+from tillbook.operators.identity import CONTENT, accepted_versions, conflicting_deliveries, sieved_versions
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Snapshot, Transaction
 from tillbook.sources.tables import APPLIED_DECISIONS, LEDGER
 from tillbook.sources.topic import Source
 from tillbook.streaming.known_rows import KnownRows
 
+# Up to this size, sorting a whole batch takes less time than the stages that find its recurring ids.
+MAX_UNSIEVED_ROWS = 300_000
+
 
 @dataclass(frozen=True)
 class ExaminedBatch:
@@ -59,6 +62,7 @@ def examined(messages: DataFrame, change: Transaction, known: KnownRows | None =
         size, rejected = deliveries.agg(F.count("*"), F.count("rejection")).first()
         orders = deliveries.where(is_valid())
         ledger = (known or known_events()).of_batch(change, orders, size - rejected)
-        with cached(_settled(accepted_versions(orders, ledger), change.base)) as versions:
+        compared = sieved_versions if size > MAX_UNSIEVED_ROWS else accepted_versions
+        with cached(_settled(compared(orders, ledger), change.base)) as versions:
             new, disputed = versions.agg(F.count_if("is_new"), F.count_if("disputed")).first()
             yield ExaminedBatch(deliveries, versions, size, rejected, new, disputed)

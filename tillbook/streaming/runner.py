@@ -17,6 +17,10 @@ _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartition
 # A batch is bounded and cached only briefly, so trying out encodings for each of its columns does not pay.
 _COMPRESS_CACHED_ROWS = "spark.sql.inMemoryColumnarStorage.compressed"
 
+# A batch of a busy stream falls on one day. At the default of 64 MB, a few tasks would write it and sum its minutes.
+_BYTES_PER_TASK = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_BATCH_BYTES_PER_TASK = "16m"
+
 
 class RunningStream:
     """A started query. With ``every`` it triggers until stopped; without, it drains its source and ends.
@@ -62,6 +66,8 @@ class RunningStream:
         # A batch belongs to the stream's own copy of the session, so the caller's stays as it is.
         batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
         batch.sparkSession.conf.set(_COMPRESS_CACHED_ROWS, False)
+        if batch.sparkSession.conf.get(_BYTES_PER_TASK, None) is None:
+            batch.sparkSession.conf.set(_BYTES_PER_TASK, _BATCH_BYTES_PER_TASK)
         try:
             with short_tasks(batch.sparkSession):
                 self._sink(self._source.rows_of(batch) if isinstance(self._source, SliceStream) else batch, batch_id)
