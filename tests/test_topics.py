@@ -1,6 +1,7 @@
 from random import Random
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -150,3 +151,11 @@ def test_a_large_batch_is_read_in_several_tasks_a_core(spark, tmp_path, checkpoi
     source = FileTopic(session, str(tmp_path / "topic")).publish(evenly_sent(session, 8000, 1)).read_stream()
     RunningStream(source, lambda batch, _: tasks.append(batch.rdd.getNumPartitions()), checkpoint).wait()
     assert tasks[0] >= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_payloads_are_staged_without_a_dictionary(spark, tmp_path):
+    sent = frame(spark, MESSAGES, [message(number, "x", NOON) for number in range(50)]).coalesce(1)
+    topic = FileTopic(spark, str(tmp_path / "topic")).publish(sent)
+    [file] = tmp_path.rglob("*.parquet")
+    payloads = pq.read_metadata(file).row_group(0).column(list(MESSAGES.columns).index("payload"))
+    assert (payloads.has_dictionary_page, values(topic.read(), "payload")) == (False, ["x"] * 50)

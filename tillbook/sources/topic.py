@@ -38,6 +38,9 @@ _CLOCK_TICK_SECONDS = 0.011
 # A task keeps a file open for each of a few slices, where it would else sort, and spill, all its rows.
 _UNSORTED_WRITES = "spark.sql.maxConcurrentOutputFileWriters", 16
 
+# Payloads hardly ever repeat, so each row group would fill a dictionary with them only to discard it.
+_PLAIN_PAYLOADS = {"parquet.enable.dictionary#payload": "false", "parquet.column.statistics.enabled#payload": "false"}
+
 _TASKS_PER_CORE = 4
 
 
@@ -117,6 +120,7 @@ class FileTopic:
             staged = folder / "staged"
             writer = self._with_slice(self._table.conform(rows), starts, numbers[0]).write.partitionBy("slice")
             writer = writer.options(maxRecordsPerFile=max(rows_per_file, MIN_ROWS_PER_FILE), **COMPACT_FILES)
+            writer = writer.options(**_PLAIN_PAYLOADS)
             with _setting(rows.sparkSession, *_UNSORTED_WRITES):
                 writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{staged}/rows")
             for number in numbers:
