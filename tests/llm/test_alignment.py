@@ -107,6 +107,25 @@ def test_equal_runs_give_what_comparing_the_sets_gives():
     assert ways == {False, True}
 
 
+def test_every_similar_chain_lies_in_an_outline():
+    rng = Random(3)
+    index = SourceIndex([edited_copy(rng) for _ in range(25)])
+    for own in (edited_copy(rng) for _ in range(25)):
+        by_source = index.ordered_runs(own)
+        outlines = by_source.outlines(46, 0.8)
+        for number, runs in enumerate(by_source):
+            for start, end, *_ in similar_chains(runs or [], 46, 0.8):
+                assert dict(outlines[number])[start] >= end
+
+
+def test_the_least_variety_of_a_source_is_never_overrated():
+    rng = np.random.default_rng(4)
+    sources = [rng.integers(kinds, size=120) for kinds in (1, 5, 40, 300, 10**12)]
+    least = [min(len(set(source[at : at + 46])) for at in range(75)) for source in sources]
+    found = SourceIndex(sources).least_variety(46)
+    assert (found <= least).all() and found[-1] == 46
+
+
 def test_texts_that_share_only_a_repeated_line_are_not_aligned(monkeypatch):
     monkeypatch.delattr(alignment, "_matches")
     line = list(range(12))

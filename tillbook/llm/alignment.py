@@ -1,12 +1,15 @@
 """Verifying a candidate pair of excerpts: which of their parts really are alike."""
 
 from collections.abc import Iterator
+from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from tillbook.llm.ordered_runs import SourceIndex, similar_chains
-from tillbook.llm.prefix_filter import share_enough
+from tillbook.llm.arrays import is_among
+from tillbook.llm.ordered_runs import ordered_runs, similar_chains
+from tillbook.llm.prefix_filter import share_enough, spans_of
 
 
 class SimilarRun(NamedTuple):
@@ -19,11 +22,12 @@ class SimilarRun(NamedTuple):
 
 def _matches(own: np.ndarray, source: np.ndarray, shift: int) -> np.ndarray:
     """Each shared shingle's place in both: the expected one if the source has it there, and else its first."""
-    distinct, first_places = np.unique(source, return_index=True)
-    expected = np.clip(np.arange(len(own)) + shift, 0, len(source) - 1)
-    places = np.where(source[expected] == own, expected, first_places.take(np.searchsorted(distinct, own), mode="clip"))
-    shared = np.flatnonzero(source[places] == own)
-    return np.column_stack([shared, places[shared]])
+    order = source.argsort(kind="stable")
+    first_places = order.take(source[order].searchsorted(own), mode="clip")
+    expected = np.minimum(np.maximum(np.arange(shift, shift + len(own)), 0), len(source) - 1)
+    places = np.where(source[expected] == own, expected, first_places)
+    [shared] = (source[places] == own).nonzero()
+    return np.array([shared, places[shared]]).T
 
 
 def _previous(shingles: np.ndarray) -> np.ndarray:
@@ -44,13 +48,12 @@ def _scored(own: np.ndarray, source: np.ndarray, start: int, end: int, first: in
 def _equal_runs(own: np.ndarray, source: np.ndarray, matches: np.ndarray) -> np.ndarray:
     """Start and end, here and in the source, of the unbroken runs under every shift that one of the matches has."""
     found = []
-    for shift in np.unique(matches[:, 1] - matches[:, 0]):
-        start, end = max(matches[0, 0], -shift), min(matches[-1, 0] + 1, len(source) - shift)
-        is_equal = own[start:end] == source[start + shift : end + shift]
-        edges = np.flatnonzero(np.diff(is_equal, prepend=False, append=False)).reshape(-1, 2) + start
-        found.append(np.hstack([edges, edges + shift]))
-    runs = np.vstack(found)
-    return runs[np.argsort(runs[:, 0], kind="stable")]
+    first, stop = int(matches[0, 0]), int(matches[-1, 0]) + 1
+    for shift in set((matches[:, 1] - matches[:, 0]).tolist()):
+        start, end = max(first, -shift), min(stop, len(source) - shift)
+        for left, right in spans_of(own[start:end] == source[start + shift : end + shift]):
+            found.append((start + left, start + right, start + shift + left, start + shift + right))
+    return np.array(sorted(found, key=itemgetter(0, 2)))
 
 
 def _similar_parts(
@@ -65,7 +68,7 @@ def _similar_parts(
     runs = _equal_runs(own, source, matches)
     is_shared = np.zeros(len(own), bool)
     is_shared[matches[:, 0]] = True
-    is_foreign, previous, source_previous = ~np.isin(source, own[is_shared]), _previous(own), _previous(source)
+    is_foreign, previous, source_previous = ~is_among(source, own[is_shared]), _previous(own), _previous(source)
     reached, last_end = 0, matches[-1, 0] + 1
     for number, (start, _, first, _) in enumerate(runs.tolist()):
         if (least_end := max(start + width, reached + 1)) > last_end:
@@ -74,6 +77,8 @@ def _similar_parts(
         firsts = np.concatenate([np.full(len(runs), first), np.minimum.accumulate(runs[number:, 2])])
         stops = np.concatenate([runs[:, 3], np.maximum.accumulate(runs[number:, 3])])
         is_long = (ends >= least_end) & (stops - firsts >= width)
+        if not is_long.any():
+            continue
         ends, firsts, stops = ends[is_long], firsts[is_long], stops[is_long]
         is_new = previous[start:last_end] < start
         common = (is_new & is_shared[start:last_end]).cumsum()[ends - start - 1]
@@ -95,11 +100,11 @@ def similar_runs(
     ``own[i]`` is expected near ``source[i + shift]``. A run begins and ends with a shared shingle and has no gap
     of over half a ``width``. The runs may overlap, and together they cover all such runs.
     """
-    if len(own) >= width and shift >= 0 and np.array_equal(own, source[shift : shift + len(own)]):
+    if len(own) >= width and shift >= 0 and own.tobytes() == source[shift : shift + len(own)].tobytes():
         yield SimilarRun(0, len(own), shift, shift + len(own), 1.0)
     elif not share_enough(own, source, width, min_similarity):
         return
-    elif (runs := SourceIndex([source]).ordered_runs(own)[0]) is not None:
+    elif (runs := ordered_runs(own.tolist(), source.tolist())) is not None:
         yield from map(SimilarRun._make, similar_chains(runs, width, min_similarity))
     else:
         yield from similar_runs_by_sets(own, source, shift, width, min_similarity)
@@ -110,7 +115,8 @@ def similar_runs_by_sets(
 ) -> Iterator[SimilarRun]:
     """The way of ``similar_runs`` for texts that are reordered or repeat themselves."""
     found = _matches(own, source, shift)
-    for matches in np.split(found, np.flatnonzero(np.diff(found[:, 0]) > width // 2 + 1) + 1):
+    [gaps] = (found[1:, 0] - found[:-1, 0] > width // 2 + 1).nonzero()
+    for matches in (found[left:right] for left, right in pairwise([0, *(gaps + 1).tolist(), len(found)])):
         if len(matches) < 2 or matches[-1, 0] + 1 - matches[0, 0] < width:
             continue
         (start, first), (end, stop) = matches.min(axis=0).tolist(), (matches.max(axis=0) + 1).tolist()

@@ -51,6 +51,32 @@ def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_covered)
 
 
+def stably_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted values and their places, equal ones by place. Two quick sorts are faster than a stable one."""
+    order = values.argsort()
+    ordered = values[order]
+    order[1:] |= np.cumsum(ordered[1:] != ordered[:-1]) << 32
+    order.sort()
+    return ordered, order & (2**32 - 1)
+
+
+def has_repeats(values: np.ndarray) -> bool:
+    ordered = np.sort(values)
+    return np.count_nonzero(ordered[1:] == ordered[:-1]) > 0
+
+
+def first_places(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Of some ``places``, the first that has each value, in no certain order."""
+    chosen = values[places]
+    return places[np.unique(chosen, return_index=True)[1]] if has_repeats(chosen) else places
+
+
+def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``np.isin`` without its overhead for short arrays. There must be ``others``."""
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of every sequence of integers or booleans; 0 for an empty one."""
     return np.diff(bounds_of(values)[bounds])
@@ -62,3 +88,18 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def packed(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.BinaryArray:
+    """The bytes of every sequence, or of all values as one. Spark moves them far faster than lists of numbers."""
+    offsets = pa.array(np.multiply([0, len(values)] if bounds is None else bounds, values.itemsize), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [*offsets.buffers(), pa.py_buffer(values.tobytes())])
+
+
+def unpacked(column: pa.Array, dtype: np.typing.DTypeLike = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a ``packed`` column without nulls."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].copy().view(dtype)
+    return values, (bounds - bounds[0]) // values.itemsize

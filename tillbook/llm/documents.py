@@ -54,21 +54,25 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return keyed(documents).join(keys, "key", "left_anti").select("row.*")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """The rows in runs of about ``size`` bytes of text. A longer text is not cut."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
 
 
-def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str) -> DataFrame:
-    """Turn each slice of ``rows``, which have a ``text`` without nulls, into the columns of ``schema``."""
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str, column: str = "text"
+) -> DataFrame:
+    """Turn each slice of ``rows``, whose ``column`` has texts or bytes and no null, into the columns of ``schema``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, column=column):
             yield pa.RecordBatch.from_pydict(function(part), arrow_schema)
 
     return rows.mapInArrow(mapped, schema)

@@ -6,11 +6,11 @@ follow from the bounds of those runs. A comparison then takes a few steps for ea
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 
-from tillbook.llm.arrays import bounds_of, owners, ranges
+from tillbook.llm.arrays import bounds_of, owners, ranges, stably_sorted
 from tillbook.llm.prefix_filter import TOLERANCE
 
 # Each run's start and exclusive end in the copy, and then in the source.
@@ -19,20 +19,80 @@ EqualRuns = list[list[int]]
 _HALF = 32
 
 
+def ordered_runs(own: list[int], source: list[int]) -> EqualRuns | None:
+    """The equal runs of one pair, or None if they are reordered or a shingle is repeated."""
+    places = dict(zip(source, range(len(source))))
+    if len(places) < len(source) or len(set(own)) < len(own):
+        return None
+    runs, end, stop = [], -1, -1
+    for here, there in enumerate(map(places.get, own)):
+        if there is None:
+            continue
+        if there < stop:
+            return None
+        if here != end or there != stop:
+            runs.append(run := [here, here, there, there])
+        run[1] = end = here + 1
+        run[3] = stop = there + 1
+    return runs
+
+
+class RunsBySource(Sequence):
+    """For each source its equal runs with a copy, or None if it ``is_tangled``. They are listed only on demand."""
+
+    def __init__(self, runs: np.ndarray, holders: np.ndarray, is_tangled: np.ndarray):
+        self._runs, self._holders, self.is_tangled = runs, holders, is_tangled.tolist()
+        self._bounds = holders.searchsorted(np.arange(len(is_tangled) + 1)).tolist()
+
+    def __len__(self) -> int:
+        return len(self.is_tangled)
+
+    def __getitem__(self, number: int) -> EqualRuns | None:
+        if self.is_tangled[number]:
+            return None
+        return self._runs[:, self._bounds[number] : self._bounds[number + 1]].T.tolist()
+
+    def outlines(self, width: int, min_similarity: float) -> dict[int, list[tuple[int, int]]]:
+        """By source, the start and furthest end in the copy of whatever ``similar_chains`` could find in its runs."""
+        starts, ends, firsts, stops = self._runs
+        weight, shared = min_similarity / (1 + min_similarity), (ends - starts).cumsum()
+        before, after = shared - (ends - starts) - weight * (starts + firsts), shared - weight * (ends + stops)
+        # Whole numbers, rounded in a chain's favour, stay exact when each source is put far below the one before.
+        barriers = self._holders << 42
+        before, after = (np.floor(balance * 256).astype(np.int64) - barriers for balance in (before, after))
+        last = len(after) - 1 - np.maximum.accumulate(after[::-1]).searchsorted(before - 1)
+        long = np.flatnonzero((self._holders[last] == self._holders) & (ends[last] - starts >= width))
+        found = {}
+        for holder, start, end in zip(self._holders[long].tolist(), starts[long].tolist(), ends[last[long]].tolist()):
+            found.setdefault(holder, []).append((start, end))
+        return found
+
+
 class SourceIndex:
     """The shingles of some sources, sorted once so that a copy is matched with all of them together."""
 
     def __init__(self, sources: Sequence[np.ndarray]):
-        lengths, shingles = np.array([len(source) for source in sources]), np.concatenate(sources)
-        order = shingles.argsort(kind="stable")
-        shingles, holders = shingles[order], owners(bounds_of(lengths))[order]
+        lengths = np.array([len(source) for source in sources])
+        shingles, order = stably_sorted(np.concatenate(sources))
+        holders = owners(bounds_of(lengths))[order]
         # An unused place after each source keeps its last run from joining the next source's first.
         self._origins, places = bounds_of(lengths + 1), order + holders
         is_first = np.ones(len(order), bool)
         is_first[1:] = (shingles[1:] != shingles[:-1]) | (holders[1:] != holders[:-1])
         self._shingles, self._places, self._holders = shingles[is_first], places[is_first], holders[is_first]
         again = np.flatnonzero(~is_first)
-        self._repeats = np.sort(places[np.concatenate([again - 1, again])])
+        self._earlier, self._again = places[again - 1], places[again]
+        self._repeats = np.sort(np.concatenate([self._earlier, self._again]))
+
+    def least_variety(self, width: int) -> np.ndarray:
+        """For each source, a number of different shingles that any ``width`` of them in a row reach."""
+        is_near = self._again - self._earlier < width
+        again, earlier = np.sort(self._again[is_near]), np.sort(self._earlier[is_near])
+        # The most repeats are in a window that ends with one.
+        repeats = np.arange(1, len(again) + 1) - earlier.searchsorted(again - width, "right")
+        most = np.zeros(len(self._origins) - 1, np.int64)
+        np.maximum.at(most, self._origins.searchsorted(again, "right") - 1, repeats)
+        return width - most
 
     def _entries(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the index has these shingles, one after the other, and how many sources have each."""
@@ -40,23 +100,35 @@ class SourceIndex:
         counts = self._shingles.searchsorted(shingles, "right") - lowest
         return ranges(lowest, counts), counts
 
-    def shifts(self, own: np.ndarray, probes: np.ndarray, count: int) -> dict[int, int]:
-        """Those of the first ``count`` sources that have one of ``own[probes]``, with the shift of the first such."""
+    def shifts(self, own: np.ndarray, probes: np.ndarray, count: int, needed: np.ndarray) -> dict[int, int]:
+        """Those of the first ``count`` sources that have one of ``own[probes]``, with the shift of the first such.
+
+        A source that shares fewer different shingles with ``own`` than are ``needed`` of it is left out.
+        """
+        ordered = np.sort(own)
+        entries, _ = self._entries(ordered[np.append(True, ordered[1:] != ordered[:-1])])
+        is_wanted = np.bincount(self._holders[entries], minlength=len(needed)) >= needed - TOLERANCE
+        is_wanted[count:] = False
+        if not is_wanted.any():
+            return {}
         probes = np.sort(probes)
         entries, counts = self._entries(own[probes])
-        holders, firsts = np.unique(self._holders[entries], return_index=True)
+        firsts = np.full(len(needed), len(entries))
+        np.minimum.at(firsts, self._holders[entries], np.arange(len(entries)))
+        holders = np.flatnonzero(is_wanted & (firsts < len(entries)))
+        firsts = firsts[holders]
         shifts = self._places[entries[firsts]] - self._origins[holders] - probes.repeat(counts)[firsts]
-        return dict(zip(holders[holders < count].tolist(), shifts.tolist()))
+        return dict(zip(holders.tolist(), shifts.tolist()))
 
-    def ordered_runs(self, own: np.ndarray, among: Sequence[int] | None = None) -> list[EqualRuns | None]:
+    def ordered_runs(self, own: np.ndarray, among: Sequence[int] | None = None) -> RunsBySource:
         """For each source its equal runs with ``own``, or None if they are reordered or a shingle is repeated.
 
         With ``among``, the sources of other numbers are not looked at.
         """
         order = own.argsort()
-        ordered = own[order]
+        ordered, has_tangle = own[order], np.zeros(len(self._origins) - 1, bool)
         if (ordered[1:] == ordered[:-1]).any():
-            return [None] * (len(self._origins) - 1)
+            return RunsBySource(np.zeros((4, 0), np.int64), np.zeros(0, np.int64), ~has_tangle)
         entries, counts = self._entries(ordered)
         matches = self._places[entries] << _HALF | order.repeat(counts)
         if among is not None:
@@ -70,16 +142,13 @@ class SourceIndex:
         (places, starts), lengths = np.divmod(matches[edges[:-1]], 1 << _HALF), edges[1:] - edges[:-1]
         holders = self._origins.searchsorted(places, "right") - 1
         firsts, ends = places - self._origins[holders], starts + lengths
-        runs = np.array([starts, ends, firsts, firsts + lengths]).T.tolist()
-        found = [runs[first:stop] for first, stop in pairwise(places.searchsorted(self._origins).tolist())]
 
         followed, reaches = np.flatnonzero(holders[1:] == holders[:-1]), places + lengths
         reaches[followed] = places[followed + 1]
         is_tangled = self._repeats.searchsorted(reaches) > self._repeats.searchsorted(places)
         is_tangled[followed] |= starts[followed + 1] < ends[followed]
-        for holder in holders[is_tangled].tolist():
-            found[holder] = None
-        return found
+        has_tangle[holders[is_tangled]] = True
+        return RunsBySource(np.array([starts, ends, firsts, firsts + lengths]), holders, has_tangle)
 
 
 def _chains(runs: EqualRuns, width: int) -> Iterator[tuple[EqualRuns, list[int]]]:

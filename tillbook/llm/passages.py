@@ -14,16 +14,19 @@ A *stretch* is a run of ``min_words`` words, named by its first word, and its to
 6. Shingles that an earlier excerpt has and that are still not cut are *open*. The runs around them are verified
    against all earlier holders that could be similar, which are those of their rarest shingles. Spark pairs blocks
    of related copies with blocks of holders; the pairs of their members exist only in the task that compares them.
+   Only sources that hold a probe are sent there, in waves that each take disk in proportion to the corpus.
 
 A near repeat is found if enough of its min-hashes agree with those of its source, whoever else holds them. With two
 of five, chance alone hides under 1% of the shortest, least similar passages.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from math import isqrt
+from functools import partial, reduce
+from hashlib import blake2b
+from itertools import pairwise
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -34,26 +37,44 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm import documents as docs
 from tillbook.llm.alignment import SimilarRun, similar_runs
-from tillbook.llm.arrays import bounds_of, covered, lists, mixed, pattern_hashes, ranges
+from tillbook.llm.arrays import (
+    bounds_of,
+    covered,
+    has_repeats,
+    is_among,
+    lists,
+    mixed,
+    packed,
+    pattern_hashes,
+    ranges,
+    stably_sorted,
+    unpacked,
+)
 from tillbook.llm.compact_windows import compact_windows
+from tillbook.llm.holders import CHUNK, as_chunk, entries_of, map_rows, map_with_holders, stored_chunks
 from tillbook.llm.ordered_runs import SourceIndex, possible_chains, similar_chains
 from tillbook.llm.prefix_filter import may_be_similar, rarest_probes, spans_of
 from tillbook.llm.shuffles import Stored, broadcast_if_small, interim_tables, join_group_facts, join_salting_hot_keys
 from tillbook.llm.texts import Texts
 from tillbook.sources.scratch import checkpointed
 
-_WINDOWS = "doc_id bigint, signature bigint, position int, leads boolean, function int, back int, span int"
+_WINDOWS = "doc_id bigint, position int, function int, back int, span int, source_id bigint, shift int"
 _EXCERPTS = (
-    f"{docs.KEY}, start int, shingles array<bigint>, "
+    f"{docs.KEY}, start int, shingles binary, "
     "links array<struct<source_id: bigint, shift: int, first: int, last: int>>, "
-    "blocks array<struct<min_hash: bigint, first: int, last: int>>, contents array<array<bigint>>"
+    "blocks array<struct<min_hash: bigint, first: int, last: int>>, contents array<binary>"
 )
+_REPEATS = "doc_id bigint, text_hash bigint, source_id bigint, shift int, first int, last int"
 _SPANS = f"{docs.KEY}, start int, shingles array<bigint>, content bigint, places array<int>, open binary"
+_SPAN_ID = ["name", "is_copy"]
 _PASSAGES = f"{docs.KEY}, source_id bigint, start int, end int, source_start int, source_end int, similarity double"
 
 # About a second of verifying.
 _PAIRS_PER_TILE = 40_000
 
+# The tiles that are on disk at one time hold up to this many times the shingles of all spans.
+_WAVE_FACTOR = 2
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -90,40 +111,48 @@ def _min_hashes(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, widt
     return mixed(hashes[windows.centres]), np.full(len(first), function), windows.centres, first, last
 
 
+def _shape_type(search: PassageSearch) -> np.dtype:
+    return np.min_scalar_type(max(search.width, search.hash_functions))
+
+
 def _windows(batch: pa.RecordBatch, search: PassageSearch) -> dict:
-    """The min-hash at ``position`` is that of the stretch ``back`` words earlier and of ``span`` more.
+    """A chunk of the signatures of some texts' windows, with the function, back and span of each as its shape.
 
-    Of a text's windows with the same signature, one ``leads``: it is the one that other documents link to.
+    Of a text's windows with the same signature, other documents link to one. The rest have their position inverted.
     """
     shingles, starts, ends = _shingles(batch["text"], search)
     found = [_min_hashes(shingles, starts, ends, search.width, function) for function in range(search.hash_functions)]
     signatures, functions, centres, first, last = map(np.concatenate, zip(*found))
     rows = np.searchsorted(starts, centres, "right") - 1
-    leads = np.zeros(len(rows), bool)
-    leads[np.unique(signatures + rows.view(np.uint64), return_index=True)[1]] = True
+    in_texts, order = stably_sorted(signatures + rows.view(np.uint64))
+    positions, again = centres - starts[rows], order[1:][in_texts[1:] == in_texts[:-1]]
+    positions[again] = ~positions[again]
+    shapes = np.concatenate([functions, centres - first, last - first]).astype(_shape_type(search))
+    return {**as_chunk(signatures, batch["doc_id"].to_numpy()[rows], positions), "shapes": packed(shapes)}
+
+
+def _linked(chunk: pa.RecordBatch, holders: np.ndarray, search: PassageSearch) -> dict:
+    """The windows whose signature several documents have, with the first one's id and its ``shift`` in words.
+
+    The min-hash at ``position`` is that of the stretch ``back`` words earlier and of ``span`` more.
+    """
+    shared = np.flatnonzero(holders["is_shared"])
+    _, doc_ids, positions = (column[shared] for column in entries_of(chunk))
+    positions = np.maximum(positions, ~positions)
+    shapes = unpacked(chunk["shapes"], _shape_type(search))[0].reshape(3, -1)[:, shared].astype(np.int32)
     return {
-        "doc_id": batch["doc_id"].take(rows),
-        "signature": signatures.view(np.int64),
-        "position": centres - starts[rows],
-        "leads": leads,
-        "function": functions,
-        "back": centres - first,
-        "span": last - first,
+        "doc_id": doc_ids,
+        "position": positions,
+        **dict(zip(("function", "back", "span"), shapes)),
+        "source_id": holders["source_id"][shared],
+        "shift": holders["position"][shared] - positions,
     }
 
 
-def _linked(holders: DataFrame, stored: Stored) -> DataFrame:
-    """The stored rows whose signature several documents have, with the first one's id and its ``shift`` in words."""
-    signatures = holders.groupBy("signature").agg(
-        F.count("*").alias("n_rows"),
-        F.min("doc_id").alias("source_id"),
-        F.max("doc_id").alias("last_id"),
-        F.min_by("position", F.when(F.col("leads"), F.col("doc_id"))).alias("source_position"),
-    )
-    shared = stored(signatures.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
-    linked = join_group_facts(holders.drop("leads"), shared, ["signature"])
-    shift = F.col("source_position") - F.col("position")
-    return linked.withColumn("shift", shift).drop("signature", "n_rows", "source_position")
+def _linked_windows(identified: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
+    texts = identified.select("doc_id", docs.text())
+    chunks = stored_chunks(docs.map_texts(texts, partial(_windows, search=search), f"{CHUNK}, shapes binary"), stored)
+    return map_with_holders(chunks, partial(_linked, search=search), _WINDOWS, stored)
 
 
 def _numbered_runs(rows: DataFrame, by: list[str], max_gap: int, number: str) -> DataFrame:
@@ -201,32 +230,37 @@ def _excerpts(batch: pa.RecordBatch, search: PassageSearch) -> dict:
     return {
         "key": batch["key"].take(rows),
         "start": regions.field("start"),
-        "shingles": lists(shingles[ranges(region_starts, lengths)].view(np.int64), bounds_of(lengths)),
+        "shingles": packed(shingles[ranges(region_starts, lengths)], bounds_of(lengths)),
         "links": regions.field("links"),
         "blocks": lists(pa.record_batch(blocks).to_struct_array(), by_region),
-        "contents": lists(lists(contents, bounds), by_region),
+        "contents": lists(packed(contents, bounds), by_region),
     }
 
 
 def _part(start: Column, end: Column) -> Column:
-    """The shingles of an excerpt from one position of its document to another."""
-    return F.slice("shingles", start - F.col("start") + 1, F.greatest(end - start, F.lit(0)))
+    """The shingles of an excerpt, eight bytes each, from one position of its document to another."""
+    return F.substring("shingles", (start - F.col("start")) * 8 + 1, F.greatest(end - start, F.lit(0)) * 8)
+
+
+def _sequences(values: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    return (values[start:end] for start, end in pairwise(bounds.tolist()))
 
 
 def _verified(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, runs = [], []
-        places = zip(*(batch[name].to_pylist() for name in ("first", "source_first", "shift")))
-        for row, (first, source_first, shift) in enumerate(places):
-            own, source = (batch[side][row].values.to_numpy() for side in ("own", "source"))
-            for run in similar_runs(own, source, first + shift - source_first, search.width, search.min_similarity):
-                tail = search.shingle_words - 1
+        first, source_first, shift = (batch[name].to_numpy() for name in ("first", "source_first", "shift"))
+        sides = (_sequences(*unpacked(batch[side])) for side in ("own", "source"))
+        for row, pair in enumerate(zip(*sides, (first + shift - source_first).tolist())):
+            for run in similar_runs(*pair, search.width, search.min_similarity):
                 rows.append(row)
-                runs.append(np.add(run, (first, first + tail, source_first, source_first + tail, 0)))
+                runs.append(run)
         if rows:
-            *positions, similarity = np.transpose(runs)
-            columns = [batch["key"].take(rows), batch["source_id"].take(rows), *np.int32(positions), similarity]
-            yield pa.record_batch(columns, ["key", "source_id", *SimilarRun._fields])
+            *positions, similarity = zip(*runs)
+            tail = search.shingle_words - 1
+            origins = np.array([first, first + tail, source_first, source_first + tail])[:, rows]
+            columns = [batch["key"].take(rows), batch["source_id"].take(rows), *np.int32(origins + positions)]
+            yield pa.record_batch([*columns, np.array(similarity)], ["key", "source_id", *SimilarRun._fields])
 
 
 def _similar_passages(excerpts: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
@@ -243,7 +277,7 @@ def _similar_passages(excerpts: DataFrame, search: PassageSearch, stored: Stored
     linked = excerpts.select(F.explode("links.source_id").alias("source_id"))
     sizes = stored(linked.groupBy("source_id").agg(F.count("*").alias("n_rows")))
     source_first = F.greatest(first + F.col("shift") - room, F.col("start"))
-    source_end = F.least(end + F.col("shift") + room, F.col("start") + F.size("shingles"))
+    source_end = F.least(end + F.col("shift") + room, F.col("start") + F.shiftright(F.length("shingles"), 3))
     pairs = (
         join_salting_hot_keys(links, sources, "source_id", sizes, F.struct("key", "first", "shift"))
         .where(source_end - source_first >= search.width)
@@ -264,18 +298,42 @@ def _unsettled_min_hashes(excerpts: DataFrame, similar: DataFrame, search: Passa
     return holders.agg((last_unexplained > F.min("key.doc_id")).alias("is_open")).where("is_open").select("min_hash")
 
 
+def _stretches(blocks: pa.RecordBatch) -> dict:
+    """A chunk of the contents of some blocks' stretches."""
+    contents, bounds = unpacked(blocks["contents"])
+    doc_ids, text_hashes = (blocks[name].to_numpy().repeat(np.diff(bounds)) for name in ("doc_id", "text_hash"))
+    positions = ranges(blocks["first"].to_numpy(), np.diff(bounds))
+    return {**as_chunk(contents, doc_ids, positions), "text_hashes": packed(text_hashes)}
+
+
+def _repeats(chunk: pa.RecordBatch, holders: np.ndarray) -> dict:
+    """The runs of neighbouring stretches that one earlier document is the first to have, at one shift."""
+    _, doc_ids, positions = entries_of(chunk)
+    alignment = {
+        "doc_id": doc_ids,
+        "text_hash": unpacked(chunk["text_hashes"])[0],
+        "source_id": holders["source_id"],
+        "shift": holders["position"] - positions,
+    }
+    is_repeat = holders["is_shared"] & (holders["source_id"] < doc_ids)
+    goes_on = is_repeat[1:] & is_repeat[:-1] & (np.diff(positions) == 1)
+    for column in alignment.values():
+        goes_on &= column[1:] == column[:-1]
+    first = np.flatnonzero(is_repeat & ~np.append(False, goes_on))
+    last = np.flatnonzero(is_repeat & ~np.append(goes_on, False))
+    runs = {name: column[first] for name, column in alignment.items()}
+    return {**runs, "first": positions[first], "last": positions[last]}
+
+
 def _verbatim_passages(excerpts: DataFrame, unsettled: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
     """Link the stretches of the ``unsettled`` min-hashes by their content, and chain them into passages."""
-    blocks = excerpts.select("key", F.inline(F.arrays_zip("blocks", "contents"))).select("key", "blocks.*", "contents")
-    stretches = stored(
-        blocks.join(unsettled, "min_hash", "left_semi")
-        .select("key", "first", F.posexplode("contents").alias("step", "signature"))
-        .select("key.*", "signature", (F.col("first") + F.col("step")).alias("position"), F.lit(True).alias("leads"))
-    )
-    repeats = _linked(stretches, stored).where(F.col("source_id") < F.col("doc_id"))
+    zipped = excerpts.select("key", F.inline(F.arrays_zip("blocks", "contents")))
+    blocks = zipped.select("key.*", "blocks.*", "contents").join(broadcast_if_small(unsettled), "min_hash", "left_semi")
+    stretches = docs.map_texts(blocks, _stretches, f"{CHUNK}, text_hashes binary", column="contents")
+    repeats = map_with_holders(stored_chunks(stretches, stored), _repeats, _REPEATS, stored)
     alignment = ["doc_id", "text_hash", "source_id", "shift"]
-    runs = _numbered_runs(repeats.withColumns(dict.fromkeys(("first", "last"), F.col("position"))), alignment, 1, "run")
-    start, end = F.min("position"), F.max("position") + search.min_words
+    runs = _numbered_runs(repeats, alignment, 1, "run")
+    start, end = F.min("first"), F.max("last") + search.min_words
     chained = runs.groupBy(*alignment, "run").agg(start.alias("start"), end.alias("end"))
     return chained.select(
         F.struct("doc_id", "text_hash").alias("key"),
@@ -285,71 +343,73 @@ def _verbatim_passages(excerpts: DataFrame, unsettled: DataFrame, search: Passag
     )
 
 
-def _shared_shingles(excerpts: DataFrame, stored: Stored) -> DataFrame:
-    """Per excerpt, the places of the shingles that other documents' excerpts have too, as the ``bits`` of words.
+def _shingle_chunk(excerpts: pa.RecordBatch, search: PassageSearch) -> dict:
+    """A chunk of the shingles of some excerpts, with a mark on those that lie in their ``cuts``."""
+    shingles, bounds = unpacked(excerpts["shingles"])
+    cuts, rows = excerpts["cuts"].flatten(), excerpts["cuts"].value_parent_indices().to_numpy()
+    first, stop = bounds[rows], bounds[rows + 1]
+    origins = first - excerpts["start"].to_numpy()[rows]
+    starts = np.clip(origins + cuts.field("start").to_numpy(), first, stop)
+    ends = np.clip(origins + cuts.field("end").to_numpy() - search.shingle_words + 1, starts, stop)
+    depth = np.cumsum(np.bincount(starts, minlength=len(shingles) + 1) - np.bincount(ends, minlength=len(shingles) + 1))
+    lengths = np.diff(bounds)
+    doc_ids = excerpts["key"].field("doc_id").to_numpy().repeat(lengths)
+    listed = pa.record_batch({"key": excerpts["key"], "start": excerpts["start"], "length": lengths}).to_struct_array()
+    return {
+        **as_chunk(shingles, doc_ids, np.zeros_like(doc_ids)),
+        "is_cut": packed(depth[:-1] > 0),
+        "excerpts": lists(listed, [0, len(listed)]),
+    }
+
+
+def _shingle_chunks(excerpts: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    cuts = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    marked = excerpts.select("key", "start", "shingles").join(cuts, "key", "left")
+    schema = f"{CHUNK}, is_cut binary, excerpts array<struct<{docs.KEY}, start int, length bigint>>"
+    return docs.map_texts(marked, partial(_shingle_chunk, search=search), schema, column="shingles")
 
-    A shingle occurs about ``2 ** level`` times. Its ``level`` is 0 in the first document that has it.
-    """
-    held = excerpts.select("key.doc_id", "excerpt", F.posexplode("shingles").alias("place", "shingle"))
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("n_rows"), F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    )
-    shared = stored(holders.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
-    level = F.when(F.col("source_id") < F.col("doc_id"), F.log2("n_rows").cast("int")).otherwise(0).alias("level")
-    # The join scatters an excerpt's places over all tasks, so there is nothing to combine before they are gathered.
-    places = join_group_facts(held, shared, ["shingle"]).select("excerpt", "place", level).repartition("excerpt")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place") % 64)
-    words = places.groupBy("excerpt", F.shiftright("place", 6).alias("word"), "level").agg(F.bit_or(bit).alias("bits"))
-    return words.groupBy("excerpt").agg(F.collect_list(F.struct("word", "level", "bits")).alias("shared"))
 
+def _masked(shingles: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
+    """With each unshared shingle replaced by a small number, which takes less room and changes no set's size."""
+    if is_shared.all():
+        return shingles
+    masked, unshared = shingles.copy(), shingles[~is_shared]
+    if has_repeats(unshared):
+        _, first_places, kinds = np.unique(unshared, return_index=True, return_inverse=True)
+        masked[~is_shared] = first_places[kinds]
+    else:
+        masked[~is_shared] = np.arange(len(unshared))
+    return masked
 
-def _content(shingles: np.ndarray, is_shared: np.ndarray) -> int:
+
+def _content(masked: np.ndarray) -> int:
     """A hash that is equal for spans that differ only in shingles which no other document has."""
-    masked = shingles.copy()
-    _, first_places, kinds = np.unique(shingles[~is_shared], return_index=True, return_inverse=True)
-    masked[~is_shared] = first_places[kinds]
-    return int(mixed(masked.view(np.uint64) ^ mixed(np.arange(len(masked), dtype=np.uint64))).view(np.int64).sum())
+    return int.from_bytes(blake2b(masked, digest_size=8).digest(), signed=True)
 
 
-def _spans(batches: Iterator[pa.RecordBatch], search: PassageSearch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _spans(chunk: pa.RecordBatch, holders: np.ndarray, search: PassageSearch) -> dict:
     """The parts of excerpts that could be a source or, with ``open`` shingles, a copy with probes at ``places``."""
     limits = search.width, search.min_similarity
-    for batch in batches:
-        shared = batch["shared"].flatten()
-        bounds = bounds_of(batch["shared"].value_lengths().to_numpy())
-        facts = [shared.field(name).to_numpy().astype("<i8") for name in ("word", "level", "bits")]
-        spans = []
-        for row, (key, origin, cuts) in enumerate(zip(*(batch[name].to_pylist() for name in ("key", "start", "cuts")))):
-            shingles = batch["shingles"][row].values.to_numpy()
-            words, levels, bits = (fact[bounds[row] : bounds[row + 1]] for fact in facts)
-            entries, offsets = np.unpackbits(bits.view(np.uint8), bitorder="little").reshape(-1, 64).nonzero()
-            places = words[entries] * 64 + offsets
-            is_shared, counts = np.zeros(len(shingles), bool), np.zeros(len(shingles), np.int64)
-            is_shared[places], counts[places] = True, ((levels > 0) << levels)[entries]
-            sources = spans_of(may_be_similar(shingles, is_shared, *limits))
-            for start, end in sources:
-                part = shingles[start:end]
-                spans.append((key, origin + start, part, _content(part, is_shared[start:end]), None, None))
-            is_open = counts > 0
-            for cut in cuts or []:
-                is_open[max(cut["start"] - origin, 0) : max(cut["end"] - search.shingle_words + 1 - origin, 0)] = False
-            if sources and is_open.any():
-                for start, end in spans_of(may_be_similar(shingles, counts > 0, *limits, is_open)):
-                    part, is_wanted = shingles[start:end], is_open[start:end]
-                    probes = rarest_probes(part, counts[start:end], is_wanted, *limits)
-                    spans.append((key, origin + start, part, None, probes, is_wanted.tobytes()))
-        if spans:
-            yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*spans))), schema)
-
-
-def _possible_spans(excerpts: DataFrame, found: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
-    """The possible sources, and the possible copies that the ``found`` passages leave unexplained."""
-    with interim_tables(excerpts.sparkSession) as briefly_stored:
-        shared = stored(_shared_shingles(excerpts, briefly_stored))
-    cuts = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    marked = excerpts.drop("shingles").join(cuts, "key", "left").join(shared, "excerpt")
-    spans = partial(_spans, search=search, schema=to_arrow_schema(StructType.fromDDL(_SPANS)))
-    return marked.join(excerpts.select("excerpt", "shingles"), "excerpt").mapInArrow(spans, _SPANS)
+    hashes, doc_ids, _ = entries_of(chunk)
+    shared = holders["is_shared"].copy()
+    # Counts are rounded down to a power of two, and are 0 in the first document that has the shingle.
+    commonness = ((shared & (holders["source_id"] < doc_ids)) << np.frexp(holders["n_rows"])[1].astype(np.int64)) >> 1
+    uncut = (commonness > 0) & ~unpacked(chunk["is_cut"], bool)[0]
+    spans, stop = [], 0
+    for excerpt in chunk["excerpts"].flatten().to_pylist():
+        key, origin, own = excerpt["key"], excerpt["start"], slice(stop, stop := stop + excerpt["length"])
+        shingles, is_shared, counts, is_open = hashes[own], shared[own], commonness[own], uncut[own]
+        sources = spans_of(may_be_similar(shingles, is_shared, *limits))
+        for start, end in sources:
+            part = _masked(shingles[start:end], is_shared[start:end])
+            spans.append((key, origin + start, part, _content(part), None, None))
+        if sources and is_open.any():
+            for start, end in spans_of(may_be_similar(shingles, counts > 0, *limits, is_open)):
+                part, is_wanted = shingles[start:end], is_open[start:end]
+                probes = rarest_probes(part, counts[start:end], is_wanted, *limits)
+                spans.append((key, origin + start, part, None, probes, is_wanted.tobytes()))
+    names = "key", "start", "shingles", "content", "places", "open"
+    return {name: [span[at] for span in spans] for at, name in enumerate(names)}
 
 
 def _probes_and_holders(copies: DataFrame, sources: DataFrame, stored: Stored) -> DataFrame:
@@ -389,18 +449,26 @@ def _in_blocks(listed: DataFrame, sizes: DataFrame, stored: Stored) -> DataFrame
 
 
 def _probed_sources(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For each ``block`` of copies, the ``name`` of at least every earlier source that has one of its probes."""
-    copies, sources = members.where("is_copy"), members.where("NOT is_copy").withColumnRenamed("block", "holders")
-    shingle = F.explode("shingles")
+    """For each ``block`` of copies, the ``name`` of every earlier source that has one of its probes.
+
+    Up to 64 sources of a block are joined as one row. Its ``bits`` tell which of them have the shingle, so that the
+    others are not fetched along with them.
+    """
+    number = F.row_number().over(Window.partitionBy("block").orderBy("name")) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64)
+    holders = F.xxhash64("block", F.shiftright(number, 6))
+    copies, sources = members.where("is_copy"), members.where("NOT is_copy")
+    sources, shingle = sources.withColumns({"holders": holders, "bit": bit}), F.explode("shingles")
     asked = copies.withColumn("shingle", shingle).groupBy("shingle", "block").agg(F.max("doc_id").alias("last_id"))
-    held = sources.withColumn("shingle", shingle).groupBy("shingle", "holders").agg(F.min("doc_id").alias("first_id"))
+    held = sources.withColumn("shingle", shingle).groupBy("shingle", "holders")
+    held = held.agg(F.min("doc_id").alias("first_id"), F.bit_or("bit").alias("bits"))
     met = join_salting_hot_keys(held, asked, "shingle", sizes, F.col("holders")).where("first_id < last_id")
-    wanted = met.groupBy("block", "holders").agg(F.max("last_id").alias("last_id"))
-    named = wanted.join(sources.select("holders", "name", "doc_id").hint("merge"), "holders")
-    return named.where("doc_id < last_id").select("block", "name").distinct()
+    wanted = met.groupBy("block", "holders").agg(F.max("last_id").alias("last_id"), F.bit_or("bits").alias("bits"))
+    named = wanted.join(sources.select("holders", "bit", "name", "doc_id").hint("merge"), "holders")
+    return named.where("bits & bit != 0 AND doc_id < last_id").select("block", "name").distinct()
 
 
-def _tiles(listed: DataFrame, stored: Stored) -> tuple[DataFrame, DataFrame]:
+def _tiles(listed: DataFrame, stored: Stored) -> DataFrame:
     """The names of the copies and of the sources in each ``tile``: a block of copies with a share of its sources."""
     sizes = stored(listed.groupBy("shingle").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id")))
     members = stored(_in_blocks(listed, sizes, stored))
@@ -410,15 +478,14 @@ def _tiles(listed: DataFrame, stored: Stored) -> tuple[DataFrame, DataFrame]:
     copies = members.where("is_copy").join(blocks.hint("merge"), "block").withColumn("share", every_share)
     sources = join_group_facts(probed, blocks, ["block"]).withColumn("share", own_share)
     tile = F.xxhash64("block", "share").alias("tile")
-    return copies.select("name", tile), sources.select("name", tile)
+    return copies.select(*_SPAN_ID, tile).unionByName(sources.select("name", F.lit(False).alias("is_copy"), tile))
 
 
 def _runs_around_open(
     own: np.ndarray, source: np.ndarray, shift: int, is_open: np.ndarray, search: PassageSearch
 ) -> Iterator[SimilarRun]:
     """The similar runs in those spans of a copy in which the source has an open shingle and enough others."""
-    limits, ordered = (search.width, search.min_similarity), np.sort(source)
-    is_shared = ordered.take(ordered.searchsorted(own), mode="clip") == own
+    limits, is_shared = (search.width, search.min_similarity), is_among(own, source)
     places = np.flatnonzero(is_shared)
     if is_open[places].any() and places[-1] + 1 - places[0] >= search.width:
         for start, end in spans_of(may_be_similar(own, is_shared, *limits, is_open)):
@@ -427,30 +494,52 @@ def _runs_around_open(
 
 
 def _closing_passages(
-    copy: dict, own: np.ndarray, sources: list[tuple], index: SourceIndex, search: PassageSearch
+    copy: dict, own: np.ndarray, sources: list[tuple], index: SourceIndex, needed: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple]:
-    """Try the earlier holders of a copy's probes in turn, until it has no open shingle left or none is untried."""
+    """Try the earlier holders of a copy's probes in turn, until it has no open shingle left or none is untried.
+
+    A passage within a longer one is never listed and closes nothing, so a source that can give no other is passed over.
+    """
     limits, tail = (search.width, search.min_similarity), search.shingle_words - 1
     earlier = bisect_left(sources, (copy["key"]["doc_id"],))
-    shifts = index.shifts(own, np.array(copy["places"], np.int64), earlier)
+    shifts = index.shifts(own, np.array(copy["places"], np.int64), earlier, needed)
     if not shifts:
         return
     is_open, equal_runs = bytearray(copy["open"]), index.ordered_runs(own, list(shifts))
+    outlines = equal_runs.outlines(*limits)
+    # By its start, the end up to which a run lies within a longer one that was found already.
+    inner_ends = np.zeros(len(own), np.int64)
     for number, shift in shifts.items():
         source_id, source_first, source = sources[number]
-        if (runs := equal_runs[number]) is None:
+        if equal_runs.is_tangled[number]:
             found = _runs_around_open(own, source, shift, np.frombuffer(is_open, bool), search)
+        elif number in outlines and any(end > inner_ends[start] for start, end in outlines[number]):
+            chains = possible_chains(equal_runs[number], is_open, *limits)
+            found = (run for chain in chains for run in similar_chains(chain, *limits))
         else:
-            found = (run for chain in possible_chains(runs, is_open, *limits) for run in similar_chains(chain, *limits))
+            continue
         for start, end, source_start, source_end, similarity in found:
-            is_open[start:end] = bytes(end - start)
-            here = copy["start"] + start, copy["start"] + end + tail
-            there = source_first + source_start, source_first + source_end + tail
-            yield copy["key"], source_id, *here, *there, similarity
+            if end > inner_ends[start]:
+                is_open[start:end] = bytes(end - start)
+                inner_ends[start:end] = np.maximum(inner_ends[start:end], end)
+                inner_ends[start] = end - 1
+                here = copy["start"] + start, copy["start"] + end + tail
+                there = source_first + source_start, source_first + source_end + tail
+                yield copy["key"], source_id, *here, *there, similarity
         if 1 not in is_open:
             return
 
 
+def _best_by_start(passages: Iterator[tuple]) -> Iterable[tuple]:
+    """Of a copy's passages from one word, only the longest, most similar and earliest can be listed."""
+
+    def rank(passage: tuple) -> tuple:
+        _, source_id, _, end, source_start, source_end, similarity = passage
+        return -end, -similarity, source_id, source_start, source_end
+
+    return {passage[2]: passage for passage in sorted(passages, key=rank, reverse=True)}.values()
+
+
 def _verified_tiles(
     batches: Iterator[pa.RecordBatch], search: PassageSearch, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -465,35 +554,47 @@ def _verified_tiles(
             if row["open"] is None:
                 sources.append((row["key"]["doc_id"], row["start"], shingles))
             elif sources:
-                index = index or SourceIndex([source for _, _, source in sources])
-                passages += _closing_passages(row, shingles, sources, index, search)
+                if index is None:
+                    index = SourceIndex([source for _, _, source in sources])
+                    needed = search.min_similarity * index.least_variety(search.width)
+                passages += _best_by_start(_closing_passages(row, shingles, sources, index, needed, search))
         if passages:
             yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*passages))), schema)
 
 
 def _remaining_passages(spans: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
-    """Verify each unexplained copy against all its possible sources. Shingles travel once a tile, not once a pair."""
+    """Verify each unexplained copy against all its possible sources. Shingles travel once a tile, not once a pair.
+
+    A span of a large family is in many tiles. So the tiles are verified in waves, each of which shuffles about
+    ``_WAVE_FACTOR`` times the shingles of all spans and frees that space for the next.
+    """
     named, is_copy = spans.withColumn("name", F.xxhash64("key", "start")), F.col("open").isNotNull()
     copies, sources = named.where(is_copy), named.where(~is_copy)
-    own, others = _tiles(_probes_and_holders(copies, sources, stored), stored)
-    rows = own.join(copies.hint("merge"), "name").unionByName(others.join(sources.hint("merge"), "name"))
+    tiles = _tiles(_probes_and_holders(copies, sources, stored), stored)
+    named, size = named.withColumn("is_copy", is_copy).drop("content"), F.size("shingles").alias("size")
+    uses = named.select(*_SPAN_ID, size).join(tiles.groupBy(*_SPAN_ID).count(), _SPAN_ID, "left")
+    repeats = uses.agg(F.sum(F.col("size") * F.col("count")) / F.sum("size")).first()[0] or 0
+    n_waves = max(ceil(repeats / _WAVE_FACTOR), 1)
     verify = partial(_verified_tiles, search=search, schema=to_arrow_schema(StructType.fromDDL(_PASSAGES)))
-    in_order = rows.drop("content").repartition("tile").sortWithinPartitions("tile", is_copy, "key.doc_id", "name")
-    return in_order.mapInArrow(verify, _PASSAGES)
+    waves = []
+    for wave in range(n_waves):
+        rows = tiles.where(F.pmod("tile", F.lit(n_waves)) == wave).join(named.hint("merge"), _SPAN_ID)
+        in_order = rows.repartition("tile").sortWithinPartitions("tile", "is_copy", "key.doc_id", "name")
+        waves.append(stored(in_order.drop(*_SPAN_ID).mapInArrow(verify, _PASSAGES)))
+    return reduce(DataFrame.unionByName, waves)
 
 
 def _first_passages(identified: DataFrame, search: PassageSearch, stored: Stored) -> tuple[DataFrame, DataFrame]:
     """The excerpts, and the passages that they share with first holders or repeat verbatim."""
-    windows = docs.map_texts(identified.select("doc_id", docs.text()), partial(_windows, search=search), _WINDOWS)
     with interim_tables(identified.sparkSession) as briefly_stored:
-        regions = stored(_regions(_linked(briefly_stored(windows), briefly_stored), search))
+        regions = stored(_regions(_linked_windows(identified, search, briefly_stored), search))
     concerned = docs.one_per_key(docs.keyed(identified, docs.doc_id()).join(regions, "doc_id"), "doc_id", "key")
     texts = concerned.select("key", "regions", "row.text").withColumn("text", docs.text())
     excerpts = stored(docs.map_texts(texts, partial(_excerpts, search=search), _EXCERPTS))
     similar = stored(_similar_passages(excerpts, search, stored))
     unsettled = stored(_unsettled_min_hashes(excerpts, similar, search))
-    passages = similar.unionByName(_verbatim_passages(excerpts, unsettled, search, stored))
-    return excerpts.select(F.xxhash64("key", "start").alias("excerpt"), "key", "start", "shingles"), passages
+    with interim_tables(identified.sparkSession) as briefly_stored:
+        return excerpts, similar.unionByName(stored(_verbatim_passages(excerpts, unsettled, search, briefly_stored)))
 
 
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -508,9 +609,10 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
         with interim_tables(spark) as stored_for_spans:
             with interim_tables(spark) as briefly_stored:
                 excerpts, found = _first_passages(identified, search, briefly_stored)
-                excerpts, found = stored_for_spans(excerpts), stored(found)
-            spans = stored(_possible_spans(excerpts, found, search, stored_for_spans))
-        passages = found.unionByName(stored(_remaining_passages(spans, search, stored)))
+                found = stored(found)
+                chunks = stored_chunks(_shingle_chunks(excerpts, found, search), stored_for_spans)
+            spans = stored(map_with_holders(chunks, partial(_spans, search=search), _SPANS, stored_for_spans))
+        passages = found.unionByName(_remaining_passages(spans, search, stored))
         longest_first = ["start", F.desc("end"), F.desc("similarity"), "source_id", "source_start", "source_end"]
         earlier = Window.partitionBy("key").orderBy(*longest_first).rowsBetween(Window.unboundedPreceding, -1)
         is_inner = F.coalesce(F.col("end") <= F.max("end").over(earlier), F.lit(False))

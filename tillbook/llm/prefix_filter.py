@@ -8,7 +8,7 @@ from operator import sub
 
 import numpy as np
 
-from tillbook.llm.arrays import bounds_of
+from tillbook.llm.arrays import bounds_of, first_places, is_among
 
 # Rounding must not exclude a run that lies exactly on the threshold.
 TOLERANCE = 1e-6
@@ -16,15 +16,15 @@ TOLERANCE = 1e-6
 
 def spans_of(is_inside: np.ndarray) -> list[list[int]]:
     """The start and exclusive end of each run of true values."""
-    padded = np.concatenate([[False], is_inside, [False]])
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
+    padded = np.zeros(len(is_inside) + 2, bool)
+    padded[1:-1] = is_inside
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).tolist()
 
 
 def _unshared_before(shingles: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
     """For every position and the end, how many different shingles before it are not shared."""
-    unshared = np.flatnonzero(~is_shared)
     is_new = np.zeros(len(shingles), bool)
-    is_new[unshared[np.unique(shingles[unshared], return_index=True)[1]]] = True
+    is_new[first_places(shingles, (~is_shared).nonzero()[0])] = True
     return bounds_of(is_new)
 
 
@@ -40,16 +40,16 @@ def may_be_similar(
     For the side of a copy, ``is_open`` marks the shingles that still need a source. A run must then hold a shared
     one of those, and no gap of over half a ``width``.
     """
-    places = np.flatnonzero(is_shared)
+    [places] = is_shared.nonzero()
     if len(places) == len(shingles):
         return np.full(len(shingles), len(shingles) >= width and (is_open is None or is_open.any()))
     surplus = (1 - min_similarity) * bounds_of(is_shared) - min_similarity * _unshared_before(shingles, is_shared)
     before, after = surplus[places], surplus[places + 1]
     if is_open is not None:
-        barriers = np.cumsum(np.diff(places, prepend=0) > width // 2 + 1) * (len(shingles) + 1)
+        barriers = bounds_of(places[1:] - places[:-1] > width // 2 + 1) * (len(shingles) + 1)
         before, after = before - barriers, after - barriers
     best_from_the_end = np.maximum.accumulate(after[::-1])
-    ends = places[len(places) - 1 - np.searchsorted(best_from_the_end, before - TOLERANCE)] + 1
+    ends = places[len(places) - 1 - best_from_the_end.searchsorted(before - TOLERANCE)] + 1
     is_run = ends - places >= width
     if is_open is not None:
         open_before = bounds_of(is_open & is_shared)
@@ -71,18 +71,21 @@ def rarest_probes(
     while len(places := np.flatnonzero(is_left & may_be_similar(shingles, is_left, width, min_similarity, is_open))):
         rare = places[counts[places] < 2 * counts[places].min()]
         taken = rare[np.lexsort((counts[rare], ~is_open[rare]))][: 2 ** min(len(probes), 30)]
-        probes.append(taken[np.unique(shingles[taken], return_index=True)[1]])
-        is_left &= ~np.isin(shingles, shingles[taken])
-    every_open = np.flatnonzero(is_open)[np.unique(shingles[is_open], return_index=True)[1]]
+        probes.append(first_places(shingles, taken))
+        is_left &= ~is_among(shingles, shingles[taken])
+    every_open = first_places(shingles, np.flatnonzero(is_open))
     return min(every_open, np.concatenate(probes), key=lambda chosen: counts[chosen].sum())
 
 
 def share_enough(own: np.ndarray, source: np.ndarray, width: int, min_similarity: float) -> bool:
     """Whether each side has ``width`` shingles in a row whose unshared ones all the shared ones could outweigh."""
     sides = own.tolist(), source.tolist()
-    common = set(sides[0]).intersection(sides[1])
+    different = set(sides[0])
+    common = different.intersection(sides[1])
+    if len(common) + TOLERANCE < min_similarity * (width - (len(own) - len(different))):
+        return False
     allowed = int(len(common) * (1 - min_similarity) / max(min_similarity, TOLERANCE) + TOLERANCE)
-    for side in sides:
+    for side in (side for side in sides if len(side) - len(common) > allowed):
         unshared = {shingle: place for place, shingle in enumerate(side) if shingle not in common}
         places = [-1, *sorted(unshared.values()), len(side)]
         if len(unshared) > allowed and max(map(sub, places[allowed + 1 :], places)) <= width:
