@@ -1,15 +1,18 @@
 """Verifying a candidate pair of excerpts: which of their parts really are alike."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from tillbook.llm.arrays import is_among
+from tillbook.llm.arrays import bounds_of, has_repeats, is_among, kinds_of
 from tillbook.llm.ordered_runs import ordered_runs, similar_chains
-from tillbook.llm.prefix_filter import share_enough, spans_of
+from tillbook.llm.prefix_filter import possible_pairs, share_enough, spans_of
+
+# Running counts are kept for so many equal runs at a time that their table has about this size.
+_COUNTS_AT_ONCE = 1 << 15
 
 
 class SimilarRun(NamedTuple):
@@ -56,6 +59,33 @@ def _equal_runs(own: np.ndarray, source: np.ndarray, matches: np.ndarray) -> np.
     return np.array(sorted(found, key=itemgetter(0, 2)))
 
 
+def _counter(is_counted: np.ndarray, previous: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that tells how many different counted shingles lie from a column of starts up to rows of ends."""
+    is_again = is_counted & (previous >= 0)
+    counted, again, earlier = bounds_of(is_counted), bounds_of(is_again), np.append(-1, previous[is_again])
+
+    def count(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        counts = counted[ends] - counted[starts]
+        if len(earlier) > 1:
+            repeats = (earlier >= starts).cumsum(axis=1, dtype=np.int32)
+            counts -= repeats.take(again[ends] + len(earlier) * np.arange(len(starts))[:, None])
+        return counts
+
+    return count
+
+
+def _source_bounds(runs: np.ndarray, openers: np.ndarray, closers: np.ndarray) -> np.ndarray:
+    """The source's firsts and stops from some ascending equal runs to others: between the two, and around all."""
+    firsts, stops = bounds = np.empty((2, 2, len(openers), len(closers)), np.int64)
+    firsts[0], stops[0] = runs[openers, 2:3], runs[closers, 3]
+    offset = max(openers[0] - 1, 0)
+    _, _, run_firsts, run_stops = runs[offset : max(closers[-1], offset) + 1].T
+    is_later, columns = np.arange(len(run_stops)) + offset >= openers[:, None], np.maximum(closers - offset, 0)
+    firsts[1] = np.minimum.accumulate(np.where(is_later, run_firsts, run_stops.max()), axis=1).take(columns, axis=1)
+    stops[1] = np.maximum.accumulate(is_later * run_stops, axis=1).take(columns, axis=1)
+    return bounds
+
+
 def _similar_parts(
     own: np.ndarray, source: np.ndarray, matches: np.ndarray, width: int, min_similarity: float
 ) -> Iterator[SimilarRun]:
@@ -68,28 +98,51 @@ def _similar_parts(
     runs = _equal_runs(own, source, matches)
     is_shared = np.zeros(len(own), bool)
     is_shared[matches[:, 0]] = True
-    is_foreign, previous, source_previous = ~is_among(source, own[is_shared]), _previous(own), _previous(source)
-    reached, last_end = 0, matches[-1, 0] + 1
-    for number, (start, _, first, _) in enumerate(runs.tolist()):
-        if (least_end := max(start + width, reached + 1)) > last_end:
+    previous = _previous(own)
+    count_common, count_lacking = _counter(is_shared, previous), _counter(~is_shared, previous)
+    count_foreign = _counter(~is_among(source, own[is_shared]), _previous(source))
+    ends, kinds = kinds_of(runs[:, 1])
+    reached, step = 0, _COUNTS_AT_ONCE // max(len(own), len(source), len(runs)) + 1
+    for number in range(0, len(runs), step):
+        starts = runs[number : number + step, :1]
+        if max(starts[0, 0] + width, reached + 1) > ends[-1]:
             return
-        ends = np.concatenate([runs[:, 1], runs[number:, 1]])
-        firsts = np.concatenate([np.full(len(runs), first), np.minimum.accumulate(runs[number:, 2])])
-        stops = np.concatenate([runs[:, 3], np.maximum.accumulate(runs[number:, 3])])
-        is_long = (ends >= least_end) & (stops - firsts >= width)
-        if not is_long.any():
+        common = count_common(starts, ends)
+        total = np.maximum(common + count_lacking(starts, ends), 1)
+        is_hopeful = (ends >= np.maximum(starts + width, reached + 1)) & (common / total >= min_similarity)
+        [rows] = is_hopeful.any(axis=1).nonzero()
+        if not len(rows):
             continue
-        ends, firsts, stops = ends[is_long], firsts[is_long], stops[is_long]
-        is_new = previous[start:last_end] < start
-        common = (is_new & is_shared[start:last_end]).cumsum()[ends - start - 1]
-        foreign = ((source_previous[first:] < first) & is_foreign[first:]).cumsum()[stops - first - 1]
-        is_possible = common / (is_new.cumsum()[ends - start - 1] + foreign) >= min_similarity
-        possible = zip(*(column[is_possible].tolist() for column in (ends, firsts, stops)))
-        for bounds in sorted(set(possible), reverse=True):
-            if (run := _scored(own, source, start, *bounds)).similarity >= min_similarity:
-                reached = run.end
-                yield run
-                break
+        openers, [closers] = number + rows, is_hopeful.any(axis=0)[kinds].nonzero()
+        common, total, is_hopeful = (table[rows].take(kinds[closers], axis=1) for table in (common, total, is_hopeful))
+        firsts, stops = _source_bounds(runs, openers, closers)
+        union = total + np.maximum(count_foreign(runs[openers, 2:3], stops), 0)
+        is_possible = is_hopeful & (stops - firsts >= width) & (common / union >= min_similarity)
+        _, rows, columns = chosen = np.unravel_index(np.flatnonzero(is_possible), is_possible.shape)
+        possible = np.array([openers[rows], runs[closers[columns], 1], firsts[chosen], stops[chosen]])
+        while possible.size:
+            opener = possible[0].min()
+            for bounds in sorted(set(zip(*possible[1:, possible[0] == opener].tolist())), reverse=True):
+                if (run := _scored(own, source, int(runs[opener, 0]), *bounds)).similarity >= min_similarity:
+                    reached = run.end
+                    yield run
+                    break
+            possible = possible[:, (possible[0] > opener) & (possible[1] > reached)]
+
+
+def _is_verbatim(own: np.ndarray, source: np.ndarray, shift: int, width: int) -> bool:
+    return len(own) >= width and shift >= 0 and own.tobytes() == source[shift : shift + len(own)].tobytes()
+
+
+def _compared(
+    own: np.ndarray, source: np.ndarray, shift: int, width: int, min_similarity: float
+) -> Iterator[SimilarRun]:
+    if _is_verbatim(own, source, shift, width):
+        yield SimilarRun(0, len(own), shift, shift + len(own), 1.0)
+    elif not has_repeats(own) and (runs := ordered_runs(own.tolist(), source.tolist())) is not None:
+        yield from map(SimilarRun._make, similar_chains(runs, width, min_similarity))
+    else:
+        yield from similar_runs_by_sets(own, source, shift, width, min_similarity)
 
 
 def similar_runs(
@@ -100,14 +153,21 @@ def similar_runs(
     ``own[i]`` is expected near ``source[i + shift]``. A run begins and ends with a shared shingle and has no gap
     of over half a ``width``. The runs may overlap, and together they cover all such runs.
     """
-    if len(own) >= width and shift >= 0 and own.tobytes() == source[shift : shift + len(own)].tobytes():
-        yield SimilarRun(0, len(own), shift, shift + len(own), 1.0)
-    elif not share_enough(own, source, width, min_similarity):
-        return
-    elif (runs := ordered_runs(own.tolist(), source.tolist())) is not None:
-        yield from map(SimilarRun._make, similar_chains(runs, width, min_similarity))
-    else:
-        yield from similar_runs_by_sets(own, source, shift, width, min_similarity)
+    if _is_verbatim(own, source, shift, width) or share_enough(own, source, width, min_similarity):
+        yield from _compared(own, source, shift, width, min_similarity)
+
+
+def similar_runs_of_pairs(
+    shingles: np.ndarray, bounds: np.ndarray, shifts: np.ndarray, width: int, min_similarity: float
+) -> Iterator[tuple[int, SimilarRun]]:
+    """The ``similar_runs`` of many pairs, each with its pair's number. Every copy is followed by its source.
+
+    The pairs that share too little are ruled out all at once.
+    """
+    for pair in possible_pairs(shingles, bounds, width, min_similarity).tolist():
+        start, middle, end = bounds[2 * pair : 2 * pair + 3].tolist()
+        for run in _compared(shingles[start:middle], shingles[middle:end], int(shifts[pair]), width, min_similarity):
+            yield pair, run
 
 
 def similar_runs_by_sets(

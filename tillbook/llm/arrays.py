@@ -14,9 +14,12 @@ _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A pseudo-random permutation of unsigned 64-bit values, another one for every ``seed``."""
     values = values + np.uint64((seed + 1) * int(GOLDEN) % 2**64)
-    values = (values ^ (values >> 30)) * _FIRST_MULTIPLIER
-    values = (values ^ (values >> 27)) * _SECOND_MULTIPLIER
-    return values ^ (values >> 31)
+    values ^= values >> 30
+    values *= _FIRST_MULTIPLIER
+    values ^= values >> 27
+    values *= _SECOND_MULTIPLIER
+    values ^= values >> 31
+    return values
 
 
 def pattern_hashes(hashes: np.ndarray, offsets: Iterable[int]) -> np.ndarray:
@@ -30,7 +33,18 @@ def pattern_hashes(hashes: np.ndarray, offsets: Iterable[int]) -> np.ndarray:
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where sequences of these lengths begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    bounds[1:] = lengths
+    return bounds.cumsum(out=bounds)
+
+
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of neighbours that are equal in all columns."""
+    is_bound = np.zeros(len(columns[0]) + 1, bool)
+    is_bound[0] = is_bound[-1] = True
+    for column in columns:
+        is_bound[1:-1] |= column[1:] != column[:-1]
+    return is_bound.nonzero()[0]
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
@@ -52,12 +66,29 @@ def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def stably_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted values and their places, equal ones by place. Two quick sorts are faster than a stable one."""
-    order = values.argsort()
-    ordered = values[order]
-    order[1:] |= np.cumsum(ordered[1:] != ordered[:-1]) << 32
+    """The sorted 64-bit values and their places, equal ones by place.
+
+    The places ride in the lowest bits through one plain sort. Hashes seldom differ in those bits alone.
+    """
+    low_bits = values.dtype.type(2 ** len(values).bit_length() - 1)
+    order = values & ~low_bits
+    order |= np.arange(len(values), dtype=values.dtype)
     order.sort()
-    return ordered, order & (2**32 - 1)
+    order &= low_bits
+    ordered = values.take(order := order.view(np.int64))
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = ordered.argsort(kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
+def kinds_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different 64-bit values in ascending order, and for every value its number among them."""
+    ordered, order = stably_sorted(values)
+    is_new, kinds = np.ones(len(values), bool), np.empty(len(values), np.int64)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    kinds[order] = bounds_of(is_new[1:])
+    return ordered.compress(is_new), kinds
 
 
 def has_repeats(values: np.ndarray) -> bool:
@@ -65,9 +96,16 @@ def has_repeats(values: np.ndarray) -> bool:
     return np.count_nonzero(ordered[1:] == ordered[:-1]) > 0
 
 
-def first_places(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Of some ``places``, the first that has each value, in no certain order."""
+def first_places(values: np.ndarray, places: np.ndarray, sequences: np.ndarray | None = None) -> np.ndarray:
+    """Of some ``places``, the first that has each value, in no certain order.
+
+    With the ``sequences`` that own the values, the places come one sequence after another, and each has its own firsts.
+    """
     chosen = values[places]
+    if sequences is not None:
+        ordered, order = stably_sorted(chosen)
+        places = places[order]
+        return places[run_bounds(ordered, sequences[places])[:-1]]
     return places[np.unique(chosen, return_index=True)[1]] if has_repeats(chosen) else places
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.arrays import packed, unpacked
+from tillbook.llm.arrays import bounds_of, kinds_of, packed, run_bounds, unpacked
 from tillbook.llm.shuffles import Stored
 
 CHUNK = "size int, hashes binary, doc_ids binary, positions binary"
@@ -27,18 +27,21 @@ _HASHES_PER_BUCKET = 200_000
 
 
 def as_chunk(hashes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> dict:
-    """The columns of ``CHUNK`` for one row."""
+    """The columns of ``CHUNK`` for one row. Ids are kept as runs, and positions only if there is one other than 0."""
+    bounds = run_bounds(doc_ids)
     return {
         "size": [len(hashes)],
         "hashes": packed(hashes),
-        "doc_ids": packed(doc_ids),
-        "positions": packed(positions.astype(np.int32)),
+        "doc_ids": packed(np.append(doc_ids[bounds[:-1]], np.diff(bounds))),
+        "positions": packed(positions.astype(np.int32) if positions.any() else np.zeros(0, np.int32)),
     }
 
 
 def entries_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes, ids and positions that ``as_chunk`` was given."""
-    return unpacked(chunk["hashes"])[0], unpacked(chunk["doc_ids"])[0], unpacked(chunk["positions"], np.int32)[0]
+    hashes, positions = unpacked(chunk["hashes"])[0], unpacked(chunk["positions"], np.int32)[0]
+    doc_ids = np.repeat(*unpacked(chunk["doc_ids"])[0].reshape(2, -1))
+    return hashes, doc_ids, positions if len(positions) else np.zeros(len(hashes), np.int32)
 
 
 def map_rows(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str) -> DataFrame:
@@ -71,9 +74,9 @@ def _by_bucket(chunk: pa.RecordBatch, n_buckets: int) -> dict:
     """A chunk's different hashes with their holders in it. A bucket is a range of hashes."""
     hashes, doc_ids, positions = entries_of(chunk)
     own = {"position": positions, "source_id": doc_ids, "n_rows": np.ones(len(hashes)), "is_shared": np.False_}
-    distinct, kinds = np.unique(hashes.view(np.uint64), return_inverse=True)
+    distinct, kinds = kinds_of(hashes.view(np.uint64))
     buckets = ((distinct >> 32) * n_buckets >> 32).view(np.int64)
-    bounds = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(distinct))
+    bounds = run_bounds(buckets)
     return {
         "bucket": buckets[bounds[:-1]],
         "chunk": chunk["chunk"].to_numpy().repeat(len(bounds) - 1),
@@ -82,19 +85,16 @@ def _by_bucket(chunk: pa.RecordBatch, n_buckets: int) -> dict:
     }
 
 
-def _by_chunk(bucket: pa.RecordBatch) -> dict:
-    """Each part of a bucket with the holders in all chunks. Those of unshared hashes are zeros, which take no room."""
-    parts = bucket["parts"].flatten()
-    hashes, bounds = unpacked(parts.field("hashes"))
-    distinct, kinds = np.unique(hashes, return_inverse=True)
-    merged = _merged(kinds, len(distinct), unpacked(parts.field("holders"), HOLDERS)[0])
-    for name in ("position", "source_id", "n_rows"):
-        merged[name] *= merged["is_shared"]
-    return {
-        "bucket": bucket["bucket"].to_numpy().repeat(len(parts)),
-        "chunk": parts.field("chunk"),
-        "holders": packed(merged.take(kinds), bounds),
-    }
+def _by_chunk(parts: pa.Table) -> pa.Table:
+    """For each part of a bucket, which of its hashes are shared, and the holders of those in all chunks."""
+    hashes, bounds = unpacked(parts["hashes"].combine_chunks())
+    distinct, kinds = kinds_of(hashes)
+    merged = _merged(kinds, len(distinct), unpacked(parts["holders"].combine_chunks(), HOLDERS)[0])
+    is_shared = merged["is_shared"].take(kinds)
+    shared = np.flatnonzero(is_shared)
+    holders = packed(merged.take(kinds[shared]), shared.searchsorted(bounds))
+    columns = {"holders": holders, "is_shared": packed(is_shared, bounds)}
+    return pa.table({"bucket": parts["bucket"], "chunk": parts["chunk"], **columns})
 
 
 def map_with_holders(
@@ -104,20 +104,24 @@ def map_with_holders(
 
     The holders of a hash that only one document has are all zeros.
     """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def with_holders(chunk: pa.RecordBatch) -> Mapping:
-        kinds = np.unique(unpacked(chunk["hashes"], np.uint64)[0], return_inverse=True)[1]
-        return function(chunk, unpacked(chunk["holders"].flatten(), HOLDERS)[0].take(kinds))
+    def with_holders(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        if not totals.num_rows:
+            return arrow_schema.empty_table()
+        [chunk], totals = rows.to_batches(), totals.sort_by("bucket")
+        is_shared = unpacked(totals["is_shared"].combine_chunks(), bool)[0]
+        shared = unpacked(totals["holders"].combine_chunks(), np.uint8)[0]
+        holders = np.append(np.zeros(HOLDERS.itemsize, np.uint8), shared).view(HOLDERS)
+        places = (bounds_of(is_shared)[1:] * is_shared).take(kinds_of(unpacked(chunk["hashes"], np.uint64)[0])[1])
+        return pa.Table.from_pydict(function(chunk, holders.take(places)), arrow_schema)
 
     n_buckets = (chunks.agg(F.sum("size")).first()[0] or 0) // _HASHES_PER_BUCKET + 1
     part = "bucket bigint, chunk bigint, holders binary"
     entries = chunks.select("chunk", "hashes", "doc_ids", "positions")
     parts = map_rows(entries, partial(_by_bucket, n_buckets=n_buckets), f"{part}, hashes binary")
-    buckets = parts.repartition("bucket").groupBy("bucket")
-    gathered = buckets.agg(F.collect_list(F.struct("chunk", "hashes", "holders")).alias("parts"))
-    totals = stored(map_rows(gathered, _by_chunk, part)).repartition("chunk").groupBy("chunk")
-    in_order = totals.agg(F.sort_array(F.collect_list(F.struct("bucket", "holders")))["holders"].alias("holders"))
-    return map_rows(chunks.join(in_order.hint("merge"), "chunk"), with_holders, schema)
+    totals = stored(parts.groupBy("bucket").applyInArrow(_by_chunk, f"{part}, is_shared binary"))
+    return chunks.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(with_holders, schema)
 
 
 def stored_chunks(chunks: DataFrame, stored: Stored) -> DataFrame:

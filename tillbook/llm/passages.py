@@ -30,38 +30,46 @@ from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm import documents as docs
-from tillbook.llm.alignment import SimilarRun, similar_runs
+from tillbook.llm.alignment import SimilarRun, similar_runs, similar_runs_of_pairs
 from tillbook.llm.arrays import (
     bounds_of,
     covered,
-    has_repeats,
     is_among,
     lists,
     mixed,
+    owners,
     packed,
     pattern_hashes,
     ranges,
+    run_bounds,
     stably_sorted,
     unpacked,
 )
 from tillbook.llm.compact_windows import compact_windows
+from tillbook.llm.documents import text_slices
 from tillbook.llm.holders import CHUNK, as_chunk, entries_of, map_rows, map_with_holders, stored_chunks
 from tillbook.llm.ordered_runs import SourceIndex, possible_chains, similar_chains
-from tillbook.llm.prefix_filter import may_be_similar, rarest_probes, spans_of
+from tillbook.llm.prefix_filter import first_equals, may_be_similar, rarest_probes, spans_of, spans_within
 from tillbook.llm.shuffles import Stored, broadcast_if_small, interim_tables, join_group_facts, join_salting_hot_keys
 from tillbook.llm.texts import Texts
 from tillbook.sources.scratch import checkpointed
 
-_WINDOWS = "doc_id bigint, position int, function int, back int, span int, source_id bigint, shift int"
+_WINDOW = {"position": "int", "function": "int", "back": "int", "span": "int", "source_id": "bigint", "shift": "int"}
+_WINDOWS = "doc_id bigint, " + ", ".join(f"{name} array<{kind}>" for name, kind in _WINDOW.items())
+_LINKS = "array<struct<source_id: bigint, shift: int, first: int, last: int>>"
+_REGIONS = (
+    "doc_id bigint, regions array<struct<start: int, end: int, "
+    f"links: {_LINKS}, fully_shared: array<struct<first: int, last: int>>>>"
+)
 _EXCERPTS = (
-    f"{docs.KEY}, start int, shingles binary, "
-    "links array<struct<source_id: bigint, shift: int, first: int, last: int>>, "
+    f"{docs.KEY}, start int, shingles binary, links {_LINKS}, "
     "blocks array<struct<min_hash: bigint, first: int, last: int>>, contents array<binary>"
 )
 _REPEATS = "doc_id bigint, text_hash bigint, source_id bigint, shift int, first int, last int"
@@ -127,26 +135,28 @@ def _windows(batch: pa.RecordBatch, search: PassageSearch) -> dict:
     in_texts, order = stably_sorted(signatures + rows.view(np.uint64))
     positions, again = centres - starts[rows], order[1:][in_texts[1:] == in_texts[:-1]]
     positions[again] = ~positions[again]
-    shapes = np.concatenate([functions, centres - first, last - first]).astype(_shape_type(search))
-    return {**as_chunk(signatures, batch["doc_id"].to_numpy()[rows], positions), "shapes": packed(shapes)}
+    by_text = rows.argsort(kind="stable")
+    shapes = np.array([functions, centres - first, last - first], _shape_type(search))[:, by_text].ravel()
+    doc_ids = batch["doc_id"].to_numpy()[rows[by_text]]
+    return {**as_chunk(signatures[by_text], doc_ids, positions[by_text]), "shapes": packed(shapes)}
 
 
 def _linked(chunk: pa.RecordBatch, holders: np.ndarray, search: PassageSearch) -> dict:
-    """The windows whose signature several documents have, with the first one's id and its ``shift`` in words.
+    """By text, the windows whose signature several documents have, with the first one's id and its ``shift`` in words.
 
     The min-hash at ``position`` is that of the stretch ``back`` words earlier and of ``span`` more.
     """
     shared = np.flatnonzero(holders["is_shared"])
     _, doc_ids, positions = (column[shared] for column in entries_of(chunk))
-    positions = np.maximum(positions, ~positions)
+    positions, bounds = np.maximum(positions, ~positions), run_bounds(doc_ids)
     shapes = unpacked(chunk["shapes"], _shape_type(search))[0].reshape(3, -1)[:, shared].astype(np.int32)
-    return {
-        "doc_id": doc_ids,
+    windows = {
         "position": positions,
         **dict(zip(("function", "back", "span"), shapes)),
         "source_id": holders["source_id"][shared],
         "shift": holders["position"][shared] - positions,
     }
+    return {"doc_id": doc_ids[bounds[:-1]], **{name: lists(column, bounds) for name, column in windows.items()}}
 
 
 def _linked_windows(identified: DataFrame, search: PassageSearch, stored: Stored) -> DataFrame:
@@ -163,41 +173,74 @@ def _numbered_runs(rows: DataFrame, by: list[str], max_gap: int, number: str) ->
     return rows.withColumn(number, opens).withColumn(number, F.count_if(number).over(in_order))
 
 
+def _structs(groups: np.ndarray, wanted: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+    """For each ``wanted`` group, the list of its rows of ``fields``. The rows' ``groups`` ascend and are all wanted."""
+    return lists(pa.record_batch(fields).to_struct_array(), np.append(groups.searchsorted(wanted), len(groups)))
+
+
+def _swept(documents: pa.RecordBatch, search: PassageSearch) -> dict:
+    """The regions of some whole documents, whose rows come in the order of their ids."""
+    doc_ids = documents["doc_id"].to_numpy()[documents["position"].value_parent_indices().to_numpy()]
+    windows = {name: documents[name].flatten().to_numpy() for name in _WINDOW}
+    # All documents lie far apart on one line, so that the lower half of a place is its position in its own.
+    first = (owners(run_bounds(doc_ids)) << 32) + (windows["position"] - windows["back"])
+    order = first.argsort()
+    functions, spans, source_ids, shifts = (windows[name][order] for name in ("function", "span", "source_id", "shift"))
+    first = first[order]
+    last = first + spans
+    regions = bounds_of(first[1:] > np.maximum.accumulate(last)[:-1] + search.width)
+    openings, stops = run_bounds(regions)[:-1], run_bounds(first)[1:] - 1
+    by_function = (np.where(functions == function, last, -1) for function in range(search.hash_functions))
+    reaches = np.array([np.maximum.accumulate(reach)[stops] for reach in by_function])
+    n_meeting, is_candidate = (reaches >= first[stops]).sum(axis=0), np.zeros(len(openings), bool)
+    is_candidate[regions[stops[n_meeting >= search.min_shared_hashes]]] = True
+    candidates, in_all = np.flatnonzero(is_candidate), n_meeting == search.hash_functions
+    first, last, shared = first.astype(np.int32), last.astype(np.int32), stops[in_all]
+
+    linked = np.flatnonzero(is_candidate[regions] & (source_ids < doc_ids))
+    linked = linked[np.lexsort((shifts[linked], source_ids[linked], regions[linked]))]
+    alike = run_bounds(shifts[linked], source_ids[linked], regions[linked])[:-1]
+    leaders, link_ends = linked[alike], np.maximum.reduceat(last[linked], alike)
+    links = {"source_id": source_ids[leaders], "shift": shifts[leaders], "first": first[leaders], "last": link_ends}
+    fully_shared = {"first": first[shared], "last": reaches.min(axis=0)[in_all].astype(np.int32)}
+    found = {
+        "start": first[openings[candidates]],
+        "end": np.maximum.reduceat(last, openings)[candidates] + search.width,
+        "links": _structs(regions[leaders], candidates, **links),
+        "fully_shared": _structs(regions[shared], candidates, **fully_shared),
+    }
+    concerned = np.unique(doc_ids := doc_ids[openings[candidates]])
+    return {"doc_id": concerned, "regions": _structs(doc_ids, concerned, **found)}
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in the order of their ids, in batches that divide no document."""
+    held = []
+    for batch in batches:
+        doc_ids = batch["doc_id"].to_numpy()
+        last = doc_ids.searchsorted(doc_ids[-1])
+        if last or (held and held[0]["doc_id"][0].as_py() != doc_ids[0]):
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _regions(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """Per document, the regions in which the intervals of enough hash functions intersect.
 
-    This interval join is a sweep: at each window's first stretch, it looks how far every function reaches.
+    A row of ``windows`` holds one window or lists of several. This interval join is a sweep: at each window's first
+    stretch, it looks how far every function reaches.
     """
-    first = F.col("position") - F.col("back")
-    intervals = windows.withColumns({"first": first, "last": first + F.col("span")})
-    so_far = Window.partitionBy("doc_id").orderBy("first")
-    reaches = [
-        F.coalesce(F.max(F.when(F.col("function") == function, F.col("last"))).over(so_far), F.lit(-1))
-        for function in range(search.hash_functions)
-    ]
-    swept = intervals.withColumn("reaches", F.sort_array(F.array(*reaches), asc=False))
-    enough, every = F.col("reaches")[search.min_shared_hashes - 1], F.array_min("reaches")
-    links = (
-        _numbered_runs(swept, ["doc_id"], search.width, "region")
-        .groupBy("doc_id", "region", "source_id", "shift")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.bool_or(enough >= F.col("first")).alias("is_candidate"),
-            F.collect_list(F.when(every >= F.col("first"), F.struct("first", every.alias("last")))).alias("in_all"),
-        )
-    )
-    link = F.when(F.col("source_id") < F.col("doc_id"), F.struct("source_id", "shift", "first", "last"))
-    regions = links.groupBy("doc_id", "region").agg(
-        F.bool_or("is_candidate").alias("is_candidate"),
-        F.struct(
-            F.min("first").alias("start"),
-            (F.max("last") + search.width).alias("end"),
-            F.collect_list(link).alias("links"),
-            F.flatten(F.collect_list("in_all")).alias("fully_shared"),
-        ).alias("found"),
-    )
-    return regions.where("is_candidate").groupBy("doc_id").agg(F.sort_array(F.collect_list("found")).alias("regions"))
+    schema = to_arrow_schema(StructType.fromDDL(_REGIONS))
+
+    def swept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents in _whole_documents(batches):
+            yield pa.RecordBatch.from_pydict(_swept(documents, search), schema)
+
+    listed = windows.withColumns({name: F.array(name) for name, kind in windows.dtypes if _WINDOW.get(name) == kind})
+    return listed.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(swept, _REGIONS)
 
 
 def _blocks(stretches: np.ndarray, shingled: tuple, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
@@ -247,15 +290,13 @@ def _sequences(values: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _verified(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, runs = [], []
+    for batch in text_slices(batches, column="sides"):
         first, source_first, shift = (batch[name].to_numpy() for name in ("first", "source_first", "shift"))
-        sides = (_sequences(*unpacked(batch[side])) for side in ("own", "source"))
-        for row, pair in enumerate(zip(*sides, (first + shift - source_first).tolist())):
-            for run in similar_runs(*pair, search.width, search.min_similarity):
-                rows.append(row)
-                runs.append(run)
-        if rows:
+        shingles, pairs = unpacked(batch["sides"])
+        bounds = np.sort(np.append(pairs, pairs[:-1] + batch["own_length"].to_numpy()))
+        shifts = first + shift - source_first
+        if found := list(similar_runs_of_pairs(shingles, bounds, shifts, search.width, search.min_similarity)):
+            rows, runs = map(list, zip(*found))
             *positions, similarity = zip(*runs)
             tail = search.shingle_words - 1
             origins = np.array([first, first + tail, source_first, source_first + tail])[:, rows]
@@ -281,8 +322,9 @@ def _similar_passages(excerpts: DataFrame, search: PassageSearch, stored: Stored
     pairs = (
         join_salting_hot_keys(links, sources, "source_id", sizes, F.struct("key", "first", "shift"))
         .where(source_end - source_first >= search.width)
-        .withColumns({"source_first": source_first, "source": _part(source_first, source_end)})
-        .select("key", "source_id", "first", "source_first", "shift", "own", "source")
+        .withColumns({"source_first": source_first, "sides": F.concat("own", _part(source_first, source_end))})
+        .withColumn("own_length", F.shiftright(F.length("own"), 3))
+        .select("key", "source_id", "first", "source_first", "shift", "own_length", "sides")
     )
     return pairs.mapInArrow(partial(_verified, search=search), _PASSAGES)
 
@@ -369,16 +411,11 @@ def _shingle_chunks(excerpts: DataFrame, found: DataFrame, search: PassageSearch
     return docs.map_texts(marked, partial(_shingle_chunk, search=search), schema, column="shingles")
 
 
-def _masked(shingles: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
-    """With each unshared shingle replaced by a small number, which takes less room and changes no set's size."""
-    if is_shared.all():
-        return shingles
-    masked, unshared = shingles.copy(), shingles[~is_shared]
-    if has_repeats(unshared):
-        _, first_places, kinds = np.unique(unshared, return_index=True, return_inverse=True)
-        masked[~is_shared] = first_places[kinds]
-    else:
-        masked[~is_shared] = np.arange(len(unshared))
+def _masked(shingles: np.ndarray, is_shared: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Spans with each unshared shingle replaced by a small number, which takes less room and changes no set's size."""
+    masked, unshared = shingles.copy(), np.flatnonzero(~is_shared)
+    spans = owners(bounds := unshared.searchsorted(bounds))
+    masked[unshared] = first_equals(shingles[unshared], spans) - bounds[spans]
     return masked
 
 
@@ -395,28 +432,39 @@ def _spans(chunk: pa.RecordBatch, holders: np.ndarray, search: PassageSearch) ->
     # Counts are rounded down to a power of two, and are 0 in the first document that has the shingle.
     commonness = ((shared & (holders["source_id"] < doc_ids)) << np.frexp(holders["n_rows"])[1].astype(np.int64)) >> 1
     uncut = (commonness > 0) & ~unpacked(chunk["is_cut"], bool)[0]
-    spans, stop = [], 0
-    for excerpt in chunk["excerpts"].flatten().to_pylist():
-        key, origin, own = excerpt["key"], excerpt["start"], slice(stop, stop := stop + excerpt["length"])
-        shingles, is_shared, counts, is_open = hashes[own], shared[own], commonness[own], uncut[own]
-        sources = spans_of(may_be_similar(shingles, is_shared, *limits))
-        for start, end in sources:
-            part = _masked(shingles[start:end], is_shared[start:end])
-            spans.append((key, origin + start, part, _content(part), None, None))
-        if sources and is_open.any():
-            for start, end in spans_of(may_be_similar(shingles, counts > 0, *limits, is_open)):
-                part, is_wanted = shingles[start:end], is_open[start:end]
-                probes = rarest_probes(part, counts[start:end], is_wanted, *limits)
-                spans.append((key, origin + start, part, None, probes, is_wanted.tobytes()))
-    names = "key", "start", "shingles", "content", "places", "open"
-    return {name: [span[at] for span in spans] for at, name in enumerate(names)}
+    excerpts = chunk["excerpts"].flatten()
+    sequences = owners(origins := bounds_of(excerpts.field("length").to_numpy()))
+
+    sources = spans_within(may_be_similar(hashes, shared, *limits, sequences=sequences), sequences)
+    places, bounds = ranges(*sources), bounds_of(sources[1])
+    masked = _masked(hashes[places], shared[places], bounds)
+    contents = [_content(part) for part in _sequences(masked, bounds)]
+
+    copies = spans_within(may_be_similar(hashes, commonness > 0, *limits, uncut, sequences), sequences)
+    places, bounds = ranges(*copies), bounds_of(copies[1])
+    spans, is_open = owners(bounds), uncut[places]
+    probes = rarest_probes(hashes[places], commonness[places], is_open, *limits, spans)
+    of_copies = {
+        "places": lists((probes - bounds[spans[probes]]).astype(np.int32), probes.searchsorted(bounds)),
+        "open": packed(is_open, bounds),
+    }
+
+    starts, lengths = map(np.append, sources, copies)
+    rows = sequences[starts]
+    return {
+        "key": excerpts.field("key").take(rows),
+        "start": excerpts.field("start").to_numpy()[rows] + starts - origins[rows],
+        "shingles": lists(np.append(masked, hashes[places]), bounds_of(lengths)),
+        "content": contents + [None] * (len(rows) - len(contents)),
+        **{name: pa.concat_arrays([pa.nulls(len(contents), cells.type), cells]) for name, cells in of_copies.items()},
+    }
 
 
 def _probes_and_holders(copies: DataFrame, sources: DataFrame, stored: Stored) -> DataFrame:
     """A row for each probe of a copy and for each source that has it. Of equal sources, the first will do."""
     probed = F.explode(F.transform("places", lambda at: F.get("shingles", at)))
     probes = stored(copies.select("name", "key.doc_id", probed.alias("shingle"), F.lit(True).alias("is_copy")))
-    wanted = broadcast_if_small(stored(probes.select("shingle").distinct()))
+    wanted = broadcast_if_small(stored(probes.select("shingle").distinct()), otherwise="shuffle_hash")
     first = F.min_by("name", F.struct("key", "start")).alias("name")
     firsts = broadcast_if_small(stored(sources.groupBy("content").agg(first).select("name")))
     folded = sources.join(firsts, "name", "left_semi")

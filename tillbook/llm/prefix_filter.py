@@ -8,7 +8,7 @@ from operator import sub
 
 import numpy as np
 
-from tillbook.llm.arrays import bounds_of, first_places, is_among
+from tillbook.llm.arrays import first_places, ranges, run_bounds, stably_sorted
 
 # Rounding must not exclude a run that lies exactly on the threshold.
 TOLERANCE = 1e-6
@@ -21,11 +21,51 @@ def spans_of(is_inside: np.ndarray) -> list[list[int]]:
     return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).tolist()
 
 
-def _unshared_before(shingles: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
-    """For every position and the end, how many different shingles before it are not shared."""
-    is_new = np.zeros(len(shingles), bool)
-    is_new[first_places(shingles, (~is_shared).nonzero()[0])] = True
-    return bounds_of(is_new)
+def spans_within(is_inside: np.ndarray, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of true values, none of which leaves its sequence."""
+    bounds = run_bounds(is_inside, sequences)
+    [inside] = is_inside[bounds[:-1]].nonzero()
+    return bounds[inside], bounds[inside + 1] - bounds[inside]
+
+
+def _barriers(places: np.ndarray, is_apart: np.ndarray) -> np.ndarray:
+    """What to take from the surplus at each place so that no run joins two neighbours that lie apart."""
+    bounds = np.concatenate([[0], is_apart.nonzero()[0] + 1, [len(places)]])
+    return (2.0 * (bounds[:-1] + bounds[1:])).repeat(bounds[1:] - bounds[:-1])
+
+
+def _in_runs(
+    is_shared: np.ndarray,
+    unshared: np.ndarray,
+    width: int,
+    min_similarity: float,
+    is_open: np.ndarray | None,
+    sequences: np.ndarray | None,
+) -> np.ndarray:
+    """``may_be_similar``, given the first places of the ``unshared`` shingles."""
+    [places] = is_shared.nonzero()
+    unshared_before = np.zeros(len(is_shared), np.int64)
+    unshared_before[unshared] = 1
+    before = (1 - min_similarity) * np.arange(len(places)) - min_similarity * unshared_before.cumsum()[places]
+    is_apart = places[1:] - places[:-1] > (len(is_shared) if is_open is None else width // 2 + 1)
+    if sequences is not None:
+        is_apart |= np.diff(sequences[places]) != 0
+    if is_apart.any():
+        before = before - _barriers(places, is_apart)
+    best_from_the_end = np.maximum.accumulate(before[::-1]) + (1 - min_similarity)
+    # A run that begins in the midst of shared shingles lies within the one that begins with the first of them.
+    is_opening = np.ones(len(places), bool)
+    is_opening[1:] = is_apart | (places[1:] - places[:-1] > 1)
+    [openings] = is_opening.nonzero()
+    starts = places[openings]
+    ends = places[len(places) - 1 - best_from_the_end.searchsorted(before[openings] - TOLERANCE)] + 1
+    is_run = ends - starts >= width
+    if is_open is not None:
+        [wanted] = (is_open & is_shared).nonzero()
+        is_run &= wanted.searchsorted(ends) > wanted.searchsorted(starts)
+    reaches = np.zeros(len(is_shared), np.int64)
+    reaches[starts[is_run]] = ends[is_run]
+    return np.maximum.accumulate(reaches) > np.arange(len(is_shared))
 
 
 def may_be_similar(
@@ -34,47 +74,73 @@ def may_be_similar(
     width: int,
     min_similarity: float,
     is_open: np.ndarray | None = None,
+    sequences: np.ndarray | None = None,
 ) -> np.ndarray:
     """Which shingles lie in a run of ``width`` or more that has enough shared ones, its first and last among them.
 
     For the side of a copy, ``is_open`` marks the shingles that still need a source. A run must then hold a shared
-    one of those, and no gap of over half a ``width``.
+    one of those, and no gap of over half a ``width``. Many texts can be laid end to end, with their ascending
+    numbers as the ``sequences`` of their shingles.
     """
-    [places] = is_shared.nonzero()
-    if len(places) == len(shingles):
+    if sequences is None and is_shared.all():
         return np.full(len(shingles), len(shingles) >= width and (is_open is None or is_open.any()))
-    surplus = (1 - min_similarity) * bounds_of(is_shared) - min_similarity * _unshared_before(shingles, is_shared)
-    before, after = surplus[places], surplus[places + 1]
-    if is_open is not None:
-        barriers = bounds_of(places[1:] - places[:-1] > width // 2 + 1) * (len(shingles) + 1)
-        before, after = before - barriers, after - barriers
-    best_from_the_end = np.maximum.accumulate(after[::-1])
-    ends = places[len(places) - 1 - best_from_the_end.searchsorted(before - TOLERANCE)] + 1
-    is_run = ends - places >= width
-    if is_open is not None:
-        open_before = bounds_of(is_open & is_shared)
-        is_run &= open_before[ends] > open_before[places]
-    reaches = np.zeros(len(shingles), np.int64)
-    reaches[places[is_run]] = ends[is_run]
-    return np.maximum.accumulate(reaches) > np.arange(len(shingles))
+    unshared = first_places(shingles, (~is_shared).nonzero()[0], sequences)
+    return _in_runs(is_shared, unshared, width, min_similarity, is_open, sequences)
+
+
+def first_equals(shingles: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+    """For every shingle, the first place at which its sequence has it."""
+    ordered, order = stably_sorted(shingles)
+    bounds, firsts = run_bounds(ordered, sequences[order]), np.empty(len(order), np.int64)
+    firsts[order] = order[bounds[:-1]].repeat(np.diff(bounds))
+    return firsts
 
 
 def rarest_probes(
-    shingles: np.ndarray, counts: np.ndarray, is_open: np.ndarray, width: int, min_similarity: float
+    shingles: np.ndarray,
+    counts: np.ndarray,
+    is_open: np.ndarray,
+    width: int,
+    min_similarity: float,
+    sequences: np.ndarray | None = None,
 ) -> np.ndarray:
-    """The places of shingles of which every source of a run with an open shingle must hold one.
+    """The ascending places of shingles of which every source of a run with an open shingle must hold one.
 
     ``counts`` says how common each shingle is, and is 0 where no source can have it. The rarest are taken away, in
     growing numbers, until the rest could not make up a similar run. The open shingles do as well, if they are rarer.
+    Each of the ``sequences`` gets the probes that it would get alone.
     """
-    is_left, probes = counts > 0, [np.zeros(0, np.int64)]
-    while len(places := np.flatnonzero(is_left & may_be_similar(shingles, is_left, width, min_similarity, is_open))):
-        rare = places[counts[places] < 2 * counts[places].min()]
-        taken = rare[np.lexsort((counts[rare], ~is_open[rare]))][: 2 ** min(len(probes), 30)]
-        probes.append(first_places(shingles, taken))
-        is_left &= ~is_among(shingles, shingles[taken])
-    every_open = first_places(shingles, np.flatnonzero(is_open))
-    return min(every_open, np.concatenate(probes), key=lambda chosen: counts[chosen].sum())
+    sequences = np.zeros(len(shingles), np.int64) if sequences is None else sequences
+    firsts, pending, quota = first_equals(shingles, sequences), np.arange(len(shingles)), 1
+    is_first, n_sequences = firsts == pending, sequences.max(initial=0) + 1
+    is_taken, is_probe = np.zeros((2, len(shingles)), bool)
+    while len(pending):
+        is_left, numbers = (counts[pending] > 0) & ~is_taken[firsts[pending]], sequences[pending]
+        in_runs = _in_runs(is_left, is_first[pending] & ~is_left, width, min_similarity, is_open[pending], numbers)
+        places, quota = pending[is_left & in_runs], min(2 * quota, 2**30)
+        bounds = run_bounds(sequences[places])
+        rare = places[counts[places] < 2 * np.minimum.reduceat(counts[places], bounds[:-1]).repeat(np.diff(bounds))]
+        rare = rare[np.lexsort((counts[rare], ~is_open[rare], sequences[rare]))]
+        bounds = run_bounds(sequences[rare])
+        taken = rare[ranges(bounds[:-1], np.minimum(np.diff(bounds), quota))]
+        is_probe[first_places(shingles, taken, sequences)] = is_taken[firsts[taken]] = True
+        pending = pending[(np.bincount(sequences[taken], minlength=n_sequences) > 0)[numbers]]
+    choices = every_open, rarest = first_places(shingles, np.flatnonzero(is_open), sequences), np.flatnonzero(is_probe)
+    prefers_open = np.less_equal(*(np.bincount(sequences[chosen], counts[chosen], n_sequences) for chosen in choices))
+    return np.sort(np.append(every_open[prefers_open[sequences[every_open]]], rarest[~prefers_open[sequences[rarest]]]))
+
+
+def possible_pairs(shingles: np.ndarray, bounds: np.ndarray, width: int, min_similarity: float) -> np.ndarray:
+    """The numbers of the pairs of which both sides ``may_be_similar``. The sides of a pair follow one another."""
+    sides = np.arange(len(bounds) - 1, dtype=np.int32).repeat(np.diff(bounds))
+    ordered, order = stably_sorted(shingles)
+    holders = sides[order]
+    equal = run_bounds(ordered, holders >> 1)
+    in_both, is_shared = holders[equal[:-1]] != holders[equal[1:] - 1], np.empty(len(order), bool)
+    is_shared[order] = in_both.repeat(np.diff(equal))
+    unshared = order[equal[:-1][~in_both]]
+    starts, _ = spans_within(_in_runs(is_shared, unshared, width, min_similarity, None, sides), sides)
+    return np.flatnonzero(np.bincount(sides[starts], minlength=len(bounds) - 1).reshape(-1, 2).all(axis=1))
 
 
 def share_enough(own: np.ndarray, source: np.ndarray, width: int, min_similarity: float) -> bool:

@@ -41,9 +41,9 @@ def interim_tables(spark: SparkSession) -> Iterator[Stored]:
         yield stored
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int | None = None, otherwise: str = "merge") -> DataFrame:
     """Mark stored rows of a fixed width for broadcast if there are few. More are shuffled, whatever Spark guesses."""
-    return F.broadcast(rows) if rows.count() <= (max_rows or MAX_BROADCAST_ROWS) else rows.hint("merge")
+    return F.broadcast(rows) if rows.count() <= (max_rows or MAX_BROADCAST_ROWS) else rows.hint(otherwise)
 
 
 def join_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

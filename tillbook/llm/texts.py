@@ -64,9 +64,11 @@ class Texts(NamedTuple):
         """A 64-bit hash of the bytes of every span, which are read eight at a time."""
         eight_bytes = np.ndarray(len(self.buffer) + 1, "<u8", self.buffer + bytes(8), strides=(1,))
         lengths = spans.ends - spans.starts
-        reads = np.maximum((lengths + 7) >> 3, 1)
-        inside = ranges(np.zeros_like(reads), reads) << 3
-        read = eight_bytes[np.repeat(spans.starts, reads) + inside]
-        read &= _LOW_BYTES[np.minimum(np.repeat(lengths, reads) - inside, 8)]
-        summed = np.add.reduceat(mixed(read + inside.view(np.uint64) * GOLDEN), bounds_of(reads)[:-1])
+        summed = mixed(eight_bytes[spans.starts] & _LOW_BYTES.take(lengths, mode="clip"))
+        long = np.flatnonzero(lengths > 8)
+        reads = (lengths[long] - 1) >> 3
+        inside = ranges(np.ones_like(reads), reads) << 3
+        read = eight_bytes[np.repeat(spans.starts[long], reads) + inside]
+        read &= _LOW_BYTES.take(np.repeat(lengths[long], reads) - inside, mode="clip")
+        np.add.at(summed, np.repeat(long, reads), mixed(read + inside.view(np.uint64) * GOLDEN))
         return mixed(summed + lengths.view(np.uint64))
